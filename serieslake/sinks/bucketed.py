@@ -1,0 +1,127 @@
+"""A Parquet table in which the rows of some keys can be replaced without touching the rest."""
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from serieslake.filesystem import Folder
+from serieslake.operators.frames import empty_frame
+from serieslake.scratch import staged
+
+BUCKET_COUNT_SETTING = "spark.serieslake.buckets"
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: the folder that holds each non-empty bucket."""
+
+    number: int
+    bucket_count: int
+    folders: dict[str, str]
+
+
+class BucketedTable:
+    """Rows hashed by `key` into a fixed number of folders, and sorted by `key` and `order` within each file.
+
+    A folder per series would mean millions of tiny files. With buckets the number of files follows the data's size,
+    and reading one key still opens a single folder. A write puts the buckets it changes into new folders and then
+    publishes a small file that lists the current ones, so a stopped write leaves the previous version readable.
+    There is one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self.key = key
+        self.order = order
+        self._versions = Folder(spark, f"{path}/versions")
+
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not change the returned frame."""
+        return self._scan(list(self._current().folders.values()))
+
+    def lookup(self, value: str | int) -> DataFrame:
+        """The rows of one key."""
+        version = self._current()
+        wanted = self.spark.range(1).select(F.lit(value).cast(self.schema[self.key].dataType).alias(self.key))
+        stored, _ = self._split(version, wanted)
+        return stored.where(F.col(self.key) == value)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._commit(self._current(), rows, kept={})
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the only rows of `keys`. The key of every row must be among them."""
+        version = self._current()
+        stored, kept = self._split(version, keys)
+        others = stored.join(keys.select(self.key), self.key, "left_anti")
+        self._commit(version, others.unionByName(rows.to(self.schema)), kept)
+
+    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold `rows` into the table. `reduce` keeps one of each set of competing rows, which must share their key.
+
+        If it chooses by an order over the rows' own columns, batches can be merged in any order and any number of times.
+        """
+        version = self._current()
+        batch = reduce(rows.to(self.schema))
+        if not version.folders:
+            self._commit(version, batch, kept={})
+            return
+        with staged(batch, self.spark) as incoming:
+            stored, kept = self._split(version, incoming)
+            self._commit(version, reduce(stored.unionByName(incoming)), kept)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that the current version does not use. The table never deletes; that is left to a retention policy."""
+        current = set(self._current().folders.values())
+        writes = Folder(self.spark, f"{self.path}/data").names()
+        folders = (folder for write in writes for folder in self._written(f"data/{write}").values())
+        return [f"{self.path}/{folder}" for folder in folders if folder not in current]
+
+    def _current(self) -> Version:
+        published = [name for name in self._versions.names() if name.endswith(".json")]
+        if published:
+            return Version(**json.loads(self._versions.read_text(published[-1])))
+        bucket_count = self.spark.conf.get(BUCKET_COUNT_SETTING, None) or self.spark.sparkContext.defaultParallelism
+        return Version(0, int(bucket_count), {})
+
+    def _bucket(self, version: Version) -> Column:
+        return F.pmod(F.xxhash64(self.key), version.bucket_count)
+
+    def _split(self, version: Version, keys: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """The rows of the buckets that `keys` fall into, and the folders of all other buckets."""
+        touched = set()
+        if version.folders:
+            touched = set(keys.agg(F.collect_set(self._bucket(version).cast("string"))).first()[0])
+        stored = self._scan([folder for bucket, folder in version.folders.items() if bucket in touched])
+        return stored, {bucket: folder for bucket, folder in version.folders.items() if bucket not in touched}
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _written(self, write: str) -> dict[str, str]:
+        names = Folder(self.spark, f"{self.path}/{write}").names()
+        return {name.removeprefix("bucket="): f"{write}/{name}" for name in names if name.startswith("bucket=")}
+
+    def _commit(self, previous: Version, rows: DataFrame, kept: dict[str, str]) -> None:
+        number = previous.number + 1
+        write = f"data/{number:09d}-{uuid4().hex}"
+        (
+            rows.to(self.schema)
+            .withColumn("bucket", self._bucket(previous))
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", self.key, *self.order)
+            .write.partitionBy("bucket")
+            .parquet(f"{self.path}/{write}")
+        )
+        version = Version(number, previous.bucket_count, kept | self._written(write))
+        self._versions.publish_text(f"{number:09d}.json", json.dumps(asdict(version)))

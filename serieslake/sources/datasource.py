@@ -1,0 +1,49 @@
+"""`spark.read.format("series_service")`, for reading a few named series without a registry.
+
+Loads use `LiveTransport` instead, whose requests are a table and not a list of options.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+from serieslake.functions.naming import REQUEST_PATH, WINDOW_END, WINDOW_START
+from serieslake.sources.client import Client, HttpClient
+from serieslake.sources.service import ANSWER_SCHEMA
+
+
+class SeriesServiceReader(DataSourceReader):
+    """Reads one partition, and one row, per series and year."""
+
+    def __init__(self, options: dict[str, str], client: Client):
+        self.base_url = options["base_url"]
+        self.series_ids = options["series"].split(",")
+        self.years = range(int(options["first_year"]), int(options["last_year"]) + 1)
+        self.client = client
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition((series_id, year)) for series_id in self.series_ids for year in self.years]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        series_id, year = partition.value
+        url = self.base_url + REQUEST_PATH % (series_id, WINDOW_START % year, WINDOW_END % year)
+        yield series_id, year, *self.client(url)
+
+
+def register_series_service(spark: SparkSession, client: Client = HttpClient()) -> None:
+    """Offer the format. Its options are `base_url`, `series` (codes joined by commas), `first_year` and `last_year`."""
+
+    class SeriesServiceSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "series_service"
+
+        def schema(self) -> str:
+            return ANSWER_SCHEMA
+
+        def reader(self, schema: StructType) -> DataSourceReader:
+            return SeriesServiceReader(self.options, client)
+
+    spark.dataSource.register(SeriesServiceSource)
