@@ -1,4 +1,4 @@
-"""Estimates over all deliveries, for sizing loads. Each takes one scan and shuffles only sketches of a fixed size."""
+"""Estimates over all deliveries, for sizing loads. Each takes one scan and aggregates into sketches of a fixed size."""
 
 import math
 

@@ -16,8 +16,13 @@ def has_sql(query: Callable) -> bool:
 
 def sql_for(query: Callable) -> str:
     """One self-contained statement over views named like the input tables."""
+    return with_building_blocks(_statement(query).read_text(encoding="utf-8"))
+
+
+def with_building_blocks(statement: str) -> str:
+    """`statement` with the common table expressions in front that all statements may use."""
     building_blocks = files("serieslake").joinpath("sql", "building_blocks.sql").read_text(encoding="utf-8")
-    return f"{building_blocks}SELECT * FROM (\n{_statement(query).read_text(encoding='utf-8')})"
+    return f"{building_blocks}SELECT * FROM (\n{statement})"
 
 
 def _statement(query: Callable) -> Traversable:

@@ -1,6 +1,6 @@
 """Calendar arithmetic. Times are UTC stored without zone, and nothing here depends on the session's zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def start_of(day: date | Column) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def as_utc(instant: Column) -> Column:
+    """A timestamp with zone as its UTC time without zone."""
+    return start_of(date(1970, 1, 1)) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+
+
 def hour_start(time: Column) -> Column:
     """The start of the clock hour in which `time` lies."""
     return start_of(time.cast("date")) + F.make_dt_interval(hours=F.hour(time))

@@ -82,8 +82,10 @@ def _assign_clusters(profiles: DataFrame, cluster_count: int) -> DataFrame:
         return profiles.withColumn("cluster_id", F.lit(0))
     laid_out = profiles.repartition(math.ceil(profile_count / PROFILES_PER_TASK), "chave").sortWithinPartitions("chave")
     features = laid_out.withColumn("features", array_to_vector("vector"))
-    runs = (KMeans(k=cluster_count, seed=seed, maxIter=200, tol=1e-9, predictionCol="cluster_id") for seed in CLUSTERING_SEEDS)
-    best = min((run.fit(features) for run in runs), key=lambda model: model.summary.trainingCost)
+    # Unlike the block solver, the row solver copes with fewer different profiles than clusters.
+    k_means = KMeans(k=cluster_count, maxIter=200, tol=1e-9, solver="row", predictionCol="cluster_id")
+    models = (k_means.setSeed(seed).fit(features) for seed in CLUSTERING_SEEDS)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(features).drop("features")
 
 

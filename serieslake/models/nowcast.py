@@ -43,9 +43,9 @@ def nowcast_year(registry: DataFrame, deliveries: DataFrame, lake: Lake, year: i
     surprises = materialize(_surprises(prints, norms))
     updates = materialize(_updates(surprises, _rate_moves(registry, records)))
 
-    was_last_update = (F.col("as_of") < F.col("released_on")) & (F.col("released_on") == F.col("next_update"))
-    past = surprises.where(is_past).withColumn("next_update", F.col("released_on"))
-    examples = _with_own_signal(past.join(updates, ["month", "next_update"]).where(was_last_update), surprises)
+    # Each past release is explained by the signals as they stood just before it.
+    past = surprises.where(is_past).withColumnRenamed("released_on", "next_update")
+    examples = _with_own_signal(past.join(updates, ["month", "next_update"]), surprises)
     equations = lake.keep("models/nowcast", norms.join(_fit_weights(examples), "chave", "left"))
 
     # Every update of a month concerns every series that is still unpublished, so these rows are the result itself.

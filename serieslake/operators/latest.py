@@ -19,6 +19,8 @@ def earliest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _extreme(frame, keys, order, F.min)
 
 
-def _extreme(frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:
-    carried = [name for name in frame.columns if name not in (*keys, *order)]
-    return frame.groupBy(*keys).agg(pick(F.struct(*order, *carried)).alias("_row")).select(*keys, "_row.*")
+def _extreme(frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
+    """The row is unpacked within the aggregate; a projection on top would keep semi joins from moving below it."""
+    fields = [*order, *(name for name in frame.columns if name not in (*keys, *order))]
+    row = pick(F.struct(*fields))
+    return frame.groupBy(*keys).agg(*(row[name].alias(name) for name in fields))

@@ -17,13 +17,13 @@ from serieslake.operators.frames import split_by_time
 from serieslake.period import LOAD_PERIOD, Period
 from serieslake.plans import drills, gates, history, incremental, landing, load, requests, rules, serving, silver, upkeep
 from serieslake.plans.documents import DOCUMENT_ORDER, document_records, series_entries, valid_records
-from serieslake.plans.records import typed
+from serieslake.plans.records import rejected, typed
 from serieslake.scratch import materialize, new_path
 from serieslake.sinks.database import open_database
 from serieslake.sinks.files import write_files
 from serieslake.sources.folder import read_folder
 from serieslake.sources.registry import HEADLINE_PRICES, MONTH_END, PASS_THROUGH, has_known_rule
-from serieslake.sources.service import RecordedTransport, SeriesService, triage
+from serieslake.sources.service import LiveTransport, RecordedTransport, SeriesService, triage
 from serieslake.sources.tables import Tables
 
 EXAMPLE_BASE_URL = "https://series.example/serie/"
@@ -104,6 +104,16 @@ def bronze_load(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD
     return landing.land_missing_years(tables.registry, _recorded_service(tables), bronze, period)
 
 
+def live_bronze_fetch(
+    spark: SparkSession, data_dir: str, transport: LiveTransport | None = None, period: Period = LOAD_PERIOD
+) -> DataFrame:
+    """Fetch the missing years from the live service across the cluster, land them, and report on each request."""
+    tables = Tables(spark, data_dir)
+    service = SeriesService(transport or LiveTransport.configured(spark))
+    outcomes = landing.land_missing_years(tables.registry, service, Lake.fresh(spark, tables.files).bronze, period)
+    return outcomes.where(F.col("outcome") != landing.ALREADY_LANDED)
+
+
 def bronze_load_restart(
     spark: SparkSession, data_dir: str, stop_year: int = DRILL_STOP_YEAR, period: Period = LOAD_PERIOD
 ) -> DataFrame:
@@ -176,6 +186,12 @@ def layer_gate(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD)
     return gates.group_verdicts(gates.readiness(tables.registry, tables.files, tables.responses, period))
 
 
+def gate_faults(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD) -> DataFrame:
+    """Name the series that hold their group back or whose fetches failed, and why."""
+    tables = Tables(spark, data_dir)
+    return gates.at_fault(gates.readiness(tables.registry, tables.files, tables.responses, period), strict=True)
+
+
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every delivery leniently, with null where its text is malformed."""
     return typed(Tables(spark, data_dir).records).select(
@@ -215,6 +231,13 @@ def silver_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every corrupt file and invalid record that a silver load would leave out, with its series and place."""
+    tables = Tables(spark, data_dir)
+    faults = rejected(series_entries(tables.registry, tables.files))
+    return faults.select("chave", "file_name", "pos", "data", "valor", "reason")
+
+
 def silver_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivered daily rates into monthly silver: the last value of each month."""
     tables, lake = Tables(spark, data_dir), Lake.fresh(spark)

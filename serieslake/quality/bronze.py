@@ -8,9 +8,10 @@ from serieslake.functions.naming import document_year, is_document, year_file_na
 from serieslake.functions.payloads import parse_payload
 from serieslake.operators.frames import evaluate_once
 from serieslake.period import Period
-from serieslake.plans.documents import PREFIX, with_prefixes
+from serieslake.plans.documents import DOCUMENT_ORDER, PREFIX, series_entries, valid_records, with_prefixes
 from serieslake.plans.records import accepted, typed
 from serieslake.plans.requests import landed_years
+from serieslake.sources.registry import MONTH_END
 from serieslake.sources.service import REQUEST_KEY, last_good_responses
 
 
@@ -84,3 +85,23 @@ def reconcile(registry: DataFrame, files: DataFrame, responses: DataFrame, perio
     )
     compared = dates.select("chave", "ano", "data", difference.alias("difference"), "bronze_value", "service_value")
     return compared.dropna(subset="difference")
+
+
+def order_sensitive_months(registry: DataFrame, files: DataFrame) -> DataFrame:
+    """The months in which a daily rate's last record by date has another value than its last one in the files.
+
+    Silver goes by date. A consumer that takes the last record it meets will differ from silver in just these months.
+    """
+    records = valid_records(series_entries(registry.where(F.col("regra") == MONTH_END), files))
+    by_date = F.max(F.struct("data", *DOCUMENT_ORDER, "valor"))
+    as_written = F.max(F.struct(*DOCUMENT_ORDER, "data", "valor"))
+    return (
+        records.groupBy("chave", F.year("data").alias("ano"), F.month("data").alias("mes"))
+        .agg(
+            by_date["data"].alias("source_date"),
+            by_date["valor"].alias("valor_mensal"),
+            as_written["data"].alias("last_written_date"),
+            as_written["valor"].alias("last_written_value"),
+        )
+        .where(~F.equal_null("valor_mensal", "last_written_value"))
+    )

@@ -15,6 +15,18 @@ def registry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_problems(Tables(spark, data_dir).registry)
 
 
+def rule_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the series whose rule does not suit how often they publish."""
+    tables = Tables(spark, data_dir)
+    return registry.misfit_rules(tables.registry, tables.records)
+
+
+def unregistered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the delivered keys that the registry lacks, each with the registered key that was probably meant."""
+    tables = Tables(spark, data_dir)
+    return registry.unknown_keys(tables.registry, tables.records)
+
+
 def bronze_folder_audit(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD) -> DataFrame:
     """Classify every bronze file as ignored, orphaned, shared, stray or regular, and check its content."""
     tables = Tables(spark, data_dir)
@@ -27,6 +39,12 @@ def source_reconciliation(spark: SparkSession, data_dir: str, period: Period = L
     return bronze.reconcile(tables.registry, tables.files, tables.responses, period)
 
 
+def month_end_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the month-end rates that depend on whether records are taken in date order or in file order."""
+    tables = Tables(spark, data_dir)
+    return bronze.order_sensitive_months(tables.registry, tables.files)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types that the service really sends, including those the declared schema drops."""
     return service.field_inventory(Tables(spark, data_dir).responses)

@@ -1,11 +1,12 @@
-"""Find registry entries that would fail, fetch twice, overwrite each other or read another series' files."""
+"""Check the registry against itself, and against what is really delivered."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.operators.prefixes import with_leading_parts
 from serieslake.plans.documents import PREFIX
-from serieslake.sources.registry import has_known_rule
+from serieslake.plans.records import OBSERVATION_KEY, accepted, typed
+from serieslake.sources.registry import MONTH_END, PASS_THROUGH, has_known_rule
 
 CLAIM = ["problem", "value"]
 
@@ -18,6 +19,46 @@ def registry_problems(registry: DataFrame) -> DataFrame:
     return _clashes(_claims(registry)).unionByName(unknown_rules, allowMissingColumns=True)
 
 
+def misfit_rules(registry: DataFrame, deliveries: DataFrame, min_months: int = 3) -> DataFrame:
+    """The series whose rule does not suit their data, with the one that would.
+
+    A series counts as daily if most of its months have more than one date. Passed through, it would flood a monthly
+    table; a monthly series under the month-end rule would be served in the wrong layout.
+    """
+    months = (
+        accepted(typed(deliveries))
+        .select(*OBSERVATION_KEY)
+        .groupBy("chave", F.trunc("data", "month"))
+        .agg((F.min("data") < F.max("data")).alias("is_daily"))
+    )
+    cadences = months.groupBy("chave").agg(
+        F.count("*").alias("month_count"), F.count_if("is_daily").alias("daily_months")
+    )
+    fitting = F.when(2 * F.col("daily_months") > F.col("month_count"), MONTH_END).otherwise(PASS_THROUGH)
+    return (
+        registry.join(cadences.where(F.col("month_count") >= min_months), "chave")
+        .select("chave", "regra", fitting.alias("fitting_rule"), "month_count", "daily_months")
+        .where(~F.equal_null("regra", "fitting_rule"))
+    )
+
+
+def unknown_keys(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The delivered keys that the registry lacks, whose rows never reach silver.
+
+    `likely_chave` is the one registered key, if any, that differs only in case or in surrounding spaces.
+    """
+    spelling = F.lower(F.trim("chave")).alias("spelling")
+    candidates = registry.groupBy(spelling).agg(F.when(F.count("*") == 1, F.min("chave")).alias("likely_chave"))
+    return (
+        deliveries.groupBy("chave")
+        .agg(F.count("*").alias("row_count"), F.max("received_at").alias("last_received_at"))
+        .join(registry, "chave", "left_anti")
+        .select("*", spelling)
+        .join(candidates, "spelling", "left")
+        .drop("spelling")
+    )
+
+
 def _claims(registry: DataFrame) -> DataFrame:
     """What each series occupies: its code, its table, and every prefix that its file names fall under."""
     with_parts = with_leading_parts(registry.withColumn("whole", F.col(PREFIX)), F.col(PREFIX), registry, PREFIX)

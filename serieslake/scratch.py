@@ -2,13 +2,16 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.filesystem import TemporaryFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a session on a single machine may leave it unset."""
@@ -27,16 +30,22 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and read it back. This cuts its lineage and tells the planner its true size."""
-    spark = frame.sparkSession
-    return _write_and_read(frame, TemporaryFolder(spark, shared_folder(spark)), spark)
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `frame` once and read it back, with `spark` if given. This cuts its lineage and reveals its true size.
+
+    The table lasts until the enclosing `scratch_scope` ends, or without one until the application does.
+    """
+    spark = spark or frame.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return _write_and_read(frame, folder, spark)
 
 
 @contextmanager
-def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like `materialize`, but the table lasts only for the `with` block. It is read by `spark`, if given."""
-    spark = spark or frame.sparkSession
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but this one table lasts only for the `with` block."""
+    spark = frame.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     try:
         yield _write_and_read(frame, folder, spark)
@@ -44,6 +53,17 @@ def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[Data
         folder.remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all tables materialized in the block when it ends, so that a long-lived application piles none up."""
+    with ExitStack() as removals:
+        token = _scope.set(removals)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def _write_and_read(frame: DataFrame, folder: TemporaryFolder, spark: SparkSession) -> DataFrame:
     path = f"{folder.uri}/rows"
     frame.write.parquet(path)

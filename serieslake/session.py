@@ -1,5 +1,7 @@
 """A Spark session with the settings that the jobs run best under. Every job also accepts any other session."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,3 +20,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("serieslake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def setting(spark: SparkSession, name: str) -> str | None:
+    """One of this library's own settings: for "jdbc.url", `spark.serieslake.jdbc.url` or else `SERIESLAKE_JDBC_URL`."""
+    variable = f"SERIESLAKE_{name.upper().replace('.', '_')}"
+    return spark.conf.get(f"spark.serieslake.{name}", None) or os.environ.get(variable)

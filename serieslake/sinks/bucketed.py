@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 from serieslake.filesystem import Folder
 from serieslake.operators.frames import empty_frame
 from serieslake.scratch import staged
-
-BUCKET_COUNT_SETTING = "spark.serieslake.buckets"
+from serieslake.session import setting
 
 
 @dataclass(frozen=True)
@@ -74,7 +73,7 @@ class BucketedTable:
         if not version.folders:
             self._commit(version, batch, kept={})
             return
-        with staged(batch, self.spark) as incoming:
+        with staged(batch) as incoming:
             stored, kept = self._split(version, incoming)
             self._commit(version, reduce(stored.unionByName(incoming)), kept)
 
@@ -89,8 +88,7 @@ class BucketedTable:
         published = [name for name in self._versions.names() if name.endswith(".json")]
         if published:
             return Version(**json.loads(self._versions.read_text(published[-1])))
-        bucket_count = self.spark.conf.get(BUCKET_COUNT_SETTING, None) or self.spark.sparkContext.defaultParallelism
-        return Version(0, int(bucket_count), {})
+        return Version(0, int(setting(self.spark, "buckets") or self.spark.sparkContext.defaultParallelism), {})
 
     def _bucket(self, version: Version) -> Column:
         return F.pmod(F.xxhash64(self.key), version.bucket_count)

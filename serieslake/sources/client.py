@@ -1,9 +1,9 @@
 """One request to the series service, with a time limit and retries."""
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from http.client import HTTPException
+from time import sleep
 from urllib import request
 from urllib.error import HTTPError
 
@@ -28,7 +28,7 @@ class HttpClient:
         for retry in range(self.attempts - 1):
             if status is not None and status != TOO_MANY_REQUESTS and status < FIRST_SERVER_ERROR:
                 break
-            time.sleep(self.first_pause_seconds * 2**retry)
+            sleep(self.first_pause_seconds * 2**retry)
             status, body = self._get(url)
         return status, body
 

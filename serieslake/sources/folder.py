@@ -3,25 +3,28 @@
 import re
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.filesystem import Folder
+from serieslake.functions.times import as_utc
 
 DOCUMENT_SCHEMA = "file_name string, modified_at timestamp_ntz, content string"
 
 # Characters that cannot stand in a Hadoop file name, and first characters that hide a file from Spark.
-UNSAFE_IN_NAME = re.compile(r"[%/:\x00-\x1f]|\A[._]")
+UNSAFE_IN_NAME = re.compile(r"[%/:\x00-\x1f]")
+HIDING = (".", "_")
 GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}^]")
 
 
 def stored_name(file_name: str) -> str:
-    """The name under which a file is kept: its own, with unsafe characters percent-encoded."""
-    return UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match.group()):02X}", file_name)
+    """The name under which a file is kept: its own, with unsafe characters percent-encoded and a % before a hiding one."""
+    escaped = UNSAFE_IN_NAME.sub(lambda match: quote(match.group(), safe=""), file_name)
+    return f"%{escaped}" if escaped.startswith(HIDING) else escaped
 
 
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
@@ -37,37 +40,37 @@ def read_folder(spark: SparkSession, path: str, prefix: str = "", suffix: str =
     uri = Folder(spark, path).uri
     start = stored_name(prefix)
     pattern = "*".join(GLOB_SYNTAX.sub(r"\\\g<0>", part) for part in (start, suffix))
-    name = F.substring_index("path", "/", -1)
-    plain_name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
     filled = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .load(uri)
+        spark.read.load(uri, format="binaryFile", pathGlobFilter=pattern)
         .where(F.col("length") > 0)
         .select(
-            plain_name.alias("file_name"),
-            (F.lit("1970-01-01").cast("timestamp_ntz") + (F.col("modificationTime") - F.timestamp_micros(F.lit(0)))).alias("modified_at"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            as_utc(F.col("modificationTime")).alias("modified_at"),
             F.col("content").cast("string"),
         )
     )
     blank = spark.range(1, numPartitions=1).mapInArrow(partial(_blank_files, uri, start, suffix), DOCUMENT_SCHEMA)
-    return filled.unionByName(blank)
+    return filled.unionByName(blank).withColumn("file_name", _plain_name(F.col("file_name")))
+
+
+def _plain_name(stored: Column) -> Column:
+    """The inverse of `stored_name`. A name that it cannot have made stays as it is."""
+    escaped = F.regexp_replace(stored, r"\A%(?=[._])", "")
+    return F.coalesce(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), stored)
 
 
 def _blank_files(uri: str, prefix: str, suffix: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark's file sources skip files of length zero. Yet a crashed writer leaves just those, so they are listed here."""
+    """Spark's file sources skip files of length zero. A crashed writer leaves just those, so they are listed here."""
     filesystem, root = open_in_task(uri)
-    blanks = [
-        entry
-        for entry in filesystem.get_file_info(fs.FileSelector(root))
-        if entry.size == 0
-        and entry.base_name.startswith(prefix)
-        and entry.base_name[len(prefix) :].endswith(suffix)
-        and not entry.base_name.startswith((".", "_"))
-    ]
+
+    def is_wanted(name: str) -> bool:
+        return name.startswith(prefix) and name.removeprefix(prefix).endswith(suffix) and not name.startswith(HIDING)
+
+    entries = filesystem.get_file_info(fs.FileSelector(root))
+    blanks = [entry for entry in entries if entry.size == 0 and is_wanted(entry.base_name)]
     yield pa.record_batch(
         {
-            "file_name": pa.array([unquote(entry.base_name) for entry in blanks], pa.string()),
+            "file_name": pa.array([entry.base_name for entry in blanks], pa.string()),
             "modified_at": pa.array([entry.mtime_ns // 1000 for entry in blanks], pa.timestamp("us")),
             "content": pa.repeat("", len(blanks)),
         }

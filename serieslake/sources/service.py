@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.functions.naming import request_url
@@ -13,6 +13,7 @@ from serieslake.functions.payloads import parse_payload, parse_payload_verbatim
 from serieslake.operators.frames import evaluate_once
 from serieslake.operators.latest import latest
 from serieslake.scratch import materialize
+from serieslake.session import setting
 from serieslake.sources.client import OK, Client, HttpClient
 
 REQUEST_KEY = ["id_serie", "ano"]
@@ -54,6 +55,14 @@ class LiveTransport:
     client: Client = HttpClient()
     connections: int = 16
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "LiveTransport":
+        """The service at the address in the setting `service.url`."""
+        base_url = setting(spark, "service.url")
+        if not base_url:
+            raise RuntimeError("set SERIESLAKE_SERVICE_URL to the part of the service's address before the series code")
+        return cls(base_url, connections=int(setting(spark, "service.connections") or cls.connections))
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """The answers are stored at once, so that a later failure neither repeats a call nor sees another answer."""
         calls = (

@@ -9,7 +9,7 @@ from serieslake.operators.latest import latest
 from serieslake.plans.documents import DOCUMENT_ORDER, series_entries, valid_records
 from serieslake.plans.records import rejected
 from serieslake.plans.rules import silver_date
-from serieslake.scratch import staged
+from serieslake.scratch import materialize
 from serieslake.sources.folder import DOCUMENT_SCHEMA
 from serieslake.sources.registry import PASS_THROUGH, has_known_rule
 from serieslake.streaming.job import StreamJob
@@ -29,11 +29,11 @@ class FilesToSilver(StreamJob):
         self.faults = lake.log("quarantine/streamed_documents", DOCUMENT_FAULT_SCHEMA)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(series_entries(self.registry, batch), self.spark) as entries:
-            self.faults.append(rejected(entries), batch_id)
-            records = valid_records(entries).where(has_known_rule())
-            placed = {"source_date": F.col("data"), "data": silver_date(), "valor_mensal": F.col("valor")}
-            self.silver.merge(records.withColumns(placed), _settle)
+        entries = materialize(series_entries(self.registry, batch), self.spark)
+        self.faults.append(rejected(entries), batch_id)
+        records = valid_records(entries).where(has_known_rule())
+        placed = {"source_date": F.col("data"), "data": silver_date(), "valor_mensal": F.col("valor")}
+        self.silver.merge(records.withColumns(placed), _settle)
 
     def result(self) -> DataFrame:
         return self.silver.read().select("chave", indicator_tag(), "data", "valor_mensal", "file_name")

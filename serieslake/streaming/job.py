@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from serieslake.lake import Lake
+from serieslake.scratch import scratch_scope
 
 # State is never evicted, so it must not have to fit into the executors' heaps.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -42,7 +45,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run on any stream with the job's `input_schema`, resuming from the checkpoint if there is one."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write)
+
+        def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.write(batch, batch_id)
+
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(write_and_tidy)
         with _defaults(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=self.lake.path(f"checkpoints/{self.name}"))
 

@@ -11,7 +11,7 @@ from serieslake.operators.latest import earliest, latest
 from serieslake.operators.ordered import least_after
 from serieslake.period import Period
 from serieslake.plans.requests import series_years
-from serieslake.scratch import staged
+from serieslake.scratch import materialize
 from serieslake.sources.service import CALL_ORDER, CORRUPT, FAILED, GOOD, REQUEST_KEY, succeeded, triage
 from serieslake.sources.tables import RESPONSE_SCHEMA
 from serieslake.streaming.job import StreamJob
@@ -37,14 +37,13 @@ class BronzeLanding(StreamJob):
         self.problems = lake.log("reports/bad_answers", f"{CALL_SCHEMA}, status_code int, outcome string")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(triage(batch), self.spark) as answers:
-            problems = answers.where(F.col("outcome").isin(FAILED, CORRUPT)).drop("body")
-            self.problems.append(problems.distinct(), batch_id)
-            newest = latest(answers.where(F.col("outcome") == GOOD), REQUEST_KEY, CALL_ORDER)
-            with staged(newest.join(self.years, REQUEST_KEY)) as offers:
-                self.ledger.merge(offers, lambda rows: latest(rows, ["file_name", "chave"], CALL_ORDER))
-                owners = earliest(self.ledger.read().join(offers, "file_name", "left_semi"), ["file_name"], ["chave"])
-                self.lake.bronze.land(offers.join(owners, ["chave", "response_id"], "left_semi"))
+        answers = materialize(triage(batch), self.spark)
+        self.problems.append(answers.where(F.col("outcome").isin(FAILED, CORRUPT)).drop("body").distinct(), batch_id)
+        newest = latest(answers.where(F.col("outcome") == GOOD), REQUEST_KEY, CALL_ORDER)
+        offers = materialize(newest.join(self.years, REQUEST_KEY))
+        self.ledger.merge(offers, lambda rows: latest(rows, ["file_name", "chave"], CALL_ORDER))
+        owners = earliest(self.ledger.read().join(offers, "file_name", "left_semi"), ["file_name"], ["chave"])
+        self.lake.bronze.land(offers.join(owners, ["chave", "response_id"], "left_semi"))
 
     def result(self) -> DataFrame:
         return self.ledger.read().select("chave", "ano", "response_id", "requested_at", "record_count")
@@ -99,7 +98,8 @@ class FailureRecovery(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.calls = lake.log("calls", f"{CALL_SCHEMA}, succeeded boolean")
-        self.failures = lake.table("failures", f"{CALL_SCHEMA}, recovered_at timestamp_ntz, recovery_id bigint", "response_id")
+        failure_schema = f"{CALL_SCHEMA}, recovered_at timestamp_ntz, recovery_id bigint"
+        self.failures = lake.table("failures", failure_schema, "response_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*REQUEST_KEY, *CALL_ORDER, succeeded().alias("succeeded"))
@@ -108,8 +108,9 @@ class FailureRecovery(StreamJob):
         self.calls.append(batch.distinct(), batch_id)
         logged = self.calls.read()
         new = logged.where(F.col("batch") == batch_id)
-        span = new.agg((F.min("requested_at") - RECOVERY_WINDOW).cast("string"), (F.max("requested_at") + RECOVERY_WINDOW).cast("string"))
-        in_reach = F.col("requested_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span.first()))
+        span = new.agg(F.min("requested_at").cast("string"), F.max("requested_at").cast("string")).first()
+        start, end = (F.lit(instant).cast("timestamp_ntz") for instant in span)
+        in_reach = F.col("requested_at").between(start - RECOVERY_WINDOW, end + RECOVERY_WINDOW)
         nearby = logged.where(in_reach).join(new.select(*REQUEST_KEY).distinct(), REQUEST_KEY, "left_semi")
         self.failures.merge(match_recoveries(nearby), _first_recoveries)
 

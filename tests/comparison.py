@@ -6,20 +6,27 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-INPUT_TABLES = ("series_registry", "api_responses", "bronze_files", "bronze_records", "series_links", "holidays", "events")
+from serieslake.definitions import with_building_blocks
+from tests.awkward import COLUMNS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in COLUMNS:
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return pa.table(connection.sql(statement))
 
 
+def select(rest: str, data_dir: str) -> list[tuple]:
+    """The rows of `SELECT <rest>`, which may use the statements' building blocks."""
+    return [tuple(row.values()) for row in run_sql(with_building_blocks(f"SELECT {rest}"), data_dir).to_pylist()]
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns and types, and the same rows in any order; doubles may differ by rounding."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
     actual_rows, expected_rows = (
         table.sort_by([(name, "ascending") for name in exact_first]).to_pylist() for table in (actual, expected)
