@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.functions.payloads import parse_payload
+from serieslake.functions.payloads import count_records
 from serieslake.functions.times import year_and_month
 from serieslake.operators.graphs import connected_components, follow_chains
 from serieslake.operators.latest import earliest
@@ -47,11 +47,11 @@ def mirror_groups(registry: DataFrame, files: DataFrame, period: Period) -> Data
 
     Files are compared by their SHA-256 digest, and each holder of a digest is linked to its smallest holder only.
     """
-    telling = files.where(F.array_size(parse_payload(F.col("content"))) >= MIN_MIRROR_RECORDS)
+    telling = files.where(count_records(F.col("content")) >= MIN_MIRROR_RECORDS)
     digests = telling.select("file_name", F.unhex(F.sha2("content", 256)).alias("digest"))
     holders = materialize(landed_years(registry, digests, period).select(F.col("chave").alias("node"), "digest"))
-    shared = holders.groupBy("digest").agg(F.min("node").alias("peer"), F.count("*").alias("copies")).where("copies > 1")
-    mirrors = connected_components(holders.join(shared, "digest")).toDF("chave", "mirror_of")
+    smallest = holders.groupBy("digest").agg(F.min("node").alias("peer"), F.count("*").alias("copies"))
+    mirrors = connected_components(holders.join(smallest.where("copies > 1"), "digest")).toDF("chave", "mirror_of")
     sizes = mirrors.groupBy("mirror_of").agg((F.count("*") + 1).alias("group_size"))
     return (
         registry.join(mirrors, "chave", "left")

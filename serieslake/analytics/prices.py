@@ -36,8 +36,8 @@ def chain_index(prices: DataFrame) -> DataFrame:
     levels = _compoundable(prices).withColumns(
         {"index_level": 100 * F.product(growth_factor(F.col("valor"))).over(so_far), "missing_months": missing}
     )
-    correction = F.try_divide(F.last("index_level").over(whole_series), "index_level")
-    return levels.select("chave", *year_and_month(), "index_level", correction.alias("correction_factor"), "missing_months")
+    correction = F.try_divide(F.last("index_level").over(whole_series), "index_level").alias("correction_factor")
+    return levels.select("chave", *year_and_month(), "index_level", correction, "missing_months")
 
 
 def diffusion(prices: DataFrame) -> DataFrame:
@@ -88,7 +88,10 @@ def seasonally_adjust(prices: DataFrame) -> DataFrame:
             }
         )
         .withColumns(
-            {"effects": F.count(effect_once).over(series), "seasonal": F.col("effect") - F.avg(effect_once).over(series)}
+            {
+                "effects": F.count(effect_once).over(series),
+                "seasonal": F.col("effect") - F.avg(effect_once).over(series),
+            }
         )
         .where(F.col("effects") == 12)
         .select(

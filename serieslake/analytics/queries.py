@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.analytics import lineage, panels, prices, rates, volumes
+from serieslake.analytics import events, lineage, panels, prices, rates, volumes
 from serieslake.period import LOAD_PERIOD, Period
 from serieslake.plans.records import daily_rates, monthly_prices, monthly_values, observations
-from serieslake.sources.registry import HEADLINE_RATE
+from serieslake.sources.registry import HEADLINE_PRICES, HEADLINE_RATE
 from serieslake.sources.tables import Tables
 
 
@@ -37,7 +37,19 @@ def monthly_compounded_rate(spark: SparkSession, data_dir: str, period: Period =
 def events_rate_in_force(spark: SparkSession, data_dir: str, key: str = HEADLINE_RATE) -> DataFrame:
     """Attach to every business event the headline rate that was known at its time, with no look-ahead."""
     tables = Tables(spark, data_dir)
-    return rates.rate_in_force(tables.events, tables.records, key)
+    return events.rate_in_force(tables.events, tables.records, key)
+
+
+def events_restated_value(
+    spark: SparkSession,
+    data_dir: str,
+    rate_key: str = HEADLINE_RATE,
+    price_key: str = HEADLINE_PRICES,
+    period: Period = LOAD_PERIOD,
+) -> DataFrame:
+    """Bring every business event's amount up to date, by the headline rate and by the headline prices."""
+    tables = Tables(spark, data_dir)
+    return events.restate(tables.events, tables.records, rate_key, price_key, period)
 
 
 def accumulated_variation(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD) -> DataFrame:

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.fields import growth_factor
 from serieslake.functions.times import month_index, year_and_month
-from serieslake.operators.ordered import greatest_before
-from serieslake.plans.records import DELIVERY_ORDER, measurements
 
 BUSINESS_DAYS_PER_YEAR = 252
 GRAINS = ("month", "quarter", "year")
@@ -40,9 +38,9 @@ def forward_fill(rates: DataFrame) -> DataFrame:
     """A value for every calendar day from a series' first observation to its last, carried over days without one."""
     days_in_force = F.coalesce(F.datediff(F.lead("data").over(_by_date()), "data"), F.lit(1))
     return (
-        rates.withColumn("days_in_force", days_in_force)
+        rates.withColumns({"source_date": F.col("data"), "days_in_force": days_in_force})
         .withColumn("age_days", F.explode(F.sequence(F.lit(0), F.col("days_in_force") - 1)))
-        .select("chave", F.date_add("data", "age_days").alias("data"), "valor", F.col("data").alias("source_date"), "age_days")
+        .select("chave", F.date_add("data", "age_days").alias("data"), "valor", "source_date", "age_days")
     )
 
 
@@ -65,7 +63,7 @@ def change_spells(rates: DataFrame) -> DataFrame:
 
 
 def rolling_volatility(rates: DataFrame, span: int = 21) -> DataFrame:
-    """Each observation's change, with the mean of the last `span` values and the deviation of the last `span` changes."""
+    """Each observation's change, the mean of the last `span` values and the deviation of the last `span` changes."""
     recent = _by_date().rowsBetween(1 - span, Window.currentRow)
     position = F.row_number().over(_by_date())
     # Changes too large for a double would give NaN.
@@ -89,26 +87,8 @@ def month_factors(rates: DataFrame) -> DataFrame:
 
 def compound(rates: DataFrame) -> DataFrame:
     """Each month's effective factor and its equivalent over a year of business days."""
-    annual = F.pow("month_factor", BUSINESS_DAYS_PER_YEAR / F.col("day_count"))
-    return month_factors(rates).select("chave", *year_and_month(), "day_count", "month_factor", annual.alias("annual_factor"))
-
-
-def rate_in_force(events: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
-    """Each event with the newest rate of series `key` that had been received by its time, and a day's interest.
-
-    Later revisions never change an event's rate, and records dated after their own arrival are ignored.
-    """
-    records = measurements(deliveries.where(F.col("chave") == key), period=None)
-    quotes = records.where(F.col("data") <= F.col("received_at").cast("date")).select(
-        F.col("received_at").alias("ts"), F.struct("data", *DELIVERY_ORDER, "valor").alias("quote")
-    )
-    return greatest_before(events.select("event_id", "ts", "value"), quotes, [], "ts", "quote").select(
-        "event_id",
-        "ts",
-        F.col("quote.data").alias("rate_date"),
-        F.col("quote.valor").alias("rate"),
-        (F.col("value") * F.col("quote.valor") / 100).alias("day_interest"),
-    )
+    annual = F.pow("month_factor", BUSINESS_DAYS_PER_YEAR / F.col("day_count")).alias("annual_factor")
+    return month_factors(rates).select("chave", *year_and_month(), "day_count", "month_factor", annual)
 
 
 def _by_date() -> WindowSpec:

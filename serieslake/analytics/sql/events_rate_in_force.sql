@@ -1,6 +1,7 @@
 WITH known AS (
     SELECT DISTINCT received_at,
-           max({'day': day, 'received_at': received_at, 'record_id': record_id, 'rate': value}) OVER (ORDER BY received_at) AS quote
+           max({'day': day, 'received_at': received_at, 'record_id': record_id, 'rate': value})
+               OVER (ORDER BY received_at) AS quote
     FROM deliveries
     WHERE chave = 'juro_base' AND day <= received_at::DATE AND isfinite(value)
 )

@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT chave, day, value,
-           row_number() OVER (PARTITION BY chave ORDER BY day) - row_number() OVER (PARTITION BY chave, value ORDER BY day) AS run
+           row_number() OVER (PARTITION BY chave ORDER BY day)
+               - row_number() OVER (PARTITION BY chave, value ORDER BY day) AS run
     FROM observations WHERE regra = 'ultimo'
 )
 SELECT chave, min(day) AS start_date, max(day) AS end_date, count(*) AS day_count, value AS valor,

@@ -1,5 +1,6 @@
 WITH factors AS (
-    SELECT chave, regra, grupo, ano, mes, product(1 + value / 100) AS compounded, arg_max(1 + value / 100, day) AS closing
+    SELECT chave, regra, grupo, ano, mes,
+           product(1 + value / 100) AS compounded, arg_max(1 + value / 100, day) AS closing
     FROM observations WHERE value > -100 GROUP BY ALL
 )
 SELECT rate.chave AS rate_chave, price.chave AS price_chave, ano, mes,

@@ -5,7 +5,8 @@ WITH RECURSIVE resolved AS (
     FROM series_links
     WHERE sucessora IS NULL OR sucessora NOT IN (SELECT chave FROM series_links)
     UNION ALL
-    SELECT link.chave, outcome, final_chave, hops + 1 FROM series_links link JOIN resolved ON link.sucessora = resolved.chave
+    SELECT link.chave, outcome, final_chave, hops + 1
+    FROM series_links link JOIN resolved ON link.sucessora = resolved.chave
 )
 SELECT chave, coalesce(outcome, 'loop') AS outcome, final_chave, hops,
        coalesce(final_chave IN (SELECT chave FROM series_registry), false) AS registered

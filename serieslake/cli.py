@@ -7,14 +7,16 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from serieslake.catalog import QUERIES
 from serieslake.lake import Lake
 from serieslake.period import LOAD_PERIOD, Period
 from serieslake.plans import upkeep
-from serieslake.plans.gates import GateClosed, not_written, require_none
+from serieslake.plans.gates import GateClosed, not_written, readiness, require_group, require_none
 from serieslake.plans.landing import land_missing_years
 from serieslake.plans.load import BY_GROUP, BY_SERIES, reload_series, run_load
+from serieslake.plans.rules import RULE_COLUMNS
 from serieslake.plans.serving import ServingTarget
 from serieslake.plans.silver import rebuild_from_documents
 from serieslake.session import build_session
@@ -51,8 +53,8 @@ class Run:
 
     @property
     def lake(self) -> Lake:
-        archive = self.options.archive and self.spark.read.schema(DOCUMENT_SCHEMA).parquet(self.options.archive)
-        return Lake(self.spark, self.options.lake, archive, self.options.bronze)
+        packed = self.options.archive and self.spark.read.schema(DOCUMENT_SCHEMA).parquet(self.options.archive)
+        return Lake(self.spark, self.options.lake, packed, self.options.bronze)
 
     @property
     def responses(self) -> DataFrame:
@@ -117,6 +119,21 @@ def serve(run: Run) -> None:
     run.target.serve(rows, registry, registry.where(has_known_rule()).join(stored_keys, "chave", "left_semi"))
 
 
+def check(run: Run) -> None:
+    """Fail, naming the series at fault, unless all series of a group have input and a known rule."""
+    series = readiness(run.registry, run.lake.bronze.documents(), run.responses, run.period)
+    require_group(series, run.options.group, strict=bool(run.options.responses))
+
+
+def show(run: Run) -> None:
+    """Show one series' silver in the columns of its rule, or write it to a Parquet folder of its own."""
+    entry = run.registry.where((F.col("chave") == run.options.key) & has_known_rule()).first()
+    if entry is None:
+        raise SystemExit(f"{run.options.key} is unregistered or follows no known rule")
+    rows = run.lake.silver.lookup(entry.chave).orderBy("ano", "mes", "data")
+    _present(rows.select(*RULE_COLUMNS[entry.regra]), run.options.output)
+
+
 def reload(run: Run) -> None:
     """Take one series from bronze to the database, and leave all others alone."""
     if not reload_series(run.registry, run.options.key, run.lake, run.target):
@@ -140,6 +157,11 @@ def compact(run: Run) -> None:
     run.lake.keep("reports/compaction", upkeep.compact_documents(run.lake)).orderBy("ano").show()
 
 
+def archive(run: Run) -> None:
+    """Pack all of bronze into a new Parquet table, so that later runs can start from it with an empty folder."""
+    run.lake.bronze.documents().hint("rebalance").write.parquet(run.options.output)
+
+
 def stream(run: Run) -> None:
     """Run a streaming job on the Parquet files that appear in a folder."""
     job = STREAM_JOBS[run.options.job](run)
@@ -149,12 +171,7 @@ def stream(run: Run) -> None:
 
 def query(run: Run) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = QUERIES[run.options.name](run.spark, run.options.data_dir)
-    if run.options.output:
-        result.write.parquet(run.options.output)
-    else:
-        result.printSchema()
-        result.show(truncate=False)
+    _present(QUERIES[run.options.name](run.spark, run.options.data_dir), run.options.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -166,7 +183,8 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    lake, series, logged, fetching, typing, serving = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    option_groups = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    lake, series, logged, fetching, typing, serving, result = option_groups
     lake.add_argument("--lake", required=True, help="root folder of all stores and reports")
     lake.add_argument("--bronze", help="folder of the yearly JSON files, if not the lake's own")
     lake.add_argument("--archive", help="Parquet table of older bronze files")
@@ -177,24 +195,27 @@ def build_parser() -> argparse.ArgumentParser:
     fetching.add_argument("--reopen-from", type=int, metavar="YEAR", help="fetch these years even if they are landed")
     typing.add_argument("--strict", action="store_true", help="fail a series on any malformed input")
     serving.add_argument("--no-views", dest="views", action="store_false", help="create no view per table name")
+    result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
 
     whole = add(load, lake, series, logged, fetching, typing, serving)
     whole.add_argument("--gate", choices=GATES, default="group", help="what is served in full or not at all")
     add(bronze, lake, series, logged, fetching)
     add(silver, lake, series, typing)
     add(serve, lake, series, serving)
+    add(check, lake, series, logged).add_argument("group", help="the grupo; with --responses, failed fetches count too")
+    add(show, lake, series, result).add_argument("key", help="the series' chave")
     add(reload, lake, series, serving).add_argument("key", help="the series' chave")
     add(refresh, lake, series).add_argument("--responses", required=True, help="Parquet log of calls")
     add(repair, lake, series, logged)
     add(compact, lake)
+    add(archive, lake).add_argument("output", help="the new folder, to be given as --archive from then on")
     streaming = add(stream, lake, series)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("inbox", help="the folder to watch")
     streaming.add_argument("--every", help="keep running, with a batch every '1 minute', say; else catch up and stop")
-    ready_made = add(query)
+    ready_made = add(query, result)
     ready_made.add_argument("name", choices=QUERIES, metavar="name", help=f"one of: {', '.join(QUERIES)}")
     ready_made.add_argument("data_dir", help="the folder of the input tables")
-    ready_made.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 
@@ -215,5 +236,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
+def _present(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.printSchema()
+        rows.show(truncate=False)
+
+
 def _tally(report: DataFrame, *columns: str) -> None:
     report.groupBy(*columns).count().orderBy(*columns).show()

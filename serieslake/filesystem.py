@@ -25,6 +25,10 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():

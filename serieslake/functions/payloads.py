@@ -1,10 +1,14 @@
 """Payloads: the JSON array of records that the service sends for one series and year."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 RECORD_SCHEMA = StructType([StructField("data", StringType()), StructField("valor", StringType())])
+# Under this schema the parser checks every record and builds none of their fields.
+SEAL_ONLY_SCHEMA = StructType([StructField("seal", StringType())])
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 NUMBER_FIELD = r'("(?:data|valor)"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])'
@@ -12,27 +16,18 @@ STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def parse_payload(text: Column) -> Column:
-    """The records of `text`, or null unless it is, as a whole, one JSON array of objects.
-
-    On its own, `from_json` takes a lone object for an array and ignores whatever follows the first value. So the
-    text is nested in an outer array and followed by a seal made from its own hash: the parser reaches the seal as
-    the second element only if the text is exactly one array.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',[{"data":"'), seal, F.lit('"}]]'))
-    parsed = F.from_json(sealed, ArrayType(ArrayType(RECORD_SCHEMA)), STRICT_JSON)
-
-    def unseal(parts: Column) -> Column:
-        records = F.get(parts, 0)
-        is_sealed = F.get(F.get(parts, 1), 0)["data"] == seal
-        return F.when(is_sealed & F.forall(records, lambda record: record.isNotNull()), records)
-
-    return F.transform(F.array(parsed), unseal)[0]
+    """The records of `text`, or null unless it is, as a whole, one JSON array of objects."""
+    return _parse_whole_array(text, RECORD_SCHEMA)
 
 
 def parse_payload_verbatim(text: Column) -> Column:
     """Like `parse_payload`, but a JSON number keeps its spelling: 0.00030 does not become 3.0E-4."""
-    return parse_payload(F.regexp_replace(text, NUMBER_FIELD, '$1"$2"'))
+    return _with_value(F.regexp_replace(text, NUMBER_FIELD, '$1"$2"'), parse_payload)
+
+
+def count_records(text: Column) -> Column:
+    """The length of `parse_payload`, for less work."""
+    return F.array_size(_parse_whole_array(text, SEAL_ONLY_SCHEMA)).cast("long")
 
 
 def field_types(text: Column) -> Column:
@@ -42,7 +37,7 @@ def field_types(text: Column) -> Column:
     """
     records = F.from_json(F.regexp_replace(text, STRING_TOKEN, '"s$1"'), "array<map<string,string>>")
 
-    def describe(field: Column) -> Column:
+    def describe_field(field: Column) -> Column:
         lead = field["value"].substr(1, 1)
         json_type = (
             F.when(lead == "s", "string")
@@ -54,4 +49,29 @@ def field_types(text: Column) -> Column:
         )
         return F.struct(F.substr(field["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
 
-    return F.flatten(F.transform(records, lambda record: F.array_distinct(F.transform(F.map_entries(record), describe))))
+    def describe_record(record: Column) -> Column:
+        return F.array_distinct(F.transform(F.map_entries(record), describe_field))
+
+    return F.flatten(F.transform(records, describe_record))
+
+
+def _parse_whole_array(text: Column, record_schema: StructType) -> Column:
+    """On its own, `from_json` takes a lone object for an array and ignores whatever follows the first value.
+
+    So the text is nested in an outer array and followed by a seal made from its own hash: the parser reaches the seal
+    as the second element only if the text is exactly one array.
+    """
+    seal_field, seal = record_schema.names[0], F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',[{{"{seal_field}":"'), seal, F.lit('"}]]'))
+
+    def unseal(parts: Column) -> Column:
+        records = F.get(parts, 0)
+        is_sealed = F.get(F.get(parts, 1), 0)[seal_field] == seal
+        return F.when(is_sealed & F.forall(records, lambda record: record.isNotNull()), records)
+
+    return _with_value(F.from_json(sealed, ArrayType(ArrayType(record_schema)), STRICT_JSON), unseal)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]

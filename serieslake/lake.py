@@ -80,13 +80,13 @@ class Lake:
 
     @property
     def accepted_records(self) -> BucketedTable:
-        """Every valid delivery, typed, once."""
-        return self.table("accepted_records", TYPED_DELIVERY_SCHEMA, "record_id")
+        """Every valid delivery, typed, once. Kept by day of arrival, so that adding a day rewrites one bucket."""
+        return self.table("accepted_records", f"{TYPED_DELIVERY_SCHEMA}, received_on date", "received_on")
 
     @property
     def rejected_records(self) -> BucketedTable:
         """Every invalid delivery, raw, once."""
-        return self.table("quarantine/records", REJECTED_DELIVERY_SCHEMA, "record_id")
+        return self.table("quarantine/records", f"{REJECTED_DELIVERY_SCHEMA}, received_on date", "received_on")
 
     @property
     def observations(self) -> BucketedTable:

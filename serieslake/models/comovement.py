@@ -27,7 +27,10 @@ def similar_series(prices: DataFrame, window: Period, count: int = 5) -> DataFra
     varying = _complete_vectors(prices, window).where(vectors.span(F.col("vector")) > 0)
     points = vectors.standardize(varying, "vector").withColumnRenamed("chave", "id")
     return nearest_neighbours(points, count).select(
-        F.col("id").alias("chave"), F.col("rank").alias("neighbour_no"), "neighbour", F.col("similarity").alias("correlation")
+        F.col("id").alias("chave"),
+        F.col("rank").alias("neighbour_no"),
+        "neighbour",
+        F.col("similarity").alias("correlation"),
     )
 
 
@@ -65,7 +68,7 @@ def seasonal_profiles(prices: DataFrame, min_years: int = 3) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, lake: Lake, cluster_count: int = 6) -> DataFrame:
-    """Cluster `seasonal_profiles` by k-means, store each cluster's mean, and give each series' `distance` to its own."""
+    """Cluster `seasonal_profiles` by k-means, store each cluster's mean, and give each series' `distance` to it."""
     members = materialize(_assign_clusters(materialize(profiles), cluster_count))
     mean = F.array(*(F.avg(F.col("vector")[month]) for month in range(12)))
     means = members.groupBy("cluster_id").agg(F.count("*").alias("series_count"), mean.alias("profile"))

@@ -1,7 +1,7 @@
 """Estimate how likely a request is to fail, so that loads can be timed around busy hours and fragile series.
 
 The model adds up log-odds: those of all calls, and a shift each for the hour of day, the series and the year asked for.
-It is fitted from counts in one pass, and is a table that grows with the number of series instead of an object in memory.
+It is fitted from counts in one pass. Since it grows with the number of series, it is a table, not an object in memory.
 """
 
 from datetime import date

@@ -25,8 +25,9 @@ def fit_seasonal_models(prices: DataFrame, year: int, min_values: int = 36) -> D
     # The widest window comes first, so that the narrower ones reuse its shuffle.
     series = Window.partitionBy("chave")
     adjusted = F.col("valor") - F.col("effect")
+    qualifies = (F.count("*").over(series) >= min_values) & (F.max("ano").over(series) == year - 1)
     parts = (
-        past.withColumn("qualifies", (F.count("*").over(series) >= min_values) & (F.max("ano").over(series) == year - 1))
+        past.withColumn("qualifies", qualifies)
         .where("qualifies")
         .withColumn("year_median", F.median("valor").over(Window.partitionBy("chave", "ano")))
         .withColumn("effect", F.median(F.col("valor") - F.col("year_median")).over(Window.partitionBy("chave", "mes")))
@@ -48,7 +49,7 @@ def seasonal_norm(calendar_month: Column) -> Column:
 
 
 def forecast_year(prices: DataFrame, lake: Lake, year: int, horizon: int = 6) -> DataFrame:
-    """Fit and store the models, forecast the first `horizon` months of `year` from the stored ones, and store their score.
+    """Fit and store the models, forecast the first `horizon` months of `year` with them, and store their score.
 
     Each `forecast` stands beside the `actual` value, where one was published.
     """
@@ -60,6 +61,12 @@ def forecast_year(prices: DataFrame, lake: Lake, year: int, horizon: int = 6) ->
         .withColumns({"ano": F.lit(year), "month": 12 * year + F.col("mes") - 1, "forecast": estimate})
         .join(prices.withColumnRenamed("valor", "actual"), ["chave", "month"], "left")
     )
-    errors = (F.percentile_approx(F.abs(F.col(name) - F.col("actual")), 0.5).alias(f"{name}_error") for name in ("forecast", "baseline"))
-    lake.keep("reports/forecast", forecasts.agg(F.count("actual").alias("scored_months"), *errors))
+    lake.keep("reports/forecast", median_errors(forecasts, "forecast", "baseline"))
     return forecasts.select("chave", "ano", "mes", "forecast", "actual")
+
+
+def median_errors(rows: DataFrame, *estimates: str) -> DataFrame:
+    """One row: how many rows have an `actual`, and for each column in `estimates` its median distance from that."""
+    distances = {f"{name}_error": F.abs(F.col(name) - F.col("actual")) for name in estimates}
+    medians = (F.percentile_approx(distance, 0.5).alias(name) for name, distance in distances.items())
+    return rows.agg(F.count("actual").alias("scored_rows"), *medians)

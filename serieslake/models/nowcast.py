@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.times import index_month, index_year, month_index, year_and_month
 from serieslake.lake import Lake
-from serieslake.models.forecast import fit_seasonal_models, seasonal_norm
+from serieslake.models.forecast import fit_seasonal_models, median_errors, seasonal_norm
 from serieslake.operators.latest import earliest, latest
 from serieslake.plans.records import DELIVERY_ORDER, measurements
 from serieslake.scratch import materialize
@@ -68,8 +68,7 @@ def nowcast_year(registry: DataFrame, deliveries: DataFrame, lake: Lake, year: i
             F.col("valor").alias("actual"),
         )
     )
-    errors = (F.percentile_approx(F.abs(F.col(name) - F.col("actual")), 0.5).alias(f"{name}_error") for name in ("nowcast", "seasonal_norm"))
-    lake.keep("reports/nowcast", estimates.agg(F.count("actual").alias("scored_estimates"), *errors))
+    lake.keep("reports/nowcast", median_errors(estimates, "nowcast", "seasonal_norm"))
     return estimates
 
 
@@ -90,7 +89,7 @@ def _surprises(prints: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def _rate_moves(registry: DataFrame, records: DataFrame) -> DataFrame:
-    """Per month, the mean relative move of the daily rates, from records that arrived within it, and the last such day."""
+    """Per month, the daily rates' mean relative move by the records that arrived in it, and the last such day."""
     in_time = records.where(month_index(F.col("received_at")) == F.col("month"))
     closes = of_rule(latest(in_time, SERIES_MONTH, ["data", *DELIVERY_ORDER]), registry, MONTH_END)
     previous = F.first("valor").over(Window.partitionBy("chave").orderBy("month").rangeBetween(-1, -1))
@@ -103,7 +102,9 @@ def _rate_moves(registry: DataFrame, records: DataFrame) -> DataFrame:
 
 def _updates(surprises: DataFrame, rate_moves: DataFrame) -> DataFrame:
     """The signals shared by all series, for each month and each day on which they change. Bounded by the calendar."""
-    releases = surprises.groupBy("month", "released_on").agg(F.sum("surprise").alias("news"), F.count("*").alias("count"))
+    releases = surprises.groupBy("month", "released_on").agg(
+        F.sum("surprise").alias("news"), F.count("*").alias("count")
+    )
     month = F.col("month")
     month_end = F.last_day(F.make_date(index_year(month), index_month(month), F.lit(1)))
     whole_month = Window.partitionBy("month")

@@ -9,7 +9,8 @@ def fit_to_headline(rates: DataFrame, headline: DataFrame, min_days: int = 10) -
 
     `headline` holds the observations of one series, at most one per day of the period, so it is safe to broadcast.
     """
-    pairs = rates.withColumnRenamed("valor", "y").join(F.broadcast(headline.select("data", F.col("valor").alias("x"))), "data")
+    headline_by_day = F.broadcast(headline.select("data", F.col("valor").alias("x")))
+    pairs = rates.withColumnRenamed("valor", "y").join(headline_by_day, "data")
     x_varies, y_varies = (F.min(name) < F.max(name) for name in "xy")
     fits = pairs.groupBy("chave").agg(
         F.count("*").alias("day_count"),

@@ -76,7 +76,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower peers to the lowest of them."""
     members = edges.join(_lowest_peers(edges), "node")
-    return _pointing_down(members.select(F.explode(F.array("node", "peer")).alias("node"), F.col("lowest").alias("peer")))
+    both_ends = F.explode(F.array("node", "peer"))
+    return _pointing_down(members.select(both_ends.alias("node"), F.col("lowest").alias("peer")))
 
 
 def _forms_stars(edges: DataFrame) -> bool:

@@ -19,8 +19,17 @@ def earliest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _extreme(frame, keys, order, F.min)
 
 
+def aggregate_in_order(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(aggregates)`, for aggregates over structs, which Spark computes by sorting on the keys.
+
+    Grouping starts from the last key. That is usually a date, and a log is nearly sorted by date already.
+    """
+    grouped = frame.groupBy(*reversed(keys)).agg(*aggregates)
+    return grouped.select(*keys, *grouped.columns[len(keys) :])
+
+
 def _extreme(frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
-    """The row is unpacked within the aggregate; a projection on top would keep semi joins from moving below it."""
+    """The row is unpacked within the aggregate; doing so on top of it would keep semi joins from moving below it."""
     fields = [*order, *(name for name in frame.columns if name not in (*keys, *order))]
     row = pick(F.struct(*fields))
-    return frame.groupBy(*keys).agg(*(row[name].alias(name) for name in fields))
+    return aggregate_in_order(frame, keys, *(row[name].alias(name) for name in fields))

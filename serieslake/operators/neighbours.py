@@ -42,9 +42,10 @@ def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95) -> D
     centres = _draw(candidates, min(max(math.isqrt(point_count), count + 1), MAX_CELLS), "centres")
     residents = materialize(_nearest_cells(candidates, centres, 1).withColumn("cell", F.col("cells")[0]).drop("cells"))
     reach = _cells_needed(_draw(points, PANEL_SIZE, "panel"), residents, centres, count, recall)
-    visitors = materialize(_nearest_cells(points, centres, reach)).select("id", "vector", F.explode("cells").alias("cell"))
-
-    visiting, resident = (side.groupBy("cell", *TILE) for side in tiles(visitors, residents, "cell", "id", "id", TILE_SIDE))
+    searches = materialize(_nearest_cells(points, centres, reach))
+    visitors = searches.select("id", "vector", F.explode("cells").alias("cell"))
+    tiled = tiles(visitors, residents, "cell", "id", "id", TILE_SIDE)
+    visiting, resident = (side.groupBy("cell", *TILE) for side in tiled)
 
     def search_tile(seekers: pa.Table, found: pa.Table) -> pa.Table:
         return _matches(seekers, found, *_closest(seekers, found, count))
@@ -105,7 +106,7 @@ def _assign(centres: pa.Table, reach: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _cells_needed(panel: pa.Table, residents: DataFrame, centres: pa.Table, count: int, recall: float) -> int:
-    """How many nearest cells hold the share `recall` of the panel's true neighbours, and surely `count` other points."""
+    """How many nearest cells hold the share `recall` of the panel's true neighbours, and at least `count` points."""
 
     def search_everywhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell_ranks = np.argsort(np.argsort(-as_matrix(panel["vector"]) @ as_matrix(centres["vector"]).T)) + 1
@@ -113,7 +114,8 @@ def _cells_needed(panel: pa.Table, residents: DataFrame, centres: pa.Table, coun
             found = pa.table(batch)
             panel_rows, found_rows, similarity = _closest(panel, found, count)
             needed = pa.array(cell_ranks[panel_rows, found["cell"].to_numpy()[found_rows]])
-            yield from _matches(panel, found, panel_rows, found_rows, similarity).append_column("needed", needed).to_batches()
+            matches = _matches(panel, found, panel_rows, found_rows, similarity)
+            yield from matches.append_column("needed", needed).to_batches()
 
     truth = _best(residents.mapInArrow(search_everywhere, f"{MATCH_SCHEMA}, needed bigint"), count)
     return max(math.ceil(truth.agg(F.percentile("needed", recall)).first()[0]), count + 1)

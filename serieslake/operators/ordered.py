@@ -145,12 +145,13 @@ def _seams(local_runs: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(SLICE)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     beyond = in_order.rowsBetween(1, Window.unboundedFollowing)
+    run = F.struct(F.col(value).alias("value"), "row_count", "run_start", "next_start")
     slices = (
         local_runs.groupBy(*keys, SLICE)
         .agg(
             F.count("*").alias("run_count"),
             F.sum("row_count").alias("size"),
-            F.min_by(F.struct(F.col(value).alias("value"), "row_count", "run_start", "next_start"), "run_no").alias("head"),
+            F.min_by(run, "run_no").alias("head"),
             F.max_by(value, "run_no").alias("tail"),
         )
         .withColumns(

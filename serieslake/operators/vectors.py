@@ -54,8 +54,8 @@ def gram_matrix(frame: DataFrame, name: str, size: int) -> tuple[np.ndarray, int
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = as_matrix(batch[name])
-            cells = np.arange(size * size)
-            yield pa.record_batch({"cell": cells, "sum": (rows.T @ rows).ravel(), "rows": np.full_like(cells, len(rows))})
+            sums = (rows.T @ rows).ravel()
+            yield pa.record_batch({"cell": np.arange(sums.size), "sum": sums, "rows": np.full(sums.size, len(rows))})
 
     partials = frame.select(name).mapInArrow(partial_sums, "cell bigint, sum double, rows bigint")
     gram, count = np.zeros(size * size), 0

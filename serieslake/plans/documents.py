@@ -15,7 +15,7 @@ CORRUPT_FILE = "corrupt_file"
 
 
 def with_prefixes(files: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each file once per `prefixo_arquivo` that could claim it, that is, for which it is prefix + anything + '.json'."""
+    """Each file once per `prefixo_arquivo` that could claim it as prefix + anything + '.json'."""
     return with_leading_parts(files, document_stem(F.col("file_name")), registry, PREFIX)
 
 

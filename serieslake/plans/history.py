@@ -1,9 +1,12 @@
 """What was known when: the versions of each observation, past states of silver, and the size of revisions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.functions.times import month_index, year_and_month
+from serieslake.functions.times import month_index, start_of, year_and_month
+from serieslake.operators.latest import aggregate_in_order
 from serieslake.operators.ordered import runs
 from serieslake.period import Period
 from serieslake.plans.records import DELIVERY_ORDER, OBSERVATION_KEY, accepted, measurements, typed
@@ -13,7 +16,7 @@ from serieslake.sources.registry import MONTH_END, of_rule
 def observation_versions(deliveries: DataFrame) -> DataFrame:
     """Every version of each observation, with the time in which it was current and the number of its deliveries.
 
-    A version starts wherever the value differs from the delivery before, so a return to an old value is a new version.
+    A version starts wherever the value differs from the delivery before, so a return to an old value is a new one.
     """
     versions = runs(accepted(typed(deliveries)).distinct(), OBSERVATION_KEY, DELIVERY_ORDER, "valor")
     return versions.withColumnsRenamed(
@@ -27,13 +30,10 @@ def month_end_vintages(registry: DataFrame, deliveries: DataFrame, vintages: Per
     Records are first reduced to one per month and vintage that learns of them; only those are carried forward.
     """
     first_vintage = F.greatest(F.year("received_at") + 1, F.lit(vintages.first_year))
-    news = (
-        accepted(typed(deliveries))
-        .withColumns({"month": month_index(F.col("data")), "since": first_vintage})
-        .where(F.col("since") <= vintages.last_year)
-        .groupBy("chave", "month", "since")
-        .agg(F.max(F.struct("data", *DELIVERY_ORDER, "valor")).alias("closing"))
-    )
+    known = deliveries.where(F.col("received_at") < start_of(date(vintages.last_year, 1, 1)))
+    records = accepted(typed(known)).withColumns({"month": month_index(F.col("data")), "since": first_vintage})
+    closing = F.max(F.struct("data", *DELIVERY_ORDER, "valor")).alias("closing")
+    news = aggregate_in_order(records, ["since", "chave", "month"], closing)
     in_time = Window.partitionBy("chave", "month").orderBy("since")
     until = F.lead("since", default=vintages.last_year + 1).over(in_time) - 1
     return (
@@ -53,8 +53,8 @@ def month_end_vintages(registry: DataFrame, deliveries: DataFrame, vintages: Per
 def revision_statistics(deliveries: DataFrame, period: Period) -> DataFrame:
     """Per series, how many dates ended on another value than the first one published, and by how much."""
     delivery = F.struct(*DELIVERY_ORDER, "valor")
-    change = F.max(delivery)["valor"] - F.min(delivery)["valor"]
-    revisions = measurements(deliveries, period).groupBy(*OBSERVATION_KEY).agg(F.nullifzero(change).alias("revision"))
+    revision = F.nullifzero(F.max(delivery)["valor"] - F.min(delivery)["valor"]).alias("revision")
+    revisions = aggregate_in_order(measurements(deliveries, period), OBSERVATION_KEY, revision)
     return revisions.groupBy("chave").agg(
         F.count("*").alias("date_count"),
         F.count("revision").alias("revised_count"),

@@ -5,15 +5,23 @@ from pyspark.sql import functions as F
 
 from serieslake.lake import Lake
 from serieslake.operators.diff import INSERT, UPDATE, compare
+from serieslake.operators.latest import aggregate_in_order
 from serieslake.plans.records import OBSERVATION_KEY, accepted, rejected, typed
 from serieslake.plans.rules import settle, settled_rows
 
+# What a merge can do to a row of silver.
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+
 
 def sort_deliveries(deliveries: DataFrame, lake: Lake) -> None:
     """Add each delivery, once, either to the accepted records or, raw and with a reason, to the quarantine."""
-    records = typed(deliveries)
-    lake.accepted_records.merge(accepted(records), DataFrame.distinct)
-    lake.rejected_records.merge(rejected(records), DataFrame.distinct)
+    lake.accepted_records.merge(accepted(_typed_with_day(deliveries)), DataFrame.distinct)
+    quarantine_rejects(deliveries, lake)
+
+
+def quarantine_rejects(deliveries: DataFrame, lake: Lake) -> None:
+    """Add the invalid deliveries to the quarantine, unless they are in it already."""
+    lake.rejected_records.merge(rejected(_typed_with_day(deliveries)), DataFrame.distinct)
 
 
 def upsert_observations(deliveries: DataFrame, lake: Lake) -> None:
@@ -32,13 +40,17 @@ def merge_into_silver(registry: DataFrame, deliveries: DataFrame, lake: Lake) ->
     before = table.read()
     table.merge(settled_rows(registry, deliveries), settle)
     operation = F.col("operation")
-    change_type = F.when(operation == INSERT, "inserted").when(operation == UPDATE, "updated").otherwise("unchanged")
+    change_type = F.when(operation == INSERT, INSERTED).when(operation == UPDATE, UPDATED).otherwise(UNCHANGED)
     return compare(before, table.read(), OBSERVATION_KEY, "valor_mensal").select(
         *OBSERVATION_KEY, F.col("new_value").alias("valor_mensal"), change_type.alias("change_type")
     )
 
 
+def _typed_with_day(deliveries: DataFrame) -> DataFrame:
+    return typed(deliveries).withColumn("received_on", F.col("received_at").cast("date"))
+
+
 def _current_observations(rows: DataFrame) -> DataFrame:
     current = F.max(F.struct("updated_at", "record_id", "valor")).alias("current")
     first_seen = F.min("first_seen_at").alias("first_seen_at")
-    return rows.groupBy(*OBSERVATION_KEY).agg(current, first_seen).select(*OBSERVATION_KEY, "first_seen_at", "current.*")
+    return aggregate_in_order(rows, OBSERVATION_KEY, current, first_seen).select("*", "current.*").drop("current")

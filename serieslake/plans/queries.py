@@ -11,13 +11,26 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.fields import finite_or_null
 from serieslake.functions.naming import DOCUMENT_SUFFIX
-from serieslake.functions.payloads import parse_payload
+from serieslake.functions.payloads import count_records
 from serieslake.lake import Lake
 from serieslake.operators.frames import split_by_time
 from serieslake.period import LOAD_PERIOD, Period
-from serieslake.plans import drills, gates, history, incremental, landing, load, requests, rules, serving, silver, upkeep
+from serieslake.plans import (
+    corrections,
+    drills,
+    gates,
+    history,
+    incremental,
+    landing,
+    load,
+    requests,
+    rules,
+    serving,
+    silver,
+    upkeep,
+)
 from serieslake.plans.documents import DOCUMENT_ORDER, document_records, series_entries, valid_records
-from serieslake.plans.records import rejected, typed
+from serieslake.plans.records import accepted, rejected, typed
 from serieslake.scratch import materialize, new_path
 from serieslake.sinks.database import open_database
 from serieslake.sinks.files import write_files
@@ -120,11 +133,11 @@ def bronze_load_restart(
     """Stop a bronze load midway, restart it, and list the files that bronze ends up with."""
     tables = Tables(spark, data_dir)
     bronze = Lake.fresh(spark, tables.files).bronze
-    earlier = bronze.documents().select("file_name", F.lit(False).alias("landed"))
+    earlier = bronze.documents().select("file_name", F.lit(True).alias("was_there"))
     drills.restart_landing(tables.registry, _recorded_service(tables), bronze, period, stop_year)
-    record_count = F.array_size(parse_payload(F.col("content"))).cast("long")
-    files = bronze.documents().select("file_name", record_count.alias("record_count"))
-    return files.join(earlier, "file_name", "left").fillna({"landed": True}).select("file_name", "landed", "record_count")
+    files = bronze.documents().select("file_name", count_records(F.col("content")).alias("record_count"))
+    landed = F.col("was_there").isNull().alias("landed")
+    return files.join(earlier, "file_name", "left").select("file_name", landed, "record_count")
 
 
 def backfill_rounds(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD) -> DataFrame:
@@ -209,7 +222,23 @@ def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the deliveries into accepted and rejected ones, and return the quarantine."""
     lake = Lake.fresh(spark)
     incremental.sort_deliveries(Tables(spark, data_dir).records, lake)
-    return lake.rejected_records.read()
+    return lake.rejected_records.read().drop("received_on")
+
+
+def quarantine_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rejected deliveries that were only misspelt, with the date and value that they stand for."""
+    rejects = rejected(typed(Tables(spark, data_dir).records)).distinct()
+    return accepted(typed(corrections.respell(rejects))).select(
+        "record_id", "chave", "delivered_data", "delivered_valor", "data", "valor"
+    )
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the quarantine into silver with its misspellings corrected, and list the rows that this changes."""
+    tables, lake = Tables(spark, data_dir), Lake.fresh(spark)
+    incremental.quarantine_rejects(tables.records, lake)
+    incremental.merge_into_silver(tables.registry, tables.records, lake)
+    return corrections.replay_quarantine(tables.registry, lake)
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:

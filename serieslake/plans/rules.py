@@ -13,6 +13,7 @@ from serieslake.sources.registry import MONTH_END, PASS_THROUGH, has_known_rule,
 MONTH_KEY = ["chave", "ano", "mes"]
 MONTH_END_COLUMNS = ["ano", "mes", "valor_mensal", "indicador"]
 PASS_THROUGH_COLUMNS = ["data", "valor_mensal", "indicador"]
+RULE_COLUMNS = {MONTH_END: MONTH_END_COLUMNS, PASS_THROUGH: PASS_THROUGH_COLUMNS}
 
 
 def month_end(records: DataFrame, tie_break: Sequence[str]) -> DataFrame:

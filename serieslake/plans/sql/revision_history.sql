@@ -4,7 +4,8 @@ WITH marked AS (
     WINDOW arrival AS (PARTITION BY chave, day ORDER BY received_at, record_id)
 ),
 numbered AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY chave, day ORDER BY received_at, record_id)::INT AS version_no FROM marked
+    SELECT *, sum(starts::INT) OVER (PARTITION BY chave, day ORDER BY received_at, record_id)::INT AS version_no
+    FROM marked
 )
 SELECT chave, day AS data, version_no, first(value) AS valor, min(received_at) AS valid_from,
        lead(min(received_at)) OVER (PARTITION BY chave, day ORDER BY version_no) AS valid_to, count(*) AS deliveries

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.naming import document_year
-from serieslake.functions.payloads import parse_payload, parse_payload_verbatim
+from serieslake.functions.payloads import count_records, parse_payload_verbatim
 from serieslake.lake import Lake
 from serieslake.operators.frames import evaluate_once
 from serieslake.period import Period
@@ -58,7 +58,7 @@ def repair_year_files(registry: DataFrame, responses: DataFrame, bronze: BronzeS
     """
     content = F.col("content")
     damage = F.when(content == "", "blank").when(content.startswith("["), "cut_off").otherwise("not_an_array")
-    garbled = bronze.documents().where(parse_payload(content).isNull()).withColumn("damage", damage)
+    garbled = bronze.documents().where(count_records(content).isNull()).withColumn("damage", damage)
     damaged = materialize(landed_years(registry, garbled, period))
     repairs = materialize(damaged.drop("content").join(last_good_responses(responses, damaged), REQUEST_KEY, "left"))
     repaired = F.col("response_id").isNotNull()

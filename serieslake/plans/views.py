@@ -1,0 +1,68 @@
+"""A view per `nome_tabela_pg`, so that readers find each series under its own name and with its own columns."""
+
+import logging
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from serieslake.plans.rules import PASS_THROUGH_COLUMNS, RULE_COLUMNS
+from serieslake.scratch import staged
+from serieslake.sinks.database import identifier, literal
+from serieslake.sinks.relational import RelationalTable
+
+log = logging.getLogger(__name__)
+
+TABLE_NAME = "nome_tabela_pg"
+
+# A name that several series share shows their keys and both forms of date.
+SHARED = "shared"
+LAYOUTS = {**RULE_COLUMNS, SHARED: ["chave", "ano", "mes", *PASS_THROUGH_COLUMNS]}
+
+# PostgreSQL cuts longer names short, which could merge two of them.
+MAX_NAME_BYTES = 63
+# A transaction holds a lock on every view that it creates, and PostgreSQL has room for 6,400 by default.
+MAX_VIEW_CHANGES = 5000
+
+
+def update_views(table: RelationalTable, registry: DataFrame, max_changes: int = MAX_VIEW_CHANGES) -> None:
+    """Give every name in `registry` a view of its rows in `table`, unless it already has one with the right columns.
+
+    Views are a convenience: every row is in `table` under its name either way. So if more than `max_changes` are
+    needed at once, none is made, and neither is one for a name that a database cannot hold.
+    """
+    ledger_columns = f"{TABLE_NAME} string, layout string"
+    ledger = RelationalTable(table.database, f"{table.name}_views", ledger_columns, [[TABLE_NAME]])
+    layout = F.when(F.count("*") == 1, F.min("regra")).otherwise(SHARED)
+    wanted = registry.where(_can_name_a_view(table)).groupBy(TABLE_NAME).agg(layout.alias("layout"))
+    present = ledger.read().withColumnRenamed("layout", "present_layout")
+    outdated = wanted.join(present, TABLE_NAME, "left").where(~F.equal_null("layout", "present_layout"))
+    with staged(outdated) as changes:
+        views = changes.limit(max_changes + 1).collect()
+        if len(views) > max_changes:
+            log.warning("over %d views are missing; filter %s by %s instead", max_changes, table.name, TABLE_NAME)
+        elif views:
+            _require_free_names(table, views)
+            ledger.replace(changes.select(TABLE_NAME), changes, along_with=_statements(table, views))
+
+
+def _can_name_a_view(table: RelationalTable) -> Column:
+    name = F.col(TABLE_NAME)
+    return F.octet_length(name).between(1, MAX_NAME_BYTES) & (name == F.trim(name)) & ~name.startswith(table.name)
+
+
+def _require_free_names(table: RelationalTable, views: list[Row]) -> None:
+    """A table or view that this library did not make is never dropped, and must not go on showing stale rows either."""
+    new_names = {view[TABLE_NAME] for view in views if view.present_layout is None}
+    if taken := new_names & table.database.table_names():
+        raise RuntimeError(f"rename or drop these tables so that views can take their names: {sorted(taken)}")
+
+
+def _statements(table: RelationalTable, views: list[Row]) -> Iterator[str]:
+    for name, layout, present_layout in views:
+        if present_layout:
+            yield f"DROP VIEW {identifier(name)}"
+        yield (
+            f"CREATE VIEW {identifier(name)} AS SELECT {', '.join(map(identifier, LAYOUTS[layout]))} "
+            f"FROM {identifier(table.name)} WHERE {identifier(TABLE_NAME)} = {literal(name)}"
+        )

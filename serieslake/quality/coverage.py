@@ -1,4 +1,4 @@
-"""How well the series cover the calendar: gaps, months that are not complete, and series that stopped."""
+"""How well the series cover the calendar: gaps, incomplete months, series that stopped, and what is due next."""
 
 from datetime import date
 
@@ -90,6 +90,33 @@ def freshness(registry: DataFrame, deliveries: DataFrame, links: DataFrame, repo
     )
 
 
+def next_releases(registry: DataFrame, deliveries: DataFrame, period: Period, releases: int = 12) -> DataFrame:
+    """Each price series' next month and the day to expect it, from its median delay over its last `releases` months.
+
+    A month is released with its first value. Records dated after their own arrival are errors and release nothing.
+    """
+    arrival = F.col("received_at").cast("date")
+    months = (
+        measurements(deliveries, period)
+        .where(F.col("data") <= arrival)
+        .groupBy("chave", F.last_day("data").alias("month_end"))
+        .agg(F.min(arrival).alias("released_on"))
+    )
+    age = F.row_number().over(Window.partitionBy("chave").orderBy(F.desc("month_end")))
+    return (
+        of_rule(months, registry, PASS_THROUGH)
+        .withColumn("age", age)
+        .where(F.col("age") <= releases)
+        .groupBy("chave")
+        .agg(
+            F.max_by("released_on", "month_end").alias("last_released_on"),
+            F.ceil(F.median(F.datediff("released_on", "month_end"))).cast("int").alias("usual_delay_days"),
+            F.date_add(F.max("month_end"), 1).alias("next_month"),
+        )
+        .withColumn("expected_on", F.date_add(F.last_day("next_month"), "usual_delay_days"))
+    )
+
+
 def _all_days(holidays: DataFrame, period: Period) -> DataFrame:
     days = F.sequence(F.lit(period.first_day), F.lit(period.last_day))
     return holidays.sparkSession.range(1, numPartitions=1).select(F.explode(days).alias("data"))

@@ -55,6 +55,11 @@ def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.outages(Tables(spark, data_dir).responses)
 
 
+def redundant_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the series and years that are fetched again and again without anything having changed."""
+    return service.repeated_answers(Tables(spark, data_dir).responses)
+
+
 def series_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each series' deliveries: volume, repeats, malformed fields, coverage and value range."""
     tables = Tables(spark, data_dir)
@@ -82,3 +87,9 @@ def series_freshness(spark: SparkSession, data_dir: str, report_day: date = date
     """Report which registered series are up to date, overdue, retired or were never delivered."""
     tables = Tables(spark, data_dir)
     return coverage.freshness(tables.registry, tables.records, tables.links, report_day)
+
+
+def release_calendar(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD) -> DataFrame:
+    """Tell when each price series' next month can be expected, so that it need not be polled before."""
+    tables = Tables(spark, data_dir)
+    return coverage.next_releases(tables.registry, tables.records, period)

@@ -84,5 +84,5 @@ def _clashes(claims: DataFrame) -> DataFrame:
     holders = claims.join(contested, CLAIM)
     is_smallest = F.col("chave") == F.col("smallest")
     seconds = holders.where(~is_smallest).groupBy(*CLAIM).agg(F.min("chave").alias("second"))
-    other = F.when(is_smallest, F.col("second")).otherwise(F.col("smallest"))
-    return holders.where("is_own").join(seconds, CLAIM).select("chave", "problem", "other_count", other.alias("other_chave"))
+    other = F.when(is_smallest, F.col("second")).otherwise(F.col("smallest")).alias("other_chave")
+    return holders.where("is_own").join(seconds, CLAIM).select("chave", "problem", "other_count", other)

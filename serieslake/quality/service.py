@@ -1,4 +1,4 @@
-"""What the log of calls says about the service: the fields it sends and the hours it was down."""
+"""What the log of calls says about the service: the fields it sends, the hours it was down, needless calls."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from serieslake.functions.payloads import RECORD_SCHEMA, field_types
 from serieslake.functions.times import hour_start
 from serieslake.sources.client import FIRST_SERVER_ERROR, TOO_MANY_REQUESTS
-from serieslake.sources.service import REQUEST_KEY, good_responses
+from serieslake.sources.service import REQUEST_KEY, good_responses, succeeded
 
 FIELD = ["field_name", "json_type"]
 
@@ -18,7 +18,8 @@ def field_inventory(responses: DataFrame) -> DataFrame:
     """
     copies = responses.groupBy("response_id").agg(F.count("*").alias("copies"))
     call = ["response_id", "id_serie", "requested_at"]
-    per_call = good_responses(responses).select(*call, F.inline(field_types(F.col("body")))).groupBy(*call, *FIELD).count()
+    fields = good_responses(responses).select(*call, F.inline(field_types(F.col("body"))))
+    per_call = fields.groupBy(*call, *FIELD).count()
     expected = F.col("field_name").isin(RECORD_SCHEMA.names) & F.col("json_type").isin("string", "null")
     return (
         per_call.join(copies, "response_id")
@@ -44,7 +45,8 @@ def outages(responses: DataFrame) -> DataFrame:
     run_of_hour = (
         down_hours.groupBy(F.session_window("hour", "1 hour").alias("run"))
         .agg(F.collect_list("hour").alias("hours"))
-        .select(F.col("run.start").alias("started_at"), F.col("run.end").alias("ended_at"), F.explode("hours").alias("hour"))
+        .select("run.start", "run.end", F.explode("hours"))
+        .toDF("started_at", "ended_at", "hour")
     )
     return (
         calls.join(run_of_hour, "hour")
@@ -55,3 +57,26 @@ def outages(responses: DataFrame) -> DataFrame:
             F.count_distinct(F.when(F.col("failed"), F.struct(*REQUEST_KEY))).alias("requests_hit"),
         )
     )
+
+
+def repeated_answers(responses: DataFrame) -> DataFrame:
+    """The requests that were answered with the same text more than once, and the calls and bytes that this wasted.
+
+    Texts are compared by their SHA-256 digest, so that no body is shuffled.
+    """
+    answers = responses.where(succeeded() & F.col("body").isNotNull()).select(
+        "response_id", *REQUEST_KEY, F.unhex(F.sha2("body", 256)).alias("digest"), F.octet_length("body").alias("bytes")
+    )
+    repeats = F.col("count") - 1
+    return (
+        answers.distinct()
+        .groupBy(*REQUEST_KEY, "digest", "bytes")
+        .count()
+        .groupBy(*REQUEST_KEY)
+        .agg(
+            F.sum("count").alias("answered_calls"),
+            F.sum(repeats).alias("redundant_calls"),
+            F.sum(repeats * F.col("bytes")).alias("redundant_bytes"),
+        )
+        .where(F.col("redundant_calls") > 0)
+    )

@@ -4,7 +4,8 @@ fields AS (
     FROM objects
 ),
 named AS (
-    SELECT *, CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BOOLEAN', 'NULL', 'OBJECT', 'ARRAY') THEN lower(kind)
+    SELECT *, CASE WHEN kind = 'VARCHAR' THEN 'string'
+                   WHEN kind IN ('BOOLEAN', 'NULL', 'OBJECT', 'ARRAY') THEN lower(kind)
                    ELSE 'number' END AS json_type
     FROM fields
 )

@@ -3,7 +3,8 @@ FROM series_registry
 WHERE regra IS NULL OR regra NOT IN ('ultimo', 'repasse')
 UNION ALL
 SELECT own.chave, problem, count(*), min(other.chave)
-FROM series_registry own, series_registry other, unnest(['shared_id', 'shared_table', 'prefix_overlap']) problems(problem)
+FROM series_registry own, series_registry other,
+     unnest(['shared_id', 'shared_table', 'prefix_overlap']) problems(problem)
 WHERE own.chave <> other.chave
   AND CASE problem WHEN 'shared_id' THEN other.id_serie = own.id_serie
                    WHEN 'shared_table' THEN other.nome_tabela_pg = own.nome_tabela_pg

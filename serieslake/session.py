@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bronze documents take a few kilobytes each; at the default of 4 MB a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # A load runs dozens of short jobs and a stream repeats its own; these two let them reuse their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

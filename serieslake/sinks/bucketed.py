@@ -66,7 +66,7 @@ class BucketedTable:
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Fold `rows` into the table. `reduce` keeps one of each set of competing rows, which must share their key.
 
-        If it chooses by an order over the rows' own columns, batches can be merged in any order and any number of times.
+        If it chooses by an order over the rows' own columns, batches can be merged in any order and more than once.
         """
         version = self._current()
         batch = reduce(rows.to(self.schema))
@@ -78,7 +78,7 @@ class BucketedTable:
             self._commit(version, reduce(stored.unionByName(incoming)), kept)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use. The table never deletes; that is left to a retention policy."""
+        """Folders that the current version does not use. Deleting them is left to a retention policy."""
         current = set(self._current().folders.values())
         writes = Folder(self.spark, f"{self.path}/data").names()
         folders = (folder for write in writes for folder in self._written(f"data/{write}").values())

@@ -28,5 +28,5 @@ class YearlyLines:
         )
 
     def read(self) -> DataFrame:
-        """All years; a filter on the year skips folders. A damaged line fails the read instead of turning into nulls."""
+        """All years; a filter on the year skips folders. A damaged line fails the read instead of becoming nulls."""
         return self.spark.read.schema(self.schema).json(self.path, mode="FAILFAST")

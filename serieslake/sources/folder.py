@@ -22,9 +22,9 @@ GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}^]")
 
 
 def stored_name(file_name: str) -> str:
-    """The name under which a file is kept: its own, with unsafe characters percent-encoded and a % before a hiding one."""
+    """The name under which a file is kept. Unsafe characters are percent-encoded; a hidden or empty name gets a %."""
     escaped = UNSAFE_IN_NAME.sub(lambda match: quote(match.group(), safe=""), file_name)
-    return f"%{escaped}" if escaped.startswith(HIDING) else escaped
+    return f"%{escaped}" if not escaped or escaped.startswith(HIDING) else escaped
 
 
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
@@ -38,7 +38,7 @@ def read_folder(spark: SparkSession, path: str, prefix: str = "", suffix: str =
     No other file is opened, and none at all unless `content` is used.
     """
     uri = Folder(spark, path).uri
-    start = stored_name(prefix)
+    start = stored_name(prefix) if prefix else ""
     pattern = "*".join(GLOB_SYNTAX.sub(r"\\\g<0>", part) for part in (start, suffix))
     filled = (
         spark.read.load(uri, format="binaryFile", pathGlobFilter=pattern)
@@ -55,7 +55,7 @@ def read_folder(spark: SparkSession, path: str, prefix: str = "", suffix: str =
 
 def _plain_name(stored: Column) -> Column:
     """The inverse of `stored_name`. A name that it cannot have made stays as it is."""
-    escaped = F.regexp_replace(stored, r"\A%(?=[._])", "")
+    escaped = F.regexp_replace(stored, r"\A%(?=[._]|\z)", "")
     return F.coalesce(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), stored)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.functions.naming import request_url
-from serieslake.functions.payloads import parse_payload, parse_payload_verbatim
+from serieslake.functions.payloads import count_records, parse_payload_verbatim
 from serieslake.operators.frames import evaluate_once
 from serieslake.operators.latest import latest
 from serieslake.scratch import materialize
@@ -71,15 +72,7 @@ class LiveTransport:
             .repartition(self.connections, *REQUEST_KEY)
             .withColumn("url", request_url(self.base_url, F.col("id_serie"), F.col("ano")))
         )
-        return materialize(calls.mapInArrow(self._call, ANSWER_SCHEMA))
-
-    def _call(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, url in enumerate(batch["url"].to_pylist()):
-                status, body = self.client(url)
-                answer = batch.slice(row, 1).select(REQUEST_KEY)
-                answer = answer.append_column("status_code", pa.array([status], pa.int32()))
-                yield answer.append_column("body", pa.array([body], pa.string()))
+        return materialize(calls.mapInArrow(partial(_send, self.client), ANSWER_SCHEMA))
 
 
 @dataclass(frozen=True)
@@ -110,7 +103,7 @@ def succeeded() -> Column:
 
 def triage(answers: DataFrame) -> DataFrame:
     """Add each answer's `outcome`, and its `record_count` if it succeeded with a sound payload."""
-    counted = evaluate_once(answers, record_count=F.when(succeeded(), F.array_size(parse_payload(F.col("body"))).cast("long")))
+    counted = evaluate_once(answers, record_count=F.when(succeeded(), count_records(F.col("body"))))
     outcome = (
         F.when(~succeeded(), FAILED)
         .when(F.col("record_count").isNull(), CORRUPT)
@@ -130,3 +123,12 @@ def last_good_responses(responses: DataFrame, requests: DataFrame, min_records:
     """For each request, the newest of its `good_responses`, if it has any."""
     newest = latest(good_responses(responses, min_records), REQUEST_KEY, CALL_ORDER)
     return newest.join(requests.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
+
+
+def _send(client: Client, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, url in enumerate(batch["url"].to_pylist()):
+            status, body = client(url)
+            answer = batch.slice(row, 1).select(REQUEST_KEY)
+            answer = answer.append_column("status_code", pa.array([status], pa.int32()))
+            yield answer.append_column("body", pa.array([body], pa.string()))

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from serieslake.filesystem import Folder
 from serieslake.sources.folder import DOCUMENT_SCHEMA
 from serieslake.sources.registry import REGISTRY_SCHEMA
 
@@ -13,6 +14,11 @@ RESPONSE_SCHEMA = (
 )
 DELIVERY_SCHEMA = "record_id bigint, chave string, received_at timestamp_ntz, data string, valor string"
 
+# Raw text compresses so well that a quarter of a megabyte of Parquet is worth a task of its own.
+BYTES_PER_TASK = 2**18
+# A scan cannot split a row group, and hardly any is smaller than this.
+SMALL_ROW_GROUP_BYTES = 2**21
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -29,17 +35,17 @@ class Tables:
     @property
     def responses(self) -> DataFrame:
         """The log of calls to the service. Rows with the same `response_id` are copies."""
-        return self._read("api_responses", RESPONSE_SCHEMA)
+        return self._read_raw_text("api_responses", RESPONSE_SCHEMA, "response_id")
 
     @property
     def files(self) -> DataFrame:
         """The bronze files that earlier loads left, one row each."""
-        return self._read("bronze_files", DOCUMENT_SCHEMA)
+        return self._read_raw_text("bronze_files", DOCUMENT_SCHEMA, "file_name")
 
     @property
     def records(self) -> DataFrame:
         """Bronze in line form, one row per delivery of a record. Rows with the same `record_id` are copies."""
-        return self._read("bronze_records", DELIVERY_SCHEMA)
+        return self._read_raw_text("bronze_records", DELIVERY_SCHEMA, "record_id")
 
     @property
     def links(self) -> DataFrame:
@@ -56,5 +62,19 @@ class Tables:
         """Business events, each with an amount."""
         return self._read("events", "event_id bigint, ts timestamp_ntz, value double")
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _read_raw_text(self, name: str, schema: str, row_id: str) -> DataFrame:
+        """A table that is costly to parse. If it is too small to give each core a row group, it is spread out first.
+
+        A table large enough to occupy the cluster is never shuffled here.
+        """
+        rows = self._read(name, schema)
+        size = Folder(self.spark, self._path(name)).size()
+        tasks = min(size // BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        scan_tasks = max(size // SMALL_ROW_GROUP_BYTES, 1)
+        return rows.repartition(tasks, row_id) if tasks > 2 * scan_tasks else rows

@@ -67,6 +67,21 @@ answer_records AS NOT MATERIALIZED (
     SELECT response_id, pos, data, valor, day, value, is_valid FROM all_records WHERE source = 'answer'
 ),
 
+-- The invalid deliveries that read as a day and a value once other common spellings are allowed.
+corrected_deliveries AS NOT MATERIALIZED (
+    SELECT * FROM (
+        SELECT DISTINCT record_id, chave, received_at, data, valor,
+               CASE WHEN regexp_full_match(data, '(\d\d?/\d\d?/\d{4}|\d{4}-\d\d-\d\d)( \d\d:\d\d(:\d\d)?)?')
+                     AND NOT contains(data, '0000')
+                    THEN try_strptime(split_part(data, ' ', 1), ['%d/%m/%Y', '%Y-%m-%d'])::DATE END AS day,
+               CASE WHEN regexp_full_match(valor, '[+−-]?\d+([.,]\d+)?( ?%)?')
+                    THEN translate(valor, '−,% ', '-.')::DOUBLE ELSE deliveries.value END AS value
+        FROM deliveries
+        WHERE NOT is_valid
+    )
+    WHERE day IS NOT NULL AND (valor IS NULL OR value IS NOT NULL)
+),
+
 -- The files that each series should have, and those that it reads.
 series_years AS NOT MATERIALIZED (
     SELECT s.*, year::INT AS ano, prefixo_arquivo || year || '.json' AS file_name
@@ -74,7 +89,8 @@ series_years AS NOT MATERIALIZED (
 ),
 series_files AS NOT MATERIALIZED (
     SELECT s.*, file_name
-    FROM series_registry s JOIN bronze_files ON ends_with(file_name, '.json') AND starts_with(file_name[:-6], prefixo_arquivo)
+    FROM series_registry s
+    JOIN bronze_files ON ends_with(file_name, '.json') AND starts_with(file_name[:-6], prefixo_arquivo)
 ),
 
 -- Silver from the files as they stand, in long form.
@@ -107,7 +123,7 @@ loaded_silver AS NOT MATERIALIZED (
     ) USING (file_name)
     WHERE is_valid AND regra IN ('ultimo', 'repasse')
     QUALIFY regra = 'repasse'
-         OR row_number() OVER (PARTITION BY chave, year(day), month(day) ORDER BY day DESC, file_name DESC, pos DESC) = 1
+         OR row_number() OVER (PARTITION BY chave, last_day(day) ORDER BY day DESC, file_name DESC, pos DESC) = 1
 ),
 
 -- The valid deliveries of the series with a known rule, and the one that wins each silver row.

@@ -14,6 +14,10 @@ from serieslake.sources.folder import DOCUMENT_SCHEMA
 from serieslake.sources.registry import PASS_THROUGH, has_known_rule
 from serieslake.streaming.job import StreamJob
 
+SOURCED_SILVER_SCHEMA = (
+    "chave string, regra string, data date, valor_mensal double, source_date date, file_name string, pos int"
+)
+
 
 class FilesToSilver(StreamJob):
     """Keeps silver current as bronze files appear, reading each file once. Every value names the file it came from."""
@@ -24,8 +28,7 @@ class FilesToSilver(StreamJob):
     def __init__(self, lake: Lake, registry: DataFrame):
         super().__init__(lake)
         self.registry = registry
-        schema = "chave string, regra string, data date, valor_mensal double, source_date date, file_name string, pos int"
-        self.silver = lake.table("streamed_silver", schema, "chave", "data")
+        self.silver = lake.table("streamed_silver", SOURCED_SILVER_SCHEMA, "chave", "data")
         self.faults = lake.log("quarantine/streamed_documents", DOCUMENT_FAULT_SCHEMA)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,4 +45,5 @@ class FilesToSilver(StreamJob):
 def _settle(rows: DataFrame) -> DataFrame:
     """A month-end row competes with all others of its month, a passed-through row only with its own replay."""
     place = F.when(F.col("regra") == PASS_THROUGH, F.struct(*DOCUMENT_ORDER))
-    return latest(rows.withColumn("place", place), ["chave", "data", "place"], ["source_date", *DOCUMENT_ORDER]).drop("place")
+    winners = latest(rows.withColumn("place", place), ["place", "chave", "data"], ["source_date", *DOCUMENT_ORDER])
+    return winners.drop("place")

@@ -18,6 +18,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
 class StreamJob(ABC):
@@ -51,19 +52,22 @@ class StreamJob(ABC):
                 self.write(batch, batch_id)
 
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(write_and_tidy)
-        with _defaults(self.spark, STATE_SETTINGS):
+        # Adaptive execution cannot resize the partitions of state, so they start out fitted to the cluster.
+        state_partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _defaults(self.spark, STATE_SETTINGS | state_partitions):
             return writer.trigger(**trigger).start(checkpointLocation=self.lake.path(f"checkpoints/{self.name}"))
 
-    def read_inbox(self, inbox: str, **options: str | int) -> DataFrame:
-        """The Parquet files that appear in `inbox`, as a stream. `options` such as maxBytesPerTrigger size its batches."""
-        return self.spark.readStream.schema(self.input_schema).options(**options).parquet(inbox)
+    def read_inbox(self, inbox: str) -> DataFrame:
+        """The Parquet files that appear in `inbox`, as a stream. A backlog is cut into batches that fit the cluster."""
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self.spark.readStream.schema(self.input_schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
-    def catch_up(self, inbox: str, **options: str | int) -> None:
+    def catch_up(self, inbox: str) -> None:
         """Process the files in `inbox` that earlier runs have not, then stop."""
-        self.start(self.read_inbox(inbox, **options), availableNow=True).awaitTermination()
+        self.start(self.read_inbox(inbox), availableNow=True).awaitTermination()
 
     def replay(self, arrivals: Iterable[DataFrame]) -> DataFrame:
-        """Deliver recorded input to the job's own inbox in turns, stop and resume between them, and return the result."""
+        """Deliver recorded input to the job's own inbox in turns, with a restart after each, and return the result."""
         inbox = self.lake.path(f"inbox/{self.name}")
         for rows in arrivals:
             rows.write.mode("append").parquet(inbox)

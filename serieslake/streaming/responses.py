@@ -65,9 +65,10 @@ class FetchHealth(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        calls = stream.select("response_id", "requested_at", "status_code", "elapsed_ms").dropDuplicates(["response_id"])
         return (
-            calls.groupBy(F.window("requested_at", "1 hour", "15 minutes"))
+            stream.select("response_id", "requested_at", "status_code", "elapsed_ms")
+            .dropDuplicates(["response_id"])
+            .groupBy(F.window("requested_at", "1 hour", "15 minutes"))
             .agg(
                 F.count("*").alias("call_count"),
                 F.count_if(~succeeded()).alias("error_count"),
@@ -89,7 +90,7 @@ class FailureRecovery(StreamJob):
     """Keeps a table of failed calls, each with the first successful retry within a day, or still open.
 
     Either side of a match may arrive first. So every call is logged, and a batch revisits the logged calls of its own
-    requests that lie within a day of its time span.
+    requests that lie within a day of its time span. Failures are kept by day, so it rewrites only those days' buckets.
     """
 
     name = "failure_recovery"
@@ -98,8 +99,8 @@ class FailureRecovery(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.calls = lake.log("calls", f"{CALL_SCHEMA}, succeeded boolean")
-        failure_schema = f"{CALL_SCHEMA}, recovered_at timestamp_ntz, recovery_id bigint"
-        self.failures = lake.table("failures", failure_schema, "response_id")
+        failure_schema = f"{CALL_SCHEMA}, recovered_at timestamp_ntz, recovery_id bigint, requested_on date"
+        self.failures = lake.table("failures", failure_schema, "requested_on")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*REQUEST_KEY, *CALL_ORDER, succeeded().alias("succeeded"))
@@ -112,11 +113,12 @@ class FailureRecovery(StreamJob):
         start, end = (F.lit(instant).cast("timestamp_ntz") for instant in span)
         in_reach = F.col("requested_at").between(start - RECOVERY_WINDOW, end + RECOVERY_WINDOW)
         nearby = logged.where(in_reach).join(new.select(*REQUEST_KEY).distinct(), REQUEST_KEY, "left_semi")
-        self.failures.merge(match_recoveries(nearby), _first_recoveries)
+        failures = match_recoveries(nearby).withColumn("requested_on", F.col("requested_at").cast("date"))
+        self.failures.merge(failures, _first_recoveries)
 
     def result(self) -> DataFrame:
         wait = F.floor(seconds_between(F.col("requested_at"), F.col("recovered_at"))).cast("long")
-        return self.failures.read().withColumn("wait_seconds", wait).drop("recovered_at")
+        return self.failures.read().withColumn("wait_seconds", wait).drop("recovered_at", "requested_on")
 
 
 def match_recoveries(calls: DataFrame) -> DataFrame:
@@ -130,5 +132,5 @@ def match_recoveries(calls: DataFrame) -> DataFrame:
 
 def _first_recoveries(failures: DataFrame) -> DataFrame:
     retry = F.when(F.col("recovery_id").isNotNull(), F.struct("recovered_at", "recovery_id"))
-    call = [*REQUEST_KEY, *CALL_ORDER]
+    call = [*CALL_ORDER, *REQUEST_KEY, "requested_on"]
     return failures.groupBy(*call).agg(F.min(retry).alias("retry")).select(*call, "retry.*")

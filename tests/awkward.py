@@ -142,7 +142,8 @@ def _files(rng: random.Random) -> list[tuple]:
         files[f"held_damage_{number}.json"] = (SKIPPED_TIME, text)
 
     def mirror(count: int, value: str) -> tuple:
-        return SKIPPED_TIME, json.dumps([{"data": f"01/{month + 1:02d}/2016", "valor": value} for month in range(count)])
+        records = [{"data": f"01/{month + 1:02d}/2016", "valor": value} for month in range(count)]
+        return SKIPPED_TIME, json.dumps(records)
 
     files |= dict.fromkeys(["no_rule_2016.json", "misspelt_2017.json"], mirror(12, "1"))
     files |= dict.fromkeys(["misspelt_2018.json", "flat_2016.json", "flat_2017.json"], mirror(12, "2"))
@@ -154,7 +155,8 @@ def _records(rng: random.Random) -> list[tuple]:
     days = [date(2025, 11, 1) + timedelta(offset) for offset in range(130)] + [date(2026, 8, 12), date(2018, 11, 1)]
     months = [date(year, month, 1) for year in range(2021, 2027) for month in range(1, 13)][:-5]
     daily = ["juro_base", "giro", "clash_a", "flat", "no_rule", "JURO_BASE"]
-    monthly = ["precos_geral", "precos_núcleo", "giro ", "clash_b", "clash_c", "juro_base", "flat", "old_0", "old_7", "twin"]
+    monthly = ["precos_geral", "precos_núcleo", "giro ", "clash_b", "clash_c", "juro_base", "flat"]
+    monthly += ["old_0", "old_7", "twin"]
     deliveries = []
     for key, dates in [*((key, days) for key in daily), *((key, months) for key in monthly)]:
         is_tidy = key in ("flat", "precos_núcleo", "clash_c")

@@ -16,14 +16,17 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def series(key: str, rule: str | None = "ultimo", group: str = "all", **changes: str) -> tuple:
     """A registry row whose code, prefix and table follow from its key unless they are given."""
-    return key, changes.get("code", key), changes.get("prefix", f"{key}_"), changes.get("table", f"taxa_{key}"), rule, group
+    names = {"code": key, "prefix": f"{key}_", "table": f"taxa_{key}"} | changes
+    return key, *names.values(), rule, group
 
 
 def payload(*records: tuple[str | None, str | None]) -> str:
     return json.dumps([{"data": day, "valor": value} for day, value in records], indent=4, ensure_ascii=False)
 
 
-def response(number: int, code: str, year: int, body: str | None, status: int | None = 200, at: str = "2026-01-01") -> tuple:
+def response(
+    number: int, code: str, year: int, body: str | None, status: int | None = 200, at: str = "2026-01-01"
+) -> tuple:
     return number, code, year, datetime.fromisoformat(at), status, 100, body
 
 

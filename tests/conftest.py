@@ -21,6 +21,9 @@ def spark():
         # A zone with an offset and with skipped hours, on which no result may depend.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.serieslake.buckets": "3",
+        # Recording call sites and writing checksum files would take much of the time of jobs this small.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     # Tasks get a second attempt, as they would on a cluster.
     session = build_session("local[*,2]", settings)

@@ -55,7 +55,9 @@ def test_only_good_answers_for_missing_years_are_landed_and_only_once(given, lak
 
 
 def test_reopened_years_are_fetched_again_but_survive_a_failure(given, lake):
-    tables, service = given(response(1, "a", 2023, NEW), response(2, "a", 2024, NEW), response(3, "a", 2025, None, None))
+    tables, service = given(
+        response(1, "a", 2023, NEW), response(2, "a", 2024, NEW), response(3, "a", 2025, None, None)
+    )
     put_files(lake.bronze.folder, dict.fromkeys(["a_2023.json", "a_2024.json", "a_2025.json"], OLD))
     land_missing_years(tables.registry, service, lake.bronze, YEARS, reopen_from=2024)
     assert files_in(lake.bronze.folder) == {"a_2023.json": OLD, "a_2024.json": NEW, "a_2025.json": OLD}

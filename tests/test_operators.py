@@ -99,7 +99,8 @@ def test_a_tiled_join_is_a_plain_join_in_small_pieces(spark):
 
 
 def test_timelines_hold_null_for_missing_steps(spark):
-    frame = spark.createDataFrame([("a", 9, 3.0), ("a", 5, 1.0), ("a", 6, 2.0), ("b", 1, 7.0)], "k string, t int, v double")
+    points = [("a", 9, 3.0), ("a", 5, 1.0), ("a", 6, 2.0), ("b", 1, 7.0)]
+    frame = spark.createDataFrame(points, "k string, t int, v double")
     assert rows(to_timelines(frame, "k", "t", "v")) == [("a", 5, [1.0, 2.0, None, None, 3.0]), ("b", 1, [7.0])]
 
 
@@ -156,7 +157,8 @@ def test_neighbours_reach_the_recall_on_pure_noise_and_among_copies(spark, disti
     found = [(int(a), int(b), similarity, rank) for a, b, similarity, rank in rows(nearest_neighbours(points, 5))]
 
     wanted = min(5, len(vectors) - 1)
-    assert sorted((a, rank) for a, _, _, rank in found) == [(a, r + 1) for a in range(len(vectors)) for r in range(wanted)]
+    all_ranks = [(a, rank + 1) for a in range(len(vectors)) for rank in range(wanted)]
+    assert sorted((a, rank) for a, _, _, rank in found) == all_ranks
     assert len({(a, b) for a, b, _, _ in found if a != b}) == len(found)
     exact = vectors @ vectors.T
     assert np.allclose([similarity for _, _, similarity, _ in found], [exact[a, b] for a, b, _, _ in found])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from serieslake.definitions import sql_for
 from serieslake.operators.frames import split_by_time
-from serieslake.plans import incremental, queries, silver
+from serieslake.plans import corrections, incremental, queries, silver
 from serieslake.plans.rules import month_end_rates, to_long_form
 from serieslake.sources.tables import Tables
 from tests.builders import delivery, payload, put_files, rows, series
@@ -59,7 +59,8 @@ def test_series_that_are_not_written_keep_the_silver_they_had(make_tables, lake)
     after = make_tables(series_registry=[series("a"), series("b"), series("c", "media"), series("d", prefix="x_")])
     files = {f"{key}_2020.json": payload(("01/01/2020", "2")) for key in "abcd"} | {"b_2021.json": ""}
     report = rebuild(after.registry, lake, files, strict=True)
-    assert rows(report, "chave", "outcome") == [("a", "written"), ("b", "failed"), ("c", "unknown_rule"), ("d", "no_input")]
+    outcomes = [("a", "written"), ("b", "failed"), ("c", "unknown_rule"), ("d", "no_input")]
+    assert rows(report, "chave", "outcome") == outcomes
     assert stored(lake) == [("a", JANUARY, 2.0), ("b", JANUARY, 1.0), ("c", JANUARY, 1.0), ("d", JANUARY, 1.0)]
 
 
@@ -90,10 +91,31 @@ def test_sorting_deliveries_twice_stores_each_once_in_exactly_one_table(spark, a
     assert sorted(ids) == rows(deliveries.select("record_id").distinct())
 
 
+def test_a_replay_corrects_only_what_is_unambiguous_and_never_undoes_a_later_revision(make_tables, lake):
+    tables = make_tables(
+        series_registry=[series("p", "repasse")],
+        bronze_records=[
+            delivery(1, "p", "1/1/2020", "−0,5 %"),
+            delivery(2, "p", "01/02/2020", "1", at="2020-03-01"),
+            delivery(3, "p", "2020-02-01 00:00:00", "2", at="2020-04-01"),
+            delivery(4, "p", "01/03/2020", "3,0", at="2020-04-01"),
+            delivery(5, "p", "01/03/2020", "4", at="2020-05-01"),
+            delivery(6, "p", "01/04/20", "5"),
+            delivery(7, "p", "01/05/2020", "1.234,5"),
+        ],
+    )
+    incremental.quarantine_rejects(tables.records, lake)
+    incremental.merge_into_silver(tables.registry, tables.records, lake)
+    changes = corrections.replay_quarantine(tables.registry, lake)
+    assert rows(changes) == [("p", JANUARY, -0.5, "inserted"), ("p", date(2020, 2, 1), 2.0, "updated")]
+    assert rows(corrections.replay_quarantine(tables.registry, lake)) == []
+
+
 @pytest.fixture
 def replayed_backwards(spark, awkward_dir):
     """The awkward deliveries in three batches, newest first, and then one batch again."""
-    early, middle, late = split_by_time(Tables(spark, awkward_dir).records, "received_at", [date(2025, 12, 2), date(2026, 1, 3)])
+    cutoffs = [date(2025, 12, 2), date(2026, 1, 3)]
+    early, middle, late = split_by_time(Tables(spark, awkward_dir).records, "received_at", cutoffs)
     return [late, middle, early, middle]
 
 
@@ -113,7 +135,9 @@ def test_merged_silver_equals_a_rebuild_and_a_replay_changes_nothing(spark, awkw
 
 
 @pytest.mark.parametrize(("threshold", "join_comes_first"), [("10m", True), ("-1", False)])
-def test_raw_rows_meet_the_registry_only_while_it_can_be_broadcast(make_tables, configure, capsys, threshold, join_comes_first):
+def test_raw_rows_meet_the_registry_only_while_it_can_be_broadcast(
+    make_tables, configure, capsys, threshold, join_comes_first
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     tables = make_tables()
     month_end_rates(tables.registry, tables.records).explain()

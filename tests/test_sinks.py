@@ -29,7 +29,7 @@ def pairs(spark):
 
 @pytest.fixture
 def relational(database):
-    return RelationalTable(database, 'odd "name"', PAIRS, ["name"])
+    return RelationalTable(database, 'odd "name"', PAIRS, [["name"]])
 
 
 def local_paths(frame):
