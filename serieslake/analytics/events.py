@@ -7,7 +7,7 @@ from serieslake.functions.fields import growth_factor
 from serieslake.functions.times import month_index
 from serieslake.operators.ordered import greatest_before
 from serieslake.period import Period
-from serieslake.plans.records import DELIVERY_ORDER, measurements, monthly_values, observations
+from serieslake.plans.records import DELIVERY_ORDER, measurements, monthly_values, observations, timely
 
 
 def rate_in_force(events: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
@@ -16,7 +16,7 @@ def rate_in_force(events: DataFrame, deliveries: DataFrame, key: str) -> DataFra
     Later revisions never change an event's rate, and records dated after their own arrival are ignored.
     """
     records = measurements(deliveries.where(F.col("chave") == key), period=None)
-    quotes = records.where(F.col("data") <= F.col("received_at").cast("date")).select(
+    quotes = timely(records).select(
         F.col("received_at").alias("ts"), F.struct("data", *DELIVERY_ORDER, "valor").alias("quote")
     )
     return greatest_before(events.select("event_id", "ts", "value"), quotes, [], "ts", "quote").select(

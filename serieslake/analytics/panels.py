@@ -8,8 +8,7 @@ from serieslake.functions.naming import indicator_tag
 from serieslake.functions.times import month_index, year_and_month
 from serieslake.operators.pairs import tiled_join
 from serieslake.operators.timelines import to_timelines
-from serieslake.plans.records import DELIVERY_ORDER, accepted, typed
-from serieslake.plans.rules import month_end
+from serieslake.plans.rules import delivered_month_ends
 from serieslake.scratch import materialize
 from serieslake.sources.registry import MONTH_END, PASS_THROUGH, RULES, has_known_rule, of_rule
 
@@ -18,7 +17,7 @@ PAIR = ["rate_chave", "price_chave"]
 
 def wide_panel(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per series and year, with the last value of each month in the columns `m01` to `m12`."""
-    months = of_rule(month_end(accepted(typed(deliveries)), DELIVERY_ORDER), registry, *RULES)
+    months = of_rule(deliveries, registry, *RULES, step=delivered_month_ends)
     columns = {f"m{month:02d}": F.when(F.col("mes") == month, F.col("valor_mensal")) for month in range(1, 13)}
     return months.groupBy("chave", "ano").agg(
         indicator_tag(),

@@ -14,7 +14,7 @@ from serieslake.functions.times import index_month, index_year, month_index, yea
 from serieslake.lake import Lake
 from serieslake.models.forecast import fit_seasonal_models, median_errors, seasonal_norm
 from serieslake.operators.latest import earliest, latest
-from serieslake.plans.records import DELIVERY_ORDER, measurements
+from serieslake.plans.records import DELIVERY_ORDER, measurements, timely
 from serieslake.scratch import materialize
 from serieslake.sources.registry import MONTH_END, PASS_THROUGH, of_rule
 
@@ -36,12 +36,12 @@ def nowcast_year(registry: DataFrame, deliveries: DataFrame, lake: Lake, year: i
     There is one row per series, month and day `as_of` before the series' own release: the day on which the month's
     rates are in, and each later one on which another series publishes. `actual` is the series' first print, if any.
     """
-    records = measurements(deliveries, period=None).withColumn("month", month_index(F.col("data")))
-    prints = materialize(_first_prints(registry, records))
+    prints = materialize(of_rule(deliveries, registry, PASS_THROUGH, step=_first_prints))
+    closes = of_rule(deliveries, registry, MONTH_END, step=_closes_in_time)
     is_past = F.year("released_on") < year
     norms = materialize(fit_seasonal_models(prints.where(is_past), year))
     surprises = materialize(_surprises(prints, norms))
-    updates = materialize(_updates(surprises, _rate_moves(registry, records)))
+    updates = materialize(_updates(surprises, _rate_moves(closes)))
 
     # Each past release is explained by the signals as they stood just before it.
     past = surprises.where(is_past).withColumnRenamed("released_on", "next_update")
@@ -76,22 +76,29 @@ def _clip(value: Column, limit: Column) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
-def _first_prints(registry: DataFrame, records: DataFrame) -> DataFrame:
-    """The first value delivered for each price series and month. Records dated after their own arrival are errors."""
-    timely = records.where(F.col("data") <= F.col("received_at").cast("date"))
-    firsts = of_rule(earliest(timely, SERIES_MONTH, DELIVERY_ORDER), registry, PASS_THROUGH)
+def _by_month(deliveries: DataFrame) -> DataFrame:
+    return measurements(deliveries, period=None).withColumn("month", month_index(F.col("data")))
+
+
+def _first_prints(deliveries: DataFrame) -> DataFrame:
+    """The first value delivered for each series and month, and the day of that release."""
+    firsts = earliest(timely(_by_month(deliveries)), SERIES_MONTH, DELIVERY_ORDER)
     return firsts.select(*SERIES_MONTH, "valor", F.col("received_at").cast("date").alias("released_on"))
 
 
+def _closes_in_time(deliveries: DataFrame) -> DataFrame:
+    """Each series' last record of each month, among those that arrived before the month was over."""
+    in_time = _by_month(deliveries).where(month_index(F.col("received_at")) == F.col("month"))
+    return latest(in_time, SERIES_MONTH, ["data", *DELIVERY_ORDER])
+
+
 def _surprises(prints: DataFrame, norms: DataFrame) -> DataFrame:
     surprise = _clip(F.col("valor") - seasonal_norm(index_month(F.col("month"))), MAX_SURPRISE * F.col("spread"))
     return prints.join(norms, "chave").select(*SERIES_MONTH, "released_on", surprise.alias("surprise"))
 
 
-def _rate_moves(registry: DataFrame, records: DataFrame) -> DataFrame:
-    """Per month, the daily rates' mean relative move by the records that arrived in it, and the last such day."""
-    in_time = records.where(month_index(F.col("received_at")) == F.col("month"))
-    closes = of_rule(latest(in_time, SERIES_MONTH, ["data", *DELIVERY_ORDER]), registry, MONTH_END)
+def _rate_moves(closes: DataFrame) -> DataFrame:
+    """Per month, the mean relative move of the daily rates, and the day on which the last of them arrived."""
     previous = F.first("valor").over(Window.partitionBy("chave").orderBy("month").rangeBetween(-1, -1))
     moves = closes.withColumn("move", F.try_divide(F.col("valor") - previous, F.abs(previous)))
     return moves.groupBy("month").agg(

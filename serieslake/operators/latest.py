@@ -29,7 +29,6 @@ def aggregate_in_order(frame: DataFrame, keys: Sequence[str], *aggregates: Colum
 
 
 def _extreme(frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
-    """The row is unpacked within the aggregate; doing so on top of it would keep semi joins from moving below it."""
     fields = [*order, *(name for name in frame.columns if name not in (*keys, *order))]
     row = pick(F.struct(*fields))
     return aggregate_in_order(frame, keys, *(row[name].alias(name) for name in fields))

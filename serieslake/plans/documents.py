@@ -1,6 +1,6 @@
 """Which bronze documents belong to which series, and the records inside them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.naming import document_stem
@@ -55,3 +55,8 @@ def series_entries(registry: DataFrame, documents: DataFrame) -> DataFrame:
 def valid_records(entries: DataFrame) -> DataFrame:
     """The valid records among `series_entries`."""
     return accepted(entries).where(F.col("pos").isNotNull()).drop("content")
+
+
+def rank_in_file() -> Column:
+    """A number that orders the typed records of one file by date and then by position."""
+    return F.shiftleft(F.unix_date("data").cast("long"), 32) + F.col("pos")

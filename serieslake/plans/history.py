@@ -29,15 +29,18 @@ def month_end_vintages(registry: DataFrame, deliveries: DataFrame, vintages: Per
 
     Records are first reduced to one per month and vintage that learns of them; only those are carried forward.
     """
-    first_vintage = F.greatest(F.year("received_at") + 1, F.lit(vintages.first_year))
+
+    def news(raw: DataFrame) -> DataFrame:
+        first_vintage = F.greatest(F.year("received_at") + 1, F.lit(vintages.first_year))
+        records = accepted(typed(raw)).withColumns({"month": month_index(F.col("data")), "since": first_vintage})
+        closing = F.max(F.struct("data", *DELIVERY_ORDER, "valor")).alias("closing")
+        return aggregate_in_order(records, ["since", "chave", "month"], closing)
+
     known = deliveries.where(F.col("received_at") < start_of(date(vintages.last_year, 1, 1)))
-    records = accepted(typed(known)).withColumns({"month": month_index(F.col("data")), "since": first_vintage})
-    closing = F.max(F.struct("data", *DELIVERY_ORDER, "valor")).alias("closing")
-    news = aggregate_in_order(records, ["since", "chave", "month"], closing)
     in_time = Window.partitionBy("chave", "month").orderBy("since")
     until = F.lead("since", default=vintages.last_year + 1).over(in_time) - 1
     return (
-        of_rule(news, registry, MONTH_END)
+        of_rule(known, registry, MONTH_END, step=news)
         .withColumns({"closing": F.max("closing").over(in_time), "until": until})
         .withColumn("year", F.explode(F.sequence("since", "until")))
         .select(

@@ -29,7 +29,7 @@ from serieslake.plans import (
     silver,
     upkeep,
 )
-from serieslake.plans.documents import DOCUMENT_ORDER, document_records, series_entries, valid_records
+from serieslake.plans.documents import document_records, series_entries, valid_records
 from serieslake.plans.records import accepted, rejected, typed
 from serieslake.scratch import materialize, new_path
 from serieslake.sinks.database import open_database
@@ -350,7 +350,7 @@ def serving_delta_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the month-end rates of the documents, move them to those of the deliveries, and list the changes."""
     tables = Tables(spark, data_dir)
     rates = tables.registry.where(F.col("regra") == MONTH_END)
-    from_documents = rules.month_end(valid_records(series_entries(rates, tables.files)), DOCUMENT_ORDER)
+    from_documents = rules.filed_month_ends(valid_records(series_entries(rates, tables.files)))
     with open_database(spark) as database:
         table = serving.month_end_table(database, "month_end_synced")
         serving.load_month_ends(table, from_documents)

@@ -4,6 +4,8 @@ A polled series can hold a third of all deliveries, but never more than one obse
 deliveries with the aggregates here first; after that a window or list per series is bounded by the calendar.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,11 @@ def measurements(raw: DataFrame, period: Period | None = LOAD_PERIOD) -> DataFra
     return records.where(period.holds("data")) if period else records
 
 
+def timely(records: DataFrame) -> DataFrame:
+    """The typed deliveries that are not dated after their own arrival, which can only be an error."""
+    return records.where(F.col("data") <= F.col("received_at").cast("date"))
+
+
 def observations(deliveries: DataFrame, period: Period = LOAD_PERIOD) -> DataFrame:
     """`chave`, `data` and `valor`: the last measurement delivered for each series and day."""
     return latest(measurements(deliveries, period), OBSERVATION_KEY, DELIVERY_ORDER).drop(*DELIVERY_ORDER)
@@ -74,9 +81,9 @@ def monthly_values(deliveries: DataFrame, period: Period = LOAD_PERIOD) -> DataF
 
 def daily_rates(registry: DataFrame, deliveries: DataFrame, period: Period = LOAD_PERIOD) -> DataFrame:
     """The `observations` of the interest rates, in percent per day."""
-    return of_rule(observations(deliveries, period), registry, MONTH_END)
+    return of_rule(deliveries, registry, MONTH_END, step=partial(observations, period=period))
 
 
 def monthly_prices(registry: DataFrame, deliveries: DataFrame, period: Period = LOAD_PERIOD) -> DataFrame:
     """The `monthly_values` of the price series, in percent per month."""
-    return of_rule(monthly_values(deliveries, period), registry, PASS_THROUGH)
+    return of_rule(deliveries, registry, PASS_THROUGH, step=partial(monthly_values, period=period))

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.naming import indicator_tag
+from serieslake.functions.times import month_index, year_and_month
+from serieslake.operators.frames import fits_broadcast
 from serieslake.operators.latest import latest
+from serieslake.plans.documents import DOCUMENT_ORDER, rank_in_file
 from serieslake.plans.records import DELIVERY_ORDER, OBSERVATION_KEY, accepted, typed
 from serieslake.sources.registry import MONTH_END, PASS_THROUGH, has_known_rule, of_rule
 
@@ -21,9 +24,15 @@ def month_end(records: DataFrame, tie_break: Sequence[str]) -> DataFrame:
 
     The value is that record's even if null; an earlier one never stands in.
     """
-    dated = records.withColumns({"ano": F.year("data"), "mes": F.month("data")})
-    closing = latest(dated, MONTH_KEY, ["data", *tie_break])
-    return closing.withColumnsRenamed({"data": "source_date", "valor": "valor_mensal"}).select("*", indicator_tag())
+    closing = latest(records.withColumn("month", month_index(F.col("data"))), ["chave", "month"], ["data", *tie_break])
+    return closing.select(
+        "chave",
+        *year_and_month(),
+        F.col("valor").alias("valor_mensal"),
+        indicator_tag(),
+        F.col("data").alias("source_date"),
+        *tie_break,
+    )
 
 
 def pass_through(records: DataFrame) -> DataFrame:
@@ -31,17 +40,29 @@ def pass_through(records: DataFrame) -> DataFrame:
     return records.withColumnRenamed("valor", "valor_mensal").select("*", indicator_tag())
 
 
-def apply_rules(records: DataFrame, tie_break: Sequence[str]) -> DataFrame:
-    """Silver rows for the valid records of any number of series, each by the rule in its `regra` column."""
+def filed_month_ends(records: DataFrame) -> DataFrame:
+    """`month_end` over the valid records of documents. Each file is reduced by itself first, which needs no sort."""
+    closing = (F.max_by(name, rank_in_file()).alias(name) for name in ("data", "pos", "valor"))
+    per_file = records.groupBy("chave", "file_name", month_index(F.col("data")).alias("month")).agg(*closing)
+    return month_end(per_file, DOCUMENT_ORDER)
+
+
+def apply_rules(records: DataFrame) -> DataFrame:
+    """Silver rows for the valid records of any number of series' documents, each by the rule in its `regra` column."""
     rule = F.col("regra")
-    closing = month_end(records.where(rule == MONTH_END).drop("regra"), tie_break).select("chave", *MONTH_END_COLUMNS)
+    closing = filed_month_ends(records.where(rule == MONTH_END)).select("chave", *MONTH_END_COLUMNS)
     passed = pass_through(records.where(rule == PASS_THROUGH)).select("chave", *PASS_THROUGH_COLUMNS)
     return closing.unionByName(passed, allowMissingColumns=True)
 
 
+def delivered_month_ends(deliveries: DataFrame) -> DataFrame:
+    """`month_end` over raw deliveries."""
+    return month_end(accepted(typed(deliveries)), DELIVERY_ORDER)
+
+
 def month_end_rates(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """`month_end` over the raw deliveries of the series that follow that rule."""
-    return of_rule(month_end(accepted(typed(deliveries)), DELIVERY_ORDER), registry, MONTH_END)
+    """The `delivered_month_ends` of the series that follow that rule."""
+    return of_rule(deliveries, registry, MONTH_END, step=delivered_month_ends)
 
 
 def silver_date() -> Column:
@@ -51,9 +72,11 @@ def silver_date() -> Column:
 
 def settled_rows(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Long-form silver with revisions settled: one row per series and `silver_date`, with the record behind it."""
-    days = latest(accepted(typed(deliveries)), OBSERVATION_KEY, DELIVERY_ORDER)
-    ruled = days.join(registry.where(has_known_rule()).select("chave", "regra"), "chave")
-    dated = ruled.withColumns({"source_date": F.col("data"), "data": silver_date()})
+    records, rules = accepted(typed(deliveries)), registry.where(has_known_rule()).select("chave", "regra")
+    if not fits_broadcast(rules):
+        # The join will shuffle by key, so a polled series must first shrink to one row per day.
+        records = latest(records, OBSERVATION_KEY, DELIVERY_ORDER)
+    dated = records.join(rules, "chave").withColumns({"source_date": F.col("data"), "data": silver_date()})
     return settle(dated.withColumnRenamed("valor", "valor_mensal"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from serieslake.functions.times import month_index, start_of
 from serieslake.operators.latest import latest
 from serieslake.period import Period
-from serieslake.plans.records import DELIVERY_ORDER, OBSERVATION_KEY, accepted, measurements, typed
+from serieslake.plans.records import DELIVERY_ORDER, OBSERVATION_KEY, accepted, measurements, timely, typed
 from serieslake.sources.registry import MONTH_END, PASS_THROUGH, of_rule
 
 # Days after its last date at which a daily or a monthly series is overdue.
@@ -40,13 +40,16 @@ def gaps(registry: DataFrame, deliveries: DataFrame, holidays: DataFrame, period
 
 def month_coverage(registry: DataFrame, deliveries: DataFrame, holidays: DataFrame, period: Period) -> DataFrame:
     """Each month-end rate with the business days that its month has and covers, and whether it `is_closed`."""
+
+    def last_per_day(raw: DataFrame) -> DataFrame:
+        return latest(accepted(typed(raw)).where(period.holds("data")), OBSERVATION_KEY, DELIVERY_ORDER)
+
     calendar = business_days(holidays, period)
     month = [F.year("data").alias("ano"), F.month("data").alias("mes")]
     months = calendar.groupBy(*month).agg(F.count("*").alias("business_days"), F.max("data").alias("last_business_day"))
-    records = accepted(typed(deliveries)).where(period.holds("data"))
-    days = of_rule(latest(records, OBSERVATION_KEY, DELIVERY_ORDER), registry, MONTH_END)
     return (
-        days.join(F.broadcast(calendar.withColumn("is_business_day", F.lit(True))), "data", "left")
+        of_rule(deliveries, registry, MONTH_END, step=last_per_day)
+        .join(F.broadcast(calendar.withColumn("is_business_day", F.lit(True))), "data", "left")
         .groupBy("chave", *month)
         .agg(
             F.max_by("valor", "data").alias("valor_mensal"),
@@ -93,18 +96,16 @@ def freshness(registry: DataFrame, deliveries: DataFrame, links: DataFrame, repo
 def next_releases(registry: DataFrame, deliveries: DataFrame, period: Period, releases: int = 12) -> DataFrame:
     """Each price series' next month and the day to expect it, from its median delay over its last `releases` months.
 
-    A month is released with its first value. Records dated after their own arrival are errors and release nothing.
+    A month is released on the day on which its first `timely` value arrives.
     """
-    arrival = F.col("received_at").cast("date")
-    months = (
-        measurements(deliveries, period)
-        .where(F.col("data") <= arrival)
-        .groupBy("chave", F.last_day("data").alias("month_end"))
-        .agg(F.min(arrival).alias("released_on"))
-    )
+
+    def release_days(raw: DataFrame) -> DataFrame:
+        months = timely(measurements(raw, period)).groupBy("chave", F.last_day("data").alias("month_end"))
+        return months.agg(F.min("received_at").cast("date").alias("released_on"))
+
     age = F.row_number().over(Window.partitionBy("chave").orderBy(F.desc("month_end")))
     return (
-        of_rule(months, registry, PASS_THROUGH)
+        of_rule(deliveries, registry, PASS_THROUGH, step=release_days)
         .withColumn("age", age)
         .where(F.col("age") <= releases)
         .groupBy("chave")

@@ -14,6 +14,9 @@ from serieslake.operators.frames import empty_frame
 from serieslake.scratch import staged
 from serieslake.session import setting
 
+# Spare partitions keep buckets from being hashed into the same task. Spark merges the empty ones and splits hot ones.
+PARTITIONS_PER_BUCKET = 10
+
 
 @dataclass(frozen=True)
 class Version:
@@ -116,7 +119,7 @@ class BucketedTable:
         (
             rows.to(self.schema)
             .withColumn("bucket", self._bucket(previous))
-            .hint("rebalance", "bucket")
+            .hint("rebalance", PARTITIONS_PER_BUCKET * previous.bucket_count, "bucket")
             .sortWithinPartitions("bucket", self.key, *self.order)
             .write.partitionBy("bucket")
             .parquet(f"{self.path}/{write}")

@@ -3,9 +3,13 @@
 It grows with the data, so it is never broadcast by hint; Spark does that on its own while it is small enough.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.operators.frames import fits_broadcast
+
 REGISTRY_SCHEMA = (
     "chave string, id_serie string, prefixo_arquivo string, nome_tabela_pg string, regra string, grupo string"
 )
@@ -42,10 +46,15 @@ def has_known_rule() -> Column:
     return F.coalesce(F.col("regra").isin(*RULES), F.lit(False))
 
 
-def of_rule(rows: DataFrame, registry: DataFrame, *rules: str) -> DataFrame:
-    """The rows of the series that follow one of `rules`.
+def of_rule(
+    rows: DataFrame, registry: DataFrame, *rules: str, step: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The rows of the series that follow one of `rules`, after a `step` that treats each series by itself.
 
-    Apply it after aggregating by `chave`. Catalyst moves a semi join below the aggregate only when the registry can
-    be broadcast, so a small registry filters the scan and a large one never shuffles raw rows by their skewed key.
+    Keys few enough to be broadcast filter the scan, which spares the step all other series. Beyond that the step comes
+    first: it shrinks the rows, so that the raw ones are never shuffled by their skewed key.
     """
-    return rows.join(registry.where(F.col("regra").isin(*rules)).select("chave"), "chave", "left_semi")
+    keys = registry.where(F.col("regra").isin(*rules)).select("chave")
+    if fits_broadcast(keys):
+        return step(rows.join(keys, "chave", "left_semi"))
+    return step(rows).join(keys, "chave", "left_semi")
