@@ -1,221 +1,78 @@
 """The command line. Every command is one Spark application, so any scheduler can chain them by exit status."""
 
-import argparse
 import logging
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
+from serieslake import commands
 from serieslake.catalog import QUERIES
-from serieslake.lake import Lake
-from serieslake.period import LOAD_PERIOD, Period
-from serieslake.plans import upkeep
-from serieslake.plans.gates import GateClosed, not_written, readiness, require_group, require_none
-from serieslake.plans.landing import land_missing_years
-from serieslake.plans.load import BY_GROUP, BY_SERIES, reload_series, run_load
-from serieslake.plans.rules import RULE_COLUMNS
-from serieslake.plans.serving import ServingTarget
-from serieslake.plans.silver import rebuild_from_documents
+from serieslake.period import LOAD_PERIOD
+from serieslake.plans.gates import GateClosed
 from serieslake.session import build_session
-from serieslake.sinks.database import Database
-from serieslake.sources.folder import DOCUMENT_SCHEMA
-from serieslake.sources.registry import has_known_rule, read_registry
-from serieslake.sources.service import LiveTransport, RecordedTransport, SeriesService
-from serieslake.sources.tables import RESPONSE_SCHEMA
-from serieslake.streaming.documents import FilesToSilver
-from serieslake.streaming.job import StreamJob
-from serieslake.streaming.records import MonthEndServing, RecordIntake, RevisionAlerts
-from serieslake.streaming.responses import BronzeLanding, FailureRecovery, FetchHealth
 
 log = logging.getLogger(__name__)
 
-GATES = {"group": BY_GROUP, "series": BY_SERIES}
 HELD_BACK = 3
 
-
-@dataclass(frozen=True)
-class Run:
-    """What the options and settings of one invocation stand for."""
-
-    spark: SparkSession
-    options: argparse.Namespace
-
-    @property
-    def registry(self) -> DataFrame:
-        return read_registry(self.spark, self.options.registry)
-
-    @property
-    def period(self) -> Period:
-        return Period(self.options.first_year, self.options.last_year)
-
-    @property
-    def lake(self) -> Lake:
-        packed = self.options.archive and self.spark.read.schema(DOCUMENT_SCHEMA).parquet(self.options.archive)
-        return Lake(self.spark, self.options.lake, packed, self.options.bronze)
-
-    @property
-    def responses(self) -> DataFrame:
-        if not self.options.responses:
-            return self.spark.createDataFrame([], RESPONSE_SCHEMA)
-        return self.spark.read.schema(RESPONSE_SCHEMA).parquet(self.options.responses)
-
-    @property
-    def service(self) -> SeriesService:
-        if self.options.responses:
-            return SeriesService(RecordedTransport(self.responses))
-        return SeriesService(LiveTransport.configured(self.spark))
-
-    @property
-    def database(self) -> Database:
-        if database := Database.configured(self.spark):
-            return database
-        raise RuntimeError("set SERIESLAKE_JDBC_URL to the database to serve from")
-
-    @property
-    def target(self) -> ServingTarget:
-        return ServingTarget(self.database, named_views=self.options.views)
-
-
-STREAM_JOBS: dict[str, Callable[[Run], StreamJob]] = {
-    BronzeLanding.name: lambda run: BronzeLanding(run.lake, run.registry, run.period),
-    FetchHealth.name: lambda run: FetchHealth(run.lake),
-    FailureRecovery.name: lambda run: FailureRecovery(run.lake),
-    FilesToSilver.name: lambda run: FilesToSilver(run.lake, run.registry),
-    RecordIntake.name: lambda run: RecordIntake(run.lake, run.registry),
-    MonthEndServing.name: lambda run: MonthEndServing(run.lake, run.registry, run.database),
-    RevisionAlerts.name: lambda run: RevisionAlerts(run.lake, run.period),
+ARGUMENTS = {
+    "--lake": {"required": True, "help": "root folder of all stores and reports"},
+    "--bronze": {"help": "folder of the yearly JSON files, if not the lake's own"},
+    "--archive": {"help": "Parquet table of older bronze files"},
+    "--registry": {"required": True, "help": "the series, as JSON, CSV or Parquet"},
+    "--first-year": {"type": int, "default": LOAD_PERIOD.first_year, "help": "by default %(default)s"},
+    "--last-year": {"type": int, "default": date.today().year, "help": "by default the current year"},
+    "--responses": {"help": "Parquet log of calls; a load then replays it instead of calling the service"},
+    "--reopen-from": {"type": int, "metavar": "YEAR", "help": "fetch these years even if they are landed"},
+    "--strict": {"action": "store_true", "help": "fail a series on any malformed input"},
+    "--gate": {"choices": commands.GATES, "default": "group", "help": "what is served in full or not at all"},
+    "--no-views": {"dest": "views", "action": "store_false", "help": "create no view per table name"},
+    "--every": {"help": "keep running, with a batch every '1 minute', say; else catch up and stop"},
+    "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "key": {"help": "the series' chave"},
+    "group": {"help": "the grupo; with --responses, failed fetches count against it too"},
+    "deliveries": {"help": "Parquet table of the new deliveries"},
+    "destination": {"help": "the new folder, to be given as --archive from then on"},
+    "table": {"help": "the table's folder, such as <lake>/silver"},
+    "job": {"choices": commands.STREAM_JOBS},
+    "inbox": {"help": "the folder to watch"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "the folder of the input tables"},
 }
 
+LAKE = ("--lake", "--bronze", "--archive")
+SERIES = (*LAKE, "--registry", "--first-year", "--last-year")
+COMMANDS: dict[Callable[[commands.Run], None], Sequence[str]] = {
+    commands.load: (*SERIES, "--responses", "--reopen-from", "--strict", "--gate", "--no-views"),
+    commands.bronze: (*SERIES, "--responses", "--reopen-from"),
+    commands.silver: (*SERIES, "--strict"),
+    commands.serve: (*SERIES, "--no-views"),
+    commands.check: (*SERIES, "--responses", "group"),
+    commands.show: (*SERIES, "--output", "key"),
+    commands.reload: (*SERIES, "--no-views", "key"),
+    commands.merge: (*SERIES, "deliveries"),
+    commands.replay: SERIES,
+    commands.refresh: (*SERIES, "--responses"),
+    commands.repair: (*SERIES, "--responses"),
+    commands.compact: LAKE,
+    commands.archive: (*LAKE, "destination"),
+    commands.superseded: ("table",),
+    commands.stream: (*SERIES, "--every", "job", "inbox"),
+    commands.watch: (*SERIES, "--every"),
+    commands.query: ("--output", "name", "data_dir"),
+}
 
-def load(run: Run) -> None:
-    """Run bronze, silver and serving in order."""
-    choices = {"gate": GATES[run.options.gate], "strict": run.options.strict, "reopen_from": run.options.reopen_from}
-    report = run_load(run.registry, run.service, run.lake, run.target, run.period, **choices)
-    _tally(report.requests, "outcome")
-    _tally(report.series, "outcome", "released")
-    report.require_all_served()
-
-
-def bronze(run: Run) -> None:
-    """Fetch and land the years that bronze lacks."""
-    outcomes = land_missing_years(run.registry, run.service, run.lake.bronze, run.period, run.options.reopen_from)
-    _tally(run.lake.keep("reports/bronze", outcomes), "outcome")
-
-
-def silver(run: Run) -> None:
-    """Rebuild silver from bronze, and fail unless every series was written."""
-    report = rebuild_from_documents(run.registry, run.lake.bronze.documents(), run.lake, run.options.strict)
-    _tally(report, "outcome")
-    require_none(not_written(report), "serving")
-
-
-def serve(run: Run) -> None:
-    """Copy every series that has silver into the database."""
-    rows, registry = run.lake.silver.read(), run.registry
-    stored_keys = rows.select("chave").distinct()
-    run.target.serve(rows, registry, registry.where(has_known_rule()).join(stored_keys, "chave", "left_semi"))
-
-
-def check(run: Run) -> None:
-    """Fail, naming the series at fault, unless all series of a group have input and a known rule."""
-    series = readiness(run.registry, run.lake.bronze.documents(), run.responses, run.period)
-    require_group(series, run.options.group, strict=bool(run.options.responses))
-
-
-def show(run: Run) -> None:
-    """Show one series' silver in the columns of its rule, or write it to a Parquet folder of its own."""
-    entry = run.registry.where((F.col("chave") == run.options.key) & has_known_rule()).first()
-    if entry is None:
-        raise SystemExit(f"{run.options.key} is unregistered or follows no known rule")
-    rows = run.lake.silver.lookup(entry.chave).orderBy("ano", "mes", "data")
-    _present(rows.select(*RULE_COLUMNS[entry.regra]), run.options.output)
-
-
-def reload(run: Run) -> None:
-    """Take one series from bronze to the database, and leave all others alone."""
-    if not reload_series(run.registry, run.options.key, run.lake, run.target):
-        raise SystemExit(f"{run.options.key} is unregistered, has no files or follows no known rule")
-
-
-def refresh(run: Run) -> None:
-    """Replace the files that were landed before their year ended with newer logged answers."""
-    years = upkeep.refresh_open_years(run.registry, run.responses, run.lake.bronze, run.period)
-    _tally(run.lake.keep("reports/refresh", years).dropna(subset="response_id"), "ano")
-
-
-def repair(run: Run) -> None:
-    """Quarantine damaged year files and restore them from logged answers; the next load fetches the rest."""
-    years = upkeep.repair_year_files(run.registry, run.responses, run.lake.bronze, run.period)
-    _tally(run.lake.keep("reports/repair", years), "damage", "repaired")
-
-
-def compact(run: Run) -> None:
-    """Copy the records of the yearly documents into a few large files per year."""
-    run.lake.keep("reports/compaction", upkeep.compact_documents(run.lake)).orderBy("ano").show()
-
-
-def archive(run: Run) -> None:
-    """Pack all of bronze into a new Parquet table, so that later runs can start from it with an empty folder."""
-    run.lake.bronze.documents().hint("rebalance").write.parquet(run.options.output)
-
-
-def stream(run: Run) -> None:
-    """Run a streaming job on the Parquet files that appear in a folder."""
-    job = STREAM_JOBS[run.options.job](run)
-    trigger = {"processingTime": run.options.every} if run.options.every else {"availableNow": True}
-    job.start(job.read_inbox(run.options.inbox), **trigger).awaitTermination()
-
-
-def query(run: Run) -> None:
-    """Run a ready-made query on a folder of input tables."""
-    _present(QUERIES[run.options.name](run.spark, run.options.data_dir), run.options.output)
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="serieslake", description="Load, check and analyse economic time series.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(command: Callable[[Run], None], *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__, parents=groups)
-        added.set_defaults(command=command)
-        return added
-
-    option_groups = (argparse.ArgumentParser(add_help=False) for _ in range(7))
-    lake, series, logged, fetching, typing, serving, result = option_groups
-    lake.add_argument("--lake", required=True, help="root folder of all stores and reports")
-    lake.add_argument("--bronze", help="folder of the yearly JSON files, if not the lake's own")
-    lake.add_argument("--archive", help="Parquet table of older bronze files")
-    series.add_argument("--registry", required=True, help="the series, as JSON, CSV or Parquet")
-    series.add_argument("--first-year", type=int, default=LOAD_PERIOD.first_year)
-    series.add_argument("--last-year", type=int, default=date.today().year)
-    logged.add_argument("--responses", help="Parquet log of calls, which then stands in for the live service")
-    fetching.add_argument("--reopen-from", type=int, metavar="YEAR", help="fetch these years even if they are landed")
-    typing.add_argument("--strict", action="store_true", help="fail a series on any malformed input")
-    serving.add_argument("--no-views", dest="views", action="store_false", help="create no view per table name")
-    result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
 
-    whole = add(load, lake, series, logged, fetching, typing, serving)
-    whole.add_argument("--gate", choices=GATES, default="group", help="what is served in full or not at all")
-    add(bronze, lake, series, logged, fetching)
-    add(silver, lake, series, typing)
-    add(serve, lake, series, serving)
-    add(check, lake, series, logged).add_argument("group", help="the grupo; with --responses, failed fetches count too")
-    add(show, lake, series, result).add_argument("key", help="the series' chave")
-    add(reload, lake, series, serving).add_argument("key", help="the series' chave")
-    add(refresh, lake, series).add_argument("--responses", required=True, help="Parquet log of calls")
-    add(repair, lake, series, logged)
-    add(compact, lake)
-    add(archive, lake).add_argument("output", help="the new folder, to be given as --archive from then on")
-    streaming = add(stream, lake, series)
-    streaming.add_argument("job", choices=STREAM_JOBS)
-    streaming.add_argument("inbox", help="the folder to watch")
-    streaming.add_argument("--every", help="keep running, with a batch every '1 minute', say; else catch up and stop")
-    ready_made = add(query, result)
-    ready_made.add_argument("name", choices=QUERIES, metavar="name", help=f"one of: {', '.join(QUERIES)}")
-    ready_made.add_argument("data_dir", help="the folder of the input tables")
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="serieslake", description="Load, check and analyse economic time series.")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for command, arguments in COMMANDS.items():
+        subparser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in arguments:
+            subparser.add_argument(argument, **ARGUMENTS[argument])
     return parser
 
 
@@ -226,7 +83,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(logging.INFO)
     session = spark or build_session()
     try:
-        options.command(Run(session, options))
+        options.command(commands.Run(session, options))
     except GateClosed as closed:
         log.error("%s", closed)
         return HELD_BACK
@@ -234,15 +91,3 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if spark is None:
             session.stop()
     return 0
-
-
-def _present(rows: DataFrame, output: str | None) -> None:
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.printSchema()
-        rows.show(truncate=False)
-
-
-def _tally(report: DataFrame, *columns: str) -> None:
-    report.groupBy(*columns).count().orderBy(*columns).show()

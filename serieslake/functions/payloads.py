@@ -4,11 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 RECORD_SCHEMA = StructType([StructField("data", StringType()), StructField("valor", StringType())])
-# Under this schema the parser checks every record and builds none of their fields.
-SEAL_ONLY_SCHEMA = StructType([StructField("seal", StringType())])
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 NUMBER_FIELD = r'("(?:data|valor)"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])'
@@ -26,8 +24,8 @@ def parse_payload_verbatim(text: Column) -> Column:
 
 
 def count_records(text: Column) -> Column:
-    """The length of `parse_payload`, for less work."""
-    return F.array_size(_parse_whole_array(text, SEAL_ONLY_SCHEMA)).cast("long")
+    """The length of `parse_payload`, found without building any field."""
+    return F.array_size(_parse_whole_array(text, StructType())).cast("long")
 
 
 def field_types(text: Column) -> Column:
@@ -56,20 +54,22 @@ def field_types(text: Column) -> Column:
 
 
 def _parse_whole_array(text: Column, record_schema: StructType) -> Column:
-    """On its own, `from_json` takes a lone object for an array and ignores whatever follows the first value.
+    """On its own, `from_json` takes a lone object for an array, ignores trailing text and skips over some errors.
 
-    So the text is nested in an outer array and followed by a seal made from its own hash: the parser reaches the seal
-    as the second element only if the text is exactly one array.
+    So the text is parsed inside an envelope, `{"parts": {"<hash": text, "hash>": []}}`. The parser finds just these two
+    keys only if the text is exactly one value, and for an object it also reports the errors that it skipped.
     """
-    seal_field, seal = record_schema.names[0], F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',[{{"{seal_field}":"'), seal, F.lit('"}]]'))
+    text_hash = F.xxhash64(text).cast("string")
+    opening, closing = F.concat(F.lit("<"), text_hash), F.concat(text_hash, F.lit(">"))
+    envelope = F.concat(F.lit('{"parts":{"'), opening, F.lit('":'), text, F.lit(',"'), closing, F.lit('":[]}}'))
+    schema = StructType().add("parts", MapType(StringType(), ArrayType(record_schema))).add("damage", StringType())
 
-    def unseal(parts: Column) -> Column:
-        records = F.get(parts, 0)
-        is_sealed = F.get(F.get(parts, 1), 0)[seal_field] == seal
-        return F.when(is_sealed & F.forall(records, lambda record: record.isNotNull()), records)
+    def unwrap(parsed: Column) -> Column:
+        records = F.get(F.map_values(parsed["parts"]), 0)
+        is_one_array = parsed["damage"].isNull() & (F.map_keys(parsed["parts"]) == F.array(opening, closing))
+        return F.when(is_one_array & F.forall(records, lambda record: record.isNotNull()), records)
 
-    return _with_value(F.from_json(sealed, ArrayType(ArrayType(record_schema)), STRICT_JSON), unseal)
+    return _with_value(F.from_json(envelope, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "damage"}), unwrap)
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:

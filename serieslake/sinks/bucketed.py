@@ -1,32 +1,20 @@
 """A Parquet table in which the rows of some keys can be replaced without touching the rest."""
 
-import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from serieslake.filesystem import Folder
 from serieslake.operators.frames import empty_frame
 from serieslake.scratch import staged
 from serieslake.session import setting
+from serieslake.sinks.versions import BUCKET, Version, Versions
 
 # Spare partitions keep buckets from being hashed into the same task. Spark merges the empty ones and splits hot ones.
 PARTITIONS_PER_BUCKET = 10
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: the folder that holds each non-empty bucket."""
-
-    number: int
-    bucket_count: int
-    folders: dict[str, str]
-
-
 class BucketedTable:
     """Rows hashed by `key` into a fixed number of folders, and sorted by `key` and `order` within each file.
 
@@ -42,7 +30,7 @@ class BucketedTable:
         self.schema = StructType.fromDDL(schema)
         self.key = key
         self.order = order
-        self._versions = Folder(spark, f"{path}/versions")
+        self.versions = Versions(spark, path)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
@@ -80,18 +68,9 @@ class BucketedTable:
             stored, kept = self._split(version, incoming)
             self._commit(version, reduce(stored.unionByName(incoming)), kept)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use. Deleting them is left to a retention policy."""
-        current = set(self._current().folders.values())
-        writes = Folder(self.spark, f"{self.path}/data").names()
-        folders = (folder for write in writes for folder in self._written(f"data/{write}").values())
-        return [f"{self.path}/{folder}" for folder in folders if folder not in current]
-
     def _current(self) -> Version:
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        if published:
-            return Version(**json.loads(self._versions.read_text(published[-1])))
-        return Version(0, int(setting(self.spark, "buckets") or self.spark.sparkContext.defaultParallelism), {})
+        bucket_count = setting(self.spark, "buckets") or self.spark.sparkContext.defaultParallelism
+        return self.versions.current() or Version(0, int(bucket_count), {})
 
     def _bucket(self, version: Version) -> Column:
         return F.pmod(F.xxhash64(self.key), version.bucket_count)
@@ -109,20 +88,16 @@ class BucketedTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _written(self, write: str) -> dict[str, str]:
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        return {name.removeprefix("bucket="): f"{write}/{name}" for name in names if name.startswith("bucket=")}
-
     def _commit(self, previous: Version, rows: DataFrame, kept: dict[str, str]) -> None:
+        """Write `rows` and publish them, together with the `kept` folders, as the next version."""
         number = previous.number + 1
-        write = f"data/{number:09d}-{uuid4().hex}"
+        write = self.versions.new_write(number)
         (
             rows.to(self.schema)
-            .withColumn("bucket", self._bucket(previous))
-            .hint("rebalance", PARTITIONS_PER_BUCKET * previous.bucket_count, "bucket")
-            .sortWithinPartitions("bucket", self.key, *self.order)
-            .write.partitionBy("bucket")
+            .withColumn(BUCKET, self._bucket(previous))
+            .hint("rebalance", PARTITIONS_PER_BUCKET * previous.bucket_count, BUCKET)
+            .sortWithinPartitions(BUCKET, self.key, *self.order)
+            .write.partitionBy(BUCKET)
             .parquet(f"{self.path}/{write}")
         )
-        version = Version(number, previous.bucket_count, kept | self._written(write))
-        self._versions.publish_text(f"{number:09d}.json", json.dumps(asdict(version)))
+        self.versions.publish(Version(number, previous.bucket_count, kept | self.versions.buckets_in(write)))

@@ -1,4 +1,4 @@
-"""Read a folder of text files as a table with one row per file."""
+"""Read a folder of text files as a table, or as a stream, with one row per file."""
 
 import re
 from collections.abc import Iterator
@@ -14,6 +14,7 @@ from serieslake.filesystem import Folder
 from serieslake.functions.times import as_utc
 
 DOCUMENT_SCHEMA = "file_name string, modified_at timestamp_ntz, content string"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Characters that cannot stand in a Hadoop file name, and first characters that hide a file from Spark.
 UNSAFE_IN_NAME = re.compile(r"[%/:\x00-\x1f]")
@@ -40,17 +41,23 @@ def read_folder(spark: SparkSession, path: str, prefix: str = "", suffix: str =
     uri = Folder(spark, path).uri
     start = stored_name(prefix) if prefix else ""
     pattern = "*".join(GLOB_SYNTAX.sub(r"\\\g<0>", part) for part in (start, suffix))
-    filled = (
-        spark.read.load(uri, format="binaryFile", pathGlobFilter=pattern)
-        .where(F.col("length") > 0)
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            as_utc(F.col("modificationTime")).alias("modified_at"),
-            F.col("content").cast("string"),
-        )
+    filled = spark.read.load(uri, format="binaryFile", pathGlobFilter=pattern).where(F.col("length") > 0)
+    blank = spark.range(1, numPartitions=1).mapInArrow(partial(_blank_files, uri, start, suffix), BINARY_FILE_SCHEMA)
+    return _as_documents(filled.unionByName(blank))
+
+
+def watch_folder(spark: SparkSession, path: str, max_batch_bytes: int) -> DataFrame:
+    """Each file that appears in the folder, once, as a stream. Blank files and later rewrites are not seen."""
+    reader = spark.readStream.schema(BINARY_FILE_SCHEMA).option("maxBytesPerTrigger", max_batch_bytes)
+    return _as_documents(reader.load(path, format="binaryFile"))
+
+
+def _as_documents(files: DataFrame) -> DataFrame:
+    return files.select(
+        _plain_name(F.substring_index("path", "/", -1)).alias("file_name"),
+        as_utc(F.col("modificationTime")).alias("modified_at"),
+        F.col("content").cast("string"),
     )
-    blank = spark.range(1, numPartitions=1).mapInArrow(partial(_blank_files, uri, start, suffix), DOCUMENT_SCHEMA)
-    return filled.unionByName(blank).withColumn("file_name", _plain_name(F.col("file_name")))
 
 
 def _plain_name(stored: Column) -> Column:
@@ -70,8 +77,9 @@ def _blank_files(uri: str, prefix: str, suffix: str, _: Iterator[pa.RecordBatch]
     blanks = [entry for entry in entries if entry.size == 0 and is_wanted(entry.base_name)]
     yield pa.record_batch(
         {
-            "file_name": pa.array([entry.base_name for entry in blanks], pa.string()),
-            "modified_at": pa.array([entry.mtime_ns // 1000 for entry in blanks], pa.timestamp("us")),
-            "content": pa.repeat("", len(blanks)),
+            "path": pa.array([entry.path for entry in blanks], pa.string()),
+            "modificationTime": pa.array([entry.mtime_ns // 1000 for entry in blanks], pa.timestamp("us", "UTC")),
+            "length": pa.repeat(0, len(blanks)),
+            "content": pa.repeat(b"", len(blanks)),
         }
     )

@@ -2,12 +2,14 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from serieslake.functions.naming import request_url
 from serieslake.functions.payloads import count_records, parse_payload_verbatim
@@ -20,6 +22,16 @@ from serieslake.sources.client import OK, Client, HttpClient
 REQUEST_KEY = ["id_serie", "ano"]
 CALL_ORDER = ["requested_at", "response_id"]
 ANSWER_SCHEMA = "id_serie string, ano int, status_code int, body string"
+SENT_CALL = pa.schema(
+    {
+        "id_serie": pa.string(),
+        "ano": pa.int32(),
+        "requested_at": pa.timestamp("us"),
+        "status_code": pa.int32(),
+        "elapsed_ms": pa.int32(),
+        "body": pa.string(),
+    }
+)
 
 # What can become of a request.
 UNANSWERED = "sem_resposta"
@@ -50,29 +62,38 @@ class RecordedTransport:
 
 @dataclass(frozen=True)
 class LiveTransport:
-    """Sends the requests from the executors, at most `connections` at a time."""
+    """Sends the requests from the executors, at most `connections` at a time.
+
+    With a `call_log`, every call is appended to that Parquet folder, which the monitoring and repair jobs read.
+    """
 
     base_url: str
     client: Client = HttpClient()
     connections: int = 16
+    call_log: str | None = None
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> "LiveTransport":
+    def configured(cls, spark: SparkSession, call_log: str | None = None) -> "LiveTransport":
         """The service at the address in the setting `service.url`."""
         base_url = setting(spark, "service.url")
         if not base_url:
             raise RuntimeError("set SERIESLAKE_SERVICE_URL to the part of the service's address before the series code")
-        return cls(base_url, connections=int(setting(spark, "service.connections") or cls.connections))
+        connections = int(setting(spark, "service.connections") or cls.connections)
+        return cls(base_url, connections=connections, call_log=call_log)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """The answers are stored at once, so that a later failure neither repeats a call nor sees another answer."""
-        calls = (
+        calls = materialize(
             requests.select(*REQUEST_KEY)
             .distinct()
             .repartition(self.connections, *REQUEST_KEY)
             .withColumn("url", request_url(self.base_url, F.col("id_serie"), F.col("ano")))
+            .mapInArrow(partial(_send, self.client), from_arrow_schema(SENT_CALL, prefer_timestamp_ntz=True))
+            .withColumn("response_id", F.xxhash64(*REQUEST_KEY, "requested_at"))
         )
-        return materialize(calls.mapInArrow(partial(_send, self.client), ANSWER_SCHEMA))
+        if self.call_log:
+            calls.write.mode("append").parquet(self.call_log)
+        return calls.select(*REQUEST_KEY, "status_code", "body")
 
 
 @dataclass(frozen=True)
@@ -126,9 +147,11 @@ def last_good_responses(responses: DataFrame, requests: DataFrame, min_records:
 
 
 def _send(client: Client, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make the calls one by one, and hand each on at once so that no bodies pile up."""
     for batch in batches:
-        for row, url in enumerate(batch["url"].to_pylist()):
-            status, body = client(url)
-            answer = batch.slice(row, 1).select(REQUEST_KEY)
-            answer = answer.append_column("status_code", pa.array([status], pa.int32()))
-            yield answer.append_column("body", pa.array([body], pa.string()))
+        for request in batch.to_pylist():
+            started = datetime.now(UTC)
+            status, body = client(request["url"])
+            elapsed_ms = None if status is None else (datetime.now(UTC) - started) // timedelta(milliseconds=1)
+            call = {**request, "requested_at": started, "status_code": status, "elapsed_ms": elapsed_ms, "body": body}
+            yield pa.RecordBatch.from_pylist([call], SENT_CALL)

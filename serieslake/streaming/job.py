@@ -32,6 +32,11 @@ class StreamJob(ABC):
         self.lake = lake
         self.spark = lake.spark
 
+    @property
+    def max_batch_bytes(self) -> int:
+        """The size of the batches into which a backlog of files is cut."""
+        return BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part that Spark runs incrementally, keeping whatever state it needs."""
         return stream
@@ -58,9 +63,9 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start(checkpointLocation=self.lake.path(f"checkpoints/{self.name}"))
 
     def read_inbox(self, inbox: str) -> DataFrame:
-        """The Parquet files that appear in `inbox`, as a stream. A backlog is cut into batches that fit the cluster."""
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return self.spark.readStream.schema(self.input_schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
+        """The Parquet files that appear in `inbox`, as a stream."""
+        reader = self.spark.readStream.schema(self.input_schema)
+        return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(inbox)
 
     def catch_up(self, inbox: str) -> None:
         """Process the files in `inbox` that earlier runs have not, then stop."""

@@ -74,7 +74,7 @@ def test_replacing_one_key_rewrites_only_its_bucket(lake, pairs):
     assert rows(table.read()) == [("a", 2), ("a", 2), *((name, 1) for name in "bcdefgh")]
     assert rows(before) == [(name, 1) for name in "abcdefgh"]
     (outdated,) = local_paths(before) - local_paths(table.read())
-    assert table.superseded_folders() == [str(outdated.parent)]
+    assert table.versions.superseded_folders() == [str(outdated.parent)]
     assert len(local_paths(table.lookup("b"))) == 1 and rows(table.lookup("b")) == [("b", 1)]
 
 
@@ -92,8 +92,10 @@ def test_a_merge_that_stops_leaves_the_previous_table(lake, pairs, monkeypatch):
         patch.setattr(Folder, "publish_text", lambda *_: 1 / 0)
         table.merge(pairs(("a", 2)), DataFrame.distinct)
     assert rows(table.read()) == [("a", 1)]
+    assert table.versions.superseded_folders() == []
     table.merge(pairs(("a", 1), ("a", 3)), DataFrame.distinct)
     assert rows(table.read()) == [("a", 1), ("a", 3)]
+    assert len(table.versions.superseded_folders()) == 2
 
 
 def test_a_replayed_batch_is_stored_once(lake, pairs):
