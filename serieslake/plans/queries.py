@@ -43,19 +43,24 @@ EXAMPLE_BASE_URL = "https://series.example/serie/"
 DRILL_STOP_YEAR = 2021
 
 
-def full_load(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD) -> DataFrame:
+def full_load(
+    spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD, lake_dir: str | None = None
+) -> DataFrame:
     """Run the whole load, serving each group in full or not at all, and return the served rows."""
     tables = Tables(spark, data_dir)
+    lake = Lake(spark, lake_dir or new_path(spark, "lake"), tables.files)
     with open_database(spark) as database:
         target = serving.ServingTarget(database)
-        load.run_load(tables.registry, _recorded_service(tables), Lake.fresh(spark, tables.files), target, period)
+        load.run_load(tables.registry, _recorded_service(tables), lake, target, period)
         return materialize(target.read())
 
 
-def full_load_per_series(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD) -> DataFrame:
+def full_load_per_series(
+    spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD, lake_dir: str | None = None
+) -> DataFrame:
     """Run the whole load, serving every series that succeeds, and report on all of them."""
     tables = Tables(spark, data_dir)
-    lake = Lake.fresh(spark, tables.files)
+    lake = Lake(spark, lake_dir or new_path(spark, "lake"), tables.files)
     released = F.col("released")
     with open_database(spark) as database:
         target = serving.ServingTarget(database)

@@ -13,6 +13,7 @@ from serieslake.operators.frames import fits_broadcast
 REGISTRY_SCHEMA = (
     "chave string, id_serie string, prefixo_arquivo string, nome_tabela_pg string, regra string, grupo string"
 )
+REQUIRED_COLUMNS = ("chave", "id_serie", "prefixo_arquivo", "nome_tabela_pg")
 
 # Values of `regra`: daily rates keep each month's last value, monthly price changes pass through.
 MONTH_END = "ultimo"
@@ -27,7 +28,7 @@ DEFAULT_GROUP = "todas"
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """Read a registry from a JSON array, a CSV file with a header, or Parquet.
+    """Read a registry from a JSON array, a CSV file with a header, or Parquet, and refuse one that no job could use.
 
     Series without a `grupo` form one group, and so are served all together or not at all.
     """
@@ -38,6 +39,7 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
         registry = reader.csv(path, header=True, enforceSchema=False)
     else:
         registry = reader.parquet(path)
+    _require_whole_and_unique(registry)
     return registry.fillna({"grupo": DEFAULT_GROUP})
 
 
@@ -58,3 +60,11 @@ def of_rule(
     if fits_broadcast(keys):
         return step(rows.join(keys, "chave", "left_semi"))
     return step(rows).join(keys, "chave", "left_semi")
+
+
+def _require_whole_and_unique(registry: DataFrame) -> None:
+    lacks_a_value = F.exists(F.array(*REQUIRED_COLUMNS), F.isnull)
+    keys = registry.groupBy("chave").agg(F.count("*").alias("entries"), F.bool_or(lacks_a_value).alias("incomplete"))
+    if fault := keys.where((F.col("entries") > 1) | F.col("incomplete")).first():
+        problem = f"lacks one of {', '.join(REQUIRED_COLUMNS)}" if fault.incomplete else "is listed more than once"
+        raise ValueError(f"series {fault.chave!r} {problem}")

@@ -1,7 +1,7 @@
 """The models against dense linear algebra, and against what was published after their cutoff."""
 
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from serieslake.models.trend import smooth
 from serieslake.plans.records import monthly_prices
 from serieslake.sources.tables import Tables
 from tests.awkward import awkward_tables
-from tests.builders import rows
+from tests.builders import delivery, rows, series
 from tests.comparison import select
 
 DATA = ["medium_dir", "awkward_dir"]
@@ -160,6 +160,29 @@ def test_nowcasts_beat_the_seasonal_norm_and_improve_with_the_releases(spark, la
     assert final_error < median_error(last.seasonal_norm, last.actual)
 
 
+def test_a_late_series_is_nowcast_from_the_early_ones_despite_odd_records(spark, make_tables):
+    shocks = np.random.default_rng(11).normal(size=84)
+    delays = {f"early_{number}": 35 + number % 2 for number in range(6)} | {"late": 50}
+    records = []
+    for offset, shock in enumerate(shocks):
+        month = date(2020 + offset // 12, offset % 12 + 1, 1)
+        for key, days in delays.items():
+            records.append((key, f"{month:%d/%m/%Y}", str(shock), str(month + timedelta(days))))
+    # Made-up faults: unreadable fields, a record from before its own month, a later revision and an unknown key.
+    records += [("late", "01/03/2026", value, "2026-04-01") for value in (None, "NaN", "0,5")]
+    records += [("late", None, "1", "2026-04-01"), ("late", "01/05/2026", "9", "2026-01-01")]
+    records += [("late", "01/02/2026", "9", "2026-12-01"), ("LATE", "01/02/2026", "9", "2026-03-01")]
+    deliveries = [delivery(number, *record) for number, record in enumerate(records)]
+    tables = make_tables(series_registry=[series(key, "repasse") for key in delays], bronze_records=deliveries * 2)
+
+    estimates = queries.mixed_frequency_nowcast(spark, tables.folder).where("chave = 'late'")
+    found = rows(estimates, "mes", "published_series", "nowcast", "seasonal_norm", "actual")
+    assert [row[:2] for row in found] == [(month, published) for month in range(1, 13) for published in (3, 6)]
+    nowcasts, norms, actuals = zip(*(row[2:] for row in found[1::2]), strict=True)
+    np.testing.assert_array_equal(actuals, shocks[-12:])
+    assert median_error(nowcasts, actuals) < 0.25 * median_error(norms, actuals)
+
+
 def test_a_nowcast_uses_nothing_that_arrived_after_its_day(spark, medium_dir, make_tables):
     day = date(2026, 4, 12)
     records = select("* FROM bronze_records", medium_dir)
