@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from serieslake.functions.fields import finite_or_null
 from serieslake.functions.times import index_month, index_year
 from serieslake.lake import Lake
+from serieslake.period import Period
 
 # The part of the recent level's lead over the usual one that survives each further month.
 PERSISTENCE = 0.85
@@ -54,19 +55,38 @@ def forecast_year(prices: DataFrame, lake: Lake, year: int, horizon: int = 6) ->
     Each `forecast` stands beside the `actual` value, where one was published.
     """
     models = lake.keep("models/forecast", fit_seasonal_models(prices, year))
+    forecasts = _forecasts(models, prices, year, horizon)
+    lake.keep("reports/forecast", forecasts.agg(*median_errors("forecast", "baseline")))
+    return forecasts.select("chave", "ano", "mes", "forecast", "actual")
+
+
+def backtest(prices: DataFrame, years: Period, horizon: int = 6) -> DataFrame:
+    """The `median_errors` per month that the model and the baseline would have made at the start of each of `years`.
+
+    All years are fitted in one pass: each gets its own copy of every series, shifted to end in the last year.
+    """
+    last_year = years.last_year
+    copies = prices.withColumn("origin", F.explode(years.years())).select(
+        F.struct("chave", "origin").alias("chave"),
+        (F.col("month") + 12 * (last_year - F.col("origin"))).alias("month"),
+        "valor",
+    )
+    forecasts = _forecasts(fit_seasonal_models(copies, last_year), copies, last_year, horizon)
+    return forecasts.groupBy(F.col("chave.origin").alias("ano"), "mes").agg(*median_errors("forecast", "baseline"))
+
+
+def median_errors(*estimates: str) -> list[Column]:
+    """Aggregates: how many rows have an `actual`, and for each column in `estimates` its median distance from that."""
+    distances = {f"{name}_error": F.abs(F.col(name) - F.col("actual")) for name in estimates}
+    medians = (F.percentile_approx(distance, 0.5).alias(name) for name, distance in distances.items())
+    return [F.count("actual").alias("scored_rows"), *medians]
+
+
+def _forecasts(models: DataFrame, prices: DataFrame, year: int, horizon: int) -> DataFrame:
     drift = F.pow(PERSISTENCE, "mes") * (F.col("recent_level") - F.col("level"))
     estimate = F.coalesce(finite_or_null(seasonal_norm(F.col("mes")) + drift), "baseline")
-    forecasts = (
+    return (
         models.withColumn("mes", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumns({"ano": F.lit(year), "month": 12 * year + F.col("mes") - 1, "forecast": estimate})
         .join(prices.withColumnRenamed("valor", "actual"), ["chave", "month"], "left")
     )
-    lake.keep("reports/forecast", median_errors(forecasts, "forecast", "baseline"))
-    return forecasts.select("chave", "ano", "mes", "forecast", "actual")
-
-
-def median_errors(rows: DataFrame, *estimates: str) -> DataFrame:
-    """One row: how many rows have an `actual`, and for each column in `estimates` its median distance from that."""
-    distances = {f"{name}_error": F.abs(F.col(name) - F.col("actual")) for name in estimates}
-    medians = (F.percentile_approx(distance, 0.5).alias(name) for name, distance in distances.items())
-    return rows.agg(F.count("actual").alias("scored_rows"), *medians)

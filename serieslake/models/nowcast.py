@@ -68,7 +68,7 @@ def nowcast_year(registry: DataFrame, deliveries: DataFrame, lake: Lake, year: i
             F.col("valor").alias("actual"),
         )
     )
-    lake.keep("reports/nowcast", median_errors(estimates, "nowcast", "seasonal_norm"))
+    lake.keep("reports/nowcast", estimates.agg(*median_errors("nowcast", "seasonal_norm")))
     return estimates
 
 

@@ -59,6 +59,14 @@ def monthly_forecast(spark: SparkSession, data_dir: str, period: Period = LOAD_P
     return forecast.forecast_year(prices, Lake.fresh(spark), period.last_year)
 
 
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, years: Period = RECENT_YEARS, period: Period = LOAD_PERIOD
+) -> DataFrame:
+    """Score the forecasts that would have been made in earlier years, to tell how far ahead they can be trusted."""
+    tables = Tables(spark, data_dir)
+    return forecast.backtest(materialize(monthly_prices(tables.registry, tables.records, period)), years)
+
+
 def mixed_frequency_nowcast(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD) -> DataFrame:
     """Estimate each unpublished month of the period's last year from daily rates and the series already out."""
     tables = Tables(spark, data_dir)

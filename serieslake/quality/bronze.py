@@ -1,4 +1,4 @@
-"""Audit the bronze folder, and compare it with what the service says today."""
+"""Audit the bronze folder, and compare it with what the service says today and with what was delivered."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from serieslake.functions.fields import parse_date
 from serieslake.functions.naming import document_year, is_document, year_file_name
 from serieslake.functions.payloads import parse_payload
+from serieslake.operators.diff import DELETE, INSERT, UPDATE, compare
 from serieslake.operators.frames import evaluate_once
+from serieslake.operators.latest import latest
 from serieslake.period import Period
 from serieslake.plans.documents import DOCUMENT_ORDER, PREFIX, series_entries, valid_records, with_prefixes
-from serieslake.plans.records import accepted, typed
+from serieslake.plans.records import DELIVERY_ORDER, OBSERVATION_KEY, accepted, typed
 from serieslake.plans.requests import landed_years
 from serieslake.sources.registry import MONTH_END
 from serieslake.sources.service import REQUEST_KEY, last_good_responses
@@ -87,6 +89,28 @@ def reconcile(registry: DataFrame, files: DataFrame, responses: DataFrame, perio
     return compared.dropna(subset="difference")
 
 
+def compare_channels(registry: DataFrame, files: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per series, on how many dates its files and its deliveries agree, differ, or stand alone.
+
+    On either side a date has the value of its last valid record.
+    """
+    filed = valid_records(series_entries(registry, files)).drop("regra")
+    dates = compare(
+        latest(filed, OBSERVATION_KEY, DOCUMENT_ORDER),
+        latest(accepted(typed(deliveries)), OBSERVATION_KEY, DELIVERY_ORDER),
+        OBSERVATION_KEY,
+        "valor",
+    )
+    operation = F.col("operation")
+    counts = dates.groupBy("chave").agg(
+        F.count_if(operation.isNull()).alias("equal_dates"),
+        F.count_if(operation == UPDATE).alias("differing_dates"),
+        F.count_if(operation == DELETE).alias("only_filed"),
+        F.count_if(operation == INSERT).alias("only_delivered"),
+    )
+    return registry.select("chave").join(counts, "chave", "left").fillna(0)
+
+
 def order_sensitive_months(registry: DataFrame, files: DataFrame) -> DataFrame:
     """The months in which a daily rate's last record by date has another value than its last one in the files.
 

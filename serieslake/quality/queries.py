@@ -39,6 +39,12 @@ def source_reconciliation(spark: SparkSession, data_dir: str, period: Period = L
     return bronze.reconcile(tables.registry, tables.files, tables.responses, period)
 
 
+def channel_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how far each series' yearly files and single deliveries agree, before one is trusted over the other."""
+    tables = Tables(spark, data_dir)
+    return bronze.compare_channels(tables.registry, tables.files, tables.records)
+
+
 def month_end_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the month-end rates that depend on whether records are taken in date order or in file order."""
     tables = Tables(spark, data_dir)

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterator
-from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from serieslake.filesystem import Folder
 from serieslake.functions.times import as_utc
+from serieslake.scratch import materialize
 
 DOCUMENT_SCHEMA = "file_name string, modified_at timestamp_ntz, content string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,8 +42,7 @@ def read_folder(spark: SparkSession, path: str, prefix: str = "", suffix: str =
     start = stored_name(prefix) if prefix else ""
     pattern = "*".join(GLOB_SYNTAX.sub(r"\\\g<0>", part) for part in (start, suffix))
     filled = spark.read.load(uri, format="binaryFile", pathGlobFilter=pattern).where(F.col("length") > 0)
-    blank = spark.range(1, numPartitions=1).mapInArrow(partial(_blank_files, uri, start, suffix), BINARY_FILE_SCHEMA)
-    return _as_documents(filled.unionByName(blank))
+    return _as_documents(filled.unionByName(_blank_files(spark, uri, start, suffix)))
 
 
 def watch_folder(spark: SparkSession, path: str, max_batch_bytes: int) -> DataFrame:
@@ -66,20 +65,21 @@ def _plain_name(stored: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), stored)
 
 
-def _blank_files(uri: str, prefix: str, suffix: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark's file sources skip files of length zero. A crashed writer leaves just those, so they are listed here."""
-    filesystem, root = open_in_task(uri)
+def _blank_files(spark: SparkSession, uri: str, prefix: str, suffix: str) -> DataFrame:
+    """Spark's file sources skip files of length zero. A crashed writer leaves just those, so they are listed apart."""
 
     def is_wanted(name: str) -> bool:
         return name.startswith(prefix) and name.removeprefix(prefix).endswith(suffix) and not name.startswith(HIDING)
 
-    entries = filesystem.get_file_info(fs.FileSelector(root))
-    blanks = [entry for entry in entries if entry.size == 0 and is_wanted(entry.base_name)]
-    yield pa.record_batch(
-        {
-            "path": pa.array([entry.path for entry in blanks], pa.string()),
-            "modificationTime": pa.array([entry.mtime_ns // 1000 for entry in blanks], pa.timestamp("us", "UTC")),
-            "length": pa.repeat(0, len(blanks)),
-            "content": pa.repeat(b"", len(blanks)),
-        }
-    )
+    def list_blanks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            filesystem, root = open_in_task(batch["uri"][0].as_py())
+            entries = filesystem.get_file_info(fs.FileSelector(root))
+            blanks = [entry for entry in entries if entry.size == 0 and is_wanted(entry.base_name)]
+            paths = pa.array([entry.path for entry in blanks], pa.string())
+            times = pa.array([entry.mtime_ns // 1000 for entry in blanks], pa.timestamp("us", "UTC"))
+            yield pa.record_batch({"path": paths, "modificationTime": times})
+
+    folder = spark.range(1, numPartitions=1).select(F.lit(uri).alias("uri"))
+    listed = materialize(folder.mapInArrow(list_blanks, "path string, modificationTime timestamp"))
+    return listed.withColumns({"length": F.lit(0), "content": F.lit(b"")})

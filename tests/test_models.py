@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from serieslake.models import fetch_failures, queries
 from serieslake.models.forecast import forecast_year
 from serieslake.models.trend import smooth
+from serieslake.period import Period
 from serieslake.plans.records import monthly_prices
 from serieslake.sources.tables import Tables
 from tests.awkward import awkward_tables
@@ -149,6 +151,17 @@ def test_forecasts_are_finite_and_blind_to_the_year_they_forecast(spark, awkward
     assert np.isfinite([row[2] for row in original]).all()
 
 
+def test_a_backtest_scores_each_year_as_a_forecast_of_that_year_alone_would(spark, awkward_dir):
+    expected = []
+    for year in (2024, 2025):
+        forecasts = rows(queries.monthly_forecast(spark, awkward_dir, Period(FIRST_YEAR, year)).dropna())
+        for month in range(1, 7):
+            errors = [abs(forecast - actual) for _, _, mes, forecast, actual in forecasts if mes == month]
+            expected.append((year, month, len(errors), median_low(errors)))
+    scores = queries.forecast_backtest(spark, awkward_dir, Period(2024, 2025))
+    assert rows(scores, "ano", "mes", "scored_rows", "forecast_error") == expected
+
+
 def test_nowcasts_beat_the_seasonal_norm_and_improve_with_the_releases(spark, large_dir):
     estimates = queries.mixed_frequency_nowcast(spark, large_dir).toArrow().to_pandas().sort_values("as_of")
     assert not estimates.duplicated(["chave", "ano", "mes", "as_of"]).any()
@@ -226,6 +239,7 @@ def test_failure_estimates_are_blind_to_the_outcomes_they_estimate(spark, awkwar
         queries.seasonal_clusters,
         queries.common_price_factor,
         queries.monthly_forecast,
+        queries.forecast_backtest,
         queries.mixed_frequency_nowcast,
         queries.fetch_failure_model,
     ],
