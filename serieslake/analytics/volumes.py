@@ -1,12 +1,14 @@
-"""Estimates over all deliveries, for sizing loads. Each takes one scan and aggregates into sketches of a fixed size."""
+"""Estimates over all deliveries, for sizing loads. Each aggregates into sketches of a fixed size."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.functions.fields import parse_date
 from serieslake.functions.times import SECONDS_PER_DAY, month_index, seconds_between, start_of, year_and_month
-from serieslake.plans.records import typed
+from serieslake.operators.frames import evaluate_once
+from serieslake.operators.skew import lookup_join
 from serieslake.sources.registry import has_known_rule
 
 LAG_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
@@ -20,16 +22,14 @@ TRACKED_KEYS = 10_000
 
 def delivery_lags(registry: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Quantiles of the days from a record's date to its arrival, per rule and arrival year."""
-    lag_days = seconds_between(start_of(F.col("data")), F.col("received_at")).cast("double") / SECONDS_PER_DAY
-    lags = (
-        typed(deliveries.drop("record_id"))
-        .dropna(subset="data")
-        .select("chave", F.year("received_at").alias("arrival_year"), lag_days.alias("lag"))
-    )
-    quantiles = F.percentile_approx("lag", list(LAG_QUANTILES.values()), QUANTILE_ACCURACY)
+    lag_days = seconds_between(start_of(F.col("day")), F.col("received_at")).cast("double") / SECONDS_PER_DAY
+    quantiles = F.percentile_approx(lag_days, list(LAG_QUANTILES.values()), QUANTILE_ACCURACY)
+    rules = registry.where(has_known_rule()).select("chave", "regra")
     return (
-        lags.join(registry.where(has_known_rule()).select("chave", "regra"), "chave")
-        .groupBy("regra", "arrival_year")
+        lookup_join(deliveries, rules, "chave")
+        .transform(evaluate_once, day=parse_date(F.col("data")))
+        .dropna(subset="day")
+        .groupBy("regra", F.year("received_at").alias("arrival_year"))
         .agg(F.count("*").alias("row_count"), *(quantiles[i].alias(name) for i, name in enumerate(LAG_QUANTILES)))
     )
 

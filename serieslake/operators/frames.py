@@ -20,13 +20,6 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(row)))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the session's limit for broadcasts. Runs no job."""
-    execution = frame._jdf.queryExecution()
-    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return execution.optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from the plans that use it."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.naming import indicator_tag
 from serieslake.functions.times import month_index, year_and_month
-from serieslake.operators.frames import fits_broadcast
 from serieslake.operators.latest import latest
+from serieslake.operators.skew import fits_broadcast
 from serieslake.plans.documents import DOCUMENT_ORDER, rank_in_file
 from serieslake.plans.records import DELIVERY_ORDER, OBSERVATION_KEY, accepted, typed
 from serieslake.sources.registry import MONTH_END, PASS_THROUGH, has_known_rule, of_rule

@@ -1,6 +1,6 @@
 """The registry: which series exist, where each is fetched and stored, and which rule makes it monthly.
 
-It grows with the data, so it is never broadcast by hint; Spark does that on its own while it is small enough.
+It grows with the data, so it is never broadcast whole by hint; Spark does that on its own while it is small enough.
 """
 
 from collections.abc import Callable
@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.operators.frames import fits_broadcast
+from serieslake.operators.skew import fits_broadcast
 
 REGISTRY_SCHEMA = (
     "chave string, id_serie string, prefixo_arquivo string, nome_tabela_pg string, regra string, grupo string"
@@ -48,15 +48,18 @@ def has_known_rule() -> Column:
     return F.coalesce(F.col("regra").isin(*RULES), F.lit(False))
 
 
-def of_rule(
-    rows: DataFrame, registry: DataFrame, *rules: str, step: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
+def keys_of_rule(registry: DataFrame, *rules: str) -> DataFrame:
+    """The `chave` of each series that follows one of `rules`."""
+    return registry.where(F.col("regra").isin(*rules)).select("chave")
+
+
+def of_rule(rows: DataFrame, registry: DataFrame, *rules: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of the series that follow one of `rules`, after a `step` that treats each series by itself.
 
     Keys few enough to be broadcast filter the scan, which spares the step all other series. Beyond that the step comes
     first: it shrinks the rows, so that the raw ones are never shuffled by their skewed key.
     """
-    keys = registry.where(F.col("regra").isin(*rules)).select("chave")
+    keys = keys_of_rule(registry, *rules)
     if fits_broadcast(keys):
         return step(rows.join(keys, "chave", "left_semi"))
     return step(rows).join(keys, "chave", "left_semi")

@@ -9,6 +9,7 @@ from serieslake.functions.times import seconds_between
 from serieslake.lake import Lake
 from serieslake.operators.latest import earliest, latest
 from serieslake.operators.ordered import least_after
+from serieslake.operators.skew import drop_copies
 from serieslake.period import Period
 from serieslake.plans.requests import series_years
 from serieslake.scratch import materialize
@@ -66,8 +67,7 @@ class FetchHealth(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.select("response_id", "requested_at", "status_code", "elapsed_ms")
-            .dropDuplicates(["response_id"])
+            drop_copies(stream.select("response_id", "requested_at", "status_code", "elapsed_ms"), ["response_id"])
             .groupBy(F.window("requested_at", "1 hour", "15 minutes"))
             .agg(
                 F.count("*").alias("call_count"),

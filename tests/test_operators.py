@@ -17,6 +17,7 @@ from serieslake.operators.neighbours import nearest_neighbours
 from serieslake.operators.ordered import greatest_before, least_after, running_total, runs
 from serieslake.operators.pairs import TILE, tiled_join, tiles
 from serieslake.operators.prefixes import with_leading_parts
+from serieslake.operators.skew import drop_copies, lookup_join
 from serieslake.operators.timelines import to_timelines
 from tests.builders import rows
 
@@ -98,6 +99,21 @@ def test_a_tiled_join_is_a_plain_join_in_small_pieces(spark):
         assert side.groupBy("key", *TILE).count().agg(F.max("count")).first()[0] <= 25
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_join_is_a_plain_join_that_leaves_hot_keys_spread_out(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE id END AS key"
+    facts = spark.range(9000, numPartitions=6).selectExpr("id", key)
+    lookup = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(facts, lookup, "key", how)
+    assert rows(joined) == rows(facts.join(lookup, "key", how))
+    assert max(Counter(rows(joined.select("key", F.spark_partition_id()))).values()) == 500
+
+
+def test_dropping_copies_keeps_one_of_each_row_with_its_nulls(spark):
+    distinct = [(1, None), (2, ""), (3, "ação")]
+    assert rows(drop_copies(spark.createDataFrame(distinct * 50, "id int, text string"), ["id"])) == distinct
+
+
 def test_timelines_hold_null_for_missing_steps(spark):
     points = [("a", 9, 3.0), ("a", 5, 1.0), ("a", 6, 2.0), ("b", 1, 7.0)]
     frame = spark.createDataFrame(points, "k string, t int, v double")
