@@ -79,7 +79,8 @@ class BucketedTable:
         """The rows of the buckets that `keys` fall into, and the folders of all other buckets."""
         touched = set()
         if version.folders:
-            touched = set(keys.agg(F.collect_set(self._bucket(version).cast("string"))).first()[0])
+            # There is at most one row per bucket.
+            touched = {str(row[0]) for row in keys.select(self._bucket(version)).distinct().collect()}
         stored = self._scan([folder for bucket, folder in version.folders.items() if bucket in touched])
         return stored, {bucket: folder for bucket, folder in version.folders.items() if bucket not in touched}
 

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 
@@ -14,6 +15,17 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def failing_once(frame: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them dies at the end of its first attempt."""
+
+    def fail_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return frame.mapInArrow(fail_at_the_end, frame.schema)
+
+
 def series(key: str, rule: str | None = "ultimo", group: str = "all", **changes: str) -> tuple:
     """A registry row whose code, prefix and table follow from its key unless they are given."""
     names = {"code": key, "prefix": f"{key}_", "table": f"taxa_{key}"} | changes

@@ -6,7 +6,6 @@ from urllib.parse import unquote, urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from serieslake.sinks.database import Database
 from serieslake.sinks.files import write_files
 from serieslake.sinks.lines import YearlyLines
 from serieslake.sinks.relational import RelationalTable
-from tests.builders import files_in, rows
+from tests.builders import failing_once, files_in, rows
 
 PAIRS = "name string, amount int"
 
@@ -118,14 +117,8 @@ def test_rewriting_one_year_of_lines_leaves_the_others_untouched(spark, pairs, t
 
 def test_files_are_whole_and_counted_once_when_tasks_are_repeated(spark, configure, tmp_path):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
-
-    def fail_at_the_end_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
     files = spark.range(40, numPartitions=2).selectExpr("string(id) AS file_name", "string(id * id) AS content")
-    assert write_files(files.mapInArrow(fail_at_the_end_once, files.schema), str(tmp_path)) == 40
+    assert write_files(failing_once(files), str(tmp_path)) == 40
     whole = {name: text for name, text in files_in(tmp_path).items() if not name.startswith("_drafts")}
     assert whole == {str(number): str(number**2) for number in range(40)}
 
