@@ -1,8 +1,12 @@
-"""Graph closures in a logarithmic number of joins. Every step is stored, so a lost executor repeats one step only."""
+"""Graph closures in a logarithmic number of joins. Every step is stored, so a lost executor repeats one step only.
+
+Most edges may lead to one node, so all joins leave the edges of such a node where they are.
+"""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from serieslake.operators.skew import lookup_join
 from serieslake.scratch import materialize
 
 
@@ -38,21 +42,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_pointing_down(edges))
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.withColumnRenamed("peer", "root")
 
 
 def _double(walks: DataFrame) -> DataFrame:
     onward = walks.select(F.col("node").alias("end"), F.struct("end", "hops", "is_listed").alias("onward"))
-    extended = (
-        walks.where(F.col("is_listed").isNull())
-        .join(onward, "end", "left")
-        .select(
-            "node",
-            F.coalesce("onward.end", "end").alias("end"),
-            (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
-            F.when(F.col("onward").isNull(), False).otherwise(F.col("onward.is_listed")).alias("is_listed"),
-        )
+    extended = lookup_join(walks.where(F.col("is_listed").isNull()), onward, "end", "left").select(
+        "node",
+        F.coalesce("onward.end", "end").alias("end"),
+        (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
+        F.when(F.col("onward").isNull(), False).otherwise(F.col("onward.is_listed")).alias("is_listed"),
     )
     return walks.where(F.col("is_listed").isNotNull()).unionByName(extended)
 
@@ -70,12 +70,12 @@ def _lowest_peers(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every edge on from its lower end to that end's lowest peer."""
     lowest = _lowest_peers(edges).withColumnRenamed("node", "peer")
-    return edges.join(lowest, "peer", "left").select("node", F.coalesce("lowest", "peer").alias("peer"))
+    return lookup_join(edges, lowest, "peer", "left").select("node", F.coalesce("lowest", "peer").alias("peer"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower peers to the lowest of them."""
-    members = edges.join(_lowest_peers(edges), "node")
+    members = lookup_join(edges, _lowest_peers(edges), "node")
     both_ends = F.explode(F.array("node", "peer"))
     return _pointing_down(members.select(both_ends.alias("node"), F.col("lowest").alias("peer")))
 

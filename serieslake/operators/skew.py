@@ -7,7 +7,7 @@ it is switched off in a stateful stream.
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with this share of all rows is hot, so there are at most a thousand hot keys.
@@ -21,16 +21,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return execution.optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join with a `lookup` that has one row per key. Keys must not be null.
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left (outer, semi or anti) join with a `lookup` that has one row per key.
 
     If the lookup is too large to broadcast, just its rows for the hot keys are, and only the other keys are shuffled.
+    `rows` is then read three times, so it should be cheap to read.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
-        return rows.join(lookup, key, how)
-    is_hot = F.col(key).isin(rows.freqItems([key], HOT_SHARE).first()[0])
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return hot.unionByName(rows.where(~is_hot).join(lookup, key, how))
+        return rows.join(lookup, keys, how)
+    is_hot = _is_hot(rows, keys)
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return hot.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 
 
 def drop_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -46,3 +48,10 @@ def drop_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
             yield from distinct.to_batches()
 
     return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates(list(identity))
+
+
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True for every hot key and a few others. Keys are told by their hashes, which are small whatever their type."""
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    frequent = rows.select(F.expr(hashed).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    return F.expr(f"{hashed} IN ({', '.join(f'{value}L' for value in frequent)})") if frequent else F.lit(False)
