@@ -1,7 +1,5 @@
 """Find the documents that quote a benchmark, so that no model is trained on its own test."""
 
-from string import ascii_letters, digits
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,13 +7,11 @@ from pyspark.sql import functions as F
 
 from serieslake.llm.frames import document_key, union_all, with_match, with_result
 from serieslake.llm.phrase_search import PhraseSearch
-from serieslake.llm.words import Words
+from serieslake.llm.words import ASCII_FOLDING, Words
 from serieslake.llm.workers import per_batch, per_worker
 from serieslake.operators.ordered import running_total
 from serieslake.scratch import materialize
 
-# Lower-cases A-Z, and turns every ASCII character but letters and digits into a space.
-FOLDING = bytes(byte if byte > 0x7F or chr(byte) in ascii_letters + digits else ord(" ") for byte in range(256)).lower()
 HITS = "n_words long, hit_words array<int>, item_ids array<string>"
 SEARCH_BYTES = 2**21
 
@@ -84,7 +80,7 @@ class _Benchmark:
 
 
 def _words(texts: list[bytes]) -> Words:
-    return Words([text.translate(FOLDING) for text in texts])
+    return Words([text.translate(ASCII_FOLDING) for text in texts])
 
 
 def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:

@@ -13,6 +13,7 @@ from serieslake.llm.simhash import group_near_duplicates
 from serieslake.llm.token_counts import count_tokens
 from serieslake.llm.token_records import read_token_records, write_token_records
 from serieslake.llm.tokens import Tokenizer, widened
+from serieslake.llm.toxicity import score_toxicity, train_toxicity_model
 from serieslake.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from serieslake.scratch import materialize, new_path
 
@@ -80,6 +81,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the labels of the held-out fifth."""
+    corpus = Corpus(spark, data_dir)
+    model = train_toxicity_model(corpus.documents, corpus.labels.where(~_is_held_out()))
+    scored = score_toxicity(corpus.documents, model)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def cached_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds one sequence. Starts from an empty cache."""
     documents, tokenizer = Corpus(spark, data_dir).documents, Tokenizer.load(SEQUENCE_TOKENIZER)

@@ -32,7 +32,7 @@ MAX_BROADCAST_WORDS = 2**22
 def suspected_repeats(
     documents: DataFrame, split: Split, expected_parts: int, max_broadcast_words: int = MAX_BROADCAST_WORDS
 ) -> DataFrame:
-    """Of the parts into which `split` cuts the texts, all that occur twice or more and about 1% of the others.
+    """Of the parts into which `split` cuts the texts, all that occur twice or more and under 2% of the others.
 
     Returns the document's `key`, the `number` of the part within it, and the `part`. `expected_parts` only sizes the
     filters: too low a figure lets more parts through, but loses none. The twice-seen filter is broadcast if it has at

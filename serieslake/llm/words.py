@@ -2,6 +2,8 @@
 
 import numpy as np
 
+# For `bytes.translate`: lower-cases A-Z, and turns every ASCII character but letters and digits into a space.
+ASCII_FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 # At index n, a mask of the n lowest bytes.
 LOW_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
 # 2^64 divided by the golden ratio.

@@ -69,6 +69,12 @@ def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*stored.to_pydict().values(), strict=True))
 
 
+def write_corpus(folder: Path, **tables: DataFrame) -> str:
+    for name, frame in tables.items():
+        pq.write_table(frame.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def library_ids(name: str, texts: list[str | None]) -> list[list[int]]:
     """The ids that the tokenizer's own library gives each whole text."""
     tokenizer = tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))

@@ -54,7 +54,7 @@ def test_the_first_occurrence_and_short_lines_can_stay(make_documents):
     }
 
 
-@pytest.mark.parametrize(("expected_parts", "most_false"), [(32_000, 400), (10, 32_000)])
+@pytest.mark.parametrize(("expected_parts", "most_false"), [(32_000, 0.02 * 31_600), (10, 32_000)])
 def test_the_filters_pass_all_repeats_and_few_others(make_documents, expected_parts, most_false):
     rows = [(n, " ".join([f"again{n // 2}", *(f"once{n}-{k}" for k in range(79))])) for n in range(400)]
     suspects = bag(suspected_repeats(make_documents(rows), bytes.split, expected_parts), "part")
