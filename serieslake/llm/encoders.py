@@ -6,6 +6,7 @@ the tokenizer's library sees only the words that this worker has not met lately.
 
 import os
 from collections.abc import Callable
+from functools import partial
 from itertools import chain, product
 
 import numpy as np
@@ -44,11 +45,10 @@ def build_encoder(model: bytes, is_sentencepiece: bool, id_type: str) -> Encode:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def ids_of(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    whole, cutter = _packing(ids_of, id_type), WordCutter()
-    return WordCache(whole, cutter).encode if cutter.suits(tokenizer) else whole
+    cutter = WordCutter()
+    if cutter.suits(tokenizer):
+        return WordCache(_packing(WordIds(tokenizer).of, id_type), cutter).encode
+    return _packing(partial(_ids_of, tokenizer), id_type)
 
 
 class WordCutter:
@@ -83,20 +83,57 @@ class WordCutter:
         if any(token.rstrip or token.single_word or len(self._words(token.content)) > 1 for token in added):
             return False
 
-        def split(text: str) -> list[str]:
-            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
         probe = "".join(chain.from_iterable(product(PROBE_CHARACTERS, repeat=4)))
         words = self._words(probe)
-        pieces = {word: split(word) for word in set(words)}
-        return split(probe) == [piece for word in words for piece in pieces[word]]
+        pieces = {word: _pieces(tokenizer, word) for word in set(words)}
+        return _pieces(tokenizer, probe) == [piece for word in words for piece in pieces[word]]
 
     def _words(self, text: str) -> list[str]:
         words, _ = self.cut(pa.array([text.encode()]))
         return [word.decode() for word in words.to_pylist()]
 
 
+class WordIds:
+    """Encodes single words.
+
+    Normalising and splitting take the library most of its time, and merely respell a plain run of letters. So it is
+    asked once how it spells each letter, and such words then go straight to its model.
+    """
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        # For each character that may precede a plain word: the ids that it yields, and what it puts before the word.
+        self._leads: dict[str, tuple[list[int], str]] = {}
+        self._spellings: dict[int, str] = {}
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if _pieces(tokenizer, "a") == ["a"] and not any(text.isalpha() or text[:1].isspace() for text in added):
+            self._learn_spellings()
+        self._letters = frozenset(map(chr, self._spellings))
+
+    def of(self, words: list[str]) -> list[list[int]]:
+        return [self._of_one(word) for word in words]
+
+    def _of_one(self, word: str) -> list[int]:
+        lead, letters = self._leads.get(word[:1]), word[1:]
+        if lead and 0 < len(letters) <= LONGEST_CACHED_WORD and self._letters.issuperset(letters):
+            ids, prefix = lead
+            return ids + [token.id for token in self._tokenize(prefix + letters.translate(self._spellings))]
+        return _ids_of(self._tokenizer, [word])[0]
+
+    def _learn_spellings(self) -> None:
+        pieces = partial(_pieces, self._tokenizer)
+        for letter in filter(str.isalpha, map(chr, range(0x800))):
+            spelling = "".join(pieces(letter))
+            if pieces(f"a{letter}a{letter}{letter}") == [f"a{spelling}a{spelling}{spelling}"]:
+                self._spellings[ord(letter)] = spelling
+        run = "a" * LONGEST_CACHED_WORD
+        for lead in " \n":
+            *before, last = pieces(lead + run)
+            if last.endswith(run):
+                ids = [token.id for piece in before for token in self._tokenize(piece)]
+                self._leads[lead] = (ids, last.removesuffix(run))
+
+
 class WordCache:
     """Encodes word by word, and remembers the ids of the `size` words that it encoded last."""
 
@@ -126,10 +163,20 @@ class WordCache:
         return pa.concat_arrays([*found_ids.chunks, *new["ids"].chunks]).take(order)
 
 
+def _ids_of(tokenizer: tokenizers.Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _pieces(tokenizer: tokenizers.Tokenizer, text: str) -> list[str]:
+    """What the tokenizer hands to its model for `text`."""
+    normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+
 def _packing(ids_of: Callable[[list[str]], list[list[int]]], id_type: str) -> Encode:
     def pack(texts: pa.Array) -> pa.Array:
-        lists = pa.array(ids_of([text.decode(errors="replace") for text in texts.to_pylist()]), pa.list_(pa.uint32()))
-        ids = lists.values.to_numpy().astype(id_type)
-        return unflatten(ids, lists.offsets.to_numpy().astype(np.int64) * ids.itemsize)
+        lists = ids_of([text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)])
+        ids = np.fromiter(chain.from_iterable(lists), id_type)
+        return unflatten(ids, np.cumsum([0, *map(len, lists)]) * ids.itemsize)
 
     return lambda texts: pa.concat_arrays([pack(texts[at]) for at in slices(pc.binary_length(texts), LIBRARY_BYTES)])
