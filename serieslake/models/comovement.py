@@ -26,7 +26,7 @@ def similar_series(prices: DataFrame, window: Period, count: int = 5) -> DataFra
     """For every series that covers all of `window`, the `count` others that correlate with it most, or nearly so."""
     varying = _complete_vectors(prices, window).where(vectors.span(F.col("vector")) > 0)
     points = vectors.standardize(varying, "vector").withColumnRenamed("chave", "id")
-    return nearest_neighbours(points, count).select(
+    return nearest_neighbours(points, count).neighbours.select(
         F.col("id").alias("chave"),
         F.col("rank").alias("neighbour_no"),
         "neighbour",

@@ -1,121 +1,157 @@
-"""Approximate nearest neighbours of unit vectors, without comparing all pairs.
+"""Approximate nearest neighbours of unit vectors, with a fixed number of comparisons per point and round.
 
-Space is cut into cells around about sqrt(n) of the points. Every point lives in the cell of its nearest centre and
-searches, in full, the cells of its few nearest centres. How many is not guessed: the exact neighbours of a small panel
-of points tell how many cells the wanted recall takes on this very data.
+Points are compared only within small cells. A round forms cells in two ways: by cutting space at random, several times
+over, and by taking each point together with its neighbours so far, since these are likely neighbours of each other
+(Dong, Charikar and Li, 2011). The exact neighbours of a small panel of points tell when the wanted recall is reached.
 """
 
-import math
+import logging
 from collections.abc import Iterator
 from functools import partial
+from itertools import count as count_up
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from serieslake.operators.pairs import TILE, tiles
+from serieslake.operators.skew import lookup_join
 from serieslake.operators.vectors import as_matrix
 from serieslake.scratch import materialize
 
-MAX_CELLS = 16_384
+log = logging.getLogger(__name__)
+
+CELL_SIZE = 256
+CUTS_PER_ROUND = 6
+# A task cuts at most so many points, which lie close in the order of their codes, into cells.
+REGION_SIZE = 8192
+CODE_BITS = 62
+# Each point carries this many times the neighbours that are wanted, to lead the search on.
+WIDTH_FACTOR = 3
 PANEL_SIZE = 256
-TILE_SIDE = 2048
-ROWS_PER_PRODUCT = 512
-MATCH_SCHEMA = "id string, neighbour string, similarity double"
+ROUNDING = 1e-9
+MATCH_SCHEMA = "id string, neighbour string, similarity double, comparisons bigint"
+
+
+class Search(NamedTuple):
+    """The `neighbours` that a search found, and how many pairs of points it compared within cells."""
 
+    neighbours: DataFrame
+    comparisons: int
 
-def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
+
+def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.86) -> Search:
     """For each point, with a unique string `id` and a unit `vector`, `count` others with a high dot product.
 
-    Returns `id`, `neighbour`, their exact `similarity` and its `rank` from 1. About the share `recall` of the rows
-    are true nearest neighbours.
+    The rows have `id`, `neighbour`, their exact `similarity` and its `rank` from 1. At least about the share `recall`
+    of them are true nearest neighbours.
     """
     points = materialize(points.select("id", "vector"))
-    point_count = points.count()
+    point_count, width = points.count(), WIDTH_FACTOR * count
     if point_count < 2:
-        return _best(points.sparkSession.createDataFrame([], MATCH_SCHEMA), count)
-
-    # Equal vectors are interchangeable as neighbours, so count + 1 of them answer every search just as well as all.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    candidates = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1).drop("copy_no"))
-    centres = _draw(candidates, min(max(math.isqrt(point_count), count + 1), MAX_CELLS), "centres")
-    residents = materialize(_nearest_cells(candidates, centres, 1).withColumn("cell", F.col("cells")[0]).drop("cells"))
-    reach = _cells_needed(_draw(points, PANEL_SIZE, "panel"), residents, centres, count, recall)
-    searches = materialize(_nearest_cells(points, centres, reach))
-    visitors = searches.select("id", "vector", F.explode("cells").alias("cell"))
-    tiled = tiles(visitors, residents, "cell", "id", "id", TILE_SIDE)
-    visiting, resident = (side.groupBy("cell", *TILE) for side in tiled)
-
-    def search_tile(seekers: pa.Table, found: pa.Table) -> pa.Table:
-        return _matches(seekers, found, *_closest(seekers, found, count))
-
-    return _best(visiting.cogroup(resident).applyInArrow(search_tile, MATCH_SCHEMA), count)
-
-
-def _draw(points: DataFrame, size: int, purpose: str) -> pa.Table:
-    """At most `size` points, picked by hash so that the same input gives the same pick."""
-    return pa.Table.from_pylist([row.asDict() for row in points.orderBy(F.xxhash64("id", F.lit(purpose))).take(size)])
+        return Search(_best(points.sparkSession.createDataFrame([], MATCH_SCHEMA), count), 0)
+
+    panel = points.orderBy(F.xxhash64("id")).limit(PANEL_SIZE).toArrow()
+    truth = _best(points.mapInArrow(partial(_against, panel, count, False), MATCH_SCHEMA), count)
+    bars = materialize(truth.groupBy("id").agg(F.min("similarity").alias("bar")))
+    needed = recall * panel.num_rows * min(count, point_count - 1)
+
+    graph, comparisons = None, 0
+    for round_no in count_up(1):
+        matches = _search_cuts(points, point_count, width, round_no)
+        if graph is not None:
+            matches = matches.unionByName(_search_neighbourhoods(points, graph, width, count))
+        effort = Observation()
+        graph = materialize(_best(matches.observe(effort, F.sum("comparisons").alias("pairs")), width))
+        comparisons += effort.get["pairs"]
+        on_panel = graph.where(F.col("rank") <= count).join(F.broadcast(bars), "id")
+        hits = on_panel.where(F.col("similarity") >= F.col("bar") - ROUNDING).count()
+        log.info("round %d: %d comparisons so far, %d of %d hits needed", round_no, comparisons, hits, needed)
+        if hits >= needed:
+            break
+
+    # A few points are offered to all, so that even one whose cells were all tiny gets its full number of rows.
+    spares = points.mapInArrow(partial(_against, panel[: count + 1], count, True), MATCH_SCHEMA)
+    return Search(_best(graph.drop("rank").unionByName(spares.drop("comparisons")), count), comparisons)
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour"))
-    return matches.where(F.col("id") != F.col("neighbour")).withColumn("rank", rank).where(F.col("rank") <= count)
+    pairs = matches.where(F.col("id") != F.col("neighbour")).groupBy("id", "neighbour")
+    return pairs.agg(F.max("similarity").alias("similarity")).withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _top_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """Per row, the columns of its `count` highest scores, in no particular order."""
-    count = min(count, scores.shape[1])
-    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
-
-
-def _closest(seekers: pa.Table, found: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers and similarity of each seeker's best matches; one more than `count`, as one may be itself."""
-    if not seekers.num_rows or not found.num_rows:
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
-    scores = as_matrix(seekers["vector"]) @ as_matrix(found["vector"]).T
-    best = _top_columns(scores, count + 1)
-    seeker_rows = np.repeat(np.arange(len(best)), best.shape[1])
-    return seeker_rows, best.ravel(), scores[seeker_rows, best.ravel()]
+def _search_cuts(points: DataFrame, point_count: int, width: int, round_no: int) -> DataFrame:
+    """Order the points by the sides that they take of random planes, and search within stretches of that order."""
 
+    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = as_matrix(batch["vector"])
+            for cut in range(CUTS_PER_ROUND):
+                planes = np.random.default_rng([round_no, cut]).normal(size=(vectors.shape[1], CODE_BITS))
+                codes = (vectors @ planes > 0) @ 2 ** np.arange(CODE_BITS)
+                yield batch.append_column("group", np.full(len(codes), cut)).append_column("code", codes)
 
-def _matches(
-    seekers: pa.Table, found: pa.Table, seeker_rows: np.ndarray, found_rows: np.ndarray, similarity: np.ndarray
-) -> pa.Table:
-    ids, neighbours = seekers["id"].take(seeker_rows), found["id"].take(found_rows)
-    return pa.table({"id": ids, "neighbour": neighbours, "similarity": similarity})
+    order = ["group", "code", F.xxhash64("id", "group", F.lit(round_no))]
+    coded = points.mapInArrow(add_codes, "id string, vector array<double>, group bigint, code bigint")
+    regions = coded.repartitionByRange(1 + CUTS_PER_ROUND * point_count // REGION_SIZE, *order)
+    return regions.sortWithinPartitions(*order).mapInArrow(partial(_search_groups, width, round_no), MATCH_SCHEMA)
 
 
-def _nearest_cells(points: DataFrame, centres: pa.Table, reach: int) -> DataFrame:
-    """Add `cells`, those of the point's `reach` nearest centres."""
-    return points.mapInArrow(partial(_assign, centres, reach), "id string, vector array<double>, cells array<bigint>")
+def _search_neighbourhoods(points: DataFrame, graph: DataFrame, width: int, count: int) -> DataFrame:
+    """Search among each point, its neighbours, and the closest `width` of those whose neighbour it is."""
+    admirers = _best(graph.select(F.col("neighbour").alias("id"), F.col("id").alias("neighbour"), "similarity"), width)
+    members = graph.unionByName(admirers).select(F.col("id").alias("group"), F.explode(F.array("id", "neighbour")))
+    groups = lookup_join(materialize(members.toDF("group", "id").distinct()), points, "id").repartition("group")
+    return groups.sortWithinPartitions("group", "id").mapInArrow(partial(_search_groups, count, 0), MATCH_SCHEMA)
 
 
-def _assign(centres: pa.Table, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    centre_vectors = as_matrix(centres["vector"])
-    own_cells = {point_id: cell for cell, point_id in enumerate(centres["id"].to_pylist())}
+def _search_groups(count: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by `group`, each point's best matches within its cell of its group."""
+    random = np.random.default_rng(seed)
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_PER_PRODUCT):
-            part = batch.slice(start, ROWS_PER_PRODUCT)
-            scores = as_matrix(part["vector"]) @ centre_vectors.T
-            # A centre stays in its own cell even when it ties with another, so that no cell is empty.
-            for row, point_id in enumerate(part["id"].to_pylist()):
-                if point_id in own_cells:
-                    scores[row, own_cells[point_id]] = np.inf
-            yield part.append_column("cells", pa.array(list(_top_columns(scores, reach))))
+        vectors, groups = as_matrix(batch["vector"]), batch["group"].dictionary_encode().indices.to_numpy()
+        found, comparisons = [], 0
+        for group in np.split(np.arange(len(groups)), np.flatnonzero(np.diff(groups)) + 1):
+            for cell in _cells(vectors, group, random):
+                seekers, others, similarity = _closest(vectors[cell], vectors[cell], count)
+                found.append((cell[seekers], cell[others], similarity))
+                comparisons += len(cell) * (len(cell) - 1) // 2
+        seekers, others, similarity = map(np.concatenate, zip(*found, strict=True))
+        yield _matches(batch["id"].take(seekers), batch["id"].take(others), similarity, comparisons)
+
+
+def _cells(vectors: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Halve `rows` along the line between two of them, until the parts are small enough."""
+    if len(rows) <= CELL_SIZE:
+        yield rows
+        return
+    one, other = vectors[random.choice(rows, 2, replace=False)]
+    for half in np.array_split(rows[np.argsort(vectors[rows] @ (one - other))], 2):
+        yield from _cells(vectors, half, random)
+
+
+def _against(
+    fixed: pa.Table, count: int, all_seek: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The best matches of a few `fixed` points in each batch, or with `all_seek` those of each point among them."""
+    for batch in batches:
+        seekers, found = (pa.table(batch), fixed) if all_seek else (fixed, pa.table(batch))
+        rows, others, similarity = _closest(as_matrix(seekers["vector"]), as_matrix(found["vector"]), count)
+        yield _matches(seekers["id"].take(rows).combine_chunks(), found["id"].take(others).combine_chunks(), similarity)
+
 
+def _closest(seekers: np.ndarray, found: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers and similarity of each seeker's best matches; one more than `count`, as one may be itself."""
+    scores = seekers @ found.T
+    kept = min(count + 1, len(found))
+    others = np.argpartition(-scores, kept - 1, axis=1)[:, :kept].ravel()
+    rows = np.repeat(np.arange(len(seekers)), kept)
+    return rows, others, scores[rows, others]
 
-def _cells_needed(panel: pa.Table, residents: DataFrame, centres: pa.Table, count: int, recall: float) -> int:
-    """How many nearest cells hold the share `recall` of the panel's true neighbours, and at least `count` points."""
 
-    def search_everywhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell_ranks = np.argsort(np.argsort(-as_matrix(panel["vector"]) @ as_matrix(centres["vector"]).T)) + 1
-        for batch in batches:
-            found = pa.table(batch)
-            panel_rows, found_rows, similarity = _closest(panel, found, count)
-            needed = pa.array(cell_ranks[panel_rows, found["cell"].to_numpy()[found_rows]])
-            matches = _matches(panel, found, panel_rows, found_rows, similarity)
-            yield from matches.append_column("needed", needed).to_batches()
-
-    truth = _best(residents.mapInArrow(search_everywhere, f"{MATCH_SCHEMA}, needed bigint"), count)
-    return max(math.ceil(truth.agg(F.percentile("needed", recall)).first()[0]), count + 1)
+def _matches(ids: pa.Array, neighbours: pa.Array, similarity: np.ndarray, comparisons: int = 0) -> pa.RecordBatch:
+    """The first row carries the number of comparisons."""
+    effort = np.pad([comparisons], (0, len(ids) - 1))
+    return pa.record_batch({"id": ids, "neighbour": neighbours, "similarity": similarity, "comparisons": effort})

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,7 +171,8 @@ def test_neighbours_reach_the_recall_on_pure_noise_and_among_copies(spark, disti
     vectors = np.vstack([vectors, *[vectors[:1]] * copies])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id string, vector array<double>")
-    found = [(int(a), int(b), similarity, rank) for a, b, similarity, rank in rows(nearest_neighbours(points, 5))]
+    neighbours = nearest_neighbours(points, 5, recall=0.95).neighbours
+    found = [(int(a), int(b), similarity, rank) for a, b, similarity, rank in rows(neighbours)]
 
     wanted = min(5, len(vectors) - 1)
     all_ranks = [(a, rank + 1) for a in range(len(vectors)) for rank in range(wanted)]
@@ -182,3 +184,20 @@ def test_neighbours_reach_the_recall_on_pure_noise_and_among_copies(spark, disti
     in_order = np.sort(exact, axis=1)
     hits = sum(similarity >= in_order[a, -wanted] - 1e-9 for a, _, similarity, _ in found)
     assert hits >= 0.9 * len(found)
+
+
+def test_the_search_for_neighbours_is_far_from_quadratic(spark):
+    def comparisons(size):
+        vectors = np.random.default_rng(size).normal(size=(size, 24))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        points = spark.createDataFrame(pa.table({"id": list(map(str, range(size))), "vector": list(vectors)}))
+        search = nearest_neighbours(points, 5)
+        found = search.neighbours.toArrow().to_pandas().astype({"id": int})
+        assert (np.bincount(found.id, minlength=size) == 5).all()
+
+        fifth_best, checked = np.sort(vectors[:500] @ vectors.T)[:, -6], found[found.id < 500]
+        assert (checked.similarity >= fifth_best[checked.id] - 1e-9).mean() >= 0.8
+        return search.comparisons
+
+    # Comparing all pairs would take 64 times as many.
+    assert comparisons(8_000) < 20 * comparisons(1_000)
