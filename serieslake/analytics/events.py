@@ -7,7 +7,7 @@ from serieslake.functions.fields import growth_factor
 from serieslake.functions.times import month_index
 from serieslake.operators.ordered import greatest_before
 from serieslake.period import Period
-from serieslake.plans.records import DELIVERY_ORDER, measurements, monthly_values, observations, timely
+from serieslake.plans.records import DELIVERY_ORDER, measurements, monthly_values, observations, timely, typed, untyped
 
 
 def rate_in_force(events: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
@@ -32,9 +32,11 @@ def restate(events: DataFrame, deliveries: DataFrame, rate_key: str, price_key:
     """Each event's amount as of the newest data: with the interest since its day, and in the prices of today.
 
     The event's own day and month count in full. An amount is null if the event lies outside the span of that series.
+    Records dated after their own arrival are ignored.
     """
-    days = observations(deliveries.where(F.col("chave") == rate_key), period)
-    months = monthly_values(deliveries.where(F.col("chave") == price_key), period)
+    credible = untyped(timely(typed(deliveries))).select(*deliveries.columns)
+    days = observations(credible.where(F.col("chave") == rate_key), period)
+    months = monthly_values(credible.where(F.col("chave") == price_key), period)
     interest = _growth_since(days, F.unix_date("data")).toDF("day", "interest")
     inflation = _growth_since(months, F.col("month")).toDF("month", "inflation")
     # Either table has at most one row per day of the period, so the events are never shuffled.

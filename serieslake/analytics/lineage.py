@@ -1,5 +1,7 @@
 """Series that are really one: keys that replaced each other, and keys loaded twice."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from serieslake.functions.times import year_and_month
 from serieslake.operators.graphs import connected_components, follow_chains
 from serieslake.operators.latest import earliest
 from serieslake.period import Period
+from serieslake.plans.records import monthly_values
 from serieslake.plans.requests import landed_years
 from serieslake.scratch import materialize
+from serieslake.sources.registry import of_series
 
 # Shorter files can be equal by chance.
 MIN_MIRROR_RECORDS = 12
@@ -28,11 +32,13 @@ def resolve_successions(links: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def splice(successions: DataFrame, monthly: DataFrame) -> DataFrame:
+def splice(successions: DataFrame, deliveries: DataFrame, period: Period) -> DataFrame:
     """Extend each current series with the months of the keys it replaced. The nearest key with a value supplies it."""
     predecessors = successions.where((F.col("outcome") == "continued") & F.col("registered"))
     heirs = predecessors.select(F.col("final_chave").alias("chave"), "final_chave", F.lit(0).alias("hops")).distinct()
-    candidates = monthly.join(heirs.unionByName(predecessors.select(*heirs.columns)), "chave")
+    sources = materialize(heirs.unionByName(predecessors.select(*heirs.columns)))
+    monthly = of_series(deliveries, sources.select("chave"), partial(monthly_values, period=period))
+    candidates = monthly.join(sources, "chave")
     return earliest(candidates, ["final_chave", "month"], ["hops", "chave"]).select(
         F.col("final_chave").alias("chave"),
         *year_and_month(),

@@ -100,7 +100,7 @@ def spliced_history(spark: SparkSession, data_dir: str, period: Period = LOAD_PE
     """Extend each current series backwards with the history of the retired series that it replaced."""
     tables = Tables(spark, data_dir)
     successions = lineage.resolve_successions(tables.links, tables.registry)
-    return lineage.splice(successions, monthly_values(tables.records, period))
+    return lineage.splice(successions, tables.records, period)
 
 
 def mirror_series_groups(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD) -> DataFrame:

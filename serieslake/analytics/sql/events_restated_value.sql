@@ -1,5 +1,13 @@
-WITH rates AS (SELECT day, value FROM observations WHERE chave = 'juro_base' AND value > -100),
-prices AS (SELECT last_day(day) AS month_end, value FROM monthly_values WHERE chave = 'precos_geral' AND value > -100),
+WITH credible AS (
+    SELECT * FROM measurements
+    WHERE day <= received_at::DATE
+    QUALIFY row_number() OVER (
+        PARTITION BY chave, if(chave = 'juro_base', day, last_day(day))
+        ORDER BY day DESC, received_at DESC, record_id DESC
+    ) = 1
+),
+rates AS (SELECT day, value FROM credible WHERE chave = 'juro_base' AND value > -100),
+prices AS (SELECT last_day(day) AS month_end, value FROM credible WHERE chave = 'precos_geral' AND value > -100),
 days AS (SELECT DISTINCT ts::DATE AS event_day FROM events),
 factors AS (
     SELECT event_day,

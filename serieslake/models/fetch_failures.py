@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from serieslake.lake import Lake
 from serieslake.operators.frames import split_by_time
+from serieslake.operators.skew import lookup_join
 from serieslake.scratch import materialize
 from serieslake.sources.service import REQUEST_KEY, succeeded
 
@@ -51,7 +52,12 @@ def predict(model: DataFrame, calls: DataFrame) -> DataFrame:
     scored = calls.withColumn("score", base)
     for feature, level in _features().items():
         shifts = model.where(F.col("feature") == feature).select("level", "log_odds")
-        shifted = scored.withColumn("level", level).join(shifts, "level", "left")
+        levelled = scored.withColumn("level", level)
+        if feature == "series":
+            shifted = lookup_join(levelled, shifts, "level", "left")
+        else:
+            # The clock and the calendar bound these levels.
+            shifted = levelled.join(F.broadcast(shifts), "level", "left")
         scored = shifted.select(*calls.columns, (F.col("score") + F.zeroifnull("log_odds")).alias("score"))
     return scored.select(*calls.columns, (1 / (1 + F.exp(-F.col("score")))).alias("failure_probability"))
 

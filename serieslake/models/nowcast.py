@@ -41,7 +41,7 @@ def nowcast_year(registry: DataFrame, deliveries: DataFrame, lake: Lake, year: i
     is_past = F.year("released_on") < year
     norms = materialize(fit_seasonal_models(prints.where(is_past), year))
     surprises = materialize(_surprises(prints, norms))
-    updates = materialize(_updates(surprises, _rate_moves(closes)))
+    updates = F.broadcast(materialize(_updates(surprises, _rate_moves(closes))))
 
     # Each past release is explained by the signals as they stood just before it.
     past = surprises.where(is_past).withColumnRenamed("released_on", "next_update")

@@ -54,12 +54,16 @@ def keys_of_rule(registry: DataFrame, *rules: str) -> DataFrame:
 
 
 def of_rule(rows: DataFrame, registry: DataFrame, *rules: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows of the series that follow one of `rules`, after a `step` that treats each series by itself.
+    """`of_series` for the series that follow one of `rules`."""
+    return of_series(rows, keys_of_rule(registry, *rules), step)
+
+
+def of_series(rows: DataFrame, keys: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows whose `chave` is among `keys`, after a `step` that treats each series by itself.
 
     Keys few enough to be broadcast filter the scan, which spares the step all other series. Beyond that the step comes
     first: it shrinks the rows, so that the raw ones are never shuffled by their skewed key.
     """
-    keys = keys_of_rule(registry, *rules)
     if fits_broadcast(keys):
         return step(rows.join(keys, "chave", "left_semi"))
     return step(rows).join(keys, "chave", "left_semi")
