@@ -16,7 +16,12 @@ def has_sql(query: Callable) -> bool:
 
 def sql_for(query: Callable) -> str:
     """One self-contained statement over views named like the input tables."""
-    return with_building_blocks(_statement(query).read_text(encoding="utf-8"))
+    return with_building_blocks(statement_of(query))
+
+
+def statement_of(query: Callable) -> str:
+    """The query's own statement, without the building blocks."""
+    return _statement(query).read_text(encoding="utf-8")
 
 
 def with_building_blocks(statement: str) -> str:

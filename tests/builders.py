@@ -1,11 +1,13 @@
 """Short ways to write input rows and read results."""
 
 import json
-from datetime import datetime
+import re
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pytest import approx
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -15,6 +17,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with each operator above its inputs."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def failing_once(frame: DataFrame) -> DataFrame:
     """The same rows, but every task that reads them dies at the end of its first attempt."""
 
@@ -53,6 +60,38 @@ def put_files(folder: str, texts: dict[str, str]) -> None:
 
 
 def files_in(folder: str) -> dict[str, str]:
-    """The text of every file in the folder or below, by relative path."""
+    """The text of every file in the folder or below, by relative path less the subfolder that its hash chose."""
     found = (path for path in Path(folder).rglob("*") if path.is_file())
-    return {str(path.relative_to(folder)): path.read_text(encoding="utf-8") for path in found}
+    return {re.sub(r"^shard=../", "", str(path.relative_to(folder))): path.read_text("utf-8") for path in found}
+
+
+def modification_times(folder: str) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def deliveries(**values_by_key: dict[date, object]) -> list[tuple]:
+    """One delivery per key and date, each received on the day after."""
+    dated = ((key, day, value) for key, values in values_by_key.items() for day, value in values.items())
+    return [
+        delivery(number, key, f"{day:%d/%m/%Y}", str(value), str(day + timedelta(1)))
+        for number, (key, day, value) in enumerate(dated)
+    ]
+
+
+def daily(*values: object) -> dict[date, object]:
+    """The values on consecutive days from Wednesday, 1 January 2020. None leaves a day out."""
+    return {date(2020, 1, 1) + timedelta(n): value for n, value in enumerate(values) if value is not None}
+
+
+def monthly(*values: object) -> dict[date, object]:
+    """The values in consecutive months from January 2020. None leaves a month out."""
+    return {date(2020 + n // 12, n % 12 + 1, 1): value for n, value in enumerate(values) if value is not None}
+
+
+def bronze_file(name: str, content: str) -> tuple:
+    return name, datetime(2026, 1, 1), content
+
+
+def nearly(*expected: tuple) -> list:
+    """Rows whose doubles may differ by rounding."""
+    return [tuple(approx(value, abs=1e-9) if isinstance(value, float) else value for value in row) for row in expected]

@@ -2,12 +2,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from serieslake.lake import Lake
 from serieslake.session import build_session
 from serieslake.sinks.database import embedded_database
 from serieslake.sources.tables import Tables
 from tests.awkward import awkward_tables, write_tables
+from tests.builders import plan_of, rows
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -20,7 +22,6 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # A zone with an offset and with skipped hours, on which no result may depend.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
-        "spark.serieslake.buckets": "3",
         # Recording call sites and writing checksum files would take much of the time of jobs this small.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -41,6 +42,8 @@ def no_outside_settings(monkeypatch):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,7 +70,13 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def make_tables(spark, tmp_path_factory):
     """Input tables from rows given by table name."""
-    return lambda **rows: Tables(spark, write_tables(tmp_path_factory.mktemp("tables"), rows))
+    return lambda **tables: Tables(spark, write_tables(tmp_path_factory.mktemp("tables"), tables))
+
+
+@pytest.fixture
+def result_of(spark, make_tables):
+    """The sorted rows that a query gives for input rows named by table."""
+    return lambda query, **tables: rows(query(spark, make_tables(**tables).folder))
 
 
 @pytest.fixture
@@ -103,3 +112,16 @@ def configure(spark):
 def as_on_large_data(configure):
     """Plan small tables as if they were large: nothing is broadcast unasked, and no partitions are merged."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plan of everything that the test writes as Parquet, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

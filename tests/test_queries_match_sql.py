@@ -4,6 +4,7 @@ import pytest
 
 from serieslake.catalog import QUERIES
 from serieslake.definitions import has_sql, sql_for
+from tests.builders import plan_of
 from tests.comparison import assert_same_table, run_sql
 
 EXACT = [name for name, query in QUERIES.items() if has_sql(query)]
@@ -17,13 +18,12 @@ def test_on_realistic_tables(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_with_the_plans_of_large_ones(spark, awkward_dir, as_on_large_data, capsys, name):
+def test_on_awkward_tables_with_the_plans_of_large_ones(spark, awkward_dir, as_on_large_data, stored_plans, name):
     query = QUERIES[name]
     result = query(spark, awkward_dir)
     expected = run_sql(sql_for(query), awkward_dir)
     assert expected.num_rows > 0
     assert_same_table(result.toArrow(), expected)
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    plans = "".join([*stored_plans, plan_of(result)])
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
