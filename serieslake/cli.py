@@ -28,7 +28,7 @@ ARGUMENTS = {
     "--reopen-from": {"type": int, "metavar": "YEAR", "help": "fetch these years even if they are landed"},
     "--strict": {"action": "store_true", "help": "fail a series on any malformed input"},
     "--gate": {"choices": commands.GATES, "default": "group", "help": "what is served in full or not at all"},
-    "--no-views": {"dest": "views", "action": "store_false", "help": "create no view per table name"},
+    "--no-views": {"dest": "views", "action": "store_false", "help": "fill only the shared table"},
     "--every": {"help": "keep running, with a batch every '1 minute', say; else catch up and stop"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "key": {"help": "the series' chave"},
@@ -46,9 +46,11 @@ LAKE = ("--lake", "--bronze", "--archive")
 SERIES = (*LAKE, "--registry", "--first-year", "--last-year")
 COMMANDS: dict[Callable[[commands.Run], None], Sequence[str]] = {
     commands.load: (*SERIES, "--responses", "--reopen-from", "--strict", "--gate", "--no-views"),
+    commands.update: (*SERIES, "--responses", "--reopen-from", "--gate", "--no-views"),
     commands.bronze: (*SERIES, "--responses", "--reopen-from"),
     commands.silver: (*SERIES, "--strict"),
-    commands.serve: (*SERIES, "--no-views"),
+    commands.serve: (*SERIES, "--gate", "--no-views"),
+    commands.export: LAKE,
     commands.check: (*SERIES, "--responses", "group"),
     commands.show: (*SERIES, "--output", "key"),
     commands.reload: (*SERIES, "--no-views", "key"),

@@ -11,15 +11,25 @@ from serieslake.catalog import QUERIES
 from serieslake.lake import Lake
 from serieslake.period import Period
 from serieslake.plans import corrections, incremental, upkeep
+from serieslake.plans.export import export_silver
 from serieslake.plans.gates import not_written, readiness, require_group, require_none
 from serieslake.plans.landing import land_missing_years
-from serieslake.plans.load import BY_GROUP, BY_SERIES, reload_series, run_load
+from serieslake.plans.load import (
+    BY_GROUP,
+    BY_SERIES,
+    LoadReport,
+    reload_series,
+    run_increment,
+    run_load,
+    serve_released,
+)
 from serieslake.plans.rules import RULE_COLUMNS
 from serieslake.plans.serving import ServingTarget
-from serieslake.plans.silver import rebuild_from_documents
+from serieslake.plans.silver import last_outcomes, rebuild_from_documents, update_from_documents
+from serieslake.scratch import scratch_scope
 from serieslake.sinks.database import Database
 from serieslake.sinks.versions import Versions
-from serieslake.sources.folder import DOCUMENT_SCHEMA, watch_folder
+from serieslake.sources.folder import DOCUMENT_SCHEMA
 from serieslake.sources.registry import has_known_rule, read_registry
 from serieslake.sources.service import LiveTransport, RecordedTransport, SeriesService
 from serieslake.sources.tables import DELIVERY_SCHEMA, RESPONSE_SCHEMA
@@ -71,7 +81,7 @@ class Run:
 
     @property
     def target(self) -> ServingTarget:
-        return ServingTarget(self.database, named_views=self.options.views)
+        return ServingTarget(self.database, by_name=self.options.views)
 
     @property
     def trigger(self) -> dict[str, str | bool]:
@@ -92,10 +102,13 @@ STREAM_JOBS: dict[str, Callable[[Run], StreamJob]] = {
 def load(run: Run) -> None:
     """Run bronze, silver and serving in order."""
     choices = {"gate": GATES[run.options.gate], "strict": run.options.strict, "reopen_from": run.options.reopen_from}
-    report = run_load(run.registry, run.service, run.lake, run.target, run.period, **choices)
-    _tally(report.requests, "outcome")
-    _tally(report.series, "outcome", "released")
-    report.require_all_served()
+    _conclude(run_load(run.registry, run.service, run.lake, run.target, run.period, **choices))
+
+
+def update(run: Run) -> None:
+    """Fetch the missing years and the open one, and rebuild and serve only the series whose files changed."""
+    choices = {"gate": GATES[run.options.gate], "reopen_from": run.options.reopen_from or run.period.last_year}
+    _conclude(run_increment(run.registry, run.service, run.lake, run.target, run.period, **choices))
 
 
 def bronze(run: Run) -> None:
@@ -106,22 +119,27 @@ def bronze(run: Run) -> None:
 
 def silver(run: Run) -> None:
     """Rebuild silver from bronze, and fail unless every series was written."""
-    report = rebuild_from_documents(run.registry, run.lake.bronze.documents(), run.lake, run.options.strict)
+    report = rebuild_from_documents(run.registry, run.lake, run.options.strict)
     _tally(report, "outcome")
     require_none(not_written(report), "serving")
 
 
 def serve(run: Run) -> None:
-    """Copy every series that has silver into the database."""
-    rows, registry = run.lake.silver.read(), run.registry
-    stored_keys = rows.select("chave").distinct()
-    run.target.serve(rows, registry, registry.where(has_known_rule()).join(stored_keys, "chave", "left_semi"))
+    """Copy the silver that passes the gate into the database, and fail if any was held back."""
+    registry, gate = run.registry, GATES[run.options.gate]
+    _, faults = serve_released(registry, last_outcomes(registry, run.lake), run.lake, run.target, gate)
+    require_none(faults, "serving")
+
+
+def export(run: Run) -> None:
+    """Publish all current silver as plain Parquet, in the lake's folder export/silver."""
+    export_silver(run.lake)
 
 
 def check(run: Run) -> None:
-    """Fail, naming the series at fault, unless all series of a group have input and a known rule."""
+    """Fail, and store a list of the series at fault, unless all series of a group have input and a known rule."""
     series = readiness(run.registry, run.lake.bronze.documents(), run.responses, run.period)
-    require_group(series, run.options.group, strict=bool(run.options.responses))
+    require_group(series, run.options.group, run.lake, strict=bool(run.options.responses))
 
 
 def show(run: Run) -> None:
@@ -189,9 +207,16 @@ def stream(run: Run) -> None:
 
 
 def watch(run: Run) -> None:
-    """Add each new file in the bronze folder to the streamed silver."""
-    job = FilesToSilver(run.lake, run.registry)
-    job.start(watch_folder(run.spark, run.lake.bronze.folder, job.max_batch_bytes), **run.trigger).awaitTermination()
+    """Rebuild the silver of the series whose bronze files have appeared, changed or gone."""
+
+    def catch_up(*_: object) -> None:
+        with scratch_scope():
+            _tally(update_from_documents(run.registry, run.lake), "outcome")
+
+    catch_up()
+    if run.options.every:
+        clock = run.spark.readStream.format("rate").load()
+        clock.writeStream.foreachBatch(catch_up).trigger(**run.trigger).start().awaitTermination()
 
 
 def query(run: Run) -> None:
@@ -199,6 +224,12 @@ def query(run: Run) -> None:
     _present(QUERIES[run.options.name](run.spark, run.options.data_dir), run.options.output)
 
 
+def _conclude(report: LoadReport) -> None:
+    _tally(report.requests, "outcome")
+    _tally(report.series, "outcome", "released")
+    report.require_all_served()
+
+
 def _present(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

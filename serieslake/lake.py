@@ -1,14 +1,18 @@
 """Everything that the jobs store under one root folder, with its schema."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from serieslake.operators.latest import aggregate_in_order, latest
 from serieslake.scratch import new_path
 from serieslake.sinks.batches import BatchLog
-from serieslake.sinks.bronze import BronzeStore
-from serieslake.sinks.bucketed import BucketedTable
+from serieslake.sinks.bronze import FILE_VERSION, BronzeStore
+from serieslake.sinks.layered import DailyTable, KeyedTable, MergedTable
 from serieslake.sinks.lines import YearlyLines
 from serieslake.sources.folder import DOCUMENT_SCHEMA
 from serieslake.sources.tables import DELIVERY_SCHEMA
@@ -39,7 +43,8 @@ class Lake:
     @property
     def bronze(self) -> BronzeStore:
         """Raw yearly documents."""
-        condemned = self.table("quarantine/damaged_files", f"{DOCUMENT_SCHEMA}, damage string", "file_name")
+        schema, one_copy = f"{DOCUMENT_SCHEMA}, damage string", partial(latest, keys=FILE_VERSION, order=["damage"])
+        condemned = self.merged("quarantine/damaged_files", schema, FILE_VERSION, one_copy)
         return BronzeStore(self.spark, self.bronze_folder or self.path("bronze"), condemned, self.bronze_archive)
 
     @property
@@ -55,62 +60,75 @@ class Lake:
         return YearlyLines(self.spark, self.path("bronze_compacted"), schema, "ano")
 
     @property
-    def silver(self) -> BucketedTable:
-        """Every series' monthly rows."""
-        return self.table("silver", SILVER_SCHEMA, "chave", "ano", "mes", "data")
+    def silver(self) -> KeyedTable:
+        """Every series' monthly rows, in order. A month-end series is bounded by the calendar, and lies in one file."""
+        return self.per_series("silver", SILVER_SCHEMA, "ano", "mes", "data", ranges=["chave", "data"])
 
     @property
-    def traced_silver(self) -> BucketedTable:
+    def silver_state(self) -> KeyedTable:
+        """The `outcome` of each series' last rebuild from documents, and a digest of its `sources` at that time."""
+        return self.per_series("silver_state", "chave string, outcome string, sources bigint")
+
+    @property
+    def traced_silver(self) -> MergedTable:
         """Silver with the record behind each value, which lets an increment decide whether it wins."""
         schema = (
             "chave string, data date, valor_mensal double, "
             "source_date date, received_at timestamp_ntz, record_id bigint"
         )
-        return self.table("traced_silver", schema, "chave", "data")
+        key, precedence = ["chave", "data"], ["source_date", "received_at", "record_id"]
+        return self.merged("traced_silver", schema, key, partial(latest, keys=key, order=precedence))
 
     @property
-    def document_faults(self) -> BucketedTable:
+    def document_faults(self) -> KeyedTable:
         """The corrupt files and invalid records that each series' last rebuild from documents left out."""
-        return self.table("quarantine/documents", DOCUMENT_FAULT_SCHEMA, "chave", "file_name", "pos")
+        return self.per_series("quarantine/documents", DOCUMENT_FAULT_SCHEMA, "file_name", "pos")
 
     @property
-    def delivery_faults(self) -> BucketedTable:
+    def delivery_faults(self) -> KeyedTable:
         """The invalid deliveries that each series' last rebuild from line form left out."""
-        return self.table("quarantine/deliveries", REJECTED_DELIVERY_SCHEMA, "chave")
+        return self.per_series("quarantine/deliveries", REJECTED_DELIVERY_SCHEMA)
 
     @property
-    def accepted_records(self) -> BucketedTable:
-        """Every valid delivery, typed, once. Kept by day of arrival, so that adding a day rewrites one bucket."""
-        return self.table("accepted_records", f"{TYPED_DELIVERY_SCHEMA}, received_on date", "received_on")
+    def accepted_records(self) -> DailyTable:
+        """Every valid delivery, typed, once."""
+        return self.daily("accepted_records", TYPED_DELIVERY_SCHEMA, "record_id", "received_on")
 
     @property
-    def rejected_records(self) -> BucketedTable:
+    def rejected_records(self) -> DailyTable:
         """Every invalid delivery, raw, once."""
-        return self.table("quarantine/records", f"{REJECTED_DELIVERY_SCHEMA}, received_on date", "received_on")
+        return self.daily("quarantine/records", REJECTED_DELIVERY_SCHEMA, "record_id", "received_on")
 
     @property
-    def observations(self) -> BucketedTable:
+    def observations(self) -> MergedTable:
         """The current value of every series and date."""
         schema = (
             "chave string, data date, valor double, record_id bigint, "
             "first_seen_at timestamp_ntz, updated_at timestamp_ntz"
         )
-        return self.table("observations", schema, "chave", "data")
+        return self.merged("observations", schema, ["chave", "data"], _current_observations)
 
     @property
-    def revisions(self) -> BucketedTable:
+    def revisions(self) -> KeyedTable:
         """Every version of every observation."""
         schema = (
             "chave string, data date, version_no int, valor double, "
             "valid_from timestamp_ntz, valid_to timestamp_ntz, deliveries bigint"
         )
-        return self.table("revisions", schema, "chave", "data", "version_no")
+        return self.per_series("revisions", schema, "data", "version_no", ranges=["chave", "data", "version_no"])
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: str, key: str, *order: str) -> BucketedTable:
-        return BucketedTable(self.spark, self.path(name), schema, key, order)
+    def per_series(self, name: str, schema: str, *order: str, ranges: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, ["chave"], ["chave", *order], ranges)
+
+    def merged(self, name: str, schema: str, key: list[str], reduce: Callable[[DataFrame], DataFrame]) -> MergedTable:
+        return MergedTable(self.spark, self.path(name), schema, key, key, reduce)
+
+    def daily(self, name: str, schema: str, key: str, day: str) -> DailyTable:
+        """A table of the columns in `schema` and the date `day`."""
+        return DailyTable(self.spark, self.path(name), f"{schema}, {day} date", [key], [day])
 
     def log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, self.path(name), schema)
@@ -124,3 +142,9 @@ class Lake:
         path = self.run_path(name)
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+
+def _current_observations(rows: DataFrame) -> DataFrame:
+    current = F.max(F.struct("updated_at", "record_id", "valor")).alias("current")
+    first_seen = F.min("first_seen_at").alias("first_seen_at")
+    return aggregate_in_order(rows, ["chave", "data"], current, first_seen).select("*", "current.*").drop("current")

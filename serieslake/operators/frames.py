@@ -25,6 +25,21 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def on_days_of(rows: DataFrame, day: str, margin: int = 0) -> Column:
+    """A filter on the date column `day` for the days within `margin` of those in `rows`, which scans can push down.
+
+    One row is collected for each day that occurs, so the calendar bounds them.
+    """
+    spans: list[list[int]] = []
+    for (number,) in sorted(rows.select(F.unix_date(day)).dropna().distinct().collect()):
+        if spans and number - margin <= spans[-1][1] + 1:
+            spans[-1][1] = number + margin
+        else:
+            spans.append([number - margin, number + margin])
+    tests = (f"`{day}` >= date_from_unix_date({low}) AND `{day}` <= date_from_unix_date({high})" for low, high in spans)
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def split_by_time(frame: DataFrame, time: str, cutoffs: Sequence[date]) -> list[DataFrame]:
     """Consecutive batches that together hold all rows: before the first cutoff, between each two, after the last."""
     passed = [F.lit(True), *(F.col(time) >= start_of(day) for day in sorted(cutoffs)), F.lit(False)]

@@ -16,6 +16,15 @@ SLICE = "_slice"
 Order = Sequence[str | Column]
 
 
+def in_ranges(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Partition into consecutive, balanced ranges of `columns`.
+
+    Rows that are equal in all of them are split as well if they are many, unless the last column is null in them.
+    """
+    origin = F.when(F.col(columns[-1]).isNotNull(), F.spark_partition_id())
+    return frame.withColumn("_origin", origin).repartitionByRange(*columns, "_origin").drop("_origin")
+
+
 def running_total(frame: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
     """Add column `name`: the sum of `value` over the key's rows up to and including this one."""
     return _running(frame, keys, order, value, name, F.sum, lambda own, carry: F.coalesce(own + carry, own, carry))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # A key with this share of all rows is hot, so there are at most a thousand hot keys.
 HOT_SHARE = 0.001
+MAX_SALTS = 64
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -35,6 +36,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return hot.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 
 
+def keep_keys(stream: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stream that match a row of the static table `keys` in all its columns.
+
+    A stream's hot keys are not known in advance. So if the keys are too many to broadcast, all of them are salted.
+    """
+    if fits_broadcast(keys):
+        return stream.join(keys, keys.columns, "left_semi")
+    salts = min(stream.sparkSession.sparkContext.defaultParallelism, MAX_SALTS)
+    salted = stream.withColumn("_salt", F.pmod(F.xxhash64(*stream.columns), salts))
+    copies = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, copies.columns, "left_semi").drop("_salt")
+
+
 def drop_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Each row of a stream once, given that rows with the same `identity` are equal throughout.
 

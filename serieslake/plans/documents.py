@@ -7,7 +7,9 @@ from serieslake.functions.naming import document_stem
 from serieslake.functions.payloads import parse_payload, parse_payload_verbatim
 from serieslake.operators.frames import evaluate_once
 from serieslake.operators.prefixes import with_leading_parts
+from serieslake.operators.skew import fits_broadcast
 from serieslake.plans.records import RAW_TEXT, accepted, typed
+from serieslake.scratch import materialize
 
 PREFIX = "prefixo_arquivo"
 DOCUMENT_ORDER = ["file_name", "pos"]
@@ -19,13 +21,10 @@ def with_prefixes(files: DataFrame, registry: DataFrame) -> DataFrame:
     return with_leading_parts(files, document_stem(F.col("file_name")), registry, PREFIX)
 
 
-def series_documents(registry: DataFrame, documents: DataFrame) -> DataFrame:
-    """`chave`, `regra`, `file_name` and `content` for every file of every series. A file may feed several series.
-
-    Only names are matched, so that no content is copied for a prefix that nobody has.
-    """
-    claims = with_prefixes(documents.select("file_name"), registry).join(registry, PREFIX)
-    return claims.select("chave", "regra", "file_name").join(documents.select("file_name", "content"), "file_name")
+def series_claims(registry: DataFrame, documents: DataFrame) -> DataFrame:
+    """`chave`, `regra` and all but the content of every file of every series. A file may feed several series."""
+    series = registry.select(PREFIX, "chave", "regra")
+    return with_prefixes(documents.drop("content"), registry).join(series, PREFIX).drop(PREFIX)
 
 
 def document_records(documents: DataFrame, verbatim: bool = False) -> DataFrame:
@@ -46,10 +45,23 @@ def document_records(documents: DataFrame, verbatim: bool = False) -> DataFrame:
 
 def series_entries(registry: DataFrame, documents: DataFrame) -> DataFrame:
     """All that the series' files hold, typed: valid records, faults with a `reason`, and a mark for each empty file."""
-    entries = typed(document_records(series_documents(registry, documents)))
+    texts = documents.select("file_name", "content")
+    return claimed_entries(materialize(series_claims(registry, texts)), texts)
+
+
+def claimed_entries(claims: DataFrame, documents: DataFrame) -> DataFrame:
+    """`series_entries` for stored `series_claims`.
+
+    Each document is parsed once, where it is read, and only its entries meet the series. Unclaimed documents are
+    skipped only if that takes no shuffle of their text.
+    """
+    file = [name for name in documents.columns if name != "content"]
+    if fits_broadcast(claims):
+        documents = documents.join(claims, file, "left_semi")
+    entries = typed(document_records(documents))
     reason = F.when(F.col("corrupt"), CORRUPT_FILE).when(F.col("pos").isNotNull(), F.col("reason"))
     raw_text_of_faults = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in RAW_TEXT.values()}
-    return entries.withColumns({"reason": reason, **raw_text_of_faults}).drop("corrupt")
+    return entries.withColumns({"reason": reason, **raw_text_of_faults}).drop("corrupt").join(claims, file)
 
 
 def valid_records(entries: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from serieslake.lake import Lake
 from serieslake.operators.diff import INSERT, UPDATE, compare
-from serieslake.operators.latest import aggregate_in_order
-from serieslake.plans.records import OBSERVATION_KEY, accepted, rejected, typed
+from serieslake.plans.records import OBSERVATION_KEY, accepted, rejected, typed, with_arrival_day
 from serieslake.plans.rules import settle, settled_rows
 
 # What a merge can do to a row of silver.
@@ -15,42 +14,31 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 def sort_deliveries(deliveries: DataFrame, lake: Lake) -> None:
     """Add each delivery, once, either to the accepted records or, raw and with a reason, to the quarantine."""
-    lake.accepted_records.merge(accepted(_typed_with_day(deliveries)), DataFrame.distinct)
+    lake.accepted_records.add(accepted(typed(with_arrival_day(deliveries))))
     quarantine_rejects(deliveries, lake)
 
 
 def quarantine_rejects(deliveries: DataFrame, lake: Lake) -> None:
     """Add the invalid deliveries to the quarantine, unless they are in it already."""
-    lake.rejected_records.merge(rejected(_typed_with_day(deliveries)), DataFrame.distinct)
+    lake.rejected_records.add(rejected(typed(with_arrival_day(deliveries))))
 
 
 def upsert_observations(deliveries: DataFrame, lake: Lake) -> None:
     """Insert new dates into the current observations and update known ones. An older record never wins."""
     arrival = F.col("received_at")
-    records = accepted(typed(deliveries)).withColumns({"first_seen_at": arrival, "updated_at": arrival})
-    lake.observations.merge(records, _current_observations)
+    lake.observations.merge(accepted(typed(deliveries)).withColumns({"first_seen_at": arrival, "updated_at": arrival}))
 
 
 def merge_into_silver(registry: DataFrame, deliveries: DataFrame, lake: Lake) -> DataFrame:
-    """Merge deliveries into the traced silver, and return all its rows with the `change_type` that this merge caused.
+    """Merge deliveries into the traced silver, and return the rows that they touch, each with its `change_type`.
 
     The table always equals a rebuild from all deliveries so far: a late record for an earlier day displaces nothing.
     """
-    table = lake.traced_silver
-    before = table.read()
-    table.merge(settled_rows(registry, deliveries), settle)
+    stored = lake.traced_silver.read()
+    increment = lake.traced_silver.merge(settled_rows(registry, deliveries))
+    before = stored.join(increment, OBSERVATION_KEY, "left_semi")
     operation = F.col("operation")
     change_type = F.when(operation == INSERT, INSERTED).when(operation == UPDATE, UPDATED).otherwise(UNCHANGED)
-    return compare(before, table.read(), OBSERVATION_KEY, "valor_mensal").select(
+    return compare(before, settle(before.unionByName(increment)), OBSERVATION_KEY, "valor_mensal").select(
         *OBSERVATION_KEY, F.col("new_value").alias("valor_mensal"), change_type.alias("change_type")
     )
-
-
-def _typed_with_day(deliveries: DataFrame) -> DataFrame:
-    return typed(deliveries).withColumn("received_on", F.col("received_at").cast("date"))
-
-
-def _current_observations(rows: DataFrame) -> DataFrame:
-    current = F.max(F.struct("updated_at", "record_id", "valor")).alias("current")
-    first_seen = F.min("first_seen_at").alias("first_seen_at")
-    return aggregate_in_order(rows, OBSERVATION_KEY, current, first_seen).select("*", "current.*").drop("current")

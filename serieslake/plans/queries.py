@@ -13,11 +13,13 @@ from serieslake.functions.fields import finite_or_null
 from serieslake.functions.naming import DOCUMENT_SUFFIX
 from serieslake.functions.payloads import count_records
 from serieslake.lake import Lake
+from serieslake.operators.diff import count_changes
 from serieslake.operators.frames import split_by_time
 from serieslake.period import LOAD_PERIOD, Period
 from serieslake.plans import (
     corrections,
     drills,
+    export,
     gates,
     history,
     incremental,
@@ -30,7 +32,7 @@ from serieslake.plans import (
     upkeep,
 )
 from serieslake.plans.documents import document_records, series_entries, valid_records
-from serieslake.plans.records import accepted, rejected, typed
+from serieslake.plans.records import OBSERVATION_KEY, accepted, rejected, typed
 from serieslake.scratch import materialize, new_path
 from serieslake.sinks.database import open_database
 from serieslake.sinks.files import write_files
@@ -76,6 +78,20 @@ def full_load_per_series(
         )
 
 
+def incremental_load(
+    spark: SparkSession, data_dir: str, reopen_from: int = LOAD_PERIOD.last_year, period: Period = LOAD_PERIOD
+) -> DataFrame:
+    """Serve bronze as it stands, run the recurring load on top of that, and list the served rows that it changed."""
+    tables = Tables(spark, data_dir)
+    registry, lake = tables.registry, Lake.fresh(spark, tables.files)
+    with open_database(spark) as database:
+        target = serving.ServingTarget(database)
+        load.serve_released(registry, silver.rebuild_from_documents(registry, lake), lake, target, load.BY_SERIES)
+        before = materialize(rules.to_long_form(target.read()))
+        load.run_increment(registry, _recorded_service(tables), lake, target, period, reopen_from=reopen_from)
+        return materialize(count_changes(before, rules.to_long_form(target.read())).drop("indicador"))
+
+
 def single_series_reload(spark: SparkSession, data_dir: str, key: str = HEADLINE_PRICES) -> DataFrame:
     """Reload one monthly series from bronze to the target, and return its served rows."""
     tables = Tables(spark, data_dir)
@@ -175,10 +191,9 @@ def bronze_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack bronze into a folder of files and read its documents, keeping each record's file and position."""
     folder = new_path(spark, "documents")
     write_files(Tables(spark, data_dir).files, folder)
-    documents = read_folder(spark, folder, suffix=DOCUMENT_SUFFIX).where(F.col("content") != "")
     return (
-        document_records(documents, verbatim=True)
-        .where(F.col("corrupt") | F.col("pos").isNotNull())
+        document_records(read_folder(spark, folder, suffix=DOCUMENT_SUFFIX), verbatim=True)
+        .where(F.col("corrupt") & (F.col("content") != "") | F.col("pos").isNotNull())
         .fillna({"pos": -1})
         .select("file_name", "pos", "data", "valor", "corrupt")
     )
@@ -250,7 +265,7 @@ def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver for all series from the bronze documents, and return it in long form."""
     tables = Tables(spark, data_dir)
     lake = Lake.fresh(spark, tables.files)
-    silver.rebuild_from_documents(tables.registry, lake.bronze.documents(), lake)
+    silver.rebuild_from_documents(tables.registry, lake)
     return rules.to_long_form(lake.silver.read())
 
 
@@ -258,7 +273,7 @@ def silver_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver so that any malformed input fails its series, and name each series' first fault."""
     tables = Tables(spark, data_dir)
     lake = Lake.fresh(spark, tables.files)
-    report = silver.rebuild_from_documents(tables.registry, lake.bronze.documents(), lake, strict=True)
+    report = silver.rebuild_from_documents(tables.registry, lake, strict=True)
     silver_rows = F.zeroifnull(F.when(F.col("outcome") == silver.WRITTEN, F.col("count")))
     return report.join(lake.silver.read().groupBy("chave").count(), "chave", "left").select(
         "chave", "outcome", "fault_count", "fault_file", "fault_pos", silver_rows.alias("silver_rows")
@@ -286,6 +301,16 @@ def silver_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read().select(*rules.PASS_THROUGH_COLUMNS)
 
 
+def silver_parquet_export(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 1, 1)) -> DataFrame:
+    """Export silver as of a cutoff as plain Parquet, bring it up to date, export it again and return that."""
+    tables, lake = Tables(spark, data_dir), Lake.fresh(spark)
+    earlier, _ = split_by_time(tables.records, "received_at", [cutoff])
+    silver.rebuild_settled(tables.registry, earlier, lake)
+    export.export_silver(lake)
+    silver.rebuild_settled(tables.registry, tables.records, lake)
+    return export.export_silver(lake)
+
+
 def silver_preview(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Show the first silver rows of every series, for a check by eye."""
     tables = Tables(spark, data_dir)
@@ -307,7 +332,9 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, cutoff: date =
     tables, lake = Tables(spark, data_dir), Lake.fresh(spark)
     earlier, increment = split_by_time(tables.records, "received_at", [cutoff])
     incremental.merge_into_silver(tables.registry, earlier, lake)
-    return incremental.merge_into_silver(tables.registry, increment, lake)
+    touched = materialize(incremental.merge_into_silver(tables.registry, increment, lake).drop("valor_mensal"))
+    stored = lake.traced_silver.read().select(*OBSERVATION_KEY, "valor_mensal")
+    return stored.join(touched, OBSERVATION_KEY, "left").fillna({"change_type": incremental.UNCHANGED})
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,11 +50,9 @@ def untyped(records: DataFrame) -> DataFrame:
     return records.drop(*RAW_TEXT).withColumnsRenamed({text: name for name, text in RAW_TEXT.items()})
 
 
-def strictly_typed(raw: DataFrame) -> DataFrame:
-    """Type the records, and fail whichever job evaluates them on the first invalid one."""
-    message = F.format_string("%s: data=%s, valor=%s", "reason", *RAW_TEXT.values())
-    checked = typed(raw).where(F.assert_true(F.col("reason").isNull(), message).isNull())
-    return checked.drop("reason", *RAW_TEXT.values())
+def with_arrival_day(deliveries: DataFrame) -> DataFrame:
+    """Add `received_on`, by which stored deliveries are kept."""
+    return deliveries.withColumn("received_on", F.col("received_at").cast("date"))
 
 
 def measurements(raw: DataFrame, period: Period | None = LOAD_PERIOD) -> DataFrame:

@@ -1,6 +1,7 @@
 """The bronze layer: the service's payloads, untouched, as one JSON file per series and year."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,24 @@ from pyspark.sql.types import StructType
 from serieslake.filesystem import Folder
 from serieslake.operators.frames import empty_frame
 from serieslake.operators.latest import earliest
-from serieslake.sinks.bucketed import BucketedTable
 from serieslake.sinks.files import write_files
+from serieslake.sinks.layered import MergedTable
 from serieslake.sources.folder import DOCUMENT_SCHEMA, read_folder
 
 FILE_VERSION = ["file_name", "modified_at"]
 
 
+class Snapshot(NamedTuple):
+    """Bronze at one moment, as files with the further column `is_archived`.
+
+    `stored` also holds replaced and condemned versions, and in return is read without any join. A job that parses all
+    of bronze parses these, and matches the records to the names in `current`, so that raw text is never shuffled.
+    """
+
+    current: DataFrame
+    stored: DataFrame
+
+
 @dataclass(frozen=True)
 class BronzeStore:
     """A `folder` of files, laid over an optional read-only `archive`.
@@ -27,20 +39,22 @@ class BronzeStore:
 
     spark: SparkSession
     folder: str
-    condemned: BucketedTable
+    condemned: MergedTable
     archive: DataFrame | None = None
 
     def documents(self, prefix: str = "") -> DataFrame:
         """The files whose names start with `prefix`: `file_name`, `modified_at` and `content`."""
-        files = self.archive
-        if files is None:
-            files = empty_frame(self.spark, StructType.fromDDL(DOCUMENT_SCHEMA))
-        if prefix:
-            files = files.where(F.col("file_name").startswith(prefix))
+        return self.snapshot(prefix).current.drop("is_archived")
+
+    def snapshot(self, prefix: str = "") -> Snapshot:
+        """The files whose names start with `prefix`, from one listing of the folder."""
+        archive = empty_frame(self.spark, StructType.fromDDL(DOCUMENT_SCHEMA)) if self.archive is None else self.archive
+        current = stored = archive.where(F.col("file_name").startswith(prefix)).withColumn("is_archived", F.lit(True))
         if Folder(self.spark, self.folder).exists():
-            landed = read_folder(self.spark, self.folder, prefix)
-            files = files.join(landed.select("file_name"), "file_name", "left_anti").unionByName(landed)
-        return files.join(self.condemned.read().select(*FILE_VERSION), FILE_VERSION, "left_anti")
+            landed = read_folder(self.spark, self.folder, prefix).withColumn("is_archived", F.lit(False))
+            current = current.join(landed.select("file_name"), "file_name", "left_anti").unionByName(landed)
+            stored = stored.unionByName(landed)
+        return Snapshot(current.join(self.condemned.read().select(*FILE_VERSION), FILE_VERSION, "left_anti"), stored)
 
     def land(self, payloads: DataFrame, precedence: tuple[str, ...] = ("chave",)) -> int:
         """Write each row's `body` to its `file_name`, and count the files.
@@ -52,4 +66,4 @@ class BronzeStore:
 
     def condemn(self, files: DataFrame) -> None:
         """Put damaged files, with their content, into quarantine. From then on they count as missing."""
-        self.condemned.merge(files, lambda rows: rows.dropDuplicates(FILE_VERSION))
+        self.condemned.merge(files)

@@ -1,15 +1,16 @@
 """Write rows as individually named files, which Spark's own writers cannot do."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.filesystem import Folder
-from serieslake.sources.folder import open_in_task, stored_name
+from serieslake.sources.folder import LONG_MARK, LONG_NAMES, MAX_NAME_BYTES, open_in_task, stored_place
 
 DRAFTS = "_drafts"
 
@@ -17,7 +18,8 @@ DRAFTS = "_drafts"
 def write_files(documents: DataFrame, path: str) -> int:
     """Write each row's `content` as UTF-8 to its `file_name`, from the executors. Returns the number of files.
 
-    A file is drafted in a subfolder that readers do not see and then renamed, so it appears whole or not at all and a
+    Any name can be written. One that the folder itself already holds is replaced there; all others go to its
+    subfolders. A file is drafted where readers do not look and then renamed, so it appears whole or not at all and a
     repeated task is harmless.
     """
     spark = documents.sparkSession
@@ -30,9 +32,26 @@ def write_files(documents: DataFrame, path: str) -> int:
 def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_in_task(uri)
     draft = f"{root}/{DRAFTS}/{uuid4().hex}"
+    create_once = cache(filesystem.create_dir)
+
+    def publish(folder: str, name: str, content: bytes | pa.Buffer) -> None:
+        with filesystem.open_output_stream(draft) as stream:
+            stream.write(content)
+        create_once(folder)
+        filesystem.move(draft, f"{folder}/{name}")
+
     for batch in batches:
         for file_name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-            with filesystem.open_output_stream(draft) as stream:
-                stream.write(content.as_buffer())
-            filesystem.move(draft, f"{root}/{stored_name(file_name)}")
+            if _holds(filesystem, root, file_name):
+                publish(root, file_name, content.as_buffer())
+                continue
+            subfolder, name = stored_place(file_name)
+            if name.startswith(LONG_MARK):
+                publish(f"{root}/{LONG_NAMES}", name, file_name.encode())
+            publish(f"{root}/{subfolder}", name, content.as_buffer())
         yield pa.record_batch({"files": [batch.num_rows]})
+
+
+def _holds(filesystem: fs.FileSystem, folder: str, name: str) -> bool:
+    is_possible = "/" not in name and "\0" not in name and len(name.encode()) <= MAX_NAME_BYTES
+    return is_possible and filesystem.get_file_info(f"{folder}/{name}").is_file

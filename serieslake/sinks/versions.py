@@ -8,16 +8,17 @@ from pyspark.sql import SparkSession
 
 from serieslake.filesystem import Folder
 
-BUCKET = "bucket"
-
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder, relative to the table's own, that holds each non-empty bucket."""
+    """One state of a table: its folders, relative to its own and oldest first, each with its size in bytes."""
 
     number: int
-    bucket_count: int
-    folders: dict[str, str]
+    layers: dict[str, int]
+
+    def new_layer(self) -> str:
+        """An unused folder for the next version."""
+        return f"data/{self.number + 1:09d}-{uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -27,32 +28,20 @@ class Versions:
     spark: SparkSession
     path: str
 
-    def current(self) -> Version | None:
-        folder = self._folder("versions")
+    def current(self) -> Version:
+        folder = self.folder("versions")
         published = [name for name in folder.names() if name.endswith(".json")]
-        return Version(**json.loads(folder.read_text(published[-1]))) if published else None
+        return Version(**json.loads(folder.read_text(published[-1]))) if published else Version(0, {})
 
     def publish(self, version: Version) -> None:
         """Make `version` the current one. Fails if another writer has published its number in the meantime."""
-        self._folder("versions").publish_text(f"{version.number:09d}.json", json.dumps(asdict(version)))
-
-    def new_write(self, number: int) -> str:
-        """An unused place for the buckets that version `number` changes."""
-        return f"data/{number:09d}-{uuid4().hex}"
-
-    def buckets_in(self, write: str) -> dict[str, str]:
-        """The folder of each bucket that a write produced."""
-        names = (name for name in self._folder(write).names() if name.startswith(f"{BUCKET}="))
-        return {name.removeprefix(f"{BUCKET}="): f"{write}/{name}" for name in names}
+        self.folder("versions").publish_text(f"{version.number:09d}.json", json.dumps(asdict(version)))
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither the current version nor a write in progress uses. Nothing here deletes them."""
         current = self.current()
-        if current is None:
-            return []
-        finished = (name for name in self._folder("data").names() if int(name.partition("-")[0]) <= current.number)
-        written = {folder for name in finished for folder in self.buckets_in(f"data/{name}").values()}
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(current.folders.values()))]
+        finished = (name for name in self.folder("data").names() if int(name.partition("-")[0]) <= current.number)
+        return [f"{self.path}/data/{name}" for name in finished if f"data/{name}" not in current.layers]
 
-    def _folder(self, name: str) -> Folder:
+    def folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")

@@ -1,8 +1,15 @@
-"""Read a folder of text files as a table, or as a stream, with one row per file."""
+"""Read a folder of text files as a table, with one row per file.
+
+Files that this library writes are spread by hash over subfolders, which tasks list side by side. Files that lie in the
+folder itself are somebody else's, and their names are taken literally. Spark's own file sources are of no use here:
+they hold the whole listing on the driver, and skip blank files, which are just what a crashed writer leaves.
+"""
 
 import re
 from collections.abc import Iterator
-from urllib.parse import quote
+from functools import partial
+from hashlib import sha256
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,22 +17,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.filesystem import Folder
-from serieslake.functions.times import as_utc
+from serieslake.operators.latest import latest
 from serieslake.scratch import materialize
 
 DOCUMENT_SCHEMA = "file_name string, modified_at timestamp_ntz, content string"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_SCHEMA = "file_name string, modified_at timestamp_ntz, location string"
+
+SUBFOLDERS = 256
+FILES_PER_TASK = 10_000
+FILES_PER_BATCH = 200
 
-# Characters that cannot stand in a Hadoop file name, and first characters that hide a file from Spark.
+# Characters that cannot stand in a Hadoop file name, and first characters that hide a file from other Spark jobs.
 UNSAFE_IN_NAME = re.compile(r"[%/:\x00-\x1f]")
 HIDING = (".", "_")
-GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}^]")
+# A longer name is stored as this mark and its digest, and spelled out in a file of that name in `LONG_NAMES`.
+MAX_NAME_BYTES = 255
+LONG_MARK, LONG_NAMES = "%%", "_long_names"
 
 
-def stored_name(file_name: str) -> str:
-    """The name under which a file is kept. Unsafe characters are percent-encoded; a hidden or empty name gets a %."""
-    escaped = UNSAFE_IN_NAME.sub(lambda match: quote(match.group(), safe=""), file_name)
-    return f"%{escaped}" if not escaped or escaped.startswith(HIDING) else escaped
+def stored_place(file_name: str) -> tuple[str, str]:
+    """The subfolder and the name under which a file is kept.
+
+    Unsafe characters are percent-encoded, and a hidden or empty name gets a % in front.
+    """
+    digest = sha256(file_name.encode())
+    name = UNSAFE_IN_NAME.sub(lambda match: quote(match.group(), safe=""), file_name)
+    if not name or name.startswith(HIDING):
+        name = f"%{name}"
+    if len(name.encode()) > MAX_NAME_BYTES:
+        name = LONG_MARK + digest.hexdigest()
+    return _subfolder(int(digest.hexdigest(), 16) % SUBFOLDERS), name
 
 
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
@@ -36,50 +57,55 @@ def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
 def read_folder(spark: SparkSession, path: str, prefix: str = "", suffix: str = "") -> DataFrame:
     """The files whose names start with `prefix` and end with `suffix`, both taken literally.
 
-    No other file is opened, and none at all unless `content` is used.
+    Of two files with one name, the newer counts. The folder is listed once, now. A file is opened only if its `content`
+    is used, and after any filter on its name or time.
     """
-    uri = Folder(spark, path).uri
-    start = stored_name(prefix) if prefix else ""
-    pattern = "*".join(GLOB_SYNTAX.sub(r"\\\g<0>", part) for part in (start, suffix))
-    filled = spark.read.load(uri, format="binaryFile", pathGlobFilter=pattern).where(F.col("length") > 0)
-    return _as_documents(filled.unionByName(_blank_files(spark, uri, start, suffix)))
-
-
-def watch_folder(spark: SparkSession, path: str, max_batch_bytes: int) -> DataFrame:
-    """Each file that appears in the folder, once, as a stream. Blank files and later rewrites are not seen."""
-    reader = spark.readStream.schema(BINARY_FILE_SCHEMA).option("maxBytesPerTrigger", max_batch_bytes)
-    return _as_documents(reader.load(path, format="binaryFile"))
-
-
-def _as_documents(files: DataFrame) -> DataFrame:
-    return files.select(
-        _plain_name(F.substring_index("path", "/", -1)).alias("file_name"),
-        as_utc(F.col("modificationTime")).alias("modified_at"),
-        F.col("content").cast("string"),
-    )
-
-
-def _plain_name(stored: Column) -> Column:
-    """The inverse of `stored_name`. A name that it cannot have made stays as it is."""
-    escaped = F.regexp_replace(stored, r"\A%(?=[._]|\z)", "")
-    return F.coalesce(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), stored)
-
+    uri, cores = Folder(spark, path).uri, spark.sparkContext.defaultParallelism
+    folders = spark.range(SUBFOLDERS + 1, numPartitions=min(cores, SUBFOLDERS))
+    entries = folders.mapInArrow(partial(_list, uri, prefix, suffix), LISTING_SCHEMA)
+    listing = materialize(latest(entries, ["file_name"], ["modified_at"]))
+    tasks = max(cores, listing.count() // FILES_PER_TASK)
+    return listing.repartition(tasks, "file_name").select("file_name", "modified_at", _content(uri).alias("content"))
+
+
+def _subfolder(number: int) -> str:
+    return f"shard={number:02x}"
+
+
+def _list(uri: str, prefix: str, suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the subfolders with the given numbers. The number after the last stands for the folder itself."""
+    filesystem, root = open_in_task(uri)
+    pattern = re.compile(f"{re.escape(prefix)}.*{re.escape(suffix)}", re.DOTALL)
+    for number in (number for batch in batches for number in batch["id"].to_pylist()):
+        is_own = number < SUBFOLDERS
+        selector = fs.FileSelector(f"{root}/{_subfolder(number)}" if is_own else root, allow_not_found=True)
+        files = (entry for entry in filesystem.get_file_info(selector) if entry.is_file)
+        named = ((_plain_name(filesystem, root, file.base_name) if is_own else file.base_name, file) for file in files)
+        wanted = {name: file for name, file in named if pattern.fullmatch(name)}
+        if wanted:
+            times = pa.array([file.mtime_ns // 1000 for file in wanted.values()], pa.timestamp("us"))
+            locations = [file.path for file in wanted.values()]
+            yield pa.record_batch({"file_name": list(wanted), "modified_at": times, "location": locations})
+
+
+def _plain_name(filesystem: fs.FileSystem, root: str, stored: str) -> str:
+    """The inverse of `stored_place`."""
+    if stored.startswith(LONG_MARK):
+        return _read(filesystem, f"{root}/{LONG_NAMES}/{stored}").decode()
+    return unquote(re.sub(r"\A%(?=[._]|\Z)", "", stored))
+
+
+def _content(uri: str) -> Column:
+    def read_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        filesystem, _ = open_in_task(uri)
+        for batch in batches:
+            for start in range(0, len(batch), FILES_PER_BATCH):
+                locations = batch[start : start + FILES_PER_BATCH].to_pylist()
+                yield pa.array([_read(filesystem, location) for location in locations], pa.binary())
 
-def _blank_files(spark: SparkSession, uri: str, prefix: str, suffix: str) -> DataFrame:
-    """Spark's file sources skip files of length zero. A crashed writer leaves just those, so they are listed apart."""
+    return F.arrow_udf(read_batches, "binary")("location").cast("string")
 
-    def is_wanted(name: str) -> bool:
-        return name.startswith(prefix) and name.removeprefix(prefix).endswith(suffix) and not name.startswith(HIDING)
 
-    def list_blanks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            filesystem, root = open_in_task(batch["uri"][0].as_py())
-            entries = filesystem.get_file_info(fs.FileSelector(root))
-            blanks = [entry for entry in entries if entry.size == 0 and is_wanted(entry.base_name)]
-            paths = pa.array([entry.path for entry in blanks], pa.string())
-            times = pa.array([entry.mtime_ns // 1000 for entry in blanks], pa.timestamp("us", "UTC"))
-            yield pa.record_batch({"path": paths, "modificationTime": times})
-
-    folder = spark.range(1, numPartitions=1).select(F.lit(uri).alias("uri"))
-    listed = materialize(folder.mapInArrow(list_blanks, "path string, modificationTime timestamp"))
-    return listed.withColumns({"length": F.lit(0), "content": F.lit(b"")})
+def _read(filesystem: fs.FileSystem, location: str) -> bytes:
+    with filesystem.open_input_file(location) as file:
+        return file.read()

@@ -15,13 +15,14 @@ from serieslake.functions.naming import request_url
 from serieslake.functions.payloads import count_records, parse_payload_verbatim
 from serieslake.operators.frames import evaluate_once
 from serieslake.operators.latest import latest
+from serieslake.operators.skew import lookup_join
 from serieslake.scratch import materialize
 from serieslake.session import setting
 from serieslake.sources.client import OK, Client, HttpClient
 
 REQUEST_KEY = ["id_serie", "ano"]
 CALL_ORDER = ["requested_at", "response_id"]
-ANSWER_SCHEMA = "id_serie string, ano int, status_code int, body string"
+ANSWER_COLUMNS = [*REQUEST_KEY, "requested_at", "status_code", "body"]
 SENT_CALL = pa.schema(
     {
         "id_serie": pa.string(),
@@ -45,7 +46,7 @@ class Transport(Protocol):
     """A way to reach the service."""
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """At most one row of `ANSWER_SCHEMA` for each (id_serie, ano) among `requests`."""
+        """At most one row of `ANSWER_COLUMNS` for each (id_serie, ano) among `requests`."""
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,10 @@ class RecordedTransport:
     responses: DataFrame
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        calls = self.responses.select(*REQUEST_KEY, *CALL_ORDER, "status_code", "body")
-        last_calls = latest(calls, REQUEST_KEY, CALL_ORDER).drop(*CALL_ORDER)
-        return last_calls.join(requests.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
+        """The last calls are chosen on the narrow columns, and only their bodies are taken from the log."""
+        calls = calls_for(self.responses.select(*REQUEST_KEY, *CALL_ORDER), requests)
+        last_calls = materialize(latest(calls, REQUEST_KEY, CALL_ORDER).select("response_id"))
+        return lookup_join(self.responses, last_calls, "response_id", "left_semi").select(*ANSWER_COLUMNS).distinct()
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ class LiveTransport:
         )
         if self.call_log:
             calls.write.mode("append").parquet(self.call_log)
-        return calls.select(*REQUEST_KEY, "status_code", "body")
+        return calls.select(*ANSWER_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ class SeriesService:
     transport: Transport
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Every request with its answer's `status_code`, `body`, `record_count` and `outcome`."""
+        """Every request with its answer's `requested_at`, `status_code`, `body`, `record_count` and `outcome`."""
         answers = triage(self.transport.answer(requests))
         return requests.join(answers, REQUEST_KEY, "left").fillna({"outcome": UNANSWERED})
 
@@ -134,6 +136,11 @@ def triage(answers: DataFrame) -> DataFrame:
     return counted.withColumn("outcome", outcome)
 
 
+def calls_for(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """The logged calls that asked for one of `requests`. Those of a polled series stay spread over their tasks."""
+    return lookup_join(responses, materialize(requests.select(*REQUEST_KEY).distinct()), REQUEST_KEY, "left_semi")
+
+
 def good_responses(responses: DataFrame, min_records: int = 1) -> DataFrame:
     """The logged calls that brought a sound payload, with its `record_count` and `body`."""
     sound = triage(responses.where(succeeded())).where(F.col("record_count") >= min_records)
@@ -141,9 +148,8 @@ def good_responses(responses: DataFrame, min_records: int = 1) -> DataFrame:
 
 
 def last_good_responses(responses: DataFrame, requests: DataFrame, min_records: int = 1) -> DataFrame:
-    """For each request, the newest of its `good_responses`, if it has any."""
-    newest = latest(good_responses(responses, min_records), REQUEST_KEY, CALL_ORDER)
-    return newest.join(requests.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
+    """For each request, the newest of its `good_responses`, if it has any. No other request's bodies are parsed."""
+    return latest(good_responses(calls_for(responses, requests), min_records), REQUEST_KEY, CALL_ORDER)
 
 
 def _send(client: Client, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ class FilesToSilver(StreamJob):
     def __init__(self, lake: Lake, registry: DataFrame):
         super().__init__(lake)
         self.registry = registry
-        self.silver = lake.table("streamed_silver", SOURCED_SILVER_SCHEMA, "chave", "data")
+        self.silver = lake.merged("streamed_silver", SOURCED_SILVER_SCHEMA, ["chave", "data"], _settle)
         self.faults = lake.log("quarantine/streamed_documents", DOCUMENT_FAULT_SCHEMA)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +36,7 @@ class FilesToSilver(StreamJob):
         self.faults.append(rejected(entries), batch_id)
         records = valid_records(entries).where(has_known_rule())
         placed = {"source_date": F.col("data"), "data": silver_date(), "valor_mensal": F.col("valor")}
-        self.silver.merge(records.withColumns(placed), _settle)
+        self.silver.merge(records.withColumns(placed))
 
     def result(self) -> DataFrame:
         return self.silver.read().select("chave", indicator_tag(), "data", "valor_mensal", "file_name")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from serieslake.lake import Lake
 from serieslake.scratch import scratch_scope
+from serieslake.session import setting
 
 # State is never evicted, so it must not have to fit into the executors' heaps.
 STATE_SETTINGS = {
@@ -19,6 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 BATCH_BYTES_PER_CORE = 64 * 2**20
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -37,6 +39,15 @@ class StreamJob(ABC):
         """The size of the batches into which a backlog of files is cut."""
         return BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
 
+    @property
+    def state_partitions(self) -> int:
+        """The setting `stream.state_partitions`; else the session's shuffle partitions if set, or its number of cores.
+
+        A checkpoint keeps the number that it was first started with.
+        """
+        chosen = setting(self.spark, "stream.state_partitions") or self.spark.conf.get(PARTITIONS, None)
+        return int(chosen or self.spark.sparkContext.defaultParallelism)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part that Spark runs incrementally, keeping whatever state it needs."""
         return stream
@@ -57,9 +68,8 @@ class StreamJob(ABC):
                 self.write(batch, batch_id)
 
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(write_and_tidy)
-        # Adaptive execution cannot resize the partitions of state, so they start out fitted to the cluster.
-        state_partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _defaults(self.spark, STATE_SETTINGS | state_partitions):
+        left_open = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        with _applied(self.spark, left_open | {PARTITIONS: str(self.state_partitions)}):
             return writer.trigger(**trigger).start(checkpointLocation=self.lake.path(f"checkpoints/{self.name}"))
 
     def read_inbox(self, inbox: str) -> DataFrame:
@@ -81,13 +91,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a starting query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings just long enough for a starting query to copy them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

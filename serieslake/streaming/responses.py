@@ -1,6 +1,7 @@
 """Jobs on the stream of the service's answers."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from serieslake.operators.skew import drop_copies
 from serieslake.period import Period
 from serieslake.plans.requests import series_years
 from serieslake.scratch import materialize
-from serieslake.sources.service import CALL_ORDER, CORRUPT, FAILED, GOOD, REQUEST_KEY, succeeded, triage
+from serieslake.sources.service import CALL_ORDER, CORRUPT, FAILED, GOOD, REQUEST_KEY, calls_for, succeeded, triage
 from serieslake.sources.tables import RESPONSE_SCHEMA
 from serieslake.streaming.job import StreamJob
 
@@ -34,7 +35,8 @@ class BronzeLanding(StreamJob):
         super().__init__(lake)
         self.years = series_years(registry, period)
         ledger_schema = f"chave string, file_name string, {CALL_SCHEMA}, record_count bigint"
-        self.ledger = lake.table("landing_ledger", ledger_schema, "file_name")
+        key = ["file_name", "chave"]
+        self.ledger = lake.merged("landing_ledger", ledger_schema, key, partial(latest, keys=key, order=CALL_ORDER))
         self.problems = lake.log("reports/bad_answers", f"{CALL_SCHEMA}, status_code int, outcome string")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +44,7 @@ class BronzeLanding(StreamJob):
         self.problems.append(answers.where(F.col("outcome").isin(FAILED, CORRUPT)).drop("body").distinct(), batch_id)
         newest = latest(answers.where(F.col("outcome") == GOOD), REQUEST_KEY, CALL_ORDER)
         offers = materialize(newest.join(self.years, REQUEST_KEY))
-        self.ledger.merge(offers, lambda rows: latest(rows, ["file_name", "chave"], CALL_ORDER))
+        self.ledger.merge(offers)
         owners = earliest(self.ledger.read().join(offers, "file_name", "left_semi"), ["file_name"], ["chave"])
         self.lake.bronze.land(offers.join(owners, ["chave", "response_id"], "left_semi"))
 
@@ -90,7 +92,7 @@ class FailureRecovery(StreamJob):
     """Keeps a table of failed calls, each with the first successful retry within a day, or still open.
 
     Either side of a match may arrive first. So every call is logged, and a batch revisits the logged calls of its own
-    requests that lie within a day of its time span. Failures are kept by day, so it rewrites only those days' buckets.
+    requests on its own days and those next to them. A late call adds three days to that, and not the time between.
     """
 
     name = "failure_recovery"
@@ -98,27 +100,22 @@ class FailureRecovery(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.calls = lake.log("calls", f"{CALL_SCHEMA}, succeeded boolean")
-        failure_schema = f"{CALL_SCHEMA}, recovered_at timestamp_ntz, recovery_id bigint, requested_on date"
-        self.failures = lake.table("failures", failure_schema, "requested_on")
+        self.calls = lake.daily("calls", f"{CALL_SCHEMA}, succeeded boolean", "response_id", "requested_on")
+        failure_schema = f"{CALL_SCHEMA}, recovered_at timestamp_ntz, recovery_id bigint"
+        self.failures = lake.merged("failures", failure_schema, CALL_ORDER, _first_recoveries)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*REQUEST_KEY, *CALL_ORDER, succeeded().alias("succeeded"))
+        day = F.col("requested_at").cast("date")
+        return stream.select(*REQUEST_KEY, *CALL_ORDER, succeeded().alias("succeeded"), day.alias("requested_on"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.calls.append(batch.distinct(), batch_id)
-        logged = self.calls.read()
-        new = logged.where(F.col("batch") == batch_id)
-        span = new.agg(F.min("requested_at").cast("string"), F.max("requested_at").cast("string")).first()
-        start, end = (F.lit(instant).cast("timestamp_ntz") for instant in span)
-        in_reach = F.col("requested_at").between(start - RECOVERY_WINDOW, end + RECOVERY_WINDOW)
-        nearby = logged.where(in_reach).join(new.select(*REQUEST_KEY).distinct(), REQUEST_KEY, "left_semi")
-        failures = match_recoveries(nearby).withColumn("requested_on", F.col("requested_at").cast("date"))
-        self.failures.merge(failures, _first_recoveries)
+        new = materialize(batch, self.spark)
+        self.calls.add(new)
+        self.failures.merge(match_recoveries(calls_for(self.calls.around(new, RECOVERY_WINDOW.days), new)))
 
     def result(self) -> DataFrame:
         wait = F.floor(seconds_between(F.col("requested_at"), F.col("recovered_at"))).cast("long")
-        return self.failures.read().withColumn("wait_seconds", wait).drop("recovered_at", "requested_on")
+        return self.failures.read().withColumn("wait_seconds", wait).drop("recovered_at")
 
 
 def match_recoveries(calls: DataFrame) -> DataFrame:
@@ -132,5 +129,5 @@ def match_recoveries(calls: DataFrame) -> DataFrame:
 
 def _first_recoveries(failures: DataFrame) -> DataFrame:
     retry = F.when(F.col("recovery_id").isNotNull(), F.struct("recovered_at", "recovery_id"))
-    call = [*CALL_ORDER, *REQUEST_KEY, "requested_on"]
+    call = [*CALL_ORDER, *REQUEST_KEY]
     return failures.groupBy(*call).agg(F.min(retry).alias("retry")).select(*call, "retry.*")

@@ -1,7 +1,7 @@
 """Landing and upkeep on a real folder. The damaged files and answers are made up for the tests."""
 
 import os
-from pathlib import Path
+import re
 
 import pytest
 
@@ -11,7 +11,7 @@ from serieslake.plans.drills import restart_landing
 from serieslake.plans.landing import backfill, backfill_progress, land_missing_years
 from serieslake.plans.requests import missing_years
 from serieslake.sources.service import RecordedTransport, SeriesService
-from tests.builders import files_in, payload, put_files, response, rows, series
+from tests.builders import files_in, modification_times, payload, put_files, response, rows, series
 
 YEARS = Period(2020, 2025)
 OLD = payload(("01/01/2020", "1"))
@@ -29,8 +29,10 @@ def given(make_tables):
     return build
 
 
-def modification_times(folder):
-    return {path.name: path.stat().st_mtime_ns for path in Path(folder).iterdir() if path.is_file()}
+def backdate(folder):
+    in_june_2021 = 1_622_505_600
+    for path in modification_times(folder):
+        os.utime(path, (0, in_june_2021))
 
 
 def test_only_good_answers_for_missing_years_are_landed_and_only_once(given, lake):
@@ -59,10 +61,34 @@ def test_reopened_years_are_fetched_again_but_survive_a_failure(given, lake):
         response(1, "a", 2023, NEW), response(2, "a", 2024, NEW), response(3, "a", 2025, None, None)
     )
     put_files(lake.bronze.folder, dict.fromkeys(["a_2023.json", "a_2024.json", "a_2025.json"], OLD))
+    backdate(lake.bronze.folder)
     land_missing_years(tables.registry, service, lake.bronze, YEARS, reopen_from=2024)
     assert files_in(lake.bronze.folder) == {"a_2023.json": OLD, "a_2024.json": NEW, "a_2025.json": OLD}
 
 
+def test_a_name_too_long_for_the_file_system_is_landed_like_any_other(make_tables, lake):
+    prefix = "p" * 250
+    tables = make_tables(
+        series_registry=[series("a"), series("long", code="a", prefix=prefix)],
+        api_responses=[response(1, "a", 2020, NEW)],
+    )
+    land_missing_years(tables.registry, SeriesService(RecordedTransport(tables.responses)), lake.bronze, YEARS)
+    assert rows(lake.bronze.documents(), "file_name", "content") == [("a_2020.json", NEW), (f"{prefix}2020.json", NEW)]
+
+
+@pytest.mark.parametrize("job", [land_missing_years, backfill, upkeep.refresh_open_years, upkeep.repair_year_files])
+def test_bodies_are_filtered_before_they_are_parsed_or_compared(given, lake, as_on_large_data, stored_plans, job):
+    tables, service = given(*(response(number, "a", 2020, NEW) for number in range(20)))
+    put_files(lake.bronze.folder, {"a_2021.json": OLD[:9]})
+    job(tables.registry, service if job is land_missing_years else tables.responses, lake.bronze, YEARS)
+
+    (plan,) = [plan for plan in stored_plans if re.search(r"FileScan parquet \[response_id[^]]*body", plan)]
+    from_the_log_up = plan[: re.search(r"FileScan parquet \[response_id[^]]*body", plan).start()].splitlines()[::-1]
+    first_step = next(line for line in from_the_log_up if re.search("Join|Aggregate|from_json", line))
+    # The polled request is filtered where it lies, through a broadcast of just that key.
+    assert re.search("BroadcastHashJoin.*LeftSemi", first_step)
+
+
 def test_the_smallest_key_with_a_good_answer_wins_a_shared_file_name(make_tables, lake):
     tables = make_tables(
         series_registry=[series(key, prefix="x_") for key in "abc"],
@@ -105,9 +131,7 @@ def test_a_refresh_replaces_only_open_years_with_a_newer_good_answer(given, lake
         response(4, "a", 2022, NEW, at="2021-01-01"),
     )
     put_files(lake.bronze.folder, dict.fromkeys(["a_2020.json", "a_2021.json", "a_2022.json"], OLD))
-    in_june_2021 = 1_622_505_600
-    for path in Path(lake.bronze.folder).iterdir():
-        os.utime(path, (0, in_june_2021))
+    backdate(lake.bronze.folder)
     report = upkeep.refresh_open_years(tables.registry, tables.responses, lake.bronze, YEARS)
     assert rows(report) == [("a", 2021, 2, 1, 2, 1), ("a", 2022, None, 1, 1, 0)]
     assert files_in(lake.bronze.folder) == {"a_2020.json": OLD, "a_2021.json": NEW, "a_2022.json": OLD}

@@ -1,13 +1,17 @@
 """The rules, rebuilds and incremental merges. The malformed records are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from serieslake.definitions import sql_for
+from serieslake.lake import Lake
 from serieslake.operators.frames import split_by_time
 from serieslake.plans import corrections, incremental, queries, silver
+from serieslake.plans.export import export_silver
 from serieslake.plans.rules import month_end_rates, to_long_form
 from serieslake.sources.tables import Tables
 from tests.builders import delivery, payload, put_files, rows, series
@@ -18,7 +22,7 @@ JANUARY = date(2020, 1, 1)
 
 def rebuild(registry, lake, files, strict=False):
     put_files(lake.bronze.folder, files)
-    return silver.rebuild_from_documents(registry, lake.bronze.documents(), lake, strict)
+    return silver.rebuild_from_documents(registry, lake, strict)
 
 
 def stored(lake):
@@ -76,11 +80,60 @@ def test_each_rule_rebuilds_only_its_own_series_and_accounts_for_every_row(make_
     assert rows(lake.delivery_faults.read(), "record_id") == [(2,), (2,), (4,)]
 
 
-def test_silver_files_hold_each_series_in_month_order(spark, small_dir, lake):
+def test_series_stay_in_order_when_silver_takes_many_files(spark, small_dir, lake, configure):
+    tiny = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    configure(dict.fromkeys(tiny, "1k"))
     tables = Tables(spark, small_dir)
-    silver.rebuild_month_ends(tables.registry, tables.records, lake)
-    as_stored = lake.silver.lookup("juro_base").select("ano", "mes").collect()
-    assert len(as_stored) > 12 and as_stored == sorted(as_stored)
+    silver.rebuild_settled(tables.registry, tables.records.repartition(5), lake)
+
+    def files_of(frame):
+        return [pq.read_table(unquote(urlparse(uri).path)).to_pylist() for uri in sorted(frame.inputFiles())]
+
+    files = files_of(lake.silver.read())
+    assert len(files) > 3
+    assert sum(any(row["chave"] == "juro_base" for row in file) for file in files) == 1
+    places = [(row["chave"], row["data"] or date(row["ano"], row["mes"], 1)) for file in files for row in file]
+    exported = [(row["chave"], row["data"]) for file in files_of(export_silver(lake)) for row in file]
+    assert places == exported == sorted(places)
+
+
+def test_files_are_parsed_once_and_before_any_shuffle(spark, make_tables, tmp_path, as_on_large_data, stored_plans):
+    body = payload(("01/01/2020", "1"))
+    archived = [(name, datetime(2021, 1, 1), body) for name in ("a_2020.json", "a_2021.json")]
+    tables = make_tables(series_registry=[series(key, "repasse", prefix="a_") for key in "ab"], bronze_files=archived)
+    lake = Lake(spark, str(tmp_path), tables.files)
+    rebuild(tables.registry, lake, {"a_2021.json": "[]"})
+    assert stored(lake) == [("a", JANUARY, 1.0), ("b", JANUARY, 1.0)]
+
+    (plan,) = [plan.splitlines() for plan in stored_plans if "from_json" in plan]
+    (parse,) = [number for number, line in enumerate(plan) if "from_json" in line]
+    archive_scan = next(number for number, line in enumerate(plan) if "FileScan" in line and "content" in line)
+    assert not [line for line in plan[parse:archive_scan] if "Exchange" in line or "Join" in line]
+
+
+def test_one_more_day_for_all_series_leaves_the_stored_history_untouched(spark, make_tables, lake):
+    history = spark.range(10 * 2_000).selectExpr(
+        "id AS record_id",
+        "string(id % 10) AS chave",
+        "timestamp_ntz '2025-01-01' AS received_at",
+        "date_format(date '2015-01-01' + int(id div 10), 'dd/MM/yyyy') AS data",
+        "string(id) AS valor",
+    )
+    registry = make_tables(series_registry=[series(str(key), "repasse") for key in range(10)]).registry
+    incremental.upsert_observations(history, lake)
+    incremental.merge_into_silver(registry, history, lake)
+    tables = (lake.observations, lake.traced_silver)
+    earlier_files = [set(table.read().inputFiles()) for table in tables]
+
+    news = [*(delivery(-key, str(key), "31/12/2025", "1") for key in range(10)), delivery(-10, "3", "01/01/2015", "2")]
+    day = make_tables(bronze_records=news).records
+    incremental.upsert_observations(day, lake)
+    changes = incremental.merge_into_silver(registry, day, lake)
+    assert rows(changes, "change_type") == [("inserted",)] * 10 + [("updated",)]
+    for table, earlier in zip(tables, earlier_files, strict=True):
+        files = set(table.read().inputFiles())
+        assert earlier < files and spark.read.parquet(*map(unquote, files - earlier)).count() == 11
+        assert table.read().count() == 20_010
 
 
 def test_sorting_deliveries_twice_stores_each_once_in_exactly_one_table(spark, awkward_dir, lake):
@@ -131,7 +184,7 @@ def test_merged_silver_equals_a_rebuild_and_a_replay_changes_nothing(spark, awkw
         merged = incremental.merge_into_silver(registry, batch, lake)
     assert merged.where(F.col("change_type") != "unchanged").isEmpty()
     expected = run_sql(sql_for(queries.silver_incremental_merge), awkward_dir).drop_columns("change_type")
-    assert_same_table(merged.drop("change_type").toArrow(), expected)
+    assert_same_table(lake.traced_silver.read().select(expected.column_names).toArrow(), expected)
 
 
 @pytest.mark.parametrize(("threshold", "join_comes_first"), [("10m", True), ("-1", False)])

@@ -1,5 +1,6 @@
 """The stores, under repeated, partial and failing writes."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from serieslake.filesystem import Folder
+from serieslake.operators.latest import latest
 from serieslake.scratch import materialize, scratch_scope, shared_folder, staged
 from serieslake.sinks.database import Database
 from serieslake.sinks.files import write_files
+from serieslake.sinks.layered import KeyedTable
 from serieslake.sinks.lines import YearlyLines
 from serieslake.sinks.relational import RelationalTable
-from tests.builders import failing_once, files_in, rows
+from tests.builders import failing_once, files_in, plan_of, rows
 
 PAIRS = "name string, amount int"
 
@@ -26,6 +29,11 @@ def pairs(spark):
     return lambda *values: spark.createDataFrame(list(values), PAIRS).coalesce(1)
 
 
+@pytest.fixture
+def keyed(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path / "pairs"), PAIRS, ["name"], ["name"])
+
+
 @pytest.fixture
 def relational(database):
     return RelationalTable(database, 'odd "name"', PAIRS, [["name"]])
@@ -63,38 +71,61 @@ def test_published_text_is_never_overwritten(spark, tmp_path):
     assert folder.read_text("1.json") == "first"
 
 
-def test_replacing_one_key_rewrites_only_its_bucket(lake, pairs):
-    table = lake.table("pairs", PAIRS, "name")
-    assert rows(table.read()) == []
-    table.overwrite(pairs(*((name, 1) for name in "abcdefgh")))
-    before = table.read()
-    table.replace(pairs(("a", 0)), pairs(("a", 2), ("a", 2)))
+def test_replacing_one_key_rewrites_no_other(spark, keyed, pairs):
+    assert rows(keyed.read()) == []
+    keyed.overwrite(spark.range(20_000).selectExpr("string(id) AS name", "hash(id) AS amount"))
+    before = keyed.read()
+    for amount in range(4):
+        keyed.replace(pairs((str(amount), 0), ("7", 0)), pairs(("7", amount), ("7", amount)))
 
-    assert rows(table.read()) == [("a", 2), ("a", 2), *((name, 1) for name in "bcdefgh")]
-    assert rows(before) == [(name, 1) for name in "abcdefgh"]
-    (outdated,) = local_paths(before) - local_paths(table.read())
-    assert table.versions.superseded_folders() == [str(outdated.parent)]
-    assert len(local_paths(table.lookup("b"))) == 1 and rows(table.lookup("b")) == [("b", 1)]
+    assert rows(keyed.lookup("7")) == [("7", 3), ("7", 3)]
+    assert (before.count(), keyed.read().count()) == (20_000, 20_000 - 4 + 1)
+    assert local_paths(before) < local_paths(keyed.read())
+    assert len(keyed.versions.current().layers) == 3
 
 
-def test_replacing_a_key_with_no_rows_removes_it(lake, pairs):
-    table = lake.table("pairs", PAIRS, "name")
-    table.overwrite(pairs(("a", 1)))
-    table.replace(pairs(("a", 0)), pairs())
-    assert rows(table.read()) == []
+def test_replacing_a_key_with_no_rows_removes_it(keyed, pairs):
+    keyed.overwrite(pairs(("a", 1)))
+    (outdated,) = local_paths(keyed.read())
+    keyed.replace(pairs(("a", 0)), pairs())
+    assert rows(keyed.read()) == []
+    assert keyed.versions.superseded_folders() == [str(outdated.parents[1])]
 
 
 def test_a_merge_that_stops_leaves_the_previous_table(lake, pairs, monkeypatch):
-    table = lake.table("pairs", PAIRS, "name")
-    table.merge(pairs(("a", 1)), DataFrame.distinct)
+    table = lake.merged("pairs", PAIRS, ["name"], DataFrame.distinct)
+    table.merge(pairs(("a", 1)))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Folder, "publish_text", lambda *_: 1 / 0)
-        table.merge(pairs(("a", 2)), DataFrame.distinct)
+        table.merge(pairs(("a", 2)))
     assert rows(table.read()) == [("a", 1)]
     assert table.versions.superseded_folders() == []
-    table.merge(pairs(("a", 1), ("a", 3)), DataFrame.distinct)
+    table.merge(pairs(("a", 1), ("a", 3)))
     assert rows(table.read()) == [("a", 1), ("a", 3)]
-    assert len(table.versions.superseded_folders()) == 2
+    assert len(table.versions.superseded_folders()) == 1
+
+
+def test_many_merges_leave_few_layers(lake, pairs):
+    table = lake.merged("pairs", PAIRS, ["name"], partial(latest, keys=["name"], order=["amount"]))
+    for amount in (3, 9, 1, 4, 0, 2):
+        table.merge(pairs(("contested", amount), (str(amount), amount)))
+    assert rows(table.read()) == [*((str(amount), amount) for amount in (0, 1, 2, 3, 4, 9)), ("contested", 9)]
+    assert len(table.versions.current().layers) <= 3
+
+
+def test_rows_are_added_once_and_only_their_own_days_are_searched(lake, pairs):
+    table = lake.daily("pairs", PAIRS, "name", "day")
+
+    def on_days(*days):
+        return pairs(*((f"day {day}", day) for day in days)).withColumn("day", F.date_from_unix_date("amount"))
+
+    table.add(on_days(0, 1, 1, 2, 50, 99))
+    table.add(on_days(1, 100))
+    assert rows(table.read(), "amount") == [(day,) for day in (0, 1, 2, 50, 99, 100)]
+    nearby = table.around(on_days(0, 100), margin_days=1)
+    assert rows(nearby, "amount") == [(0,), (1,), (99,), (100,)]
+    first_span = "And(GreaterThanOrEqual(day,1969-12-31),LessThanOrEqual(day,1970-01-02))"
+    assert f"PushedFilters: [Or({first_span}" in plan_of(nearby)
 
 
 def test_a_replayed_batch_is_stored_once(lake, pairs):

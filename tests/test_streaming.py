@@ -75,3 +75,18 @@ def test_a_batch_writes_only_the_alerts_that_it_touches(make_tables, lake):
     job = RevisionAlerts(lake, LOAD_PERIOD)
     job.replay(split_by_time(tables.records, "received_at", [date(2026, 1, 1)]))
     assert rows(job.alerts.read(), "batch", "chave", "current_value") == [(0, "a", 1.0), (1, "b", 2.5)]
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_the_month_end_state_holds_only_rates(make_tables, lake, database, configure, tmp_path, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.serieslake.stream.state_partitions": "3"})
+    records = [delivery(number, key, "01/01/2020", "1") for number, key in enumerate(["rate", "price", "stranger"])]
+    tables = make_tables(series_registry=[series("rate"), series("price", "repasse")], bronze_records=records)
+    tables.records.write.parquet(inbox := str(tmp_path / "inbox"))
+    job = MonthEndServing(lake, tables.registry, database)
+    query = job.start(job.read_inbox(inbox), availableNow=True)
+    query.awaitTermination()
+
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.numShufflePartitions) == (1, 3)
+    assert rows(job.result(), "chave") == [("rate",)]
