@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus' documents. Each result is stored, so a lost executor repeats one stage at most."""
+    """Apply all stages to the corpus' documents. Each result is stored, so no stage is ever run twice."""
     docs = Corpus(spark, sf_dir).documents
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

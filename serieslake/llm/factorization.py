@@ -1,4 +1,4 @@
-"""A factorization machine (Rendle, 2010) for two classes: a linear model with a learned weight for each pair of features.
+"""A factorization machine (Rendle, 2010) for two classes: a linear model with a weight for each pair of features.
 
 The weight of a pair is the product of the two features' factor vectors, so all pairs together cost linear time.
 """

@@ -1,7 +1,7 @@
 """Link the 64-bit fingerprints that differ in at most a few bits, without comparing all pairs and without losing one.
 
-If the bits are dealt into radius + 2 parts, two close fingerprints agree on at least two whole parts. So for each choice
-of two parts, fingerprints are bucketed by those bits and compared only within their bucket. A crowded bucket is
+If the bits are dealt into radius + 2 parts, two close fingerprints agree on at least two whole parts. So for each
+choice of two parts, fingerprints are bucketed by those bits and compared only within their bucket. A crowded bucket is
 divided again in the same way, by the bits that are still free in it.
 
 The comparison is bit-sliced: 64 fingerprints form a block, stored as 64 words that each hold one bit of all of them.

@@ -69,8 +69,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             (F.col("first_offset") + place % F.col("per_bin") * F.col("length")).alias("offset"),
         )
     )
-    packed = with_match(stored, F.col(row_id), placed, lambda at: {name: at[name] for name in ("sequence_id", "offset")})
-    return packed.drop(row_id)
+    added = ("sequence_id", "offset")
+    return with_match(stored, F.col(row_id), placed, lambda at: {name: at[name] for name in added}).drop(row_id)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def count_tokens(
     misses = materialize(owners.join(_stored(spark, cache), "digest", "left_anti"))
 
     if not misses.isEmpty():
-        # Joining on the id too keeps the copies of a text apart, and a few misses are broadcast without moving any text.
+        # Joining on the id too keeps the copies of a text apart, and a few misses are broadcast so that no text moves.
         owner = F.struct("doc_id", "digest").alias("owner")
         missed = texts.select(owner, "text").join(misses.select(owner), "owner", "left_semi")
         counted = missed.select("owner.digest", _n_tokens(spark, tokenizer).alias("n_tokens"))

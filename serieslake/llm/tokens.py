@@ -1,7 +1,6 @@
 """Tokenizers for DataFrames. Ids travel packed: one binary value of little-endian unsigned integers per sequence."""
 
 import os
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from hashlib import sha256
 from pathlib import Path

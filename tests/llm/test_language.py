@@ -18,7 +18,7 @@ from tests.llm.corpora import (
 
 EXAMPLES = "doc_id long, text string, lang string"
 # Eleven made-up languages, which is more than one byte of a mask holds.
-INVENTED = {f"{first}{second}": (f"{first}a", f"{second}o", "e") for first, second in zip("bcdfghjkжλ漢", "mnpqrstvдφ字")}
+INVENTED = {code: (f"{code[0]}a", f"{code[1]}o", "e") for code in "bm cn dp fq gr hs jt kv жд λφ 漢字".split()}
 
 
 def examples_of(languages, seeds, words):
@@ -32,7 +32,8 @@ def test_held_out_documents_are_identified(spark, medium_dir):
 
 
 def test_many_languages_are_learned_from_a_sample(spark):
-    model = train_language_model(table(spark, examples_of(INVENTED, range(60), 40), EXAMPLES), documents_per_language=20)
+    examples = table(spark, examples_of(INVENTED, range(60), 40), EXAMPLES)
+    model = train_language_model(examples, documents_per_language=20)
     unseen = table(spark, examples_of(INVENTED, range(100, 110), 6), EXAMPLES).withColumn("text", F.upper("text"))
     assert identify_languages(unseen, model).where("lang_pred != lang OR score < 0.4").isEmpty()
 

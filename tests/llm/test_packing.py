@@ -33,7 +33,8 @@ def packed_piece_by_piece(lengths, capacity):
                 chosen.append(length)
                 left.remove(length)
         room = capacity - sum(chosen[:-1])
-        best = max((pair for pair in combinations(left, 2) if sum(pair) <= room), key=lambda p: (sum(p), p[1]), default=())
+        fitting = (pair for pair in combinations(left, 2) if sum(pair) <= room)
+        best = max(fitting, key=lambda pair: (sum(pair), min(pair)), default=())
         if sum(best) > chosen[-1]:
             left = sorted((Counter([*left, chosen.pop()]) - Counter(best)).elements(), reverse=True)
             chosen += best
