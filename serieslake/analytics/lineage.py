@@ -9,6 +9,7 @@ from serieslake.functions.payloads import count_records
 from serieslake.functions.times import year_and_month
 from serieslake.operators.graphs import connected_components, follow_chains
 from serieslake.operators.latest import earliest
+from serieslake.operators.skew import lookup_join
 from serieslake.period import Period
 from serieslake.plans.records import monthly_values
 from serieslake.plans.requests import landed_years
@@ -23,7 +24,8 @@ def resolve_successions(links: DataFrame, registry: DataFrame) -> DataFrame:
     """Each retired key with where its renames end: 'continued' in a live key, 'closed' without one, or in a 'loop'."""
     walks = follow_chains(links.select(F.col("chave").alias("node"), F.col("sucessora").alias("next")))
     outcome = F.when(F.col("end").isNull(), "loop").when(F.col("is_listed"), "closed").otherwise("continued")
-    return walks.join(registry.select(F.col("chave").alias("end"), F.lit(True).alias("known")), "end", "left").select(
+    known = registry.select(F.col("chave").alias("end"), F.lit(True).alias("known"))
+    return lookup_join(walks, known, "end", "left").select(
         F.col("node").alias("chave"),
         outcome.alias("outcome"),
         F.col("end").alias("final_chave"),

@@ -2,7 +2,7 @@
 
 Files that this library writes are spread by hash over subfolders, which tasks list side by side. Files that lie in the
 folder itself are somebody else's, and their names are taken literally. Spark's own file sources are of no use here:
-they hold the whole listing on the driver, and skip blank files, which are just what a crashed writer leaves.
+they hold the whole listing in one process, and skip blank files, which are just what a crashed writer leaves.
 """
 
 import re
