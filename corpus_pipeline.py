@@ -4,18 +4,22 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return documents again. A null text is treated as empty throughout, and columns other than a document's are ignored.
 """
 
+from argparse import ArgumentParser
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.llm.contamination import find_contamination
 from serieslake.llm.corpus import DOCUMENT_COLUMNS, Corpus
 from serieslake.llm.line_dedup import drop_repeated_lines
-from serieslake.llm.packing import cut_into_pieces, pack_pieces
+from serieslake.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from serieslake.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENIZER, SEQUENCE_TOKENS
 from serieslake.llm.simhash import drop_near_duplicates
 from serieslake.llm.tokens import Tokenizer, widened
 from serieslake.llm.toxicity import score_toxicity, train_toxicity_model
-from serieslake.scratch import materialize
+from serieslake.scratch import materialize, scratch_scope, staged
+from serieslake.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +72,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus' documents. Each result is stored, so no stage is ever run twice."""
-    docs = Corpus(spark, sf_dir).documents
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the corpus' documents. Each stage's result is stored until that of the next one is."""
+    *cleaning, (_, packing) = STAGES
+    docs, stored = Corpus(spark, sf_dir).documents, ExitStack()
+    with stored:
+        for _, stage in cleaning:
+            with stored.pop_all(), scratch_scope():
+                docs = stored.enter_context(staged(stage(spark, docs, sf_dir)))
+        return materialize(packing(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and write it as packed training sequences.")
+    parser.add_argument("corpus", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the new Parquet folder for the sequences")
+    options = parser.parse_args()
+    with build_session() as spark:
+        assemble_sequences(run(spark, options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -61,6 +61,7 @@ def read_token_records(spark: SparkSession, path: str, shuffle_seed: int | None
     """
     index = spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/index")
     shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
+    # This window sees one row per shard.
     shard_start = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
     within_shard = F.expr(f"(offset - record * {FRAME_BYTES}) div id_bytes")
     entries = index.join(shards.select("shard", shard_start.alias("shard_start")), "shard").withColumn(

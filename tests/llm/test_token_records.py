@@ -5,11 +5,12 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from serieslake.llm.checksums import crc32c
 from serieslake.llm.queries import RECORD_TOKENIZER, token_record_audit
-from serieslake.llm.token_records import read_token_records, write_token_records
+from serieslake.llm.token_records import frame, read_token_records, write_token_records
 from serieslake.llm.tokens import Tokenizer
 from tests.llm.corpora import ODD_DOCUMENTS, bag, library_ids, prose, read_rows, with_clashing_columns
 
@@ -59,6 +60,22 @@ def test_the_files_hold_all_records_in_order(dataset):
     assert stored == [[*ids, 1] for ids in library_ids(RECORD_TOKENIZER, [text for _, text in ROWS])]
 
 
+def test_a_task_that_dies_midway_leaves_no_partial_shard(make_documents, configure, monkeypatch, tmp_path):
+    framed_batches = []
+
+    def fail_on_the_second_batch(payloads):
+        if framed_batches and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        framed_batches.append(len(payloads))
+        return frame(payloads)
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    monkeypatch.setattr("serieslake.llm.token_records.frame", fail_on_the_second_batch)
+    write_token_records(make_documents(ROWS), str(tmp_path), Tokenizer.load(RECORD_TOKENIZER), end_id=1)
+    assert list(tmp_path.glob("shards/_draft-*"))
+    assert sum(1 for shard in tmp_path.glob("shards/*.tfrecord") for _ in payloads_of(shard.read_bytes())) == len(ROWS)
+
+
 def test_a_seed_fixes_the_order_of_a_shuffled_read(spark, dataset):
     in_order, one, same, other = (read_token_records(spark, str(dataset), seed).collect() for seed in (None, 1, 1, 2))
     assert [row.doc_id for row in in_order] == list(range(60))
