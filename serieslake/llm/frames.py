@@ -26,10 +26,14 @@ def with_result(rows: DataFrame, result: Column, outputs: Outputs) -> DataFrame:
 
 
 def with_match(rows: DataFrame, key: Column, results: DataFrame, outputs: Outputs) -> DataFrame:
-    """Add the columns that `outputs` derives from the one row of `results` with the same `key`, or from null."""
-    name = unused_name()
-    matched = rows.join(results.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
-    return matched.withColumns(outputs(F.col(name))).drop(name)
+    """Add the columns that `outputs` derives from the one row of `results` with the same `key`, or from null.
+
+    The key is computed before the join, so a text that only the key needs is not shuffled.
+    """
+    own_key, match = unused_name(), unused_name()
+    packed = results.select(F.struct("*").alias(match))
+    matched = rows.withColumn(own_key, key).join(packed, F.col(own_key) == F.col(match)["key"], "left")
+    return matched.withColumns(outputs(F.col(match))).drop(own_key, match)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

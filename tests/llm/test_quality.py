@@ -1,8 +1,11 @@
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from serieslake.llm.quality import STATISTICS, LineLimits, apply_quality_rules, measure_texts, remove_boilerplate
+from serieslake.llm.queries import quality_verdicts
+from tests.builders import plan_of
 from tests.llm.corpora import CLASHING_NAMES, ODD_DOCUMENTS, bag, prose, table, untouched_columns, with_clashing_columns
 
 PAGES = "doc_id long, site string, text string"
@@ -56,6 +59,12 @@ def test_a_document_that_is_mostly_boilerplate_is_rejected(spark):
     }
 
 
+def test_texts_are_not_shuffled_for_the_verdicts_alone(spark, small_dir, as_on_large_data):
+    plan = plan_of(quality_verdicts(spark, small_dir))
+    above_the_statistics = plan[: plan.index("ArrowEvalPython")].splitlines()
+    assert not [line for line in above_the_statistics if re.search(r"(Exchange|Sort).*\btext#", line)]
+
+
 def test_odd_rows_and_no_rows(make_documents):
     documents = with_clashing_columns(make_documents(ODD_DOCUMENTS)).withColumn("host", F.lit(None).cast("string"))
     judged = apply_quality_rules(documents, "host")
