@@ -48,7 +48,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: i
     leaders = grouped.where(F.struct("id", "fingerprint") == F.col("root"))
     key = unused_name()
     chosen = materialize(leaders.groupBy("fingerprint").agg(F.min("key").alias(key)))
-    return documents.withColumn(key, document_key()).dropDuplicates([key]).join(chosen, key, "left_semi").drop(key)
+    # With exactly the stored type, the join needs no cast and reuses the shuffle that removes repeated rows.
+    keyed = documents.withColumn(key, document_key().cast(chosen.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(chosen, key, "left_semi").drop(key)
 
 
 def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
