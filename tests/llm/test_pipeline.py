@@ -58,3 +58,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, make_corpus):
 
 def test_an_empty_corpus_gives_no_sequences(spark, make_corpus):
     assert bag(corpus_pipeline.run(spark, make_corpus([]))) == Counter()
+
+
+def test_the_whole_pipeline_keeps_most_of_a_realistic_corpus(spark, medium_dir):
+    first_pieces = bag(corpus_pipeline.run(spark, medium_dir).where("piece = 0"), "doc_id")
+    assert set(first_pieces.values()) == {1}
+    assert 0.7 < len(first_pieces) / spark.read.parquet(f"{medium_dir}/documents.parquet").count() < 0.9
