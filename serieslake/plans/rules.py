@@ -47,6 +47,18 @@ def filed_month_ends(records: DataFrame) -> DataFrame:
     return month_end(per_file, DOCUMENT_ORDER)
 
 
+def without_superseded(entries: DataFrame) -> DataFrame:
+    """`series_entries` less the valid records that a later one of their file and month keeps out of silver.
+
+    That leaves about a twentieth of a daily series. Faults, empty files and the records that pass through all stay.
+    """
+    record = ("data", "pos", "valor")
+    competes = F.col("reason").isNull() & ~F.col("regra").eqNullSafe(PASS_THROUGH)
+    contest = F.when(competes, month_index(F.col("data"))).otherwise(F.col("pos")).alias("contest")
+    winner = (F.max_by(name, F.zeroifnull(rank_in_file())).alias(name) for name in record)
+    return entries.groupBy(*entries.drop(*record).columns, contest).agg(*winner).select(*entries.columns)
+
+
 def apply_rules(records: DataFrame) -> DataFrame:
     """Silver rows for the valid records of any number of series' documents, each by the rule in its `regra` column."""
     rule = F.col("regra")

@@ -11,8 +11,9 @@ from serieslake.definitions import sql_for
 from serieslake.lake import Lake
 from serieslake.operators.frames import split_by_time
 from serieslake.plans import corrections, incremental, queries, silver
+from serieslake.plans.documents import series_entries
 from serieslake.plans.export import export_silver
-from serieslake.plans.rules import month_end_rates, to_long_form
+from serieslake.plans.rules import month_end_rates, to_long_form, without_superseded
 from serieslake.sources.tables import Tables
 from tests.builders import delivery, payload, put_files, rows, series
 from tests.comparison import assert_same_table, run_sql
@@ -42,6 +43,28 @@ def test_the_month_ends_on_its_latest_date_and_then_on_the_last_record_written(m
     assert stored(lake) == [("a", JANUARY, 28.0), ("b", JANUARY, 2.0), ("c", JANUARY, None), ("d", JANUARY, 2.0)]
 
 
+def test_a_daily_file_shrinks_to_its_month_ends_and_faults(make_tables):
+    days = [(f"{day:02d}/01/2020", "1") for day in range(1, 21)]
+    year = payload(*days, ("31/01/2020", "n/d"), ("x", "2"), ("x", "2"), ("03/02/2020", None))
+    files = {"a_2020.json": year, "a_2021.json": "[]", "a_2022.json": "[{"}
+    tables = make_tables(
+        series_registry=[series("a"), series("b", "repasse", prefix="a_")],
+        bronze_files=[(name, datetime(2023, 1, 1), content) for name, content in files.items()],
+    )
+    entries = series_entries(tables.registry, tables.files)
+    kept = without_superseded(entries)
+    assert rows(kept.where("chave = 'b'")) == rows(entries.where("chave = 'b'"))
+    assert rows(kept.where("chave = 'a'"), "file_name", "pos", "reason") == [
+        ("a_2020.json", 19, None),
+        ("a_2020.json", 20, "bad_value"),
+        ("a_2020.json", 21, "bad_date"),
+        ("a_2020.json", 22, "bad_date"),
+        ("a_2020.json", 23, None),
+        ("a_2021.json", None, None),
+        ("a_2022.json", None, "corrupt_file"),
+    ]
+
+
 def test_faults_are_quarantined_until_they_are_corrected(make_tables, lake):
     registry = make_tables(series_registry=[series("a", "repasse")]).registry
     good = ("01/01/2020", "1")
