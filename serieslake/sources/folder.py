@@ -5,10 +5,12 @@ folder itself are somebody else's, and their names are taken literally. Spark's
 they hold the whole listing in one process, and skip blank files, which are just what a crashed writer leaves.
 """
 
+import os
 import re
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
+from itertools import islice
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -78,16 +80,25 @@ def _list(uri: str, prefix: str, suffix: str, batches: Iterator[pa.RecordBatch])
     pattern = re.compile(f"{re.escape(prefix)}.*{re.escape(suffix)}", re.DOTALL)
     for number in (number for batch in batches for number in batch["id"].to_pylist()):
         is_own = number < SUBFOLDERS
-        selector = fs.FileSelector(f"{root}/{_subfolder(number)}" if is_own else root, allow_not_found=True)
-        files = (entry for entry in filesystem.get_file_info(selector) if entry.is_file)
+        folder = f"{root}/{_subfolder(number)}" if is_own else root
+        files = (entry for entry in _entries(filesystem, folder) if entry.is_file)
         named = ((_plain_name(filesystem, root, file.base_name) if is_own else file.base_name, file) for file in files)
-        wanted = {name: file for name, file in named if pattern.fullmatch(name)}
-        if wanted:
+        matching = ((name, file) for name, file in named if pattern.fullmatch(name))
+        while wanted := dict(islice(matching, FILES_PER_BATCH)):
             times = pa.array([file.mtime_ns // 1000 for file in wanted.values()], pa.timestamp("us"))
             locations = [file.path for file in wanted.values()]
             yield pa.record_batch({"file_name": list(wanted), "modified_at": times, "location": locations})
 
 
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry, so it may be of any size. Arrow lists any other only as a whole."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    elif filesystem.get_file_info(folder).type != fs.FileType.NotFound:
+        with os.scandir(folder) as entries:
+            yield from (filesystem.get_file_info(entry.path) for entry in entries)
+
+
 def _plain_name(filesystem: fs.FileSystem, root: str, stored: str) -> str:
     """The inverse of `stored_place`."""
     if stored.startswith(LONG_MARK):
