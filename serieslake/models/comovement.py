@@ -18,7 +18,7 @@ from serieslake.scratch import materialize
 
 # Below this span a vector counts as flat and has no direction.
 MIN_SPAN = 1e-9
-PROFILES_PER_TASK = 250_000
+PROFILES_PER_TASK = 10_000
 CLUSTERING_SEEDS = (1, 2, 3)
 
 
