@@ -9,6 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# A swap may spend short pieces that later gaps need. These are the shares of a bin below which a plan spares them.
+SPARED_SHARES = (0, 1 / 6, 1 / 4)
+
 
 class Pattern(NamedTuple):
     """So many `bins` each hold these `pieces`: their number by length, longest first."""
@@ -17,19 +20,28 @@ class Pattern(NamedTuple):
     bins: int
 
 
-def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
-    """Pack all pieces of `histogram`, which gives their number by length from 1 to `capacity`."""
+def tightest_plan(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Of the `best_two_fit` plans for all `SPARED_SHARES`, the first that takes the fewest bins."""
+    plans = (list(best_two_fit(histogram, capacity, int(share * capacity))) for share in SPARED_SHARES)
+    return min(plans, key=lambda plan: sum(pattern.bins for pattern in plan))
+
+
+def best_two_fit(histogram: Mapping[int, int], capacity: int, min_swapped: int = 0) -> Iterator[Pattern]:
+    """Pack all pieces of `histogram`, which gives their number by length from 1 to `capacity`.
+
+    Pieces shorter than `min_swapped` only fill gaps, and are never swapped in.
+    """
     stock = np.zeros(capacity + 1, np.int64)
     stock[list(histogram)] = list(histogram.values())
     while stock.any():
-        used = stock - _after_one_bin(stock, capacity)
+        used = stock - _after_one_bin(stock, capacity, min_swapped)
         lengths = np.flatnonzero(used)[::-1]
         bins = int((stock[lengths] // used[lengths]).min())
         stock -= bins * used
         yield Pattern(dict(zip(lengths.tolist(), used[lengths].tolist(), strict=True)), bins)
 
 
-def _after_one_bin(stock: np.ndarray, capacity: int) -> np.ndarray:
+def _after_one_bin(stock: np.ndarray, capacity: int, min_swapped: int) -> np.ndarray:
     """Fill a bin with the longest pieces that fit, then swap its smallest for two if they leave less of a gap."""
     left, gap, smallest = stock.copy(), capacity, 0
     while len(fitting := np.flatnonzero(left[: gap + 1])):
@@ -38,16 +50,16 @@ def _after_one_bin(stock: np.ndarray, capacity: int) -> np.ndarray:
         left[smallest] -= taken
         gap -= taken * smallest
 
-    pair = _best_pair(left, smallest + gap) if gap else ()
+    pair = _best_pair(left, smallest + gap, min_swapped) if gap else ()
     if sum(pair) > smallest:
         left[smallest] += 1
         np.subtract.at(left, list(pair), 1)
     return left
 
 
-def _best_pair(stock: np.ndarray, room: int) -> tuple[int, ...]:
+def _best_pair(stock: np.ndarray, room: int, min_length: int) -> tuple[int, ...]:
     """The lengths of the two pieces that fill `room` best, if any two fit. The most even pair spares small pieces."""
-    lengths = np.flatnonzero(stock[:room])
+    lengths = min_length + np.flatnonzero(stock[min_length:room])
     shorter = np.arange(len(lengths))
     longer = np.searchsorted(lengths, room - lengths, "right") - 1
     possible = (longer > shorter) | (longer == shorter) & (stock[lengths] > 1)

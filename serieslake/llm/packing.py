@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm.bins import best_two_fit
+from serieslake.llm.bins import tightest_plan
 from serieslake.llm.frames import unused_name, with_match
 from serieslake.llm.tokens import Tokenizer
 from serieslake.llm.workers import BATCH_BYTES, per_batch
@@ -91,7 +91,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _slots(spark: SparkSession, histogram: dict[int, int], capacity: int) -> DataFrame:
     """For each pattern and length in it, which ranks of that length it takes: a few rows per possible length."""
     slots, ranked, first_bin = [], dict.fromkeys(histogram, 0), 0
-    for pattern in best_two_fit(histogram, capacity):
+    for pattern in tightest_plan(histogram, capacity):
         offset = 0
         for length, per_bin in pattern.pieces.items():
             last_rank = ranked[length] + per_bin * pattern.bins

@@ -1,12 +1,13 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
 
-from serieslake.llm.bins import best_two_fit
+from serieslake.llm.bins import best_two_fit, tightest_plan
 from serieslake.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from serieslake.llm.queries import SEQUENCE_TOKENIZER, sequence_layout
 from serieslake.llm.tokens import Tokenizer
@@ -24,7 +25,7 @@ from tests.llm.corpora import (
 PIECES = "doc_id long, piece int, length long"
 
 
-def packed_piece_by_piece(lengths, capacity):
+def packed_piece_by_piece(lengths, capacity, min_swapped):
     left = sorted(lengths, reverse=True)
     while left:
         chosen = []
@@ -33,7 +34,7 @@ def packed_piece_by_piece(lengths, capacity):
                 chosen.append(length)
                 left.remove(length)
         room = capacity - sum(chosen[:-1])
-        fitting = (pair for pair in combinations(left, 2) if sum(pair) <= room)
+        fitting = (pair for pair in combinations(left, 2) if sum(pair) <= room and min(pair) >= min_swapped)
         best = max(fitting, key=lambda pair: (sum(pair), min(pair)), default=())
         if sum(best) > chosen[-1]:
             left = sorted((Counter([*left, chosen.pop()]) - Counter(best)).elements(), reverse=True)
@@ -41,8 +42,8 @@ def packed_piece_by_piece(lengths, capacity):
         yield tuple(sorted(chosen, reverse=True))
 
 
-def planned_bins(lengths, capacity):
-    patterns = best_two_fit(Counter(lengths), capacity)
+def planned_bins(lengths, capacity, plan=tightest_plan):
+    patterns = plan(Counter(lengths), capacity)
     return [tuple(Counter(pattern.pieces).elements()) for pattern in patterns for _ in range(pattern.bins)]
 
 
@@ -70,11 +71,19 @@ def test_the_swap_saves_a_bin_that_greedy_filling_needs():
     assert planned_bins([5, 4, 4, 3, 2, 2], 10) == [(5, 3, 2), (4, 4, 2)]
 
 
+@pytest.mark.parametrize("min_swapped", [0, 10])
 @pytest.mark.parametrize("seed", range(20))
-def test_the_histogram_gives_the_bins_of_packing_piece_by_piece(seed):
+def test_the_histogram_gives_the_bins_of_packing_piece_by_piece(seed, min_swapped):
     draw = random.Random(seed)
     lengths = [draw.randint(draw.choice([1, 6, 9]), 30) for _ in range(150)]
-    assert Counter(planned_bins(lengths, 40)) == Counter(packed_piece_by_piece(lengths, 40))
+    planned = planned_bins(lengths, 40, partial(best_two_fit, min_swapped=min_swapped))
+    assert Counter(planned) == Counter(packed_piece_by_piece(lengths, 40, min_swapped))
+
+
+def test_sparing_short_pieces_saves_bins_on_a_small_corpus(medium_dir):
+    pieces = expected_pieces(read_rows(medium_dir, "documents", "doc_id", "text"), 1024)
+    lengths = [len(ids) for *_, ids in pieces]
+    assert len(planned_bins(lengths, 1024)) < len(planned_bins(lengths, 1024, best_two_fit))
 
 
 def test_the_plan_does_not_grow_with_the_corpus():
