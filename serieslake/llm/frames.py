@@ -19,6 +19,11 @@ def unused_name() -> str:
     return f"column_{uuid4().hex}"
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def with_result(rows: DataFrame, result: Column, outputs: Outputs) -> DataFrame:
     """Compute the struct `result` for each row, and add the columns that `outputs` derives from it."""
     name = unused_name()
@@ -47,5 +52,4 @@ def without_lines(text: Column, line_numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    # The outer `transform` only binds the lines, so that the text is split once and not for every line.
-    return F.when(line_numbers.isNull(), text).otherwise(F.transform(F.array(F.split(text, "\n")), rejoin)[0])
+    return F.when(line_numbers.isNull(), text).otherwise(with_value(F.split(text, "\n"), rejoin))

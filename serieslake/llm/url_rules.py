@@ -5,12 +5,13 @@ A URL's own tokens then fetch its few candidate rules, and only these run their
 """
 
 from collections.abc import Sequence
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm.frames import with_match
+from serieslake.llm.frames import with_match, with_result, with_value
 from serieslake.operators.skew import lookup_join
 from serieslake.scratch import materialize
 
@@ -23,6 +24,8 @@ TOKEN = r"[A-Za-z0-9]+"
 WHOLE_TOKEN = r"(?<![A-Za-z0-9*])[A-Za-z0-9]+(?![A-Za-z0-9*])"
 # Every URL and rule has this token, so that rules without a whole token of their own are still found.
 ANY_TOKEN = ""
+# About two hundred rules. Spark searches a map entry by entry, so a longer index is better joined.
+MAX_INLINE_BYTES = 2**15
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -31,7 +34,9 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_inline_bytes: int = MAX_INLINE_BYTES
+) -> DataFrame:
     """Add `host`, `path`, the deciding `rule` and its `verdict` to `pages`, which have a `page_id` and a `url`.
 
     A rule has a `verdict`, a `host` and a `path`. It fits that host and all its subdomains, if the URL's path starts
@@ -40,39 +45,46 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A URL that is null or lacks `://` has an empty host and path. Repeated rows are all judged, and repeated rules do no
     harm. A rule's null path is empty, and a rule with a null host or verdict is ignored.
+
+    An index of up to `max_inline_bytes` travels inside the plan, so that pages are judged where they are read. A larger
+    one is joined to the URLs' tokens, with the same result.
     """
-    key = F.struct("page_id", "url")
     host, path = _ascii_lower(_url_part(1)), _url_part(2)
-    addresses = pages.select(key.alias("key"), F.concat(host, path).alias("address"))
-    tokens = addresses.withColumn("token", _each_token(F.col("address"), TOKEN))
-
-    candidates = lookup_join(tokens, materialize(_index(rules, tokens)), "token").select("*", F.inline("rules"))
-    precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
-    decided = candidates.where(F.rlike("address", "regex")).groupBy("key").agg(F.max(precedence).alias("best"))
-    return with_match(
-        pages,
-        key,
-        decided,
-        lambda match: {
-            "host": host,
-            "path": path,
-            "rule": match["best"]["rule"],
-            "verdict": F.coalesce(match["best"]["verdict"], F.lit(default)),
-        },
-    )
+    key, address = F.struct("page_id", "url"), F.concat(host, path)
+    addresses = pages.select(key.alias("key"), address.alias("address"))
+    tokens = addresses.withColumn("token", F.explode(_tokens(F.col("address"), TOKEN)))
+    index = materialize(_index(rules, tokens))
+
+    def outputs(best: Column) -> dict[str, Column]:
+        verdict = F.coalesce(best["verdict"], F.lit(default))
+        return {"host": host, "path": path, "rule": best["rule"], "verdict": verdict}
+
+    if index.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json("rules"))))).first()[0] <= max_inline_bytes:
+        return with_result(pages, with_value(address, partial(_best_in_map, _as_map(index))), outputs)
+    return with_match(pages, key, _best_by_join(index, tokens), lambda match: outputs(match["best"]))
 
 
 def _index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """Each `token` with the `rules` whose rarest token it is. Rules that need a token which no URL has are left out."""
+    """Each `token` with the `rules` whose rarest token it is. Of two rules, the greater takes precedence.
+
+    Only tokens of rules are counted, and a rule that needs one which no URL has is left out.
+    """
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     regex = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _as_regex(host, "[^/]*"), F.lit(r"(?=/|\z)"), _as_regex(path, ".*"))
-    options = rules.dropna(subset=["verdict", "host"]).select(
-        F.struct(F.concat(host, path).alias("rule"), "verdict", regex.alias("regex")).alias("entry"),
-        _each_token(F.concat(host, F.lit("/"), path, F.lit("*")), WHOLE_TOKEN).alias("token"),
+    entry = F.struct(
+        F.length(F.concat(host, path)).alias("length"),
+        (F.col("verdict") == BLOCK).alias("blocks"),
+        F.concat(host, path).alias("rule"),
+        "verdict",
+        regex.alias("regex"),
     )
+    own_tokens = _tokens(F.concat(host, F.lit("/"), path, F.lit("*")), WHOLE_TOKEN)
+    complete = rules.dropna(subset=["verdict", "host"])
+    options = materialize(complete.select(entry.alias("entry"), F.explode(own_tokens).alias("token")))
+    sightings = lookup_join(url_tokens.select("token"), options.select("token").distinct(), "token", "left_semi")
     rarity = F.struct(F.zeroifnull("count").alias("urls"), -F.length("token"), "token")
     return (
-        options.join(url_tokens.groupBy("token").count(), "token", "left")
+        options.join(sightings.groupBy("token").count(), "token", "left")
         .groupBy("entry")
         .agg(F.min(rarity).alias("rarest"))
         .where(F.col("rarest.urls") > 0)
@@ -81,6 +93,24 @@ def _index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     )
 
 
+def _as_map(index: DataFrame) -> Column:
+    """A short index as a constant map from token to rules."""
+    whole = index.agg(F.map_from_entries(F.collect_list(F.struct("token", "rules"))).alias("index"))
+    return F.from_json(F.lit(whole.select(F.to_json("index")).first()[0]), whole.schema["index"].dataType)
+
+
+def _best_in_map(index: Column, address: Column) -> Column:
+    candidates = F.flatten(F.array_compact(F.transform(_tokens(address, TOKEN), lambda token: index[token])))
+    return F.array_max(F.filter(candidates, lambda rule: F.rlike(address, rule["regex"])))
+
+
+def _best_by_join(index: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The `best` rule for each `key` that any rule fits."""
+    candidates = lookup_join(tokens, index, "token").select("key", "address", F.explode("rules").alias("entry"))
+    fitting = candidates.where(F.rlike("address", "entry.regex"))
+    return fitting.groupBy("key").agg(F.max(F.col("entry").dropFields("regex")).alias("best"))
+
+
 def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, group)
 
@@ -89,8 +119,8 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _each_token(text: Column, pattern: str) -> Column:
-    return F.explode(F.array_union(F.regexp_extract_all(text, F.lit(pattern), 0), F.array(F.lit(ANY_TOKEN))))
+def _tokens(text: Column, pattern: str) -> Column:
+    return F.array_union(F.regexp_extract_all(text, F.lit(pattern), 0), F.array(F.lit(ANY_TOKEN)))
 
 
 def _as_regex(pattern: Column, wildcard: str) -> Column:

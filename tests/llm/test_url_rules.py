@@ -4,13 +4,18 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from serieslake.llm.queries import URL_RULES, url_verdicts
 from serieslake.llm.url_rules import ALLOW, BLOCK, _index, judge_urls, rule_table
+from tests.builders import plan_of
 from tests.llm.corpora import CLASHING_NAMES, ascii_lower, bag, table, untouched_columns, with_clashing_columns
 
 PAGES = "page_id long, url string"
 RULES = "verdict string, host string, path string"
 
+both_plans = pytest.mark.parametrize("max_inline_bytes", [2**15, 0], ids=["inline", "joined"])
+
 
 def judged_by_every_rule(url, rules):
     host, path = re.search(r"://([^/?#]*)([^?#]*)", url).groups()
@@ -27,7 +32,8 @@ def judged_by_every_rule(url, rules):
     return max(fitting)[2:] if fitting else (None, ALLOW)
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@both_plans
+def test_the_longest_fitting_rule_decides(spark, max_inline_bytes):
     expected = [
         ("https://WWW.Example.com/en/a?x=/es/", "www.example.com", "/en/a", "www.example.com/en/", ALLOW),
         ("https://m.example.com/en/#top", "m.example.com", "/en/", "example.com/en/", BLOCK),
@@ -44,12 +50,13 @@ def test_the_longest_fitting_rule_decides(spark):
         ("http://a.net/fr/" + "x/" * 50_000, "a.net", "/fr/" + "x/" * 50_000, "net/fr/", BLOCK),
     ]
     pages = table(spark, [(page_id, row[0]) for row in expected for page_id in (1, 1, None)], PAGES)
-    judged = judge_urls(with_clashing_columns(pages), rule_table(spark, URL_RULES))
+    judged = judge_urls(with_clashing_columns(pages), rule_table(spark, URL_RULES), ALLOW, max_inline_bytes)
     assert bag(judged, "url", "host", "path", "rule", "verdict") == Counter(3 * expected)
     assert untouched_columns(judged) == set(CLASHING_NAMES)
 
 
-def test_the_index_finds_what_trying_every_rule_finds(spark, as_on_large_data):
+@both_plans
+def test_the_index_finds_what_trying_every_rule_finds(spark, as_on_large_data, max_inline_bytes):
     draw = random.Random(1)
 
     def joined(separator, parts, most):
@@ -61,7 +68,7 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, as_on_large_data):
     rules += [(BLOCK, "ab.test", ""), (ALLOW, "ab.test", ""), (BLOCK, "*b", "*b")]
     urls = [f"http://{joined('.', parts, 3)}/{joined('/', parts, 3)}" for _ in range(600)]
 
-    judged = judge_urls(table(spark, list(enumerate(urls)), PAGES), table(spark, rules, RULES))
+    judged = judge_urls(table(spark, list(enumerate(urls)), PAGES), table(spark, rules, RULES), ALLOW, max_inline_bytes)
     assert bag(judged, "url", "rule", "verdict") == Counter((url, *judged_by_every_rule(url, rules)) for url in urls)
 
 
@@ -76,14 +83,24 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     }
 
 
-def test_incomplete_rules_and_empty_tables(spark):
+@both_plans
+def test_incomplete_rules_and_empty_tables(spark, max_inline_bytes):
+    def judged(pages, rules, default=ALLOW):
+        return bag(judge_urls(pages, rules, default, max_inline_bytes), "rule", "verdict")
+
     pages = table(spark, [(1, "http://a.test/x"), (2, "http://b.test/x")], PAGES)
     rules = table(spark, [(ALLOW, "A.test", None), (None, "b.test", "/"), (ALLOW, None, "/")], RULES)
-    assert bag(judge_urls(pages, rules, default=BLOCK), "rule", "verdict").keys() == {("a.test", ALLOW), (None, BLOCK)}
-    assert bag(judge_urls(pages, rules.limit(0)), "rule", "verdict") == {(None, ALLOW): 2}
-    assert judge_urls(pages.limit(0), rules).isEmpty()
+    assert judged(pages, rules, default=BLOCK).keys() == {("a.test", ALLOW), (None, BLOCK)}
+    assert judged(pages, rules.limit(0)) == {(None, ALLOW): 2}
+    assert not judged(pages.limit(0), rules)
+
+
+@both_plans
+def test_no_python_runs_in_tasks(spark, small_dir, stored_plans, max_inline_bytes):
+    pages = spark.read.parquet(f"{small_dir}/pages.parquet")
+    plan = plan_of(judge_urls(pages, rule_table(spark, URL_RULES), ALLOW, max_inline_bytes))
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD|NestedLoop|Cartesian", "".join([plan, *stored_plans]))
 
 
-def test_no_python_runs_in_tasks(spark, small_dir, capsys):
-    url_verdicts(spark, small_dir).explain()
-    assert not re.search("Python|Pandas|Arrow|ExistingRDD|NestedLoop|Cartesian", capsys.readouterr().out)
+def test_a_short_list_of_rules_moves_no_page(spark, small_dir, as_on_large_data):
+    assert "Exchange" not in plan_of(url_verdicts(spark, small_dir))
