@@ -1,6 +1,8 @@
 """Search texts for many phrases at once, by the method of Wu and Manber (1994) with words as the alphabet."""
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -9,6 +11,8 @@ from serieslake.llm.words import Words, mix
 MAX_BLOCK_WORDS = 3
 # The text is searched by one cursor for so many words. All cursors move together, as one array operation.
 WORDS_PER_CURSOR = 128
+# So many buckets stay spelled out, since thousands of source texts may share a phrase that is found again and again.
+OPEN_BUCKETS = 2**14
 
 
 class PhraseSearch:
@@ -29,6 +33,7 @@ class PhraseSearch:
         keys = self._bucket_keys(source, starts)
         order = np.argsort(keys)
         self._keys, self._starts = keys[order], starts[order]
+        self._open_bucket = lru_cache(OPEN_BUCKETS)(self._spell_out)
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, frozenset[int]]]:
         """Each position at which a phrase lies within one text of `words`, with the source's texts that have it."""
@@ -37,14 +42,16 @@ class PhraseSearch:
         keys = self._bucket_keys(words, stops)
         buckets = np.stack([stops, np.searchsorted(self._keys, keys), np.searchsorted(self._keys, keys, "right")], 1)
 
-        compared: dict[tuple[bytes, ...], frozenset[int]] = {}
         for position, first, end in buckets[buckets[:, 1] < buckets[:, 2]].tolist():
-            window = words.phrase(position, self.length)
-            if window not in compared:
-                equal = [at for at in self._starts[first:end] if self._source.phrase(at, self.length) == window]
-                compared[window] = frozenset(self._source.owners(np.array(equal)).tolist())
-            if compared[window]:
-                yield position, compared[window]
+            if texts := self._open_bucket(first, end).get(words.phrase(position, self.length)):
+                yield position, texts
+
+    def _spell_out(self, first: int, end: int) -> dict[tuple[bytes, ...], frozenset[int]]:
+        """The distinct phrases of a bucket, each with the source's texts that have it."""
+        starts, texts = self._starts[first:end], defaultdict(list)
+        for start, text in zip(starts.tolist(), self._source.owners(starts).tolist(), strict=True):
+            texts[self._source.phrase(start, self.length)].append(text)
+        return {phrase: frozenset(having) for phrase, having in texts.items()}
 
     def _stops(self, words: Words) -> np.ndarray:
         """The windows that the shift table cannot skip."""
@@ -61,14 +68,17 @@ class PhraseSearch:
         return np.concatenate(stops)
 
     def _slots(self, words: Words, positions: np.ndarray) -> np.ndarray:
-        return self._block_hashes(words, positions) & (len(self._shifts) - 1)
+        return _hashes(words, positions, self._block) & (len(self._shifts) - 1)
 
     def _bucket_keys(self, words: Words, starts: np.ndarray) -> np.ndarray:
-        """The hash of a window's last block picks its bucket, and that of its first block narrows the bucket down."""
-        return self._block_hashes(words, starts + self._last_block) << 32 | self._block_hashes(words, starts) >> 32
-
-    def _block_hashes(self, words: Words, positions: np.ndarray) -> np.ndarray:
-        hashes = words.hashes(positions)
-        for offset in range(1, self._block):
-            hashes = mix(hashes) + words.hashes(positions + offset)
-        return hashes
+        """The hash of a window's last block picks its bucket, and that of the words before narrows the bucket down."""
+        suffixes = _hashes(words, starts + self._last_block, self._block)
+        return suffixes << 32 | _hashes(words, starts, self._last_block) >> 32
+
+
+def _hashes(words: Words, positions: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` words from each position on, and of at least one."""
+    hashes = words.hashes(positions)
+    for offset in range(1, length):
+        hashes = mix(hashes) + words.hashes(positions + offset)
+    return hashes
