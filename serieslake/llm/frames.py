@@ -41,6 +41,17 @@ def with_match(rows: DataFrame, key: Column, results: DataFrame, outputs: Output
     return matched.withColumns(outputs(F.col(match))).drop(own_key, match)
 
 
+def one_row_for_each(rows: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
+    """For each `key` in the stored table `chosen`, one of the rows that have it.
+
+    Rows are shuffled once, after each task has dropped its repeats, and only the chosen ones if those are few.
+    """
+    name = unused_name()
+    # With exactly the stored type, the join needs no cast and reuses the shuffle that removes repeated rows.
+    keyed = rows.withColumn(name, key.cast(chosen.schema["key"].dataType))
+    return keyed.dropDuplicates([name]).join(chosen.select(F.col("key").alias(name)), name, "left_semi").drop(name)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from serieslake.llm.frames import document_key, unused_name
+from serieslake.llm.frames import document_key, one_row_for_each
 from serieslake.llm.hamming import BITS, spanning_links
 from serieslake.llm.workers import per_text
 from serieslake.operators.graphs import connected_components
@@ -46,11 +46,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: i
     """Exactly one row of each group of `group_near_duplicates`, with all its columns: one with the smallest id."""
     grouped = _grouped(documents, shingle_words, radius)
     leaders = grouped.where(F.struct("id", "fingerprint") == F.col("root"))
-    key = unused_name()
-    chosen = materialize(leaders.groupBy("fingerprint").agg(F.min("key").alias(key)))
-    # With exactly the stored type, the join needs no cast and reuses the shuffle that removes repeated rows.
-    keyed = documents.withColumn(key, document_key().cast(chosen.schema[key].dataType))
-    return keyed.dropDuplicates([key]).join(chosen, key, "left_semi").drop(key)
+    chosen = materialize(leaders.groupBy("fingerprint").agg(F.min("key").alias("key")))
+    return one_row_for_each(documents, document_key(), chosen)
 
 
 def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:

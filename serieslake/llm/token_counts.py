@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.filesystem import Folder
+from serieslake.llm.frames import one_row_for_each
 from serieslake.llm.tokens import Tokenizer
 from serieslake.llm.workers import BATCH_BYTES, per_batch
 from serieslake.operators.skew import lookup_join
@@ -34,16 +35,16 @@ def count_tokens(
     texts = documents.select("doc_id", content.alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
     digests = materialize(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")))
     owners = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    misses = materialize(owners.join(_stored(spark, cache), "digest", "left_anti"))
+    # With the id in the key, the copies of a text stay apart however many they are.
+    owner = F.struct("doc_id", "digest")
+    misses = materialize(owners.join(_stored(spark, cache), "digest", "left_anti").select(owner.alias("key")))
 
     if not misses.isEmpty():
-        # Joining on the id too keeps the copies of a text apart, and a few misses are broadcast so that no text moves.
-        owner = F.struct("doc_id", "digest").alias("owner")
-        missed = texts.select(owner, "text").join(misses.select(owner), "owner", "left_semi")
-        counted = missed.select("owner.digest", _n_tokens(spark, tokenizer).alias("n_tokens"))
-        counted.distinct().write.mode("append").parquet(cache.uri)
+        missed = one_row_for_each(texts, owner, misses)
+        missed.select("digest", _n_tokens(spark, tokenizer).alias("n_tokens")).write.mode("append").parquet(cache.uri)
 
-    counts = _stored(spark, cache).distinct().join(misses.select("digest", F.lit(True).alias("new")), "digest", "left")
+    added = misses.select("key.digest", F.lit(True).alias("new"))
+    counts = _stored(spark, cache).distinct().join(added, "digest", "left")
     return lookup_join(digests, counts, "digest").select(
         "doc_id", "n_bytes", "n_tokens", F.col("new").isNull().alias("was_cached")
     )

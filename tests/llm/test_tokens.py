@@ -13,6 +13,7 @@ import tokenizers
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
+from serieslake.llm import token_counts
 from serieslake.llm.encoders import WordCache, WordCutter, build_encoder
 from serieslake.llm.queries import cached_token_counts
 from serieslake.llm.token_counts import count_tokens
@@ -91,3 +92,11 @@ def test_only_distinct_misses_are_appended(spark, make_documents, tmp_path):
     assert cached([(8, f" {new} ")], BYTE_LEVEL, normalised=F.trim("text")) == {8}
     assert spark.read.parquet(str(tmp_path)).count() == 3
     assert cached([(1, old)], WORD_LEVEL) == set()
+
+
+def test_repeated_rows_are_encoded_once(spark, make_documents, as_on_large_data, tmp_path, monkeypatch):
+    # Every encoding gives another count, so a second one would show in the cache.
+    monkeypatch.setattr(token_counts, "_n_tokens", lambda *_: F.monotonically_increasing_id())
+    rows = 50 * [(1, "one"), (None, "other")]
+    assert count_tokens(make_documents(rows), Tokenizer.load(BYTE_LEVEL), str(tmp_path)).count() == 100
+    assert spark.read.parquet(str(tmp_path)).count() == 2
