@@ -22,6 +22,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path_class(self._path, name))
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 

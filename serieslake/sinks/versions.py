@@ -1,6 +1,7 @@
 """Which Parquet folders make up a table right now. Switching to new ones takes a single small file."""
 
 import json
+from bisect import bisect_left
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -30,12 +31,12 @@ class Versions:
 
     def current(self) -> Version:
         folder = self.folder("versions")
-        published = [name for name in folder.names() if name.endswith(".json")]
-        return Version(**json.loads(folder.read_text(published[-1]))) if published else Version(0, {})
+        newest = _newest_file(folder)
+        return Version(**json.loads(folder.read_text(newest))) if newest else Version(0, {})
 
     def publish(self, version: Version) -> None:
         """Make `version` the current one. Fails if another writer has published its number in the meantime."""
-        self.folder("versions").publish_text(f"{version.number:09d}.json", json.dumps(asdict(version)))
+        self.folder("versions").publish_text(_file_name(version.number), json.dumps(asdict(version)))
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither the current version nor a write in progress uses. Nothing here deletes them."""
@@ -45,3 +46,21 @@ class Versions:
 
     def folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
+
+
+def _file_name(number: int) -> str:
+    return f"{number:09d}.json"
+
+
+def _newest_file(folder: Folder) -> str | None:
+    """A stream publishes a version per batch, so the newest is found by bisection and not by listing them all.
+
+    Only a folder from which a retention policy has taken the oldest files is listed.
+    """
+    if not folder.has(_file_name(1)):
+        return max((name for name in folder.names() if name.endswith(".json")), default=None)
+    beyond = 2
+    while folder.has(_file_name(beyond)):
+        beyond *= 2
+    unpublished = bisect_left(range(beyond), True, beyond // 2, key=lambda number: not folder.has(_file_name(number)))
+    return _file_name(unpublished - 1)

@@ -19,6 +19,7 @@ from serieslake.sinks.files import write_files
 from serieslake.sinks.layered import KeyedTable
 from serieslake.sinks.lines import YearlyLines
 from serieslake.sinks.relational import RelationalTable
+from serieslake.sinks.versions import Version, Versions
 from tests.builders import failing_once, files_in, plan_of, rows
 
 PAIRS = "name string, amount int"
@@ -71,6 +72,22 @@ def test_published_text_is_never_overwritten(spark, tmp_path):
     assert folder.read_text("1.json") == "first"
 
 
+def test_the_current_version_is_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    versions = Versions(spark, str(tmp_path))
+    assert versions.current() == Version(0, {})
+    monkeypatch.delattr(Folder, "names")
+    for number in range(1, 20):
+        versions.publish(Version(number, {"layer": number}))
+        assert versions.current() == Version(number, {"layer": number})
+
+
+def test_the_oldest_versions_need_not_be_kept(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    for number in (5, 6, 7):
+        versions.publish(Version(number, {}))
+    assert versions.current().number == 7
+
+
 def test_replacing_one_key_rewrites_no_other(spark, keyed, pairs):
     assert rows(keyed.read()) == []
     keyed.overwrite(spark.range(20_000).selectExpr("string(id) AS name", "hash(id) AS amount"))
