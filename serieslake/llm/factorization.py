@@ -13,6 +13,9 @@ LEARNING_RATE = 0.1
 FACTOR_LEARNING_RATE = 0.02
 # An L1 penalty on the weights against the loss of all rows, and an L2 penalty on the factors against the mean loss.
 WEIGHT_PENALTY, FACTOR_PENALTY = 0.1, 0.01
+# Each step weakens every value at random by up to this share, so that milder cases than those seen are recognised too.
+# Hiding values altogether, as dropout does, would let a single feature pass for the pair that it is part of.
+MAX_WEAKENING = 0.5
 # Adam's decay rates for the mean and the mean square of the gradient, and its guard against dividing by zero.
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.99, 1e-4
 
@@ -48,7 +51,8 @@ def fit_machine(features: np.ndarray, labels: np.ndarray, rank: int, steps: int
     rates = (LEARNING_RATE, LEARNING_RATE, FACTOR_LEARNING_RATE)
     for step in range(1, steps + 1):
         drawn = random.integers(rows, size=ROWS_PER_STEP)
-        gradients = _gradients(machine, features[drawn], labels[drawn], WEIGHT_PENALTY / rows)
+        shown = features[drawn] * (1 - MAX_WEAKENING * random.random((ROWS_PER_STEP, width), np.float32))
+        gradients = _gradients(machine, shown, labels[drawn], WEIGHT_PENALTY / rows)
         for values, gradient, mean, square, rate in zip(machine, gradients, means, squares, rates, strict=True):
             mean += (1 - MEAN_DECAY) * (gradient - mean)
             square += (1 - SQUARE_DECAY) * (np.square(gradient) - square)

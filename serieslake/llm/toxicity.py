@@ -26,7 +26,7 @@ TERM_BITS, TEXT_BITS = 40, 24
 SIEVE_BITS = 18
 # Punctuation and spaces beyond ASCII: Latin-1, the general block, and that of the East Asian scripts.
 WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-# The log-likelihood ratio from which a term counts as telling; chance reaches it once in 2,000 terms.
+# The log-likelihood ratio from which a term counts as telling.
 MIN_EVIDENCE = 6
 # A term's toxic share is estimated as if it had also been seen in this many ordinary documents.
 PRIOR_DOCUMENTS = 10
@@ -118,18 +118,23 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch and term, how many of its texts have the term, and how many of those are toxic."""
+    """For each batch and term, how many texts have it, its `weight` in them, and the `toxic` texts' part of that.
+
+    A term weighs one in a text, and one more for each doubling of its count there. Whole numbers keep the sums exact.
+    """
+    sums = ["having", "weight", "toxic"]
 
     def sightings(examples: pa.RecordBatch) -> pa.Table:
         owners, terms, _ = _terms(examples["text"])
-        distinct = pa.array(owners << TERM_BITS | terms).unique().to_numpy()
-        return pa.table({"term": distinct % 2**TERM_BITS, "toxic": examples["toxic"].take(distinct >> TERM_BITS)})
+        distinct, counts = np.unique(owners << TERM_BITS | terms, return_counts=True)
+        weights = 1 + np.log2(counts).astype(np.int64)
+        is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)[distinct >> TERM_BITS]
+        return pa.table([distinct % 2**TERM_BITS, np.ones_like(weights), weights, weights * is_toxic], ["term", *sums])
 
     for batch in batches:
         seen = pa.concat_tables(sightings(batch[part]) for part in slices(pc.binary_length(batch["text"]), SLICE_BYTES))
-        counts = seen.group_by("term", use_threads=False).aggregate([("toxic", "count"), ("toxic", "sum")])
-        toxic = counts["toxic_sum"].cast(pa.int64())
-        yield from pa.table({"term": counts["term"], "having": counts["toxic_count"], "toxic": toxic}).to_batches()
+        totals = seen.group_by("term", use_threads=False).aggregate([(name, "sum") for name in sums])
+        yield from pa.table({"term": totals["term"], **{name: totals[f"{name}_sum"] for name in sums}}).to_batches()
 
 
 def _choose_terms(examples: DataFrame, telling_terms: int, common_terms: int) -> Vocabulary:
@@ -137,22 +142,22 @@ def _choose_terms(examples: DataFrame, telling_terms: int, common_terms: int) ->
     if base in (None, 0, 1):
         return Vocabulary(np.empty(0, np.int64), np.empty(0))
 
-    having, toxic = F.col("having"), F.col("toxic")
+    weight, toxic = F.col("weight"), F.col("toxic")
 
     def surprise(observed: Column, share: float) -> Column:
-        return F.zeroifnull(observed * F.log(observed / (having * share)))
+        return F.zeroifnull(observed * F.log(observed / (weight * share)))
 
-    share = (toxic + PRIOR_DOCUMENTS * base) / (having + PRIOR_DOCUMENTS)
+    share = (toxic + PRIOR_DOCUMENTS * base) / (weight + PRIOR_DOCUMENTS)
     log_odds_ratio = F.log(share / (1 - share) * (1 - base) / base)
     statistics = (
-        examples.mapInArrow(_count_terms, "term long, having long, toxic long")
+        examples.mapInArrow(_count_terms, "term long, having long, weight long, toxic long")
         .groupBy("term")
-        .agg(F.sum("having").alias("having"), F.sum("toxic").alias("toxic"))
-        .where(having > 1)
+        .agg(*(F.sum(name).alias(name) for name in ("having", "weight", "toxic")))
+        .where(F.col("having") > 1)
         .select(
             "term",
             "having",
-            F.when(share > base, surprise(toxic, base) + surprise(having - toxic, 1 - base)).alias("evidence"),
+            F.when(share > base, surprise(toxic, base) + surprise(weight - toxic, 1 - base)).alias("evidence"),
             # Terms that tell little by themselves start small, and have to earn their influence in training.
             (0.25 + F.abs(log_odds_ratio) / 3).alias("scale"),
         )
