@@ -7,13 +7,15 @@ share of its n-grams, after taking off the share that this language's filter wou
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from serieslake.llm.arrays import read_arrays, write_arrays
 from serieslake.llm.frames import document_key, with_result
 from serieslake.llm.words import MULTIPLIER
 from serieslake.llm.workers import per_text, per_worker, text_for_workers
@@ -36,6 +38,15 @@ class LanguageModel:
     languages: tuple[str, ...]
     filters: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        arrays = read_arrays(spark, path)
+        return cls(tuple(arrays["languages"].tolist()), arrays["filters"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        write_arrays(spark, path, languages=np.array(self.languages, str), filters=self.filters)
+
 
 def train_language_model(
     examples: DataFrame, documents_per_language: int = 5_000, max_ngrams: int = 200_000

@@ -5,14 +5,16 @@ beside the mention of a group and harmless beside that of a machine, which no su
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.llm.arrays import read_arrays, write_arrays
 from serieslake.llm.factorization import FactorizationMachine, fit_machine
 from serieslake.llm.frames import with_result
 from serieslake.llm.words import ASCII_FOLDING, LOW_BYTES, Words, mix
@@ -62,6 +64,15 @@ class ToxicityModel:
     vocabulary: Vocabulary
     machine: FactorizationMachine
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        arrays = read_arrays(spark, path)
+        return cls(Vocabulary(arrays.pop("terms"), arrays.pop("scales")), FactorizationMachine(**arrays))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        write_arrays(spark, path, **asdict(self.vocabulary), **self.machine._asdict())
+
     def scores(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.machine.probabilities(self.vocabulary.features(texts).astype(np.float64)).round(9))
 
