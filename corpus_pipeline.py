@@ -6,10 +6,13 @@ return documents again. A null text is treated as empty throughout, and columns
 
 from argparse import ArgumentParser
 from contextlib import ExitStack
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.filesystem import Folder
 from serieslake.llm.contamination import find_contamination
 from serieslake.llm.corpus import DOCUMENT_COLUMNS, Corpus
 from serieslake.llm.line_dedup import drop_repeated_lines
@@ -82,13 +85,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(packing(spark, docs, sf_dir))
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but each stage's result stays in `work_dir`, so a stopped run goes on after its last whole stage.
+
+    A stage writes a new folder, and then a receipt that ties it to the path of its input. The tables at `sf_dir` must
+    not change between such runs.
+    """
+    work, source, docs = Folder(spark, work_dir), Folder(spark, sf_dir).uri, Corpus(spark, sf_dir).documents
+    for name, stage in STAGES:
+        receipt = f"{name}-{sha256(source.encode()).hexdigest()}.done"
+        if not work.has(receipt):
+            attempt = f"{name}-{uuid4().hex}"
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(f"{work.uri}/{attempt}")
+            work.publish_text(receipt, attempt)
+        source = work.read_text(receipt)
+        docs = spark.read.parquet(f"{work.uri}/{source}")
+    return docs
+
+
 def main() -> None:
     parser = ArgumentParser(description="Clean a corpus and write it as packed training sequences.")
     parser.add_argument("corpus", help="the folder of the tables documents, labels and benchmark")
     parser.add_argument("output", help="the new Parquet folder for the sequences")
+    parser.add_argument("--work", help="a folder that keeps each stage's result, from which a stopped run resumes")
     options = parser.parse_args()
     with build_session() as spark:
-        assemble_sequences(run(spark, options.corpus)).write.parquet(options.output)
+        pieces = run_resumably(spark, options.corpus, options.work) if options.work else run(spark, options.corpus)
+        assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":
