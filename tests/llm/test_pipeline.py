@@ -56,6 +56,26 @@ def test_each_stage_removes_what_was_planted_for_it(spark, make_corpus):
     assert bag(pieces.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, small_dir, medium_dir, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        return name, lambda _, docs, __: started.append(name) or docs.where(condition)
+
+    def ids_after(corpus, *stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return bag(corpus_pipeline.run_resumably(spark, corpus, str(tmp_path)), "doc_id")
+
+    first, second = stage("first", "doc_id < 9"), stage("second", "doc_id > 6")
+    with pytest.raises(Exception, match="out of disk"):
+        ids_after(small_dir, first, stage("second", "assert_true(doc_id < 5, 'out of disk') IS NULL"))
+    assert ids_after(small_dir, first, second) == ids_after(small_dir, first, second) == {(7,): 1, (8,): 1}
+    assert started == ["first", "second", "second"]
+
+    ids_after(medium_dir, first, second)
+    assert started[3:] == ["first", "second"]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, make_corpus):
     assert bag(corpus_pipeline.run(spark, make_corpus([]))) == Counter()
 
