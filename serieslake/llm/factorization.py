@@ -3,7 +3,9 @@
 The weight of a pair is the product of the two features' factor vectors, so all pairs together cost linear time.
 """
 
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -11,13 +13,40 @@ ROWS_PER_STEP = 256
 LEARNING_RATE = 0.1
 # Factors meet each other in products, so they move more cautiously than weights.
 FACTOR_LEARNING_RATE = 0.02
-# An L1 penalty on the weights against the loss of all rows, and an L2 penalty on the factors against the mean loss.
+# An L1 penalty on the weights against the loss of all rows, and an L2 penalty on factors times values against the loss
+# of each row. Charged also to rows without the feature, it would outweigh whatever a pair of rare features can tell.
 WEIGHT_PENALTY, FACTOR_PENALTY = 0.1, 0.01
+# A penalty on the length of each factor vector against the loss of all rows, rounded off below `SHORT_LENGTH`. It keeps
+# the many features that are in no telling pair near zero, where they do not drown the few that are.
+LENGTH_PENALTY, SHORT_LENGTH = 0.5, 0.1
 # Each step weakens every value at random by up to this share, so that milder cases than those seen are recognised too.
 # Hiding values altogether, as dropout does, would let a single feature pass for the pair that it is part of.
 MAX_WEAKENING = 0.5
 # Adam's decay rates for the mean and the mean square of the gradient, and its guard against dividing by zero.
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.99, 1e-4
+# A step moves its features in runs that stay in the processor's cache.
+FEATURES_PER_MOVE = 2_048
+
+
+class SparseRows(NamedTuple):
+    """The `columns` and `values` of the cells that are not zero, row after row, and the rows' `sizes` in cells."""
+
+    sizes: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Self:
+        return cls(np.count_nonzero(matrix, axis=1), np.nonzero(matrix)[1], matrix[matrix != 0])
+
+    def spread(self, by_row: np.ndarray) -> np.ndarray:
+        """For each cell, its row's entry of `by_row`."""
+        return np.repeat(by_row, self.sizes)
+
+    def rows(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The columns and values of each row."""
+        for start, end in pairwise([0, *np.cumsum(self.sizes).tolist()]):
+            yield self.columns[start:end], self.values[start:end]
 
 
 class FactorizationMachine(NamedTuple):
@@ -27,47 +56,95 @@ class FactorizationMachine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: SparseRows | np.ndarray) -> np.ndarray:
         """For each row, the probability of class 1."""
-        pairs = np.square(features @ self.factors).sum(1) - np.square(features) @ np.square(self.factors).sum(1)
-        return (1 + np.tanh((self.bias + features @ self.weights + pairs / 2) / 2)) / 2
+        return _forward(self, SparseRows.of(features) if isinstance(features, np.ndarray) else features)[0]
 
 
-def fit_machine(features: np.ndarray, labels: np.ndarray, rank: int, steps: int = 600) -> FactorizationMachine:
+def fit_machine(
+    features_of: Callable[[np.ndarray], SparseRows], labels: np.ndarray, width: int, rank: int, steps: int = 600
+) -> FactorizationMachine:
     """Minimise the logistic loss by Adam, from a fixed seed. Rank 0 gives a linear model.
 
-    Unless both classes occur there is nothing to learn, and every row gets the smoothed share of class 1.
+    `features_of` gives the rows with the given numbers. A step moves only those of the `width` features that its rows
+    have. Unless both classes occur there is nothing to learn, and every row gets the smoothed share of class 1.
     """
     random = np.random.default_rng(0)
-    rows, width = features.shape
-    positives = int(labels.sum())
+    rows, positives = len(labels), int(labels.sum())
     bias = np.log([(positives + 0.5) / (rows - positives + 1)], dtype=np.float32)
     machine = FactorizationMachine(bias, np.zeros(width, np.float32), np.zeros((width, rank), np.float32))
     if positives in (0, rows):
         return machine
 
-    machine.factors[:] = random.normal(0, 0.01, (width, rank))
-    means, squares = ([np.zeros_like(values) for values in machine] for _ in range(2))
+    machine.factors[:] = 0.01 * random.standard_normal((width, rank), np.float32)
+    states = [(values, np.zeros_like(values), np.zeros_like(values)) for values in machine]
     rates = (LEARNING_RATE, LEARNING_RATE, FACTOR_LEARNING_RATE)
+    draws, last_seen = _draws(features_of, labels, width, random), np.zeros(width, np.float32)
     for step in range(1, steps + 1):
-        drawn = random.integers(rows, size=ROWS_PER_STEP)
-        shown = features[drawn] * (1 - MAX_WEAKENING * random.random((ROWS_PER_STEP, width), np.float32))
-        gradients = _gradients(machine, shown, labels[drawn], WEIGHT_PENALTY / rows)
-        for values, gradient, mean, square, rate in zip(machine, gradients, means, squares, rates, strict=True):
-            mean += (1 - MEAN_DECAY) * (gradient - mean)
-            square += (1 - SQUARE_DECAY) * (np.square(gradient) - square)
-            values -= rate * (1 - step / steps) * mean / (np.sqrt(square / (1 - SQUARE_DECAY**step)) + EPSILON)
+        present, shown, answers = next(draws)
+        part = FactorizationMachine(bias, machine.weights.take(present), machine.factors.take(present, 0))
+        # A feature also pays its penalties for the steps that it sat out.
+        gradients = _gradients(part, shown, answers, (step - last_seen.take(present)) / rows)
+        last_seen[present] = step
+        for state, places, gradient, rate in zip(states, ([0], present, present), gradients, rates, strict=True):
+            for start in range(0, len(places) if gradient.size else 0, FEATURES_PER_MOVE):
+                some = slice(start, start + FEATURES_PER_MOVE)
+                _move(state, places[some], gradient[some], rate * (1 - step / steps), step)
     return machine
 
 
+def _draws(
+    features_of: Callable[[np.ndarray], SparseRows], labels: np.ndarray, width: int, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, SparseRows, np.ndarray]]:
+    """For each step the features that its random rows have, the weakened rows over just those, and their labels."""
+    numbers = np.zeros(width, np.int32)
+    while True:
+        drawn = random.integers(len(labels), size=ROWS_PER_STEP)
+        (sizes, columns, values), is_present = features_of(drawn), np.zeros(width, bool)
+        is_present[columns] = True
+        present = np.flatnonzero(is_present)
+        numbers[present] = np.arange(len(present), dtype=np.int32)
+        weakened = values * (1 - MAX_WEAKENING * random.random(len(values), np.float32))
+        yield present, SparseRows(sizes, numbers.take(columns).astype(np.intp), weakened), labels[drawn]
+
+
+def _move(state: tuple[np.ndarray, ...], places: np.ndarray, gradient: np.ndarray, rate: float, step: int) -> None:
+    """Apply Adam to some `places` of a `state`: values, and the mean and the mean square of their gradients."""
+    values, mean, square = (whole.take(places, 0) for whole in state)
+    mean += (1 - MEAN_DECAY) * (gradient - mean)
+    square += (1 - SQUARE_DECAY) * (np.square(gradient) - square)
+    values -= rate * mean / (np.sqrt(square / (1 - SQUARE_DECAY**step)) + EPSILON)
+    # NumPy scatters a row much faster as one item than as several numbers.
+    row = f"V{values[0].nbytes}"
+    for whole, moved in zip(state, (values, mean, square), strict=True):
+        whole.view(row).put(places, moved.view(row))
+
+
+def _forward(machine: FactorizationMachine, features: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the probability of class 1, and the sum of its features' factors times their values."""
+    singles, totals = np.zeros(len(features.sizes)), np.zeros((len(features.sizes), machine.factors.shape[1]))
+    for row, (columns, values) in enumerate(features.rows()):
+        factors = machine.factors.take(columns, 0)
+        singles[row] = values @ machine.weights.take(columns) - (np.square(values) @ np.square(factors)).sum() / 2
+        totals[row] = values @ factors
+    return (1 + np.tanh((machine.bias + singles + np.square(totals).sum(1) / 2) / 2)) / 2, totals
+
+
 def _gradients(
-    machine: FactorizationMachine, features: np.ndarray, labels: np.ndarray, weight_penalty: float
+    machine: FactorizationMachine, features: SparseRows, labels: np.ndarray, penalty_shares: np.ndarray
 ) -> FactorizationMachine:
-    errors = (machine.probabilities(features) - labels) / len(labels)
-    with_all = features.T @ (errors[:, None] * (features @ machine.factors))
-    with_itself = (errors @ np.square(features))[:, None] * machine.factors
-    return FactorizationMachine(
-        errors.sum(keepdims=True),
-        errors @ features + weight_penalty * np.sign(machine.weights),
-        with_all - with_itself + FACTOR_PENALTY * machine.factors,
-    )
+    def by_feature(by_cell: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(machine.weights), np.float32)
+        np.add.at(sums, features.columns, by_cell)
+        return sums
+
+    probabilities, totals = (result.astype(np.float32) for result in _forward(machine, features))
+    errors = (probabilities - labels) / len(labels)
+    pulls = features.spread(errors) * features.values
+    with_itself = by_feature(features.spread(FACTOR_PENALTY / len(labels) - errors) * np.square(features.values))
+    lengths = np.sqrt(np.einsum("ij,ij->i", machine.factors, machine.factors))
+    of_factors = (with_itself + LENGTH_PENALTY * penalty_shares / (lengths + SHORT_LENGTH))[:, None] * machine.factors
+    for column, total in zip(of_factors.T, totals.T, strict=True):
+        column += by_feature(pulls * features.spread(total))
+    of_weights = by_feature(pulls) + WEIGHT_PENALTY * penalty_shares * np.sign(machine.weights)
+    return FactorizationMachine(errors.sum(keepdims=True), of_weights, of_factors)

@@ -4,117 +4,144 @@ Terms are words and their stems. The machine weighs pairs of them as well, so it
 beside the mention of a group and harmless beside that of a machine, which no sum of single weights can express.
 """
 
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from typing import Self
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import partial
+from tempfile import TemporaryFile
+from typing import BinaryIO, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.llm.arrays import read_arrays, write_arrays
-from serieslake.llm.factorization import FactorizationMachine, fit_machine
+from serieslake.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from serieslake.llm.frames import with_result
 from serieslake.llm.words import ASCII_FOLDING, LOW_BYTES, Words, mix
-from serieslake.llm.workers import SLICE_BYTES, per_batch, slices, text_for_workers
+from serieslake.llm.workers import per_batch, per_worker, text_for_workers, unflatten
 from serieslake.scratch import staged
 
 # A word's first so many bytes are terms too, so that unseen inflections of a known insult are recognised.
 STEM_BYTES = (4, 5, 6, 7, 8)
-# A term's hash and the index of its text share one 64-bit number.
-TERM_BITS, TEXT_BITS = 40, 24
-SIEVE_BITS = 18
+# Every term is hashed to a slot, and every slot is a feature with a weight and factors.
+SLOT_BITS = 20
+SLOTS = 2**SLOT_BITS
+# What a text has in one slot. The `weight` is one, and one more for each doubling of the count.
+CELL = np.dtype([("slot", "<i4"), ("value", "<f4"), ("weight", "u1")])
 # Punctuation and spaces beyond ASCII: Latin-1, the general block, and that of the East Asian scripts.
 WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-# The log-likelihood ratio from which a term counts as telling.
-MIN_EVIDENCE = 6
+# A slot is half trusted if it leans to toxic texts with this log-likelihood ratio, or if so many texts have it.
+HALF_TRUST_EVIDENCE, HALF_TRUST_TEXTS = 6, 50
 # A term's toxic share is estimated as if it had also been seen in this many ordinary documents.
 PRIOR_DOCUMENTS = 10
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashed `terms` that are features, in ascending order, and the `scales` of their values."""
-
-    terms: np.ndarray
-    scales: np.ndarray
-
-    def features(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per term. Values grow slowly with a term's count and fall slowly with length."""
-        owners, terms, n_words = _terms(texts)
-        sieve = np.zeros(2**SIEVE_BITS, bool)
-        sieve[self.terms >> TERM_BITS - SIEVE_BITS] = True
-        passed = np.flatnonzero(sieve.take(terms >> TERM_BITS - SIEVE_BITS))
-        columns = np.searchsorted(self.terms, terms[passed], "right") - 1
-        cells = (owners[passed] * len(self.terms) + columns)[self.terms[columns] == terms[passed]]
-
-        cells, counts = np.unique(cells, return_counts=True)
-        rows, columns = np.divmod(cells, max(len(self.terms), 1))
-        features = np.zeros((len(texts), len(self.terms)), np.float32)
-        features[rows, columns] = np.log1p(counts) * (100 / (n_words[rows] + 20)) ** 0.25 * self.scales[columns]
-        return features
+# The driver fetches the examples' cells in this many parts, one at a time.
+EXAMPLE_PARTS = 16
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A few numbers for each of a bounded number of terms, so it travels with the tasks."""
+    """For each slot, one of the `scales` of its values and a few numbers of the `machine`: 40 MB at rank 8."""
 
-    vocabulary: Vocabulary
+    scales: np.ndarray
     machine: FactorizationMachine
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         arrays = read_arrays(spark, path)
-        return cls(Vocabulary(arrays.pop("terms"), arrays.pop("scales")), FactorizationMachine(**arrays))
+        if len(arrays["scales"]) != SLOTS:
+            raise ValueError(f"the model at {path} does not have {SLOTS} slots; train it again")
+        return cls(arrays.pop("scales"), FactorizationMachine(**arrays))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        write_arrays(spark, path, **asdict(self.vocabulary), **self.machine._asdict())
+        write_arrays(spark, path, scales=self.scales, **self.machine._asdict())
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self.machine.probabilities(self.vocabulary.features(texts).astype(np.float64)).round(9))
+        features = _features(*_cells(texts), self.scales)
+        precise = features._replace(values=features.values.astype(np.float64))
+        return pa.array(self.machine.probabilities(precise).round(9))
 
 
 def train_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    telling_terms: int = 1_024,
-    common_terms: int = 256,
-    rank: int = 8,
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, rank: int = 8
 ) -> ToxicityModel:
-    """Learn from the whole texts of the documents whose `doc_id` has a row in `labels`, where `toxic` is 0 or 1.
+    """Learn from all terms of the documents whose `doc_id` has a row in `labels`, where `toxic` is 0 or 1.
 
-    Beyond `max_examples` labels, a random sample of that many is used. The features are the `telling_terms` terms that
-    lean to toxic texts most clearly, and as partners for them the `common_terms` most widespread ones. Null labels and
-    ids teach nothing, an id that has both labels is toxic, and an id with several texts is represented by one.
+    Copies of a text are one example, which is toxic if at least half of their ids are. Beyond `max_examples` different
+    texts, a random sample of that many is used. Null labels and ids teach nothing, an id that has both labels is toxic,
+    and an id's label holds for all its texts.
     """
-    sample = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
-    labelled = documents.select("doc_id", text_for_workers().alias("text")).join(F.broadcast(sample), "doc_id")
-    with staged(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))) as examples:
-        vocabulary = _choose_terms(examples, telling_terms, common_terms)
-        return ToxicityModel(vocabulary, fit_machine(*_training_matrix(examples, vocabulary), rank))
+    texts = documents.select("doc_id", text_for_workers().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    with TemporaryFile() as file:
+        with staged(_distinct_examples(texts, labels).orderBy("text_hash").limit(max_examples)) as sample:
+            rows = (
+                texts.join(F.broadcast(sample), ["doc_id", "text_hash"])
+                .repartition(EXAMPLE_PARTS, "text_hash")
+                .dropDuplicates(["text_hash"])
+                .select("text_hash", "toxic", per_batch(_packed_cells, "binary").alias("cells"))
+            )
+            # Behind a shuffle, all parts are computed at once and not as each is fetched.
+            examples = _Examples(rows.repartition(EXAMPLE_PARTS).toLocalIterator(), file)
+        scales = _scales(examples)
+        return ToxicityModel(scales, fit_machine(partial(examples.features, scales), examples.labels, SLOTS, rank))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add each whole text's `score` from 0 to 1, and `predicted`: 1 from `threshold` on, else 0.
 
-    Only the text is looked at. One that is null, empty or has no known term gets the score of the model's bias.
+    Only the text is looked at. One that is null, empty or has no known slot gets the score of the model's bias.
     """
-    scores = per_batch(model.scores, "double")
+    shared = per_worker(documents.sparkSession, _from_arrays, model.scales, *model.machine)
+    scores = per_batch(lambda texts: shared().scores(texts), "double")
     return with_result(documents, scores, lambda score: {"score": score, "predicted": (score >= threshold).cast("int")})
 
 
+class _Examples:
+    """Labelled texts in order of their hashes. Their cells lie in `file`, so long texts do not fill the memory."""
+
+    def __init__(self, rows: Iterable[Row], file: BinaryIO):
+        entries = sorted((row.text_hash, row.toxic, (file.tell(), file.write(row.cells))) for row in rows)
+        self.labels = np.array([toxic for _, toxic, _ in entries], np.float32)
+        self._file, self._places = file, [place for _, _, place in entries]
+
+    def cells(self, number: int) -> np.ndarray:
+        return np.frombuffer(self._read(number), CELL)
+
+    def features(self, scales: np.ndarray, numbers: np.ndarray) -> SparseRows:
+        rows = [self._read(number) for number in numbers]
+        sizes = np.array([len(row) // CELL.itemsize for row in rows])
+        return _features(sizes, np.frombuffer(b"".join(rows), CELL), scales)
+
+    def _read(self, number: int) -> bytes:
+        start, size = self._places[number]
+        self._file.seek(start)
+        return self._file.read(size)
+
+
+def _from_arrays(scales: np.ndarray, *machine: np.ndarray) -> ToxicityModel:
+    return ToxicityModel(scales, FactorizationMachine(*machine))
+
+
+def _distinct_examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each labelled `text_hash`, one `doc_id` that has it and whether it is `toxic`. No text is shuffled."""
+    by_id = (
+        labels.dropna(subset=["doc_id", "toxic"])
+        .groupBy("doc_id")
+        .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
+    )
+    return (
+        texts.select("doc_id", "text_hash")
+        .distinct()
+        .join(by_id, "doc_id")
+        .groupBy("text_hash")
+        .agg(F.min("doc_id").alias("doc_id"), (2 * F.count_if("toxic") >= F.count("*")).alias("toxic"))
+    )
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each occurrence of a term the index of its text and its hash, and the number of words of each text."""
+    """For each occurrence of a term the index of its text and its slot, and the number of words of each text."""
     lowered = pa.array([text.decode(errors="replace").lower() for text in texts.to_pylist()], pa.string())
     spaced = pc.replace_substring_regex(lowered, WIDE_SEPARATORS, " ").cast(pa.binary())
     words = Words([text.translate(ASCII_FOLDING) for text in spaced.to_pylist()])
@@ -125,74 +152,49 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         long_enough = np.flatnonzero(words.sizes >= size)
         owners.append(owner[long_enough])
         hashes.append(mix(~(heads[long_enough] & LOW_BYTES[size])))
-    return np.concatenate(owners), (np.concatenate(hashes) >> TEXT_BITS).view(np.int64), words.counts
+    return np.concatenate(owners), (np.concatenate(hashes) >> 64 - SLOT_BITS).view(np.int64), words.counts
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch and term, how many texts have it, its `weight` in them, and the `toxic` texts' part of that.
+def _cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many cells each text has, and all cells. Values grow slowly with the count and fall slowly with length."""
+    owners, slots, n_words = _terms(texts)
+    distinct, counts = np.unique(owners << SLOT_BITS | slots, return_counts=True)
+    rows, cells = distinct >> SLOT_BITS, np.empty(len(distinct), CELL)
+    cells["slot"] = distinct & SLOTS - 1
+    cells["value"] = np.log1p(counts) * ((100 / (n_words + 20)) ** 0.25)[rows]
+    cells["weight"] = np.frexp(counts)[1]
+    return np.bincount(rows, minlength=len(texts)), cells
 
-    A term weighs one in a text, and one more for each doubling of its count there. Whole numbers keep the sums exact.
-    """
-    sums = ["having", "weight", "toxic"]
 
-    def sightings(examples: pa.RecordBatch) -> pa.Table:
-        owners, terms, _ = _terms(examples["text"])
-        distinct, counts = np.unique(owners << TERM_BITS | terms, return_counts=True)
-        weights = 1 + np.log2(counts).astype(np.int64)
-        is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)[distinct >> TERM_BITS]
-        return pa.table([distinct % 2**TERM_BITS, np.ones_like(weights), weights, weights * is_toxic], ["term", *sums])
+def _packed_cells(texts: pa.Array) -> pa.Array:
+    sizes, cells = _cells(texts)
+    return unflatten(cells.view(np.uint8), np.cumsum([0, *sizes]) * CELL.itemsize).cast(pa.binary())
 
-    for batch in batches:
-        seen = pa.concat_tables(sightings(batch[part]) for part in slices(pc.binary_length(batch["text"]), SLICE_BYTES))
-        totals = seen.group_by("term", use_threads=False).aggregate([(name, "sum") for name in sums])
-        yield from pa.table({"term": totals["term"], **{name: totals[f"{name}_sum"] for name in sums}}).to_batches()
 
+def _features(sizes: np.ndarray, cells: np.ndarray, scales: np.ndarray) -> SparseRows:
+    slots = cells["slot"].astype(np.intp)
+    return SparseRows(sizes, slots, cells["value"] * scales.take(slots))
 
-def _choose_terms(examples: DataFrame, telling_terms: int, common_terms: int) -> Vocabulary:
-    base = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    if base in (None, 0, 1):
-        return Vocabulary(np.empty(0, np.int64), np.empty(0))
 
-    weight, toxic = F.col("weight"), F.col("toxic")
+def _scales(examples: _Examples) -> np.ndarray:
+    """For each slot, what its values are multiplied by. That is above zero if any example has the slot.
 
-    def surprise(observed: Column, share: float) -> Column:
-        return F.zeroifnull(observed * F.log(observed / (weight * share)))
+    Rare terms that tell little by themselves start small, and have to earn their influence in training.
+    """
+    if len(np.unique(examples.labels)) < 2:
+        return np.zeros(SLOTS, np.float32)
+    base, (having, weight, toxic) = float(examples.labels.mean()), np.zeros((3, SLOTS))
+    for number, label in enumerate(examples.labels):
+        cells = examples.cells(number)
+        having[cells["slot"]] += 1
+        weight[cells["slot"]] += cells["weight"]
+        toxic[cells["slot"]] += label * cells["weight"]
+
+    def surprise(observed: np.ndarray, share: float) -> np.ndarray:
+        return observed * np.log(np.maximum(observed, 1) / (np.maximum(weight, 1) * share))
 
     share = (toxic + PRIOR_DOCUMENTS * base) / (weight + PRIOR_DOCUMENTS)
-    log_odds_ratio = F.log(share / (1 - share) * (1 - base) / base)
-    statistics = (
-        examples.mapInArrow(_count_terms, "term long, having long, weight long, toxic long")
-        .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in ("having", "weight", "toxic")))
-        .where(F.col("having") > 1)
-        .select(
-            "term",
-            "having",
-            F.when(share > base, surprise(toxic, base) + surprise(weight - toxic, 1 - base)).alias("evidence"),
-            # Terms that tell little by themselves start small, and have to earn their influence in training.
-            (0.25 + F.abs(log_odds_ratio) / 3).alias("scale"),
-        )
-    )
-    with staged(statistics) as terms:
-        telling = terms.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").take(telling_terms)
-        common = terms.orderBy(F.desc("having"), "term").take(common_terms)
-    scales = dict(sorted((row.term, row.scale) for row in telling + common))
-    return Vocabulary(np.array(list(scales), np.int64), np.array(list(scales.values())))
-
-
-def _training_matrix(examples: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The examples' features and labels, in order of their ids. Tasks send only the cells that are not zero."""
-
-    def sparse_features(texts: pa.Array) -> pa.Array:
-        features = vocabulary.features(texts)
-        rows, columns = np.nonzero(features)
-        cells = pa.StructArray.from_arrays([columns.astype(np.int32), features[rows, columns]], ["column", "value"])
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32), cells)
-
-    cells = per_batch(sparse_features, "array<struct<column: int, value: float>>")
-    collected = examples.select("doc_id", "toxic", cells.alias("cells")).toArrow().sort_by("doc_id")
-    by_example = collected["cells"].combine_chunks()
-    columns, values = by_example.flatten().flatten()
-    features = np.zeros((collected.num_rows, len(vocabulary.terms)), np.float32)
-    features[by_example.value_parent_indices().to_numpy(), columns.to_numpy()] = values.to_numpy()
-    return features, collected["toxic"].to_numpy().astype(np.float32)
+    log_odds_ratio = np.log(share / (1 - share) * (1 - base) / base)
+    evidence = (share > base) * (surprise(toxic, base) + surprise(weight - toxic, 1 - base))
+    telling, common = evidence**4 / (evidence**4 + HALF_TRUST_EVIDENCE**4), having / (having + HALF_TRUST_TEXTS)
+    return (np.maximum(telling, common) + telling * log_odds_ratio / 3).astype(np.float32)
