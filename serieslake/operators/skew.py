@@ -4,7 +4,8 @@ Adaptive execution is not enough for these: it judges skew by bytes, which copie
 it is switched off in a stateful stream.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 # A key with this share of all rows is hot, so there are at most a thousand hot keys.
 HOT_SHARE = 0.001
 MAX_SALTS = 64
+# About 50 MB of narrow rows in a sort or a hash table.
+ROWS_PER_TASK = 500_000
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -64,6 +67,24 @@ def drop_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates(list(identity))
 
 
+def reduce_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`reduce(rows)`, for an aggregation that treats each key by itself and where most keys have only a few rows.
+
+    Reducing those before the shuffle saves little, yet holds or spills a whole input split. So only the hot keys are,
+    and the others go straight to tasks of a bounded size. `rows` is read up to four times, so that should be cheap.
+    """
+    tasks = ceil(rows.count() / ROWS_PER_TASK)
+    if tasks <= 1:
+        return reduce(rows)
+    is_hot = _is_hot(rows, keys)
+    return reduce(spread(rows.where(~is_hot), keys, tasks)).unionByName(reduce(rows.where(is_hot)))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Partition by `keys` into `tasks` parts, or one per core if that is more. Adaptive execution merges none."""
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """True for every hot key and a few others. Keys are told by their hashes, which are small whatever their type."""
     hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from serieslake.operators.frames import empty_frame, on_days_of
 from serieslake.operators.ordered import in_ranges
-from serieslake.scratch import staged
+from serieslake.operators.skew import reduce_by_key
 from serieslake.sinks.versions import Version, Versions
 
 GROWTH_BEFORE_COMPACTION = 0.5
@@ -32,6 +32,7 @@ class LayeredTable:
     order: Sequence[str]
 
     fewest_to_compact: ClassVar[int] = 2
+    full_layer_bytes: ClassVar[float] = float("inf")
 
     @property
     def schema(self) -> StructType:
@@ -63,7 +64,9 @@ class LayeredTable:
     def _publish(self, previous: Version, newest: str) -> None:
         layers = [*previous.layers, newest]
         sizes = [*previous.layers.values(), self.versions.folder(newest).size()]
-        outgrown = [at for at, size in enumerate(sizes[:-1]) if sum(sizes[at + 1 :]) >= GROWTH_BEFORE_COMPACTION * size]
+        older = list(enumerate(sizes[:-1]))
+        first_open = max((at + 1 for at, size in older if size >= self.full_layer_bytes), default=0)
+        outgrown = [at for at, size in older[first_open:] if sum(sizes[at + 1 :]) >= GROWTH_BEFORE_COMPACTION * size]
         if outgrown and len(layers[outgrown[0] : -1]) >= self.fewest_to_compact:
             compacted = previous.new_layer()
             self._compact(layers, outgrown[0], compacted)
@@ -152,17 +155,26 @@ class MergedTable(LayeredTable):
 
 @dataclass(frozen=True)
 class DailyTable(LayeredTable):
-    """Rows are only added, each `key` once. The first column of `order` is a date, which copies of a row share."""
+    """Rows are only added, each `key` once. The first column of `order` is a date, which copies of a row share.
+
+    No layer hides rows of another, so compaction only serves to gather small files, and leaves full layers alone.
+    """
+
+    full_layer_bytes: ClassVar[float] = 128 * 2**20
 
     def add(self, rows: DataFrame) -> None:
-        """Add the rows that are not stored yet. They are compared only with the stored rows of their own days."""
+        """Add the rows that are not stored yet. They are compared only with the stored rows of their own days.
+
+        `rows` is read several times. One shuffle of a large batch finds both its own copies and the stored ones.
+        """
         previous = self.versions.current()
-        layer, distinct = previous.new_layer(), rows.to(self.schema).distinct()
-        if previous.layers:
-            with staged(distinct) as incoming:
-                self._write(incoming.join(self.around(incoming), list(self.key), "left_anti"), layer)
-        else:
-            self._write(distinct, layer)
+        layer, incoming = previous.new_layer(), rows.to(self.schema)
+        stored = self.around(incoming) if previous.layers else self._scan([])
+
+        def unseen(part: DataFrame) -> DataFrame:
+            return part.distinct().join(stored, list(self.key), "left_anti")
+
+        self._write(reduce_by_key(incoming, self.key, unseen), layer)
         self._publish(previous, layer)
 
     def around(self, rows: DataFrame, margin_days: int = 0) -> DataFrame:

@@ -18,7 +18,7 @@ from serieslake.operators.neighbours import nearest_neighbours
 from serieslake.operators.ordered import greatest_before, least_after, running_total, runs
 from serieslake.operators.pairs import TILE, tiled_join, tiles
 from serieslake.operators.prefixes import with_leading_parts
-from serieslake.operators.skew import drop_copies, lookup_join
+from serieslake.operators.skew import drop_copies, lookup_join, reduce_by_key
 from serieslake.operators.timelines import to_timelines
 from tests.builders import rows
 
@@ -110,6 +110,19 @@ def test_a_lookup_join_is_a_plain_join_that_leaves_hot_keys_spread_out(spark, ho
     assert max(Counter(rows(joined.select("key", F.spark_partition_id()))).values()) == 500
 
 
+def test_reducing_by_key_bounds_the_rows_of_a_task_and_leaves_a_hot_key_spread_out(spark, monkeypatch):
+    monkeypatch.setattr("serieslake.operators.skew.ROWS_PER_TASK", 500)
+    facts = spark.range(18000, numPartitions=18).selectExpr("CASE WHEN id % 3 > 0 THEN id DIV 3 END AS key")
+
+    def count_with_tasks(part):
+        return part.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+
+    counts = reduce_by_key(facts, ["key"], count_with_tasks)
+    assert rows(counts.dropna(), "key", "count") == [(key, 2) for key in range(6000)]
+    per_task = [count for _, count in rows(counts.groupBy("task").sum("count"))]
+    assert sum(per_task) == 18000 and max(per_task) <= 1000
+
+
 def test_dropping_copies_keeps_one_of_each_row_with_its_nulls(spark):
     distinct = [(1, None), (2, ""), (3, "ação")]
     assert rows(drop_copies(spark.createDataFrame(distinct * 50, "id int, text string"), ["id"])) == distinct

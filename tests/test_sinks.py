@@ -16,7 +16,7 @@ from serieslake.operators.latest import latest
 from serieslake.scratch import materialize, scratch_scope, shared_folder, staged
 from serieslake.sinks.database import Database
 from serieslake.sinks.files import write_files
-from serieslake.sinks.layered import KeyedTable
+from serieslake.sinks.layered import DailyTable, KeyedTable
 from serieslake.sinks.lines import YearlyLines
 from serieslake.sinks.relational import RelationalTable
 from serieslake.sinks.versions import Version, Versions
@@ -145,6 +145,33 @@ def test_rows_are_added_once_and_only_their_own_days_are_searched(lake, pairs):
     assert f"PushedFilters: [Or({first_span}" in plan_of(nearby)
 
 
+def test_a_large_addition_is_shuffled_once_and_written_once(spark, lake, as_on_large_data, stored_plans, monkeypatch):
+    monkeypatch.setattr("serieslake.operators.skew.ROWS_PER_TASK", 500, raising=False)
+    table = lake.daily("pairs", PAIRS, "name", "day")
+    columns = ("string(id) AS name", "int(id) AS amount", "date_from_unix_date(int(id % 3)) AS day")
+    table.add(spark.range(4000).selectExpr(*columns))
+    table.add(spark.range(2000, 7000).union(spark.range(6000, 9000)).selectExpr(*columns))
+    assert rows(table.read(), "amount") == [(number,) for number in range(9000)]
+
+    _, plan = stored_plans
+    above_the_shuffle = plan[: plan.index("REPARTITION_BY_NUM")]
+    assert "LeftAnti" in above_the_shuffle and above_the_shuffle.count("Exchange") == 1
+
+
+def test_full_layers_of_added_rows_are_never_rewritten(spark, lake, monkeypatch):
+    table = lake.daily("pairs", PAIRS, "name", "day")
+    columns = ("md5(string(id)) AS name", "int(id) AS amount", "DATE'2020-01-01' AS day")
+    table.add(spark.range(2000).selectExpr(*columns))
+    ((full, size),) = table.versions.current().layers.items()
+    monkeypatch.setattr(DailyTable, "full_layer_bytes", size, raising=False)
+    for start in (2000, 2500, 3000):
+        table.add(spark.range(start, start + 500).selectExpr(*columns))
+
+    oldest, *newer = table.versions.current().layers
+    assert (oldest, len(newer)) == (full, 2)
+    assert rows(table.read(), "amount") == [(number,) for number in range(3500)]
+
+
 def test_a_replayed_batch_is_stored_once(lake, pairs):
     log = lake.log("pairs", PAIRS)
     assert rows(log.read()) == []
