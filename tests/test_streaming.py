@@ -1,6 +1,6 @@
 """The streaming jobs give their SQL result whatever the batches, their order and the failures in between."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -77,6 +77,30 @@ def test_a_batch_writes_only_the_alerts_that_it_touches(make_tables, lake):
     assert rows(job.alerts.read(), "batch", "chave", "current_value") == [(0, "a", 1.0), (1, "b", 2.5)]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_late_revisions_are_found_without_state(make_tables, lake, configure, monkeypatch, tmp_path, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr("serieslake.operators.skew.ROWS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr("serieslake.operators.skew.HOT_SHARE", 0.1)
+    days = [date(2020, 1, 1) + timedelta(weeks=week) for week in range(20)]
+    turns = {
+        "2021-01-01": [("a", "1"), ("quiet", "1"), ("quiet", "2"), ("zero", "0"), (None, "5")],
+        "2026-01-01": [("a", "2"), ("a", "1.0"), ("zero", "-0.0"), (None, "6")],
+    }
+    job, inbox = RevisionAlerts(lake, LOAD_PERIOD), str(tmp_path / "inbox")
+    numbers = iter(range(1000))
+    for at, values in turns.items():
+        records = [delivery(next(numbers), key, f"{day:%d/%m/%Y}", value, at) for day in days for key, value in values]
+        make_tables(bronze_records=records).records.write.mode("append").parquet(inbox)
+        query = job.start(job.read_inbox(inbox), availableNow=True)
+        query.awaitTermination()
+        assert not query.recentProgress[0].stateOperators
+
+    alerts = [(0, "quiet", 2, 1.0, 2.0), (1, None, 2, 5.0, 6.0), (1, "a", 2, 1.0, 1.0)]
+    found = rows(job.alerts.read(), "batch", "chave", "value_count", "original_value", "current_value", "data")
+    assert found == [(*alert, day) for alert in alerts for day in days]
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_the_month_end_state_holds_only_rates(make_tables, lake, database, configure, tmp_path, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.serieslake.stream.state_partitions": "3"})
