@@ -1,5 +1,7 @@
 """Which bronze documents belong to which series, and the records inside them."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from serieslake.functions.naming import document_stem
 from serieslake.functions.payloads import parse_payload, parse_payload_verbatim
 from serieslake.operators.frames import evaluate_once
 from serieslake.operators.prefixes import with_leading_parts
-from serieslake.operators.skew import fits_broadcast
+from serieslake.operators.skew import fits_broadcast, spread
 from serieslake.plans.records import RAW_TEXT, accepted, typed
 from serieslake.scratch import materialize
 
 PREFIX = "prefixo_arquivo"
 DOCUMENT_ORDER = ["file_name", "pos"]
 CORRUPT_FILE = "corrupt_file"
+# A yearly file holds up to a few hundred records, so a task gets at most about a million entries.
+CLAIMS_PER_TASK = 5_000
 
 
 def with_prefixes(files: DataFrame, registry: DataFrame) -> DataFrame:
@@ -53,15 +57,22 @@ def claimed_entries(claims: DataFrame, documents: DataFrame) -> DataFrame:
     """`series_entries` for stored `series_claims`.
 
     Each document is parsed once, where it is read, and only its entries meet the series. Unclaimed documents are
-    skipped only if that takes no shuffle of their text.
+    skipped only if that takes no shuffle of their text. Entries compress so well that their bytes would put millions
+    into one task, so the number of claims decides how many tasks there are. A file's entries stay together.
     """
     file = [name for name in documents.columns if name != "content"]
     if fits_broadcast(claims):
         documents = documents.join(claims, file, "left_semi")
+    # Catalyst would drop a constant from the join's keys but not from the partitioning, and then shuffle again.
+    documents = documents.select(F.inline(F.array(F.struct(*file))), "content").select(*documents.columns)
     entries = typed(document_records(documents))
     reason = F.when(F.col("corrupt"), CORRUPT_FILE).when(F.col("pos").isNotNull(), F.col("reason"))
     raw_text_of_faults = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in RAW_TEXT.values()}
-    return entries.withColumns({"reason": reason, **raw_text_of_faults}).drop("corrupt").join(claims, file)
+    entries = entries.withColumns({"reason": reason, **raw_text_of_faults}).drop("corrupt")
+    tasks = ceil(claims.count() / CLAIMS_PER_TASK)
+    if tasks > 1:
+        entries, claims = spread(entries, file, tasks), spread(claims, file, tasks)
+    return entries.join(claims, file)
 
 
 def valid_records(entries: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The rules, rebuilds and incremental merges. The malformed records are made up for the tests."""
 
+from collections import Counter
 from datetime import date, datetime
 from urllib.parse import unquote, urlparse
 
@@ -15,7 +16,7 @@ from serieslake.plans.documents import series_entries
 from serieslake.plans.export import export_silver
 from serieslake.plans.rules import month_end_rates, to_long_form, without_superseded
 from serieslake.sources.tables import Tables
-from tests.builders import delivery, payload, put_files, rows, series
+from tests.builders import bronze_file, delivery, payload, put_files, rows, series
 from tests.comparison import assert_same_table, run_sql
 
 JANUARY = date(2020, 1, 1)
@@ -134,6 +135,18 @@ def test_files_are_parsed_once_and_before_any_shuffle(spark, make_tables, tmp_pa
     assert not [line for line in plan[parse:archive_scan] if "Exchange" in line or "Join" in line]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_more_files_make_more_tasks_and_not_larger_ones(make_tables, configure, monkeypatch, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr("serieslake.plans.documents.CLAIMS_PER_TASK", 10, raising=False)
+    body = payload(("30/01/2020", "1"), ("31/01/2020", "2"))
+    files = [bronze_file(f"a_{number}.json", body) for number in range(300)]
+    tables = make_tables(series_registry=[series("a")], bronze_files=files)
+    kept = without_superseded(series_entries(tables.registry, tables.files))
+    assert rows(kept, "valor") == [(2.0,)] * 300
+    assert max(Counter(rows(kept.select(F.spark_partition_id()))).values()) <= 25
+
+
 def test_one_more_day_for_all_series_leaves_the_stored_history_untouched(spark, make_tables, lake):
     history = spark.range(10 * 2_000).selectExpr(
         "id AS record_id",
