@@ -147,6 +147,20 @@ def test_more_files_make_more_tasks_and_not_larger_ones(make_tables, configure,
     assert max(Counter(rows(kept.select(F.spark_partition_id()))).values()) <= 25
 
 
+def test_a_strict_rebuild_of_many_files_shuffles_their_entries_once(
+    result_of, as_on_large_data, stored_plans, monkeypatch
+):
+    monkeypatch.setattr("serieslake.plans.documents.CLAIMS_PER_TASK", 4, raising=False)
+    years = [(key, year) for key in "ab" for year in range(2000, 2020)]
+    files = [bronze_file(f"{key}_{year}.json", payload((f"31/01/{year}", "1"))) for key, year in years]
+    faulty = bronze_file("b_2020.json", payload(("30/01/2020", "1"), ("31/01/2020", "n/d")))
+    found = result_of(queries.silver_load_strict, series_registry=[*map(series, "ab")], bronze_files=[*files, faulty])
+    assert found == [("a", "written", 0, None, None, 20), ("b", "failed", 1, "b_2020.json", 1, 0)]
+
+    (plan,) = [plan for plan in stored_plans if "from_json" in plan]
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_one_more_day_for_all_series_leaves_the_stored_history_untouched(spark, make_tables, lake):
     history = spark.range(10 * 2_000).selectExpr(
         "id AS record_id",
