@@ -1,4 +1,4 @@
-"""JSON Lines in one folder per year: raw text like the yearly documents, but splittable and in few files."""
+"""JSON Lines in one folder per year: raw text like the yearly documents, but compressed and in few files."""
 
 from dataclasses import dataclass
 
@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Spark's default keeps milliseconds only.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# One task reads a whole gzip file, so a large year takes several.
+LINES_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
 class YearlyLines:
-    """A line-form store. `schema` declares all its columns, the integer `year_column` included."""
+    """A line-form store. `schema` declares all its columns, the integer `year_column` included.
+
+    Every line repeats the field names, so files are gzipped unless `compression` is "none". Both kinds are read alike.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     year_column: str
+    compression: str = "gzip"
 
     def replace_years(self, rows: DataFrame) -> None:
         """Replace the years that occur in `rows` and leave the others. Large years are split over several files."""
@@ -23,6 +29,7 @@ class YearlyLines:
             rows.hint("rebalance", self.year_column)
             .write.mode("overwrite")
             .options(partitionOverwriteMode="dynamic", timestampNTZFormat=TIME_FORMAT)
+            .options(compression=self.compression, maxRecordsPerFile=LINES_PER_FILE)
             .partitionBy(self.year_column)
             .json(self.path)
         )

@@ -1,5 +1,7 @@
 """The stores, under repeated, partial and failing writes."""
 
+import gzip
+import json
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -190,6 +192,22 @@ def test_rewriting_one_year_of_lines_leaves_the_others_untouched(spark, pairs, t
     assert set((tmp_path / "amount=2020").iterdir()) == untouched
 
 
+def test_lines_are_gzipped_in_bounded_files_and_read_beside_plain_ones(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr("serieslake.sinks.lines.LINES_PER_FILE", 400, raising=False)
+    store = YearlyLines(spark, str(tmp_path), PAIRS, "amount")
+    names = [f"ação {number:04d}" for number in range(1000)]
+    store.replace_years(pairs(*((name, 2021) for name in names)))
+    packed = [path.read_bytes() for path in local_paths(store.read())]
+    texts = [gzip.decompress(content).decode("utf-8") for content in packed]
+    assert sorted(len(text.splitlines()) for text in texts) == [200, 400, 400]
+    assert sorted(json.loads(line)["name"] for text in texts for line in text.splitlines()) == names
+    assert 4 * sum(map(len, packed)) < sum(map(len, texts))
+
+    YearlyLines(spark, str(tmp_path), PAIRS, "amount", compression="none").replace_years(pairs(("plain", 2020)))
+    assert [path.read_text() for path in tmp_path.glob("amount=2020/*.json")] == ['{"name":"plain"}\n']
+    assert rows(store.read()) == [*((name, 2021) for name in names), ("plain", 2020)]
+
+
 def test_files_are_whole_and_counted_once_when_tasks_are_repeated(spark, configure, tmp_path):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     files = spark.range(40, numPartitions=2).selectExpr("string(id) AS file_name", "string(id * id) AS content")
