@@ -45,21 +45,31 @@ def forward_fill(rates: DataFrame) -> DataFrame:
 
 
 def change_spells(rates: DataFrame) -> DataFrame:
-    """The longest runs of observations with one value, each with the value before it and the direction of the move."""
-    value, previous = F.col("valor"), F.col("previous_value")
-    spells = (
-        rates.withColumn("previous_value", F.lag("valor").over(_by_date()))
-        .withColumn("spell", F.count_if(value != previous).over(_by_date()))
-        .groupBy("chave", "spell")
-        .agg(
-            F.min("data").alias("start_date"),
-            F.max("data").alias("end_date"),
-            F.count("*").alias("day_count"),
-            F.min_by("valor", "data").alias("valor"),
-            F.min_by("previous_value", "data").alias("previous_value"),
-        )
+    """The longest runs of observations with one value, each with the value before it and the direction of the move.
+
+    A spell ends where the next one starts, so one sort finds them all and no task keeps a table of its spells.
+    """
+    value, previous, position = F.col("valor"), F.col("previous_value"), F.col("position")
+    in_order = _by_date()
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = rates.withColumns(
+        {
+            "position": F.row_number().over(in_order),
+            "previous_value": F.lag("valor").over(in_order),
+            "previous_date": F.lag("data").over(in_order),
+            "last_date": F.max("data").over(whole),
+            "observations": F.count("*").over(whole),
+        }
+    ).where((position == 1) | (value != previous))
+    return starts.select(
+        "chave",
+        F.col("data").alias("start_date"),
+        F.coalesce(F.lead("previous_date").over(in_order), "last_date").alias("end_date"),
+        (F.coalesce(F.lead(position).over(in_order), F.col("observations") + 1) - position).alias("day_count"),
+        value,
+        previous,
+        F.when(value > previous, "up").when(value < previous, "down").alias("direction"),
     )
-    return spells.drop("spell").withColumn("direction", F.when(value > previous, "up").when(value < previous, "down"))
 
 
 def rolling_volatility(rates: DataFrame, span: int = 21) -> DataFrame:

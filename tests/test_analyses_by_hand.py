@@ -5,7 +5,7 @@ from datetime import date, datetime
 from serieslake.analytics import queries
 from serieslake.models.queries import rate_pass_through_fit
 from serieslake.plans.queries import revision_summary, silver_vintages
-from tests.builders import bronze_file, daily, deliveries, delivery, monthly, nearly, payload, series
+from tests.builders import bronze_file, daily, deliveries, delivery, monthly, nearly, payload, plan_of, series
 
 BOTH = [series("r"), series("p", "repasse")]
 
@@ -44,6 +44,13 @@ def test_rate_change_spells(result_of):
     ]
 
 
+def test_spells_take_one_sort_and_no_table_of_all_spells(spark, make_tables):
+    tables = make_tables(series_registry=BOTH, bronze_records=deliveries(r=daily(1, 2, 2)))
+    plan = plan_of(queries.rate_change_spells(spark, tables.folder))
+    last_stage = plan[: plan.index("Exchange")]
+    assert "Aggregate" not in last_stage and last_stage.count("Sort [") == 1
+
+
 def test_rolling_rate_volatility(result_of):
     records = deliveries(r=daily(*[0] * 21, 21))
     found = result_of(queries.rolling_rate_volatility, series_registry=BOTH, bronze_records=records)
