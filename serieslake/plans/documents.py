@@ -5,12 +5,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.functions.fields import parse_date, parse_value
 from serieslake.functions.naming import document_stem
 from serieslake.functions.payloads import parse_payload, parse_payload_verbatim
 from serieslake.operators.frames import evaluate_once
 from serieslake.operators.prefixes import with_leading_parts
 from serieslake.operators.skew import fits_broadcast, spread
-from serieslake.plans.records import RAW_TEXT, accepted, typed
+from serieslake.plans.records import RAW_TEXT, accepted, fault_reason
 from serieslake.scratch import materialize
 
 PREFIX = "prefixo_arquivo"
@@ -58,21 +59,21 @@ def claimed_entries(claims: DataFrame, documents: DataFrame) -> DataFrame:
 
     Each document is parsed once, where it is read, and only its entries meet the series. Unclaimed documents are
     skipped only if that takes no shuffle of their text. Entries compress so well that their bytes would put millions
-    into one task, so the number of claims decides how many tasks there are. A file's entries stay together.
+    into one task, so the number of claims decides how many tasks there are. A task that reads documents may hold all
+    that it sends to those tasks in memory, so a file's entries travel together, packed into one row.
     """
     file = [name for name in documents.columns if name != "content"]
     if fits_broadcast(claims):
         documents = documents.join(claims, file, "left_semi")
     # Catalyst would drop a constant from the join's keys but not from the partitioning, and then shuffle again.
     documents = documents.select(F.inline(F.array(F.struct(*file))), "content").select(*documents.columns)
-    entries = typed(document_records(documents))
-    reason = F.when(F.col("corrupt"), CORRUPT_FILE).when(F.col("pos").isNotNull(), F.col("reason"))
-    raw_text_of_faults = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in RAW_TEXT.values()}
-    entries = entries.withColumns({"reason": reason, **raw_text_of_faults}).drop("corrupt")
+    packed = _pack_entries(documents)
     tasks = ceil(claims.count() / CLAIMS_PER_TASK)
     if tasks > 1:
-        entries, claims = spread(entries, file, tasks), spread(claims, file, tasks)
-    return entries.join(claims, file)
+        packed, claims = spread(packed, file, tasks), spread(claims, file, tasks)
+    entries = _unpack_entries(packed.join(claims, file))
+    own = ["content", "pos", *RAW_TEXT.values(), "data", "valor", "reason"]
+    return entries.select(*file, *own, *claims.drop(*file).columns)
 
 
 def valid_records(entries: DataFrame) -> DataFrame:
@@ -83,3 +84,42 @@ def valid_records(entries: DataFrame) -> DataFrame:
 def rank_in_file() -> Column:
     """A number that orders the typed records of one file by date and then by position."""
     return F.shiftleft(F.unix_date("data").cast("long"), 32) + F.col("pos")
+
+
+def _pack_entries(documents: DataFrame) -> DataFrame:
+    """Each document with its records typed into the arrays `data` and `valor`, which take 12 bytes a record.
+
+    The array `faults` has the invalid records as raw text, at their positions, and is empty if there are none.
+    `content` stays only for `corrupt` documents.
+    """
+
+    def raw_if_invalid(record: Column, pos: Column) -> Column:
+        return F.when(fault_reason(F.get("data", pos), F.get("valor", pos), record["valor"]).isNotNull(), record)
+
+    corrupt, faults = F.col("records").isNull(), F.transform("records", raw_if_invalid)
+    fields = evaluate_once(
+        evaluate_once(documents, records=parse_payload(F.col("content"))),
+        data=F.transform("records.data", parse_date),
+        valor=F.transform("records.valor", parse_value),
+    )
+    return fields.withColumns(
+        {
+            "corrupt": corrupt,
+            "content": F.when(corrupt, F.col("content")),
+            "faults": F.when(F.exists(faults, F.isnotnull), faults).otherwise(F.array()),
+        }
+    ).drop("records")
+
+
+def _unpack_entries(packed: DataFrame) -> DataFrame:
+    """One row per packed record, and one with a null `pos` for an empty or corrupt file."""
+    arrays = ("data", "valor", "faults")
+    others = packed.drop(*arrays).columns
+    raw_text = (F.col(f"entry.faults.{name}").alias(text) for name, text in RAW_TEXT.items())
+    record_fault = fault_reason(F.col("data"), F.col("valor"), F.col("valor_text"))
+    return (
+        packed.select(*others, F.posexplode_outer(F.arrays_zip(*arrays)).alias("pos", "entry"))
+        .select(*others, "pos", *raw_text, "entry.data", "entry.valor")
+        .withColumn("reason", F.when(F.col("corrupt"), CORRUPT_FILE).when(F.col("pos").isNotNull(), record_fault))
+        .drop("corrupt")
+    )

@@ -6,7 +6,7 @@ deliveries with the aggregates here first; after that a window or list per serie
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.fields import is_finite, parse_date, parse_value
@@ -29,10 +29,14 @@ def typed(raw: DataFrame) -> DataFrame:
     fields = evaluate_once(
         raw.withColumnsRenamed(RAW_TEXT), data=parse_date(F.col("data_text")), valor=parse_value(F.col("valor_text"))
     )
-    bad_date = F.col("data").isNull()
-    bad_value = F.col("valor").isNull() & F.col("valor_text").isNotNull()
-    reason = F.when(bad_date & bad_value, "bad_date_and_value").when(bad_date, "bad_date").when(bad_value, "bad_value")
-    return fields.withColumn("reason", reason)
+    return fields.withColumn("reason", fault_reason(F.col("data"), F.col("valor"), F.col("valor_text")))
+
+
+def fault_reason(day: Column, value: Column, value_text: Column) -> Column:
+    """What is wrong with a record whose fields were typed as `day` and `value`, or null if it is valid."""
+    bad_date = day.isNull()
+    bad_value = value.isNull() & value_text.isNotNull()
+    return F.when(bad_date & bad_value, "bad_date_and_value").when(bad_date, "bad_date").when(bad_value, "bad_value")
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -22,6 +22,17 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """The size in memory of all rows that are shuffled to compute the frame. Adaptive execution must be off."""
+
+    def below(node) -> int:
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def failing_once(frame: DataFrame) -> DataFrame:
     """The same rows, but every task that reads them dies at the end of its first attempt."""
 

@@ -16,7 +16,7 @@ from serieslake.plans.documents import series_entries
 from serieslake.plans.export import export_silver
 from serieslake.plans.rules import month_end_rates, to_long_form, without_superseded
 from serieslake.sources.tables import Tables
-from tests.builders import bronze_file, delivery, payload, put_files, rows, series
+from tests.builders import bronze_file, delivery, payload, put_files, rows, series, shuffled_bytes
 from tests.comparison import assert_same_table, run_sql
 
 JANUARY = date(2020, 1, 1)
@@ -161,6 +161,37 @@ def test_a_strict_rebuild_of_many_files_shuffles_their_entries_once(
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
 
 
+@pytest.mark.parametrize(("last_value", "most_per_record"), [("1", 16), ("n/d", 24)])
+def test_a_record_takes_few_bytes_on_the_way_to_its_series(
+    make_tables, configure, monkeypatch, last_value, most_per_record
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("serieslake.plans.documents.CLAIMS_PER_TASK", 4)
+    body = payload(*[("30/01/2020", "0.017089")] * 249, ("31/01/2020", last_value))
+    files = [bronze_file(f"a_{number}.json", body) for number in range(20)]
+    tables = make_tables(series_registry=[series("a")], bronze_files=files)
+    entries = series_entries(tables.registry, tables.files)
+    assert entries.count() == 5_000
+    assert 0 < shuffled_bytes(entries) <= 5_000 * most_per_record
+
+
+def test_entries_keep_their_place_and_only_faults_keep_their_text(make_tables, as_on_large_data):
+    year = payload(("01/01/2020", " 1.5d"), ("31/02/2020", "2"), ("03/01/2020", None), ("01/01/2020", ""), (None, "x"))
+    files = {"a_1.json": year, "a_2.json": payload(("01/01/2020", "-inf")), "a_3.json": "[]", "a_4.json": "[{"}
+    tables = make_tables(series_registry=[series("a")], bronze_files=[bronze_file(*file) for file in files.items()])
+    entries = series_entries(tables.registry, tables.files)
+    assert rows(entries, "file_name", "pos", "data", "valor", "data_text", "valor_text", "reason", "content") == [
+        ("a_1.json", 0, JANUARY, 1.5, None, None, None, None),
+        ("a_1.json", 1, None, 2.0, "31/02/2020", "2", "bad_date", None),
+        ("a_1.json", 2, date(2020, 1, 3), None, None, None, None, None),
+        ("a_1.json", 3, JANUARY, None, "01/01/2020", "", "bad_value", None),
+        ("a_1.json", 4, None, None, None, "x", "bad_date_and_value", None),
+        ("a_2.json", 0, JANUARY, float("-inf"), None, None, None, None),
+        ("a_3.json", None, None, None, None, None, None, None),
+        ("a_4.json", None, None, None, None, None, "corrupt_file", "[{"),
+    ]
+
+
 def test_one_more_day_for_all_series_leaves_the_stored_history_untouched(spark, make_tables, lake):
     history = spark.range(10 * 2_000).selectExpr(
         "id AS record_id",
