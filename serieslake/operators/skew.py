stream_record_intake: scan each batch fewer times

Symptom: Each of the three routes read the whole typed batch two to five times, although two of them keep only a small part of it.
Evidence: 86,554,710 rows were read for 6,500,000 deliveries; counting, finding hot ids and a branch for hot ids each took a scan of their own, even when no id was hot.
Fix: One pass sets the rejected and unregistered rows aside, and reduce_by_key counts and finds hot keys in a single aggregate, so its hot branch reads nothing unless a key really is hot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1308 -> 1297 s, shuffle 2.70 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 13.72 -> 8.59 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6617 -> 6105 s, shuffle 19.80 -> 19.69 GB, spill 0.00 -> 0.00 GB, read 90.19 -> 56.05 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1260 -> 1224 s, shuffle 2.56 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 12.25 -> 8.37 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 386 -> 403 MB.

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A key with this share of all rows is hot, so there are at most a thousand hot keys.
 HOT_SHARE = 0.001
+# With so many counters for each key that can be hot, a sketch errs by less than half of that share and misses none.
+COUNTERS_PER_HOT_KEY = 6
 MAX_SALTS = 64
 # About 50 MB of narrow rows in a sort or a hash table.
 ROWS_PER_TASK = 500_000
@@ -71,15 +73,26 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFr
     """`reduce(rows)`, for an aggregation that treats each key by itself and where most keys have only a few rows.
 
     Reducing those before the shuffle saves little, yet holds or spills a whole input split. So only the hot keys are,
-    and the others go straight to tasks of a bounded size. `rows` is read up to four times, so that should be cheap.
+    and the others go straight to tasks of a bounded size. `rows` is read twice, and once more if it has hot keys.
     """
-    tasks = ceil(rows.count() / ROWS_PER_TASK)
+    count, is_hot = count_and_find_hot(rows, keys)
+    tasks = ceil(count / ROWS_PER_TASK)
     if tasks <= 1:
         return reduce(rows)
-    is_hot = _is_hot(rows, keys)
     return reduce(spread(rows.where(~is_hot), keys, tasks)).unionByName(reduce(rows.where(is_hot)))
 
 
+def count_and_find_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """The number of rows and a test that is true for every hot key, both from one pass.
+
+    If no key is hot or nearly so the test is a constant, and a branch for hot keys drops out of the plan with its scan.
+    """
+    hashed, most = F.xxhash64(*keys), ceil(1 / HOT_SHARE)
+    sketch = F.call_function("approx_top_k", hashed, F.lit(2 * most), F.lit(COUNTERS_PER_HOT_KEY * most))
+    count, frequent = rows.agg(F.count("*"), sketch).first()
+    return count, hashed.isin([key for key, upper_bound in frequent if upper_bound >= HOT_SHARE * count])
+
+
 def spread(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """Partition by `keys` into `tasks` parts, or one per core if that is more. Adaptive execution merges none."""
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

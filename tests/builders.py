@@ -2,11 +2,12 @@
 
 import json
 import re
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pytest import approx
 
 
@@ -33,6 +34,16 @@ def shuffled_bytes(frame: DataFrame) -> int:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that all scans read while `action` runs, those of scratch tables included."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def failing_once(frame: DataFrame) -> DataFrame:
     """The same rows, but every task that reads them dies at the end of its first attempt."""
 
