revision_history: slice only the hot observations

Symptom: Every delivery was shuffled three times and copied to a scratch table that was then read three times, although only an observation with very many deliveries needs to be cut into slices.
Evidence: For 6,500,000 deliveries, 30,535,824 rows were read and 731 MB shuffled; two of the scratch scans served only to find and join up the keys at the cuts.
Fix: runs first finds the hot keys and slices just those, null keys included; all other rows take one shuffle into a number of tasks that grows with them, and lose their copies in the sort that the windows need anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1370 -> 1160 s, shuffle 7.52 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 1.78 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 638 -> 302 MB; at 6 GB of input CPU 7022 -> 6086 s, shuffle 45.95 -> 21.14 GB, spill 0.00 -> 0.00 GB, read 26.18 -> 10.64 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 1406 -> 1146 s, shuffle 7.32 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 1.89 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -18,7 +18,9 @@ def observation_versions(deliveries: DataFrame) -> DataFrame:
 
     A version starts wherever the value differs from the delivery before, so a return to an old value is a new one.
     """
-    versions = runs(accepted(typed(deliveries)).distinct(), OBSERVATION_KEY, DELIVERY_ORDER, "valor")
+    # Adding zero turns -0.0 into 0.0.
+    records = accepted(typed(deliveries)).withColumn("valor", F.col("valor") + 0.0)
+    versions = runs(records, OBSERVATION_KEY, DELIVERY_ORDER, "valor", distinct=True)
     return versions.withColumnsRenamed(
         {"run_no": "version_no", "run_start": "valid_from", "next_start": "valid_to", "row_count": "deliveries"}
     )

@@ -67,6 +67,20 @@ def test_runs_are_whole_whether_they_span_many_slices_or_none(spark, change_rate
     assert rows(runs(frame, ["key"], ["at", "id"], "value")) == expected
 
 
+@pytest.mark.parametrize(("distinct", "length"), [(True, 5), (False, 10)])
+def test_sliced_and_unsliced_keys_treat_copies_and_null_keys_alike(spark, monkeypatch, distinct, length):
+    monkeypatch.setattr("serieslake.operators.skew.HOT_SHARE", 0.2)
+    sizes = {None: 400, "cold": 20, "hot": 400}
+    data = [(key, at, float(at // 5 % 2)) for key, size in sizes.items() for at in range(size)]
+    expected = [
+        (key, at // 5 + 1, float(at // 5 % 2), length, at, at + 5 if at + 5 < size else None)
+        for key, size in sizes.items()
+        for at in range(0, size, 5)
+    ]
+    frame = spark.createDataFrame(data * 2, "key string, at int, value double")
+    assert rows(runs(frame, ["key"], ["at"], "value", distinct)) == expected
+
+
 def test_as_of_joins_include_equal_times_and_ignore_missing_ones(spark):
     rng = random.Random(3)
     facts = [(key, rng.randrange(60), rng.randrange(1000)) for key in skewed_keys(rng, 150)]

@@ -16,7 +16,7 @@ from serieslake.plans.documents import series_entries
 from serieslake.plans.export import export_silver
 from serieslake.plans.rules import month_end_rates, to_long_form, without_superseded
 from serieslake.sources.tables import Tables
-from tests.builders import bronze_file, delivery, payload, put_files, rows, series, shuffled_bytes
+from tests.builders import bronze_file, delivery, payload, put_files, rows, rows_read, series, shuffled_bytes
 from tests.comparison import assert_same_table, run_sql
 
 JANUARY = date(2020, 1, 1)
@@ -217,6 +217,33 @@ def test_one_more_day_for_all_series_leaves_the_stored_history_untouched(spark,
         assert table.read().count() == 20_010
 
 
+def test_the_history_of_ordinary_observations_needs_no_copy_of_their_deliveries(spark, make_tables):
+    records = [delivery(number, str(number // 4), "01/01/2020", "1") for number in range(8_000)]
+    folder = make_tables(bronze_records=records).folder
+    assert 8_000 <= rows_read(spark, lambda: queries.revision_history(spark, folder)) <= 2 * 8_000
+
+
+@pytest.mark.parametrize("hot_share", [0.001, 0.9])
+def test_versions_of_odd_and_repeated_deliveries(spark, make_tables, monkeypatch, hot_share):
+    monkeypatch.setattr("serieslake.operators.skew.HOT_SHARE", hot_share)
+    values = ["-0.0", "0", "NaN", "nan", None, "n/d", None, "0.0"]
+    records = [delivery(number, "a", "01/01/2020", value) for number, value in enumerate(values)]
+    same_id = [delivery(8, None, "01/01/2020", "1", at) for at in ("2025-01-01", "2026-01-01")]
+    tables = make_tables(bronze_records=[*records, *same_id, delivery(9, "a", None, "1")] * 2)
+    found = rows(queries.revision_history(spark, tables.folder), "chave", "version_no", "deliveries", "valor")
+    assert [(*version, str(value)) for *version, value in found] == [
+        (None, 1, 2, "1.0"),
+        ("a", 1, 2, "0.0"),
+        ("a", 2, 2, "nan"),
+        ("a", 3, 2, "None"),
+        ("a", 4, 1, "0.0"),
+    ]
+
+
+def test_no_deliveries_have_no_history(result_of):
+    assert result_of(queries.revision_history) == []
+
+
 def test_sorting_deliveries_twice_stores_each_once_in_exactly_one_table(spark, awkward_dir, lake):
     deliveries = Tables(spark, awkward_dir).records
     for _ in range(2):
