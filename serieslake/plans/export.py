@@ -1,6 +1,6 @@
 """Publish silver for readers that know nothing but Parquet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from serieslake.lake import Lake
@@ -13,12 +13,14 @@ def export_silver(lake: Lake) -> DataFrame:
 
     The folder holds nothing but the current rows. In order of their names, its files are sorted by series and date.
     """
-    silver, path = lake.silver.read(), lake.path("export/silver")
-    rows = to_long_form(in_ranges(silver, lake.silver.ranges)).select(
+    path, seen = lake.path("export/silver"), Observation()
+    # Silver is counted after the shuffle, since the pass that finds the ranges would count it a second time.
+    silver = in_ranges(lake.silver.read(), lake.silver.ranges).observe(seen, F.count("*").alias("rows"))
+    rows = to_long_form(silver).select(
         "chave", "data", F.year("data").alias("ano"), F.month("data").alias("mes"), "valor_mensal", "indicador"
     )
     rows.sortWithinPartitions("chave", "data").write.mode("overwrite").parquet(path)
     exported = lake.spark.read.parquet(path)
-    if (found := exported.count()) != (expected := silver.count()):
+    if (found := exported.count()) != (expected := seen.get["rows"]):
         raise RuntimeError(f"{path} holds {found} rows, but silver has {expected}")
     return exported

@@ -1,7 +1,7 @@
 """The rules, rebuilds and incremental merges. The malformed records are made up for the tests."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -121,6 +121,36 @@ def test_series_stay_in_order_when_silver_takes_many_files(spark, small_dir, lak
     assert places == exported == sorted(places)
 
 
+def test_exporting_twice_neither_reads_superseded_silver_nor_recounts_it(spark, make_tables):
+    days = [date(2015, 1, 1) + timedelta(number) for number in range(1_000)]
+    records = [delivery(number, "p", f"{day:%d/%m/%Y}", "1", "2025-01-01") for number, day in enumerate(days)]
+    folder = make_tables(series_registry=[series("p", "repasse")], bronze_records=records).folder
+    assert 1_000 < rows_read(spark, lambda: queries.silver_parquet_export(spark, folder)) < 11 * 1_000
+
+
+def test_a_whole_rebuild_settles_odd_deliveries_and_quarantines_every_fault(make_tables, lake):
+    records = [
+        delivery(1, "a", "30/01/2020", "1"),
+        delivery(2, "a", "31/01/2020", None),
+        delivery(3, "a", None, "3"),
+        delivery(4, None, "31/01/2020", "4"),
+    ]
+    tables = make_tables(series_registry=[series("a")], bronze_records=records * 2)
+    assert rows(export_silver(lake)) == []
+    silver.rebuild_settled(tables.registry, tables.records.limit(0), lake)
+    assert rows(export_silver(lake)) == []
+    silver.rebuild_settled(tables.registry, tables.records, lake, keep_others=False)
+    assert rows(export_silver(lake)) == [("a", JANUARY, 2020, 1, None, "A")]
+    assert rows(lake.delivery_faults.read(), "record_id") == [(3,), (3,)]
+
+
+def test_an_export_that_lacks_rows_fails(spark, lake, monkeypatch):
+    lake.silver.overwrite(spark.createDataFrame([("a", 2020, 1, None, None, "A")], lake.silver.schema))
+    monkeypatch.setattr("serieslake.plans.export.to_long_form", lambda stored: to_long_form(stored).dropna())
+    with pytest.raises(RuntimeError, match="holds 0 rows, but silver has 1"):
+        export_silver(lake)
+
+
 def test_files_are_parsed_once_and_before_any_shuffle(spark, make_tables, tmp_path, as_on_large_data, stored_plans):
     body = payload(("01/01/2020", "1"))
     archived = [(name, datetime(2021, 1, 1), body) for name in ("a_2020.json", "a_2021.json")]
